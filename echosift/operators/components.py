@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
             break
     roots = contractions.pop()
     for earlier in reversed(contractions):
-        roots = materialize(follow(earlier, "root", roots).unionByName(roots))
+        # A node that moved in one chunk can live on as the name of another chunk's piece, and so be listed twice.
+        roots = materialize(follow(earlier, "root", roots).unionByName(roots).distinct())
     return roots
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echosift.functions.labels import has_label
-from echosift.operators.layout import melt, melted_name, named
+from echosift.operators.layout import named
 from echosift.operators.metrics import THRESHOLD_METRICS, binary_metrics, judgeable
 from echosift.operators.ordering import SLICE, SlicedOrder, group_sum, row_number, running_sum
 from echosift.operators.skew import join_matching_nulls
@@ -22,8 +22,15 @@ FALSE_ALARMS_PER_THOUSAND = (1, 10, 100)
 
 
 def roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The share of target-clutter pairs in which the target scores higher, ties counting half; null without both."""
-    return _rank_area(judgeable(scores).withColumn("is_target", has_label(TARGET)), by, "target_probability")
+    """The share of target-clutter pairs in which the target scores higher, ties counting half; null without both.
+
+    No pair is formed. The pairs that targets win are counted per score, then per slice, then per group.
+    """
+    rows, score = judgeable(scores).withColumn("is_target", has_label(TARGET)), "target_probability"
+    values = SlicedOrder.sampled(rows, by, [score]).sliced(_with_tied_wins(_class_counts(rows, by, score)))
+    return pool_wins(pool_wins(values, [*by, SLICE], score), by, SLICE).select(
+        *by, F.col("targets").alias("target_rows"), F.col("clutter").alias("clutter_rows"), area().alias("roc_auc")
+    )
 
 
 def evaluate(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -110,25 +117,23 @@ def roc_auc_approx(scores: DataFrame, by: Sequence[str], max_error: float = 0.00
     group = [*by, "target_rows", "clutter_rows"]
     stand_ins = sketched.select(*group, F.posexplode_outer("stand_ins").alias("place", "value"))
     counts = _class_counts(stand_ins.withColumn("is_target", F.col("place") < steps), group, "value")
-    return _pool_wins(_with_tied_wins(counts), group, "value").select(*group, _area().alias("approx_auc"))
+    return pool_wins(_with_tied_wins(counts), group, "value").select(*group, area().alias("approx_auc"))
+
 
+def pool_wins(ranges: DataFrame, by: Sequence[str], order: str, also_sum: Sequence[str] = ()) -> DataFrame:
+    """Pool consecutive ranges of scores, each with its ``targets``, its ``clutter`` and the ``wins`` among them.
 
-def feature_separation(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The ROC area of each feature taken alone as a score, with its mean in each class."""
-    values = melt(matrix.withColumn("is_target", has_label(TARGET)), ["is_target"], features)
-    areas = _rank_area(values, ["column_index"], "value").select(melted_name(features).alias("feature"), "roc_auc")
+    Targets keep the pairs they win within their range, and beat all clutter of the ranges below.
+    """
+    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    clutter_below = F.sum("clutter").over(so_far) - F.col("clutter")
+    pooled = ranges.withColumn("wins", F.col("wins") + F.col("targets").cast("double") * clutter_below)
+    return pooled.groupBy(*by).agg(*(F.sum(name).alias(name) for name in ("targets", "clutter", "wins", *also_sum)))
 
-    def means_of(label: str) -> Column:
-        return F.first(F.when(has_label(label), F.col("means")), ignorenulls=True).alias(label)
 
-    means = (
-        matrix.groupBy("label")
-        .agg(F.array(*map(F.avg, features)).alias("means"))
-        .agg(means_of(TARGET), means_of(CLUTTER))
-        .select("*", F.posexplode(F.lit(list(features))).alias("index", "feature"))
-    )
-    by_class = [F.col(label)[F.col("index")].alias(f"{label}_mean") for label in (TARGET, CLUTTER)]
-    return means.join(areas, "feature", "left").select("feature", "roc_auc", *by_class)
+def area() -> Column:
+    """The ROC area of a pooled range."""
+    return F.try_divide("wins", F.col("targets").cast("double") * F.col("clutter"))
 
 
 def _class_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -136,32 +141,10 @@ def _class_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return rows.groupBy(*by, value).agg(F.count_if(is_target).alias("targets"), F.count_if(~is_target).alias("clutter"))
 
 
-def _rank_area(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Count the pairs that targets win without forming any: per value, then per slice, then per group."""
-    order = SlicedOrder.sampled(rows, by, [value])
-    values = order.sliced(_with_tied_wins(_class_counts(rows, by, value)))
-    groups = _pool_wins(_pool_wins(values, [*by, SLICE], value), by, SLICE)
-    return groups.select(
-        *by, F.col("targets").alias("target_rows"), F.col("clutter").alias("clutter_rows"), _area().alias("roc_auc")
-    )
-
-
 def _with_tied_wins(counts: DataFrame) -> DataFrame:
     return counts.withColumn("wins", F.col("targets") / 2 * F.col("clutter"))
 
 
-def _pool_wins(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Pool consecutive ranges of scores: targets keep their wins and beat all clutter of the ranges below."""
-    clutter_so_far = F.sum("clutter").over(Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
-    wins = F.col("wins") + F.col("targets").cast("double") * (clutter_so_far - F.col("clutter"))
-    sums = [F.sum(name).alias(name) for name in ("targets", "clutter", "wins")]
-    return parts.withColumn("wins", wins).groupBy(*by).agg(*sums)
-
-
-def _area() -> Column:
-    return F.try_divide("wins", F.col("targets").cast("double") * F.col("clutter"))
-
-
 def _thresholds(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per distinct score: its place from the top, the rows of each class at or above it, and the class sizes."""
     rows = judgeable(scores).select(

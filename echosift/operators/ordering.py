@@ -24,6 +24,8 @@ from echosift.operators.skew import (
 from echosift.session import materialize
 
 SLICE = "_slice"
+# Picking ranks shuffles only the slices that hold them, so there it pays to cut finely even on a small cluster.
+FINE_BITS = 8
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -90,16 +92,16 @@ class SlicedOrder:
     may_span_slices: Column
 
     @classmethod
-    def sampled(cls, rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> Self:
+    def sampled(cls, rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], min_bits: int = 1) -> Self:
         """Cut at keys drawn from ``rows``, which balances any spread of group sizes and sort keys.
 
         Groups are laid end to end before cutting, so only a group that holds a cut spans slices.
         """
-        bits = slice_bits(rows.sparkSession)
+        bits = slice_bits(rows.sparkSession, min_bits)
         group = F.xxhash64(*partition_by) if partition_by else F.lit(0)
         key_parts = [group.alias("_group"), *order_by]
         keys = rows.select(*key_parts)
-        cuts = _evenly_spaced(balance_sample(keys), (1 << bits) - 1)
+        cuts = _evenly_spaced(balance_sample(keys, bits), (1 << bits) - 1)
         cuts_type = f"array<{keys.schema.simpleString()}>"
 
         def add_slice(table: DataFrame) -> DataFrame:
@@ -115,9 +117,11 @@ class SlicedOrder:
         return cls(tuple(partition_by), tuple(order_by), 1 << bits, add_slice, spanning)
 
     @classmethod
-    def hashed(cls, spark: SparkSession, partition_by: Sequence[str], order_by: Sequence[str]) -> Self:
+    def hashed(
+        cls, spark: SparkSession, partition_by: Sequence[str], order_by: Sequence[str], min_bits: int = 1
+    ) -> Self:
         """Cut an order led by a 64-bit hash at that hash's top bits, which needs no sample. Every group is cut."""
-        bits = slice_bits(spark)
+        bits = slice_bits(spark, min_bits)
         number = (F.shiftright(order_by[0], 64 - bits) + (1 << bits - 1)).cast("int")
         return cls(
             tuple(partition_by), tuple(order_by), 1 << bits, lambda table: table.withColumn(SLICE, number), F.lit(True)

@@ -11,24 +11,26 @@ MAX_BROADCAST_ROWS = 100_000
 SLICES_PER_PARTITION = 4
 MAX_SLICE_BITS = 15
 SAMPLES_PER_SLICE = 8
+# Most rows are passed over before their keys are computed. Tables that this leaves undersampled need no balancing.
+SAMPLE_THINNING = 0.1
 
 
-def slice_bits(spark: SparkSession) -> int:
+def slice_bits(spark: SparkSession, at_least: int = 1) -> int:
     """Work is balanced in ``2 ** slice_bits`` equal slices, a few for each shuffle partition."""
     slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min((slices - 1).bit_length(), MAX_SLICE_BITS)
+    return min(max((slices - 1).bit_length(), at_least), MAX_SLICE_BITS)
 
 
-def balance_sample(keys: DataFrame) -> DataFrame:
-    """Draw at most a few random rows per slice, in one pass and without counting the rows first.
+def balance_sample(keys: DataFrame, bits: int) -> DataFrame:
+    """Draw at most a few random rows for each of ``2 ** bits`` slices, in one pass and without counting first.
 
     The sample only steers how work is spread over tasks. No result depends on which rows are drawn.
     """
-    size = SAMPLES_PER_SLICE << slice_bits(keys.sparkSession)
     return (
-        keys.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id()))
-        .groupBy(F.pmod("_draw", F.lit(size)).alias("_lot"))
-        .agg(*(F.min_by(name, "_draw").alias(name) for name in keys.columns))
+        keys.sample(SAMPLE_THINNING, seed=0)
+        .withColumn("_draw", F.xxhash64(F.monotonically_increasing_id()))
+        .groupBy(F.pmod("_draw", F.lit(SAMPLES_PER_SLICE << bits)).alias("_lot"))
+        .agg(*(F.expr(f"min_by(`{name}`, _draw) AS `{name}`") for name in keys.columns))
         .drop("_lot")
     )
 
@@ -42,7 +44,7 @@ def hash_is_among(columns: Sequence[str], hashes: Iterable[int]) -> Column:
 
 def is_hot(rows: DataFrame, key: str) -> Column:
     """A predicate for the keys that fill half a slice or more. At most two keys per slice can."""
-    sample = balance_sample(rows.select(F.xxhash64(key).alias("key_hash"))).toArrow()
+    sample = balance_sample(rows.select(F.xxhash64(key).alias("key_hash")), slice_bits(rows.sparkSession)).toArrow()
     draws = Counter(sample["key_hash"].to_pylist())
     return hash_is_among([key], (value for value, count in draws.items() if 2 * count >= SAMPLES_PER_SLICE))
 

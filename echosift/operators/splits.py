@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echosift.functions.labels import has_label, label_for
-from echosift.operators.ordering import SLICE, SlicedOrder, row_number
+from echosift.operators.ordering import FINE_BITS, SLICE, SlicedOrder, row_number
 from echosift.operators.skew import broadcast_if_small, join_matching_nulls, lookup_join
 from echosift.schema import DEFAULT_SEED, LABELS, TARGET
 from echosift.session import materialize
@@ -49,7 +49,7 @@ def stratified_split(
     check_ratios(ratios)
     shares = list(accumulate(round(Decimal(str(ratio)), 12) for ratio in ratios.values()))[:-1]
     drawn = rows.withColumn("_chance", _chance(id_column, seed, output))
-    order = SlicedOrder.hashed(rows.sparkSession, strata, ["_chance", id_column])
+    order = SlicedOrder.hashed(rows.sparkSession, strata, ["_chance", id_column], FINE_BITS)
     blocks = _with_block(drawn, order, lambda size: [F.round(size * F.lit(share)).cast("bigint") for share in shares])
     return blocks.withColumn(output, F.lit(list(ratios))[F.col("_block")]).drop("_chance", "_block")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echosift.functions.numbers import finite
-from echosift.operators.layout import named
+from echosift.operators.layout import named, with_settled
 from echosift.operators.skew import is_hot
 from echosift.schema import MEASUREMENTS
 
@@ -51,7 +51,9 @@ def with_track_profile(returns: DataFrame) -> DataFrame:
     whole_track = Window.partitionBy("track_id")
     short = returns.where(~long_or_none).withColumns(_aggregated_profile(lambda aggregate: aggregate.over(whole_track)))
     others = returns.where(long_or_none)
-    return short.unionByName(others.join(F.broadcast(track_profile(others)), "track_id", "left"))
+    profiled = short.unionByName(others.join(F.broadcast(track_profile(others)), "track_id", "left"))
+    # Later projections must not be copied into both branches: the JVM does not compile methods that grow so long.
+    return with_settled(profiled, "track_length", F.col("track_length"))
 
 
 def with_lone_profile(returns: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def merge_moments(new: DataFrame, known: DataFrame) -> DataFrame:
             f"{name}_min": F.least(*both(f"{name}_min")),
             f"{name}_max": F.greatest(*both(f"{name}_max")),
         }
-    return new.alias("new").join(known.alias("known"), "track_id", "left").select("track_id", *named(merged))
+    return new.alias("new").join(known.hint("merge").alias("known"), "track_id", "left").select("track_id", *named(merged))
 
 
 def profile_from_moments(moments: DataFrame) -> DataFrame:

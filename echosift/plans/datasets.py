@@ -7,7 +7,7 @@ from echosift.jobs import publishing
 from echosift.jobs.profile_store import ProfileStore
 from echosift.operators import cleaning
 from echosift.plans import sql
-from echosift.schema import EXCHANGE_NAMES, MEASUREMENTS, TARGET
+from echosift.schema import ENVIRONMENT_SETTINGS, EXCHANGE_NAMES, MEASUREMENTS, RADAR_SETTINGS, TARGET
 from echosift.session import new_folder
 from echosift.sources import uploads
 from echosift.sources.datasets import read_dataset, write_dataset
@@ -92,7 +92,7 @@ PARSE_CSV_UPLOADS_SQL = f"""
 
 def audit_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file can be scored, and what is wrong with it."""
-    return uploads.audit_uploads(read_table(spark, data_dir, "csv_uploads"))
+    return uploads.audit_uploads(read_table(spark, data_dir, "csv_uploads")).drop("file_name")
 
 
 AUDIT_CSV_UPLOADS_SQL = f"""
@@ -186,7 +186,8 @@ RUN_MANIFESTS_SQL = f"""
     WITH stats AS (
         SELECT run_id, {sql.DATASET_STATISTICS}
         FROM capture_runs LEFT JOIN {sql.DETECTIONS} USING (run_id) GROUP BY run_id)
-    SELECT run_id, radar_config.*, environment_config.*, stats.* EXCLUDE (run_id)
+    SELECT run_id, {sql.each("radar_config.{0}", RADAR_SETTINGS)},
+        {sql.each("environment_config.{0}", ENVIRONMENT_SETTINGS)}, stats.* EXCLUDE (run_id)
     FROM capture_runs JOIN stats USING (run_id)"""
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echosift.ml.features import training_matrix
-from echosift.operators import curves, profiling
+from echosift.operators import profiling, separation
 from echosift.operators.cleaning import conform
 from echosift.operators.signatures import with_sea_state
 from echosift.plans import sql
@@ -120,7 +120,7 @@ SEA_STATE_COMPARISON_SQL = f"""
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model feature alone tells targets from clutter, which exposes those that give the label away."""
     matrix, stage = training_matrix(detections(spark, data_dir))
-    return curves.feature_separation(matrix, stage.names)
+    return separation.feature_separation(matrix, stage.names)
 
 
 FEATURE_SEPARATION_SQL = f"""

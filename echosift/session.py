@@ -1,8 +1,9 @@
 """Session set-up and the shared folder in which intermediate results outlive any one executor."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -16,6 +17,8 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 10
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def get_session(app_name: str = "echosift") -> SparkSession:
     """Start or reuse a session. Master, memory and shuffle partitions are left to ``spark-submit``."""
@@ -56,17 +59,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Hold a session setting at ``value`` for the length of the block."""
-    previous = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, fill in those of ``settings`` that the session has not chosen itself."""
+    with _SETTINGS_LOCK:
+        unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unchosen:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unchosen:
+                spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -71,6 +71,7 @@ def upload_status(uploads: DataFrame) -> DataFrame:
     status = F.when(F.size("lines") == 0, "empty").when(F.size(absent) > 0, "rejected").otherwise("accepted")
     return _with_header(uploads).select(
         "upload_id",
+        "file_name",
         status.alias("status"),
         absent.alias("absent_columns"),
         (_place("track_id") >= 0).alias("has_track_id"),

@@ -6,13 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from echosift.session import setting
+from echosift.session import default_settings
 from echosift.sources.keyed_table import KeyedTable
 
 # Without a watermark state grows with the feed, so it lives on disk rather than on the executors' heaps.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -27,7 +30,7 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"5 seconds"``. Without one, stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with setting(self.spark, _STATE_STORE, _ROCKSDB), setting(self.spark, _CHANGELOG, "true"):
+        with default_settings(self.spark, STATE_SETTINGS):
             return self._writer().trigger(**trigger).option("checkpointLocation", f"{self.output}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:

@@ -25,6 +25,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The text of a result's physical plan."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and, in any order, the same rows."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
