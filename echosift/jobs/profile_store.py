@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echosift.operators.cleaning import conform
+from echosift.operators.skew import is_small
 from echosift.operators.tracks import merge_moments, profile_from_moments, track_moments, tracked
 from echosift.sources.keyed_table import KeyedTable
 
@@ -28,7 +29,9 @@ class ProfileStore:
             raise ValueError(f"Load {expected} has to be applied before load {load}.")
         moments = track_moments(conform(detections))
         if self.last_load is not None:
-            moments = merge_moments(moments, self._moments.read(among=tracked(detections).select("track_id").distinct()))
+            # A small load picks its tracks out of the table as it is scanned, so that the rest are not shuffled.
+            tracks = tracked(detections).select("track_id").distinct()
+            moments = merge_moments(moments, self._moments.read(F.broadcast(tracks) if is_small(tracks) else None))
         self._moments.upsert(load, moments)
         return True
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from echosift.functions.labels import has_label
 from echosift.ml.scaling import PopulationScaler
 from echosift.schema import DEFAULT_SEED, TARGET
-from echosift.session import shared_folder
+from echosift.session import MAX_CONCURRENT_ACTIONS, shared_folder
 
 # MLlib grows no tree deeper than this, so it stands for "unlimited".
 DEEPEST = 30
@@ -98,6 +98,12 @@ def fit(settings: Settings, matrix: DataFrame, features: Sequence[str]) -> Pipel
     return PipelineModel([*stages, settings.estimator().setLabelCol("y").setPredictionCol("y_pred").fit(examples)])
 
 
+def fits_at_once(matrix: DataFrame) -> int:
+    """How many fits may run side by side: as many as the cluster can hold a cached copy of the rows for."""
+    room = matrix.sparkSession.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK
+    return min(max(room // max(matrix.count(), 1), 1), MAX_CONCURRENT_ACTIONS)
+
+
 def for_training(rows: DataFrame, id_column: str, settings: Settings) -> DataFrame:
     """Spread rows evenly over as many tasks as they can keep busy, in a fixed order.
 

@@ -76,8 +76,13 @@ def grid_search(matrix: DataFrame, features: Sequence[str], grid: Grid) -> Searc
     for point in sorted(grid.points):
         families[replace(point, rounds=0) if isinstance(point, BoostedTrees) else point].append(point)
 
-    trials = product(families.values(), range(grid.folds))
-    outcomes = concurrently(matrix.sparkSession, lambda trial: _fold_f1(folded, features, *trial), trials)
+    outcomes = concurrently(
+        matrix.sparkSession,
+        lambda trial: _fold_f1(folded, features, *trial),
+        # The costliest points start first, so that none is left to run on its own at the end.
+        product(reversed(families.values()), range(grid.folds)),
+        trees.fits_at_once(matrix),
+    )
     mean_f1 = {point: fmean(f1[point] for f1 in outcomes if point in f1) for point in sorted(grid.points)}
     best = max(mean_f1, key=mean_f1.get)
     return SearchResult(mean_f1, best, trees.fit(best, matrix, features))
@@ -97,7 +102,8 @@ def cross_validate(
         return settings.name, fold, *confusion_matrix(scores, []).first()
 
     schema = ", ".join(["model string", "fold int", *(f"{cell} bigint" for cell in CELLS)])
-    outcomes = with_metrics(spark.createDataFrame(concurrently(spark, outcome, product(models, range(folds))), schema))
+    counts = concurrently(spark, outcome, product(models, range(folds)), trees.fits_at_once(matrix))
+    outcomes = with_metrics(spark.createDataFrame(counts, schema))
     all_folds = Window.partitionBy("model")
     return outcomes.select(
         "model",

@@ -11,7 +11,7 @@ from echosift.functions.labels import has_label
 from echosift.operators.layout import named, with_settled
 from echosift.operators.quantiles import exact_quantiles
 from echosift.operators.signatures import with_clutter_baseline, with_expected_snr, with_sea_state
-from echosift.operators.skew import broadcast_if_small
+from echosift.operators.skew import group_join
 from echosift.schema import CLUTTER, TARGET
 from echosift.session import materialize
 
@@ -29,7 +29,7 @@ def snr_calibration(detections: DataFrame, runs: DataFrame) -> DataFrame:
     vessels = with_expected_snr(detections.where(has_label(TARGET) & F.col("run_id").isNotNull()), runs)
     residuals = materialize(vessels.select("run_id", "residual_db"))
     offsets = materialize(exact_quantiles(residuals, ["run_id"], "residual_db", {"offset_db": 0.5}))
-    deviations = residuals.join(broadcast_if_small(offsets), "run_id").select(
+    deviations = group_join(residuals, offsets, ["run_id"]).select(
         "run_id", F.abs(F.col("residual_db") - F.col("offset_db")).alias("deviation")
     )
     spreads = exact_quantiles(deviations, ["run_id"], "deviation", {"spread_db": 0.5}).drop("value_count")

@@ -1,8 +1,10 @@
 """Conforming, checking and uniting returns. Nothing here drops a faulty row."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,13 +48,21 @@ def dated(returns: DataFrame) -> DataFrame:
     return with_settled(returns, "ts", F.col("ts")).where(F.col("ts").isNotNull())
 
 
-def once_each(deliveries: DataFrame, id_column: str) -> DataFrame:
-    """Keep one of the identical deliveries of each message, in a table or a stream.
+def once_each(deliveries: DataFrame, *key: str) -> DataFrame:
+    """Keep one of the identical deliveries that share a key, in a table or a stream.
 
-    A table is made distinct on whole rows, which Spark does by hashing, and before the shuffle as well as after it.
-    A stream remembers only the ids.
+    Copies are thinned out before the shuffle, so a message that is sent over and over floods no task. For a table
+    Spark does that by itself. In a stream it does not, and each Arrow batch is thinned here first.
     """
-    return deliveries.dropDuplicates([id_column]) if deliveries.isStreaming else deliveries.distinct()
+    if not deliveries.isStreaming:
+        return deliveries.distinct()
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table({**{name: batch[name] for name in key}, "row": np.arange(batch.num_rows)})
+            yield batch.take(keys.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
+
+    return deliveries.mapInArrow(thin, deliveries.schema).dropDuplicates(list(key))
 
 
 def validate_bounds(

@@ -58,9 +58,12 @@ def _links(points: DataFrame, cells: DataFrame, reach: dict[str, float], side: d
     """The pairs of cells ``a`` and ``b`` between which some two returns are linked."""
     pairs = materialize(_judge(_neighbours(cells, reach, side), reach))
     found = [pairs.where("linked")]
-    points = lookup_join(points, cells.select("grid", F.col("cell").cast("string").alias("part")), "grid").drop("grid")
     while not pairs.where(~F.col("linked")).isEmpty():
-        unsettled = pairs.where(~F.col("linked")).join(found[-1], ["a", "b"], "left_anti")
+        unsettled = pairs.where(~F.col("linked"))
+        if len(found) == 1:
+            points = _points_in(unsettled, points, cells)
+        else:
+            unsettled = unsettled.join(found[-1], ["a", "b"], "left_anti")
         points, candidates = _split(points, unsettled)
         pairs = materialize(_judge(candidates, reach))
         found.append(pairs.where("linked"))
@@ -99,6 +102,13 @@ def _judge(pairs: DataFrame, reach: dict[str, float]) -> DataFrame:
     return pairs.where(within_reach(*gaps)).select("a", "b", "a_part", "b_part", a, b, linked.alias("linked"))
 
 
+def _points_in(pairs: DataFrame, points: DataFrame, cells: DataFrame) -> DataFrame:
+    """The points of the cells in ``pairs``, each with its cell as the ``part`` that it belongs to."""
+    paired = cells.join(pairs.select(F.explode(F.array("a", "b")).alias("cell")), "cell", "left_semi")
+    parts = paired.select("grid", F.col("cell").cast("string").alias("part"))
+    return materialize(lookup_join(points, parts, "grid", "inner").drop("grid"))
+
+
 def _split(points: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split both parts of each pair. Returns the points of the pieces, and each pair's pieces paired up."""
     ends = [F.struct(F.col(f"{end}_part").alias("part"), F.col(f"{end}_box").alias("box")) for end in "ab"]

@@ -14,13 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from echosift.operators.layout import with_settled
-from echosift.operators.skew import (
-    balance_sample,
-    broadcast_if_small,
-    hash_is_among,
-    join_matching_nulls,
-    slice_bits,
-)
+from echosift.operators.skew import balance_sample, group_join, hash_is_among, join_matching_nulls, slice_bits
 from echosift.session import materialize
 
 SLICE = "_slice"
@@ -176,7 +170,7 @@ class SlicedOrder:
         within = Window.partitionBy(*cell).orderBy(*self.order_by)
         key = F.struct(*self.order_by)
         return (
-            join_matching_nulls(rows, broadcast_if_small(materialize(holding)), cell)
+            group_join(rows, materialize(holding), cell, "inner")
             .groupBy(*cell, "size", "_start", *self.order_by)
             .count()
             .withColumn("_start", F.col("_start") + rows_before(within))

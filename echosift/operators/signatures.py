@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from echosift.functions import radar
 from echosift.functions.numbers import finite
 from echosift.operators.cleaning import names_where
-from echosift.operators.skew import broadcast_if_small
+from echosift.operators.skew import group_join
 from echosift.operators.tracks import tracked
 from echosift.schema import CLUTTER, TARGET
 
@@ -42,17 +42,16 @@ TYPICAL_BANDS = {
 
 def with_sea_state(detections: DataFrame, runs: DataFrame) -> DataFrame:
     """Add the ``sea_state`` of each detection's run, null if the run or its setting is unknown."""
-    states = broadcast_if_small(runs.select("run_id", "environment_config.sea_state"))
-    return detections.join(states, "run_id", "left").select(*detections.columns, "sea_state")
+    return group_join(detections, runs.select("run_id", "environment_config.sea_state"), ["run_id"])
 
 
 def with_expected_snr(detections: DataFrame, runs: DataFrame, offset_db: float = 0.0) -> DataFrame:
     """Add ``expected_snr_db`` under the run's radar settings, moved by ``offset_db``, and the ``residual_db``."""
-    configs = broadcast_if_small(runs.select("run_id", *(f"radar_config.{name}" for name in radar.DEFAULT_RADAR)))
+    configs = runs.select("run_id", *(f"radar_config.{name}" for name in radar.DEFAULT_RADAR))
     settings = {name: F.coalesce(finite(name), F.lit(default)) for name, default in radar.DEFAULT_RADAR.items()}
     expected = radar.expected_snr_db(F.col("range_m"), F.col("rcs_dbsm"), **settings) + offset_db
     return (
-        detections.join(configs, "run_id", "left")
+        group_join(detections, configs, ["run_id"])
         .select(*detections.columns, expected.alias("expected_snr_db"))
         .withColumn("residual_db", F.col("snr_db") - F.col("expected_snr_db"))
     )

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key, such as a moored ship's track, holds a large share of all rows."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +42,11 @@ def hash_is_among(columns: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"xxhash64({quoted}) IN ({listed})") if listed else F.lit(False)
 
 
-def is_hot(rows: DataFrame, key: str) -> Column:
+def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A predicate for the keys that fill half a slice or more. At most two keys per slice can."""
-    sample = balance_sample(rows.select(F.xxhash64(key).alias("key_hash")), slice_bits(rows.sparkSession)).toArrow()
-    draws = Counter(sample["key_hash"].to_pylist())
-    return hash_is_among([key], (value for value, count in draws.items() if 2 * count >= SAMPLES_PER_SLICE))
+    sample = balance_sample(rows.select(F.xxhash64(*keys).alias("key_hash")), slice_bits(rows.sparkSession))
+    draws = Counter(row.key_hash for row in sample.collect())
+    return hash_is_among(keys, (value for value, count in draws.items() if 2 * count >= SAMPLES_PER_SLICE))
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -54,18 +54,36 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
 
     Facts with a hot key stay where they are and meet a broadcast of just those keys. The rest are shuffled.
     """
-    hot = is_hot(facts, key)
-    in_place = facts.where(hot).join(F.broadcast(lookup.where(hot)), key, how)
-    return facts.where(~hot).join(lookup, key, how).unionByName(in_place)
+    return _join_apart(facts, lookup, [key], lambda left, right: left.join(right, key, how))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a stored or materialized table for broadcast if counting shows it is small; else leave it to a shuffle."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+def group_join(facts: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``facts`` to a stored or materialized table with one row per group, a null key being a group too.
+
+    The table is broadcast if counting shows that it is small, and otherwise joined as in `lookup_join`.
+    """
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        return join_matching_nulls(left, right, keys, how)
+
+    return join(facts, F.broadcast(per_group)) if is_small(per_group) else _join_apart(facts, per_group, keys, join)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table has few enough rows to be broadcast."""
+    return rows.count() <= MAX_BROADCAST_ROWS
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which a null key is a group like any other."""
+    """An equi-join in which a null key matches a null key."""
     twins = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+
+
+def _join_apart(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], join: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    hot = is_hot(facts, keys)
+    in_place = join(facts.where(hot), F.broadcast(lookup.where(hot)))
+    return join(facts.where(~hot), lookup).unionByName(in_place)

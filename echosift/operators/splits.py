@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from echosift.functions.labels import has_label, label_for
 from echosift.operators.ordering import FINE_BITS, SLICE, SlicedOrder, row_number
-from echosift.operators.skew import broadcast_if_small, join_matching_nulls, lookup_join
+from echosift.operators.skew import group_join, lookup_join
 from echosift.schema import DEFAULT_SEED, LABELS, TARGET
 from echosift.session import materialize
 
@@ -132,7 +132,7 @@ def split_manifest(rows: DataFrame, splits: Sequence[str] = tuple(THREE_WAY)) ->
 
 
 def _chance(id_column: str, seed: int, purpose: str) -> Column:
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), id_column)
+    return F.xxhash64(F.xxhash64(F.lit(f"{purpose}:{seed}")), id_column)
 
 
 def _with_block(rows: DataFrame, order: SlicedOrder, starts: Callable[[Column], list[Column]]) -> DataFrame:
@@ -141,5 +141,4 @@ def _with_block(rows: DataFrame, order: SlicedOrder, starts: Callable[[Column],
     names = [name for name in cuts.columns if name not in order.partition_by]
     key = F.struct(*order.order_by)
     block = sum(F.when(key >= F.col(name), 1).otherwise(0) for name in names)
-    joined = join_matching_nulls(rows, broadcast_if_small(cuts), order.partition_by, "left")
-    return joined.withColumn("_block", block).drop(*names)
+    return group_join(rows, cuts, order.partition_by).withColumn("_block", block).drop(*names)

@@ -47,7 +47,7 @@ def with_track_profile(returns: DataFrame) -> DataFrame:
     Most tracks are a single return, so a table of profiles is nearly as long as the input and three times as wide.
     A window shuffles only the narrow input, once. The few tracks too long for a window are aggregated and broadcast.
     """
-    long_or_none = is_hot(tracked(returns), "track_id") | F.col("track_id").isNull()
+    long_or_none = is_hot(tracked(returns), ["track_id"]) | F.col("track_id").isNull()
     whole_track = Window.partitionBy("track_id")
     short = returns.where(~long_or_none).withColumns(_aggregated_profile(lambda aggregate: aggregate.over(whole_track)))
     others = returns.where(long_or_none)

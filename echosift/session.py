@@ -1,11 +1,13 @@
 """Session set-up and the shared folder in which intermediate results outlive any one executor."""
 
+import operator
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -72,11 +74,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Result]:
     """Submit the Spark jobs of independent actions side by side, and return their results in order.
 
     A tree fit is a long chain of short jobs, which alone leaves executors idle between one job and the next.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+    # Each call is wrapped separately, so that each thread gets its own copy of the caller's job group and pool.
+    calls = [partial(inheritable_thread_target(spark)(action), item) for item in items]
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(operator.call, calls))

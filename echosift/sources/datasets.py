@@ -21,8 +21,9 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Fields may hold line breaks, so a CSV file is read by a single task. Files are kept short enough for that.
-CSV_ROWS_PER_FILE = 2_000_000
+# A CSV file with line breaks inside fields can only be read by a single task. Ours are kept short enough for that.
+CSV_ROWS_PER_FILE = 1_000_000
+MAX_WHOLE_FILE_BYTES = 256 << 20
 
 
 def is_csv(path: str) -> bool:
@@ -37,7 +38,7 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     becomes null. Rows without a ``detection_id`` are given one in file order, which holds for this read.
     """
     if is_csv(path):
-        stored = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+        stored = spark.read.options(**CSV_DIALECT, multiLine=_read_files_whole(spark, path), enforceSchema=False).csv(path)
     else:
         stored = spark.read.parquet(path)
     stored = stored.withColumnsRenamed(
@@ -85,6 +86,13 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=CSV_ROWS_PER_FILE)
 
 
+def _read_files_whole(spark: SparkSession, path: str) -> bool:
+    """Long CSV files are shared among tasks, unless some line ends inside quotes."""
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > MAX_WHOLE_FILE_BYTES).isEmpty():
+        return True
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def _with_iso_time(detections: DataFrame) -> DataFrame:
     if "ts" not in detections.columns:
         return detections

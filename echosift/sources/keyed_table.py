@@ -10,35 +10,47 @@ from pyspark.sql import functions as F
 
 from echosift.sources import files
 
-CHANGES_PER_SNAPSHOT = 16
+FOLDERS_PER_COMPACTION = 8
 
 
-class _Commit(NamedTuple):
-    version: int
-    is_snapshot: bool
-    name: str
+class _Folder(NamedTuple):
+    """The rows changed by the loads from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    attempt: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.first:012d}-{self.last:012d}-{self.attempt}"
 
 
 class KeyedTable:
-    """A table with one row per key, changed by one writer in numbered loads.
+    """A table with one row per key, changed by one writer in consecutively numbered loads.
 
-    A load writes only its changed rows, to a new folder, and counts once its name appears under ``commits``. Readers
-    take each key's latest row. So a load that fails half way is never seen, and one that comes again is skipped.
-    Now and then a load writes the whole table instead, which bounds the folders that a read has to merge.
+    A load writes only its changed rows, to a new folder, and counts once that folder's name appears under ``commits``.
+    Readers take each key's latest row. So a load that fails half way is never seen, and one that comes again is
+    skipped. Whenever several folders span equally many loads they are compacted into one, so both the folders to read
+    and the times that a row is rewritten grow only with the logarithm of the number of loads.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], changes_per_snapshot: int = CHANGES_PER_SNAPSHOT
+        self, spark: SparkSession, path: str, key: Sequence[str], folders_per_compaction: int = FOLDERS_PER_COMPACTION
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.changes_per_snapshot = changes_per_snapshot
+        self.folders_per_compaction = folders_per_compaction
 
     @property
     def version(self) -> int | None:
         """The number of the last completed load."""
-        return self._commits[-1].version if self._commits else None
+        return self._folders[-1].last if self._folders else None
+
+    @property
+    def live_paths(self) -> list[str]:
+        """The folders that a read needs. The others under ``loads`` are history, and may be expired."""
+        return [self._location(folder) for folder in self._folders]
 
     def has_applied(self, version: int) -> bool:
         """Whether that load is already in the table."""
@@ -46,10 +58,12 @@ class KeyedTable:
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match a row of ``among`` in its columns, which are key columns."""
-        if not self._commits:
+        if not self._folders:
             raise FileNotFoundError(f"No load has been completed in {self.path}.")
-        rows = self._stored() if among is None else self._stored().join(among, among.columns, "left_semi")
-        current = self._latest(rows) if len(self._commits) > 1 else rows
+        rows = self.spark.read.parquet(*self.live_paths)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        current = self._latest(rows) if len(self._folders) > 1 else rows
         return current.where(~F.col("_removed")).drop("_removed", "_version")
 
     def upsert(self, version: int, rows: DataFrame, replaces: DataFrame | None = None) -> None:
@@ -61,27 +75,37 @@ class KeyedTable:
             removals = replaces.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
-        is_snapshot = not 0 < len(self._commits) <= self.changes_per_snapshot
-        if is_snapshot and self._commits:
-            changes = self._latest(changes.unionByName(self._stored())).where(~F.col("_removed"))
-        name = f"{version:012d}.{'snapshot' if is_snapshot else 'changes'}.{uuid.uuid4().hex}"
-        changes.write.parquet(f"{self.path}/loads/{name}")
-        files.write_text(self.spark, f"{self.path}/commits/{name}", "")
-        self._commits = _since_snapshot([*self._commits, _Commit(version, is_snapshot, name)])
 
-    @cached_property
-    def _commits(self) -> list[_Commit]:
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        return _since_snapshot(sorted(_Commit(int(name.split(".")[0]), ".snapshot." in name, name) for name in names))
+        new = _Folder(self._compaction_start(version), version, uuid.uuid4().hex)
+        absorbed = [self._location(folder) for folder in self._folders if folder.first >= new.first]
+        if absorbed:
+            changes = self._latest(changes.unionByName(self.spark.read.parquet(*absorbed)))
+        changes.write.parquet(self._location(new))
+        files.write_text(self.spark, f"{self.path}/commits/{new.name}", "")
+        self._folders = _after(self._folders, new)
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.path}/loads/{commit.name}" for commit in self._commits))
+    @cached_property
+    def _folders(self) -> list[_Folder]:
+        live = []
+        names = (name.split("-") for name in files.list_names(self.spark, f"{self.path}/commits"))
+        for last, first, attempt in sorted((int(last), int(first), attempt) for first, last, attempt in names):
+            live = _after(live, _Folder(first, last, attempt))
+        return live
+
+    def _compaction_start(self, version: int) -> int:
+        """The first load that the folder for ``version`` will span."""
+        first, earlier, peers = version, self._folders, self.folders_per_compaction - 1
+        while len(earlier) >= peers and earlier[-peers].last - earlier[-peers].first <= version - first:
+            first, earlier = earlier[-peers].first, earlier[:-peers]
+        return first
+
+    def _location(self, folder: _Folder) -> str:
+        return f"{self.path}/loads/{folder.name}"
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"), "_removed")
         return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")
 
 
-def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
-    start = max((index for index, commit in enumerate(commits) if commit.is_snapshot), default=0)
-    return commits[start:]
+def _after(live: list[_Folder], new: _Folder) -> list[_Folder]:
+    return [*(folder for folder in live if folder.last < new.first), new]

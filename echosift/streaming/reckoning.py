@@ -28,12 +28,10 @@ class VesselPositions(UpsertJob):
         self.coverage_m = coverage_m
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.reports.upsert(number, batch)
         rewinds = batch.groupBy("track_id").agg(F.min("day").alias("from_day"))
-        recent = self.reports.read().where(F.col("day") >= F.lit(batch.agg(F.min("day")).first()[0]))
-        replayed = lookup_join(recent, rewinds, "track_id", "inner").where(F.col("day") >= F.col("from_day"))
-        starts = materialize(self._waypoints_before(rewinds))
-        waypoints = materialize(self._reckon(replayed, starts))
+        replayed = batch if self.table.version is None else batch.unionByName(self._reports_since(rewinds))
+        waypoints = materialize(self._reckon(replayed, materialize(self._waypoints_before(rewinds))))
+        self.reports.upsert(number, batch)
         self.waypoints.upsert(number, waypoints)
         vessels = _latest(waypoints).select(
             "track_id",
@@ -46,6 +44,12 @@ class VesselPositions(UpsertJob):
         )
         self.table.upsert(number, vessels)
 
+    def _reports_since(self, rewinds: DataFrame) -> DataFrame:
+        """The stored reports of the days to be reckoned again. Files of days before all of them are skipped."""
+        recent = self.reports.read().where(F.col("day") >= F.lit(rewinds.agg(F.min("from_day")).first()[0]))
+        rewound = lookup_join(recent, rewinds, "track_id", "inner").where(F.col("day") >= F.col("from_day"))
+        return materialize(rewound.drop("from_day"))
+
     def _waypoints_before(self, rewinds: DataFrame) -> DataFrame:
         """Each track's last waypoint that the batch leaves as it is, or else its registered start."""
         tracks = rewinds.select("track_id")

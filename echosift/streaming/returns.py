@@ -14,7 +14,6 @@ from echosift.schema import MEASUREMENTS
 from echosift.streaming.runner import AppendJob, UpsertJob
 
 LATE_AFTER_SECONDS = 60
-SIGHTING_SALTS = 64
 
 
 def messages(feed: DataFrame) -> DataFrame:
@@ -46,20 +45,19 @@ def scoring(feed: DataFrame, models: str, output: str, model: str | None = None)
 
 def track_profiles(feed: DataFrame, output: str) -> UpsertJob:
     """Keep the profile of every live track. A track's state is a few moments, however long it grows."""
-    return UpsertJob(track_profile(messages(feed)), output, ["track_id"])
+    needed = tracked(feed).select("message_id", "track_id", *MEASUREMENTS)
+    return UpsertJob(track_profile(messages(needed)), output, ["track_id"])
 
 
 def hourly_activity(feed: DataFrame, output: str) -> UpsertJob:
     """Count returns and distinct tracks per hour of event time and range band.
 
     A stream cannot count distinct values, so a track's first sighting in an hour and band becomes a row of its own.
-    Sightings are first thinned under a salt, which keeps a busy track from flooding one task.
     """
     cell = {"hour_start": hour_start(F.col("ts")), "range_bin": range_features()["range_bin"]}
     deliveries = dated(conform(feed)).withColumns(cell)
     returns = once_each(deliveries.select("message_id", *cell, "snr_db", "rcs_dbsm"), "message_id")
-    salted = tracked(deliveries).select(*cell, "track_id", F.pmod(F.xxhash64("message_id"), F.lit(SIGHTING_SALTS)))
-    sightings = salted.dropDuplicates().select(*cell, "track_id").dropDuplicates()
+    sightings = once_each(tracked(deliveries).select(*cell, "track_id"), *cell, "track_id")
     activity = (
         returns.unionByName(sightings, allowMissingColumns=True)
         .groupBy(*cell)

@@ -107,14 +107,19 @@ def test_lookup_join_equals_a_plain_join(spark, events, how):
 def test_hot_keys_are_found_null_among_them(spark, events):
     facts = table(spark, events)
 
-    hot = {row.name for row in facts.where(skew.is_hot(facts, "name")).select("name").distinct().collect()}
+    hot = {row.name for row in facts.where(skew.is_hot(facts, ["name"])).select("name").distinct().collect()}
 
     assert {"hot", None} <= hot and len(hot) < 10
 
 
-def test_only_a_small_table_is_marked_for_broadcast(spark):
-    def is_hinted(size):
-        return "broadcast" in skew.broadcast_if_small(spark.range(size))._jdf.queryExecution().logical().toString()
+@pytest.mark.parametrize("groups", [10, skew.MAX_BROADCAST_ROWS + 1])
+def test_only_a_small_table_of_groups_is_broadcast_whole(spark, groups):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    per_group = session.range(groups).selectExpr("nullif(id, 0) AS name", "-id AS negated")
+    facts = session.range(6000).selectExpr("nullif(id % 2 * id, 0) AS name")
+
+    joined = skew.group_join(facts, per_group, ["name"])
 
-    assert is_hinted(skew.MAX_BROADCAST_ROWS)
-    assert not is_hinted(skew.MAX_BROADCAST_ROWS + 1)
+    assert ("Exchange hashpartitioning" in physical_plan(joined)) == (groups > skew.MAX_BROADCAST_ROWS)
+    assert_same(joined, facts.selectExpr("name", f"-if(name >= {groups}, null, coalesce(name, 0)) AS negated"))

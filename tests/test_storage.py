@@ -75,6 +75,20 @@ def test_a_csv_file_with_exchange_names_and_no_ids_is_read_by_name(spark, tmp_pa
     assert [(row.range_m, row.snr_db, row.label) for row in read.collect()] == [(1.0, 6.0, "target"), (9.0, None, None)]
 
 
+@pytest.mark.parametrize("track, is_split", [('"a,b"', True), ('"two\nlines"', False)])
+def test_a_long_csv_file_is_split_among_tasks_where_that_is_safe(spark, tmp_path, monkeypatch, track, is_split):
+    lines = [f"detection_id,TrackID,{HEADER}", *(f"{number},{track},1,2,3,4,5,6" for number in range(300))]
+    (tmp_path / "long.csv").write_text("\n".join(lines))
+    monkeypatch.setattr("echosift.sources.datasets.MAX_WHOLE_FILE_BYTES", 2000)
+    small_tasks = spark.newSession()
+    small_tasks.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+
+    read = read_dataset(small_tasks, str(tmp_path / "long.csv"))
+
+    assert read.groupBy("track_id", "snr_db").count().collect() == [(track.strip('"'), 6.0, 300)]
+    assert (read.rdd.getNumPartitions() > 1) == is_split
+
+
 @pytest.mark.parametrize("zone", [None, UTC])
 def test_a_typed_timestamp_column_is_read_as_utc(spark, tmp_path, zone):
     table = pa.table({**dict.fromkeys(HEADER.split(","), [1]), "Timestamp": [datetime(2026, 3, 8, 2, 30, 0, 7, zone)]})
@@ -185,10 +199,10 @@ def test_published_splits_hold_every_labelled_row_once_and_repeat(spark, archive
     assert manifest_of(tmp_path / "splits")["rows"]["val"] == first["split"].to_pylist().count("val")
 
 
-def test_a_keyed_table_follows_a_dictionary_through_snapshots_and_restarts(spark, tmp_path):
+def test_a_keyed_table_follows_a_dictionary_through_compactions_and_restarts(spark, tmp_path):
     draw, expected = random.Random(6), {}
     for version in range(7):
-        table = KeyedTable(spark, str(tmp_path), ["key"], changes_per_snapshot=2)
+        table = KeyedTable(spark, str(tmp_path), ["key"], folders_per_compaction=2)
         changed, replaced = (draw.sample([None, *range(9)], 4) for _ in range(2))
         expected = {key: value for key, value in expected.items() if key not in replaced} | dict.fromkeys(changed, version)
 
@@ -200,6 +214,7 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots_and_restarts(spark
         table.upsert(version, removals)
 
         assert dict(table.read().collect()) == expected
+        assert len(table.live_paths) == (version + 1).bit_count()
 
 
 def test_profiles_survive_repeated_and_failed_loads(spark, archive, awkward_dir, tmp_path, monkeypatch):
