@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 
 from echosift.functions.features import from_decibels
 from echosift.functions.labels import has_label
+from echosift.functions.numbers import finite
+from echosift.operators.cleaning import once_each
 from echosift.operators.layout import named, with_settled
 from echosift.operators.quantiles import exact_quantiles
-from echosift.operators.signatures import with_clutter_baseline, with_expected_snr, with_sea_state
+from echosift.operators.signatures import (
+    KNOT_MS,
+    VESSEL_CLASSES,
+    track_signatures,
+    with_clutter_baseline,
+    with_expected_snr,
+    with_sea_state,
+)
 from echosift.operators.skew import group_join
 from echosift.schema import CLUTTER, TARGET
 from echosift.session import materialize
@@ -18,6 +27,8 @@ from echosift.session import materialize
 # Predictors whose correlation matrix has a smaller determinant than this do not determine their coefficients.
 COLLINEARITY_LIMIT = 1e-12
 
+CLASS_BAND = {"band_low": 0.1, "typical": 0.5, "band_high": 0.9}
+
 SHAPE_TOLERANCE = 1e-10
 MAX_SHAPE_PASSES = 200
 # The sea state scale has ten steps. Far more distinct values mean that the column holds something else.
@@ -83,9 +94,7 @@ def fit_clutter_weibull(detections: DataFrame, runs: DataFrame) -> DataFrame:
     The shape is found by Newton's method. Each step is one aggregation over all amplitudes, for all sea states at
     once. Both parameters are null for a sea state with fewer than two distinct amplitudes.
     """
-    excess = with_clutter_baseline(_clutter_in_known_seas(detections, runs))
-    logs = with_settled(excess, "log", F.log(from_decibels(F.col("rcs_excess_db"))))
-    logs = materialize(logs.select("sea_state", "log").dropna())
+    logs = materialize(_log_amplitudes(detections, runs))
     summary = {"low": F.min("log"), "peak": F.max("log"), "mean": F.avg("log"), "std": F.stddev_pop("log")}
     states = materialize(logs.groupBy("sea_state").agg(F.count("*").alias("row_count"), *named(summary)))
     varied = states.where(F.col("low") < F.col("peak")).take(MAX_SEA_STATES + 1)
@@ -108,6 +117,41 @@ def fit_clutter_weibull(detections: DataFrame, runs: DataFrame) -> DataFrame:
     raise RuntimeError(f"The Weibull shape did not settle in {MAX_SHAPE_PASSES} passes.")
 
 
+def fit_clutter_k_distribution(detections: DataFrame, runs: DataFrame) -> DataFrame:
+    """The K-distribution of clutter amplitude over its baseline, per sea state, in a single pass.
+
+    Amplitude is taken as Rayleigh speckle of scale ``k_scale`` whose power swells and fades by a gamma variable of
+    mean 1 and shape ``k_shape``. The shape comes from the z log z estimator of Blacknell and Tough. The smaller it
+    is, the spikier the sea; it is null for a sea no spikier than speckle alone.
+    """
+    log_power = 2 * F.col("log")
+    power = F.exp(log_power)
+    spikiness = finite(F.try_divide(F.avg(power * log_power), F.avg(power)) - F.avg(log_power) - 1)
+    fitted = {"k_shape": F.when(spikiness > 0, 1 / spikiness), "k_scale": finite(F.sqrt(F.avg(power) / 2))}
+    return _log_amplitudes(detections, runs).groupBy("sea_state").agg(F.count("*").alias("row_count"), *named(fitted))
+
+
+def fit_vessel_classes(vessels: DataFrame, detections: DataFrame, reports: DataFrame) -> DataFrame:
+    """The bands of cross-section and speed that each declared class shows at this station.
+
+    Every vessel counts once, with its mean measured ``rcs_dbsm`` and its mean reported ``speed_knots``. A band leaves
+    out a tenth of the vessels at either end, since some declarations are untrue.
+    """
+    speeds = (
+        once_each(reports.select("report_id", "track_id", "speed_ms"), "report_id")
+        .groupBy("track_id")
+        .agg((F.avg(finite("speed_ms")) / KNOT_MS).alias("speed_knots"))
+    )
+    traits = materialize(
+        vessels.where(F.col("vessel_type").isin(*VESSEL_CLASSES))
+        .join(track_signatures(detections).withColumnRenamed("mean_rcs_dbsm", "rcs_dbsm"), "track_id", "left")
+        .join(speeds, "track_id", "left")
+        .unpivot("vessel_type", ["rcs_dbsm", "speed_knots"], "trait", "value")
+    )
+    bands = exact_quantiles(traits, ["vessel_type", "trait"], "value", CLASS_BAND)
+    return bands.withColumnRenamed("value_count", "vessels")
+
+
 @dataclass
 class _ShapeSearch:
     """Newton's method on one sea state's likelihood equation, kept inside a shrinking bracket."""
@@ -144,5 +188,11 @@ def _per_sea_state(values: dict[int, float]) -> Column:
     return table.cast("map<int, double>")[F.col("sea_state")]
 
 
+def _log_amplitudes(detections: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ``log`` of each clutter return's amplitude over the baseline, where that is finite, with its sea state."""
+    excess = with_clutter_baseline(_clutter_in_known_seas(detections, runs))
+    return with_settled(excess, "log", F.log(from_decibels(F.col("rcs_excess_db")))).select("sea_state", "log").dropna()
+
+
 def _clutter_in_known_seas(detections: DataFrame, runs: DataFrame) -> DataFrame:
     return with_sea_state(detections.where(has_label(CLUTTER)), runs).where(F.col("sea_state").isNotNull())

@@ -15,6 +15,7 @@ from echosift.operators.cleaning import dated
 from echosift.operators.components import connected_components, follow
 from echosift.operators.motion import with_position
 from echosift.operators.skew import lookup_join
+from echosift.operators.tracks import track_profile
 from echosift.session import materialize
 
 # One range cell and two scans.
@@ -54,6 +55,12 @@ def link_returns(
     return members.select(F.col("id").alias(id_column), "chain_id", "chain_size")
 
 
+def chain_profile(returns: DataFrame, id_column: str = "message_id") -> DataFrame:
+    """Profile each chain as if it were a track."""
+    chained = returns.join(link_returns(returns, id_column), id_column).withColumn("track_id", F.col("chain_id"))
+    return track_profile(chained).withColumnRenamed("track_id", "chain_id")
+
+
 def _links(points: DataFrame, cells: DataFrame, reach: dict[str, float], side: dict[str, float]) -> DataFrame:
     """The pairs of cells ``a`` and ``b`` between which some two returns are linked."""
     pairs = materialize(_judge(_neighbours(cells, reach, side), reach))

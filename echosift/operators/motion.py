@@ -18,6 +18,8 @@ SCAN_SECONDS = 5.0
 COVERAGE_M = 50000.0
 # A shorter move than this has no heading.
 MIN_MOVE_M = 0.001
+# A smaller change of heading than this is steering, not a change of course.
+MIN_TURN_DEG = 5.0
 
 
 def with_position(returns: DataFrame) -> DataFrame:
@@ -109,6 +111,25 @@ def motion_residuals(detections: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def course_changes(reports: DataFrame, min_turn_deg: float = MIN_TURN_DEG) -> DataFrame:
+    """How often and how sharply each vessel alters course between successive reports that state a heading.
+
+    A change is measured the short way round, and is a turn if it exceeds ``min_turn_deg``.
+    """
+    headed = reports.select("report_id", "track_id", "reported_at", finite("heading_deg").alias("heading")).dropna()
+    order = SlicedOrder.sampled(headed, ["track_id"], ["reported_at", "report_id"])
+    legs = order.scan(once_each(headed, "report_id"), previous=last_known(F.col("heading"), include_row=False))
+    change = F.abs(F.pmod(F.col("heading") - F.col("previous") + 180, F.lit(360.0)) - 180)
+    turn = F.when(change > min_turn_deg, change)
+    return legs.groupBy("track_id").agg(
+        F.count(change).alias("legs"),
+        F.count(turn).alias("turns"),
+        F.try_divide(F.count(turn), F.count(change)).alias("turn_rate"),
+        F.avg(turn).alias("mean_turn_deg"),
+        F.max(turn).alias("sharpest_turn_deg"),
+    )
+
+
 def track_kinematics(detections: DataFrame) -> DataFrame:
     """The time, distance, speed and heading from each located return's predecessor in its track."""
     located = tracked(detections).dropna(subset=["range_m", "azimuth_deg"])

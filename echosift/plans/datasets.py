@@ -131,15 +131,23 @@ def export_parquet_codecs(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.compare_codecs(read_table(spark, data_dir, "detections"), new_folder(spark, "codecs"))
 
 
+def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole archive, labelled or not, in order of event time and numbered from 0."""
+    return publishing.in_time_order(detections(spark, data_dir))
+
+
+_IN_TIME_ORDER = """
+    detection_id, row_number() OVER (ORDER BY ts NULLS LAST, detection_id) - 1 AS position, * EXCLUDE (detection_id)"""
+SORT_BY_TIME_SQL = f"SELECT {_IN_TIME_ORDER} FROM {sql.DETECTIONS}"
+
+
 def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled detections in time order with a manifest, and return the stored rows."""
     runs = read_table(spark, data_dir, "capture_runs")
     return publishing.publish_dataset(detections(spark, data_dir), runs, new_folder(spark, "dataset"))
 
 
-PUBLISH_DATASET_SQL = f"""
-    SELECT detection_id, row_number() OVER (ORDER BY ts NULLS LAST, detection_id) - 1 AS position, * EXCLUDE (detection_id)
-    FROM {sql.LABELLED}"""
+PUBLISH_DATASET_SQL = f"SELECT {_IN_TIME_ORDER} FROM {sql.LABELLED}"
 
 
 def publish_sea_state_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from echosift.ml.features import training_matrix
 from echosift.ml.holdout import Holdout
 from echosift.ml.trees import COMPACT_MODELS, STANDARD_MODELS, BoostedTrees, RandomForest, Settings
 from echosift.operators.signatures import with_sea_state
-from echosift.session import new_folder
+from echosift.session import materialize, new_folder
 from echosift.sources.tables import detections, live_messages, read_table, table_path
 
 PRIMARY_MODEL = COMPACT_MODELS[0]
@@ -61,6 +61,11 @@ def track_context_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.track_context_comparison(detections(spark, data_dir))
 
 
+def split_leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test results after splitting by row and by whole tracks, to see how much a model owes to vessels it has seen."""
+    return experiments.split_leakage_comparison(detections(spark, data_dir))
+
+
 def sea_state_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model each for calm, moderate and rough seas, every one tested on all three."""
     runs = read_table(spark, data_dir, "capture_runs")
@@ -106,6 +111,12 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.score_all(live_messages(spark, data_dir)).select("message_id", "model", *SCORE_COLUMNS, "models_agree")
 
 
+def score_live_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each live message in the light of its whole track so far, with a model that learned from whole tracks."""
+    classifier = DetectionClassifier.train(detections(spark, data_dir), [PRIMARY_MODEL], track_context="track")
+    return classifier.score(materialize(live_messages(spark, data_dir))).select("message_id", "track_id", *SCORE_COLUMNS)
+
+
 def save_lone_return_models(spark: SparkSession, data_dir: str, *settings: Settings) -> str:
     """Fit models for lone returns on the whole labelled archive, and return the folder they are saved in."""
     folder = new_folder(spark, "models")

@@ -82,6 +82,22 @@ MOTION_RESIDUALS_SQL = f"""
     FROM seen ASOF JOIN said ON seen.track_id = said.track_id AND ts >= reported_at"""
 
 
+def course_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how sharply each vessel alters course, by its own reports."""
+    return motion.course_changes(read_table(spark, data_dir, "motion_reports"))
+
+
+COURSE_CHANGES_SQL = """
+    WITH swings AS (
+        SELECT track_id,
+            (heading_deg - lag(heading_deg) OVER (PARTITION BY track_id ORDER BY reported_at, report_id) + 180) % 360 AS s
+        FROM (SELECT DISTINCT * FROM motion_reports) WHERE isfinite(heading_deg)),
+    changes AS (SELECT track_id, abs(if(s < 0, s + 360, s) - 180) AS c, CASE WHEN c > 5 THEN c END AS turn FROM swings)
+    SELECT track_id, count(c) AS legs, count(turn) AS turns, turns / nullif(legs, 0) AS turn_rate,
+        avg(turn) AS mean_turn_deg, max(turn) AS sharpest_turn_deg
+    FROM changes GROUP BY track_id"""
+
+
 def track_kinematics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed and heading recovered from successive radar returns of each track."""
     return motion.track_kinematics(detections(spark, data_dir))
@@ -129,3 +145,13 @@ LINK_RETURNS_SQL = f"""
         UNION
         SELECT message_id, there FROM reached JOIN links USING (here))
     SELECT message_id, min(here) AS chain_id, count(*) AS chain_size FROM reached GROUP BY message_id"""
+
+
+def linked_track_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The track profile of each chain of nearby live returns, which gives track features without trusting track ids."""
+    return linking.chain_profile(live_messages(spark, data_dir))
+
+
+LINKED_TRACK_PROFILE_SQL = f"""
+    SELECT chain_id, {sql.TRACK_STATISTICS}
+    FROM ({LINK_RETURNS_SQL}) JOIN {sql.MESSAGES} USING (message_id) GROUP BY chain_id"""

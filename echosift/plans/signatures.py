@@ -68,6 +68,24 @@ def fit_clutter_weibull(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.fit_clutter_weibull(*_detections_and_runs(spark, data_dir))
 
 
+def fit_clutter_k_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The K-distribution of clutter amplitude in each sea state, whose shape tells how spiky the sea is."""
+    return calibration.fit_clutter_k_distribution(*_detections_and_runs(spark, data_dir))
+
+
+FIT_CLUTTER_K_DISTRIBUTION_SQL = f"""
+    WITH amplitudes AS (
+        SELECT sea_state, pow(10, rcs_excess_db / 10) AS a, a * a AS z
+        FROM ({CLUTTER_BASELINE_SQL}) JOIN detections USING (detection_id)
+            JOIN {sql.SEA_STATES} USING (run_id, sea_state)
+        WHERE label = 'clutter'),
+    moments AS (
+        SELECT sea_state, count(*) AS row_count, avg(z) AS power, avg(z * ln(z)) / avg(z) - avg(ln(z)) - 1 AS spikiness
+        FROM amplitudes WHERE a > 0 AND isfinite(a) GROUP BY sea_state)
+    SELECT sea_state, row_count, CASE WHEN spikiness > 0 THEN 1 / spikiness END AS k_shape, sqrt(power / 2) AS k_scale
+    FROM moments"""
+
+
 def typical_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each detection's range, cross-section, SNR and Doppler are typical of clutter, targets, both or neither."""
     return signatures.typical_range_check(detections(spark, data_dir))
@@ -119,3 +137,21 @@ DECLARED_CLASS_CHECK_SQL = f"""
              WHEN mean_rcs_dbsm BETWEEN low AND high AND max_doppler_ms <= knots * 0.514444::DOUBLE THEN 'consistent'
              WHEN mean_rcs_dbsm NOT BETWEEN low AND high THEN 'wrong_rcs' ELSE 'too_fast' END AS verdict
     FROM track_starts LEFT JOIN {_SIGNATURES} USING (track_id) LEFT JOIN {_CLASSES} ON class_name = vessel_type"""
+
+
+def fit_vessel_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bands of cross-section and speed that each declared class of vessel shows at this station."""
+    vessels, reports = (read_table(spark, data_dir, name) for name in ("track_starts", "motion_reports"))
+    return calibration.fit_vessel_classes(vessels, detections(spark, data_dir), reports)
+
+
+FIT_VESSEL_CLASSES_SQL = f"""
+    WITH traits AS (
+        SELECT track_id, 'rcs_dbsm' AS trait, mean_rcs_dbsm AS x FROM {_SIGNATURES}
+        UNION ALL
+        SELECT track_id, 'speed_knots', avg(speed_ms) / 0.514444::DOUBLE
+        FROM (SELECT DISTINCT * FROM motion_reports) WHERE isfinite(speed_ms) GROUP BY track_id)
+    SELECT vessel_type, trait, count(*) AS vessels,
+        quantile_cont(x, 0.1) AS band_low, quantile_cont(x, 0.5) AS typical, quantile_cont(x, 0.9) AS band_high
+    FROM traits JOIN track_starts USING (track_id) JOIN {_CLASSES} ON class_name = vessel_type
+    WHERE x IS NOT NULL GROUP BY vessel_type, trait"""

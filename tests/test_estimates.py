@@ -3,6 +3,7 @@
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,18 @@ def test_equal_amplitudes_have_no_weibull_fit(spark, awkward_dir):
     assert {(row.weibull_shape, row.weibull_scale) for row in fitted} == {(None, None)}
 
 
+def test_a_known_k_distribution_is_recovered(spark, awkward_dir):
+    draw = np.random.default_rng(8)
+    amplitudes = draw.rayleigh(3.0, 60_000) * np.sqrt(draw.gamma(1.5, 1 / 1.5, 60_000))
+    # At 1 km and azimuth 0 in the calm sea of run 1, the baseline is -35 dBsm.
+    place = {"run_id": F.lit(1), "label": F.lit("clutter"), "range_m": F.lit(1000.0), "azimuth_deg": F.lit(0.0)}
+    rows = spark.createDataFrame(pa.table({"rcs_dbsm": 10 * np.log10(amplitudes) - 35})).withColumns(place)
+
+    fitted = calibration.fit_clutter_k_distribution(rows, read_table(spark, awkward_dir, "capture_runs")).first()
+
+    assert (fitted.k_shape, fitted.k_scale) == pytest.approx((1.5, 3.0), rel=0.05)
+
+
 def test_sketched_quartiles_keep_their_rank_error(spark, data_dir):
     archive = run_sql(data_dir, f"SELECT * REPLACE (coalesce(run_id, -1) AS run_id) FROM {sql.DETECTIONS}").to_pandas()
 

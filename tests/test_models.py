@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from echosift import cli
+from echosift.functions.labels import is_labelled
 from echosift.jobs.batch_scoring import score_uploads
 from echosift.ml import experiments, trees, tuning
 from echosift.ml.classifier import DetectionClassifier
@@ -16,6 +17,8 @@ from echosift.ml.trees import BoostedTrees, RandomForest
 from echosift.ml.vessel_types import classify_vessel_type
 from echosift.operators.curves import evaluate
 from echosift.operators.signatures import with_sea_state
+from echosift.operators.splits import HOLDOUT, track_grouped_split
+from echosift.plans.models import score_live_tracks
 from echosift.sources.tables import detections, live_messages, read_feed, read_table
 from echosift.streaming import returns
 from tests.compare import assert_same, rows_of
@@ -124,6 +127,17 @@ def test_a_track_model_loses_accuracy_on_lone_returns(spark, typical_dir):
     assert len(accuracy) == 3 and min(accuracy.values()) >= 0.93
 
 
+def test_both_ways_of_splitting_are_judged_on_their_own_test_rows(spark, typical_dir, holdout):
+    archive = detections(spark, typical_dir)
+
+    results = {row.split_by: row for row in experiments.split_leakage_comparison(archive, FOREST).collect()}
+
+    by_track = track_grouped_split(archive.where(is_labelled()), HOLDOUT)
+    assert results["row"].test_rows == holdout.test.count()
+    assert results["track"].test_rows == by_track.where("split = 'test'").count()
+    assert min(row.accuracy for row in results.values()) >= 0.9
+
+
 def test_sea_states_without_both_classes_or_without_rows_get_no_model(spark, typical_dir):
     archive = with_sea_state(detections(spark, typical_dir), read_table(spark, typical_dir, "capture_runs"))
     archive = archive.where("sea_state = 3 or (sea_state = 1 and label = 'clutter')")
@@ -134,10 +148,8 @@ def test_sea_states_without_both_classes_or_without_rows_get_no_model(spark, typ
     assert all(row.tn + row.fp + row.fn + row.tp == row.test_rows and row.accuracy >= 0.9 for row in results)
 
 
-def test_vessel_types_are_learned(spark, typical_dir):
-    data_dir = typical_dir.replace("sf0.01", "sf0.1")
-
-    tracks = classify_vessel_type(read_table(spark, data_dir, "track_starts"), detections(spark, data_dir)).toPandas()
+def test_vessel_types_are_learned(spark, large_dir):
+    tracks = classify_vessel_type(read_table(spark, large_dir, "track_starts"), detections(spark, large_dir)).toPandas()
 
     sizes, test = tracks.split.value_counts(), tracks.query("split == 'test'")
     assert sizes["train"] == (8 * (sizes["train"] + sizes["test"]) + 5) // 10
@@ -185,6 +197,16 @@ def test_strong_echoes_are_targets_and_faint_ones_clutter(spark, lone, typical_d
     assert min(row[1] for row in scored.groupBy("model").agg(F.expr("avg(int(prediction = expected))")).collect()) >= 0.9
 
 
+def test_live_messages_are_scored_with_their_tracks(spark, typical_dir):
+    messages = live_messages(spark, typical_dir).select("message_id", "rcs_dbsm")
+
+    scored = score_live_tracks(spark, typical_dir).join(messages, "message_id").toPandas()
+
+    assert len(scored) == scored.message_id.nunique() == messages.count()
+    assert (scored.query("rcs_dbsm > 20").prediction == "target").mean() >= 0.9
+    assert (scored.query("rcs_dbsm < -30").prediction == "clutter").mean() >= 0.9
+
+
 def test_absent_models_are_skipped_and_unknown_ones_rejected(spark, lone, tmp_path):
     replace(lone, models={"random_forest": lone.models["random_forest"]}).save(str(tmp_path / "forest"))
     forest, nothing = (DetectionClassifier.load(spark, str(tmp_path / name)) for name in ("forest", "nowhere"))
