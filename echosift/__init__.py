@@ -1,3 +1 @@
 """Tell vessels from sea clutter in radar detections, on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -99,14 +99,16 @@ def _study(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _score(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Label a dataset of any size with a saved model."""
-    scored = DetectionClassifier.load(spark, arguments.models).score(read_dataset(spark, arguments.dataset), arguments.model)
+    classifier = DetectionClassifier.load(spark, arguments.models)
+    scored = classifier.score(read_dataset(spark, arguments.dataset), arguments.model)
     return prediction_summary(_stored(scored, arguments.output), [])
 
 
 def _score_files(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Label handed-in CSV files with differing headers, and write a result file for each."""
     uploads = read_upload_files(spark, arguments.files)
-    return prediction_summary(score_uploads(uploads, arguments.models, arguments.output, arguments.model), [])
+    scored = score_uploads(uploads, arguments.models, arguments.output, arguments.model, arguments.combined)
+    return prediction_summary(scored, [])
 
 
 def _score_one(spark: SparkSession, arguments: Arguments) -> None:
@@ -160,7 +162,8 @@ def _stream_job(spark: SparkSession, arguments: Arguments) -> StreamJob:
             raise SystemExit("The score job needs --models.")
         return returns.scoring(feed("live_returns"), arguments.models, arguments.output)
     if arguments.job == "positions":
-        return VesselPositions(feed("motion_reports"), read_table(spark, arguments.data_dir, "track_starts"), arguments.output)
+        starts = read_table(spark, arguments.data_dir, "track_starts")
+        return VesselPositions(feed("motion_reports"), starts, arguments.output)
     make_job, table = _PLAIN_STREAMS[arguments.job]
     return make_job(feed(table), arguments.output)
 
@@ -201,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
 
     score = command("score", _score, "models", "dataset", "output")
     score_files = command("score-files", _score_files, "models", "files", "output")
+    score_files.add_argument("--combined", action="store_true", help="write large files instead of one per upload")
     score_one = command("score-one", _score_one, "models")
     for measurement in MEASUREMENTS:
         score_one.add_argument(f"--{measurement.replace('_', '-')}", type=float, required=True)
@@ -226,7 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     for seeded in (train, study, splits):
         seeded.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for split in (train, splits):
-        split.add_argument("--ratios", type=float, nargs=3, default=THREE_WAY.values(), metavar=("TRAIN", "VAL", "TEST"))
+        split.add_argument("--ratios", type=float, nargs=3, default=THREE_WAY.values(), help="train, validation, test")
     for scoring in (score, score_files):
         scoring.add_argument("--model", choices=MODEL_NAMES, help="by default the first that was saved")
     for writing in (export, publish):

@@ -137,6 +137,10 @@ class DetectionClassifier:
 
 
 def _with_calls(scored: DataFrame) -> DataFrame:
-    calls = {"prediction": prediction(), "confidence": confidence(), "clutter_probability": 1 - F.col("target_probability")}
+    calls = {
+        "prediction": prediction(),
+        "confidence": confidence(),
+        "clutter_probability": 1 - F.col("target_probability"),
+    }
     passed = [name for name in scored.columns if name not in SCORE_COLUMNS]
     return scored.withColumns(calls).select(*passed, *SCORE_COLUMNS)

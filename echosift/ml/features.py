@@ -111,6 +111,6 @@ def feature_matrix(detections: DataFrame, track_context: str = "track") -> tuple
 def training_matrix(
     detections: DataFrame, track_context: str = "track", keep: Sequence[str] = ()
 ) -> tuple[DataFrame, FeatureModel]:
-    """A feature matrix cut down to id, label, ``keep`` and the features, and materialized for the many passes of a fit."""
+    """A feature matrix of just id, label, ``keep`` and the features, materialized for the many passes of a fit."""
     matrix, stage = feature_matrix(detections, track_context)
     return materialize(matrix.select("detection_id", "label", *keep, *stage.names)), stage

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -53,7 +54,7 @@ class Holdout:
 
     def tune(self, grids: Sequence[Grid]) -> tuple[DetectionClassifier, dict[str, SearchResult]]:
         """Search each grid on the train split. Returns the refitted winners, and the searches by model name."""
-        found = concurrently(self.matrix.sparkSession, lambda grid: grid_search(self.train, self.features.names, grid), grids)
+        found = concurrently(self.matrix.sparkSession, partial(grid_search, self.train, self.features.names), grids)
         searches = {search.best.name: search for search in found}
         return DetectionClassifier(self.features, {name: search.model for name, search in searches.items()}), searches
 

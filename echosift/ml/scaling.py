@@ -53,10 +53,12 @@ class PopulationScalerModel(Model, HasInputCols, HasOutputCols, DefaultParamsRea
 
     def inverse(self, dataset: DataFrame) -> DataFrame:
         """Restore the input columns from the scaled ones."""
-        return dataset.withColumns({plain: F.col(scaled) * scale + mean for plain, scaled, mean, scale in self._columns()})
+        restored = {source: F.col(target) * scale + mean for source, target, mean, scale in self._columns()}
+        return dataset.withColumns(restored)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns({scaled: (F.col(plain) - mean) / scale for plain, scaled, mean, scale in self._columns()})
+        scaled = {target: (F.col(source) - mean) / scale for source, target, mean, scale in self._columns()}
+        return dataset.withColumns(scaled)
 
     def _columns(self) -> zip:
         fitted = self.getOrDefault(self.means), self.getOrDefault(self.scales)

@@ -163,5 +163,6 @@ def with_staged_log_odds(matrix: DataFrame, boosted: PipelineModel, rounds: Sequ
 
     only_leaves = {ensemble.predictionCol: "", ensemble.probabilityCol: "", ensemble.leafCol: "leaves"}
     located = ensemble.transform(PipelineModel(preparation).transform(matrix), only_leaves)
-    staged = located.select(*matrix.columns, F.posexplode(log_odds(vector_to_array("leaves"))).alias("rounds", "log_odds"))
+    each_cut = F.posexplode(log_odds(vector_to_array("leaves"))).alias("rounds", "log_odds")
+    staged = located.select(*matrix.columns, each_cut)
     return staged.withColumn("rounds", F.lit(np.array(rounds, "int32"))[F.col("rounds")])

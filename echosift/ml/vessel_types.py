@@ -42,4 +42,5 @@ def classify_vessel_type(vessels: DataFrame, detections: DataFrame, settings: Ra
         probabilities = vector_to_array("probability")
     best = F.array_max(probabilities)
     predicted = F.element_at(classes, F.array_position(probabilities, best).cast("int"))
-    return tracks.select("track_id", "vessel_type", "split", predicted.alias("predicted_type"), best.alias("confidence"))
+    suggestion = predicted.alias("predicted_type"), best.alias("confidence")
+    return tracks.select("track_id", "vessel_type", "split", *suggestion)

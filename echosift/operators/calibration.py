@@ -85,7 +85,8 @@ def fit_clutter_baseline(detections: DataFrame, runs: DataFrame) -> DataFrame:
     intercept = F.col("mean_rcs_dbsm") - sum(F.col(name) * F.col(f"mean_{name}") for name in predictors)
     explained = sum(F.col(name) * covariance(name, "rcs_dbsm") for name in predictors)
     rmse = F.sqrt(F.abs(covariance("rcs_dbsm", "rcs_dbsm") - explained))
-    return moments.withColumns(slopes).select("row_count", intercept.alias("intercept"), *predictors, rmse.alias("rmse"))
+    solved = moments.withColumns(slopes)
+    return solved.select("row_count", intercept.alias("intercept"), *predictors, rmse.alias("rmse"))
 
 
 def fit_clutter_weibull(detections: DataFrame, runs: DataFrame) -> DataFrame:

@@ -82,13 +82,13 @@ def operating_thresholds(
     )
     allowed = F.when(1000 * F.col("flagged_clutter") <= F.col("limit_per_thousand") * F.col("clutter_rows"), point)
     # Both rates only rise as the threshold falls, so the three extremes belong to one point.
-    rates = [F.coalesce(F.max(allowed[name]), F.lit(0.0)).alias(name) for name in ("false_alarm_rate", "detection_rate")]
+    rates = {name: F.coalesce(F.max(allowed[name]), F.lit(0.0)) for name in ("false_alarm_rate", "detection_rate")}
     return (
         _thresholds(scores, by)
         .where((F.col("target_rows") > 0) & (F.col("clutter_rows") > 0))
         .withColumn("limit_per_thousand", F.explode(F.lit(list(limits))))
         .groupBy(*by, "limit_per_thousand")
-        .agg(F.min(allowed["threshold"]).alias("threshold"), *rates)
+        .agg(F.min(allowed["threshold"]).alias("threshold"), *named(rates))
     )
 
 
@@ -163,6 +163,7 @@ def _thresholds(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _curve(thresholds: DataFrame, by: Sequence[str], rates: dict[str, Column], origin: dict[str, float]) -> DataFrame:
     point = F.struct("point_index", "threshold", *named(rates))
-    start = F.struct(*(F.lit(value).alias(name) for name, value in {"point_index": 0, "threshold": None, **origin}.items()))
+    first = {"point_index": 0, "threshold": None, **origin}
+    start = F.struct(*(F.lit(value).alias(name) for name, value in first.items()))
     points = F.when(F.col("point_index") == 1, F.array(start, point)).otherwise(F.array(point))
     return thresholds.select(*by, F.inline(points))

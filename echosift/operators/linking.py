@@ -48,7 +48,8 @@ def link_returns(
     ).withColumn("grid", F.struct(*(_floor(F.col(axis) / side[axis]).alias(axis) for axis in AXES)))
     cells = materialize(points.groupBy("grid").agg(F.min("id").alias("cell"), _box().alias("box")))
 
-    chains = follow(cells.select("grid", "cell", "box.size"), "cell", connected_components(_links(points, cells, reach, side)))
+    roots = connected_components(_links(points, cells, reach, side))
+    chains = follow(cells.select("grid", "cell", "box.size"), "cell", roots)
     chains = materialize(chains.withColumnRenamed("cell", "chain_id"))
     sizes = chains.groupBy("chain_id").agg(F.sum("size").alias("chain_size"))
     members = lookup_join(points, lookup_join(chains, sizes, "chain_id"), "grid")

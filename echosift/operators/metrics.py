@@ -34,7 +34,8 @@ def with_metrics(confusion: DataFrame) -> DataFrame:
     """Add ``row_count``, accuracy, precision, recall and F1 to confusion counts. A zero denominator gives 0."""
     tn, fp, fn, tp = map(F.col, CELLS)
     rows = tn + fp + fn + tp
-    return confusion.withColumns({"row_count": rows, "accuracy": ratio_or_zero(tp + tn, rows), **_class_metrics(tp, fp, fn)})
+    overall = {"row_count": rows, "accuracy": ratio_or_zero(tp + tn, rows)}
+    return confusion.withColumns(overall | _class_metrics(tp, fp, fn))
 
 
 def binary_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:

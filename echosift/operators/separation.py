@@ -19,7 +19,7 @@ from echosift.schema import TARGET
 ROWS_PER_CHUNK = 250_000
 
 _RUNS = "feature string, slice int, is_target boolean, values array<double>, counts array<int>"
-_SLICES = "feature string, slice int, targets bigint, clutter bigint, wins double, target_sum double, clutter_sum double"
+_SLICES = "feature string, slice int, targets long, clutter long, wins double, target_sum double, clutter_sum double"
 
 
 def feature_separation(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -27,7 +27,7 @@ def feature_separation(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     rows = matrix.select(has_label(TARGET).alias("is_target"), *features)
     slices = _wins_per_slice(_sorted_runs(rows, _cuts(matrix.select(*features))))
     pooled = pool_wins(slices, ["feature"], "slice", also_sum=["target_sum", "clutter_sum"])
-    every_feature = matrix.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(features))).alias("feature"))
+    every_feature = matrix.sparkSession.tvf.explode(F.lit(list(features))).toDF("feature")
     return every_feature.join(pooled, "feature", "left").select(
         "feature",
         area().alias("roc_auc"),

@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from echosift.session import shuffle_partitions
+
 MAX_BROADCAST_ROWS = 100_000
 
 SLICES_PER_PARTITION = 4
@@ -17,7 +19,7 @@ SAMPLE_THINNING = 0.1
 
 def slice_bits(spark: SparkSession, at_least: int = 1) -> int:
     """Work is balanced in ``2 ** slice_bits`` equal slices, a few for each shuffle partition."""
-    slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
     return min(max((slices - 1).bit_length(), at_least), MAX_SLICE_BITS)
 
 

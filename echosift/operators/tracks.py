@@ -104,7 +104,8 @@ def merge_moments(new: DataFrame, known: DataFrame) -> DataFrame:
             f"{name}_min": F.least(*both(f"{name}_min")),
             f"{name}_max": F.greatest(*both(f"{name}_max")),
         }
-    return new.alias("new").join(known.hint("merge").alias("known"), "track_id", "left").select("track_id", *named(merged))
+    joined = new.alias("new").join(known.hint("merge").alias("known"), "track_id", "left")
+    return joined.select("track_id", *named(merged))
 
 
 def profile_from_moments(moments: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ def union_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNION_DETECTIONS_SQL = f"""
     SELECT origin, detection_id, message_id, received_at, run_id, track_id, {sql.SIX}, ts_iso, label
-    FROM (SELECT 'archive' AS origin, * FROM detections UNION ALL BY NAME SELECT 'live' AS origin, * FROM live_returns)"""
+    FROM (
+        SELECT 'archive' AS origin, * FROM detections
+        UNION ALL BY NAME SELECT 'live' AS origin, * FROM live_returns)"""
 
 
 def parse_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

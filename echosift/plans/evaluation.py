@@ -44,7 +44,8 @@ CLASSIFICATION_REPORT_SQL = f"""
             (tn + tp) / (tn + fp + fn + tp) AS accuracy
         FROM ({CONFUSION_MATRIX_SQL})),
     classes AS (
-        SELECT model_name, entry, coalesce(hits / nullif(calls, 0), 0) AS p, coalesce(hits / nullif(support, 0), 0) AS r,
+        SELECT model_name, entry,
+            coalesce(hits / nullif(calls, 0), 0) AS p, coalesce(hits / nullif(support, 0), 0) AS r,
             coalesce(2 * p * r / nullif(p + r, 0), 0) AS f, support, accuracy
         FROM counts)
     SELECT model_name, entry, p AS "precision", r AS recall, f AS f1, support, accuracy FROM classes
@@ -52,7 +53,8 @@ CLASSIFICATION_REPORT_SQL = f"""
     SELECT model_name, 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT, accuracy
     FROM classes GROUP BY model_name, accuracy
     UNION ALL
-    SELECT model_name, 'weighted avg', {sql.each("sum({0} * support) / sum(support)", "prf")}, sum(support)::BIGINT, accuracy
+    SELECT model_name, 'weighted avg', {sql.each("sum({0} * support) / sum(support)", "prf")},
+        sum(support)::BIGINT, accuracy
     FROM classes GROUP BY model_name, accuracy"""
 
 
@@ -62,7 +64,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROC_AUC_SQL = f"""
-    SELECT model_name, count(*) FILTER (label = 'target') AS target_rows, count(*) FILTER (label = 'clutter') AS clutter_rows,
+    SELECT model_name,
+        count(*) FILTER (label = 'target') AS target_rows, count(*) FILTER (label = 'clutter') AS clutter_rows,
         (sum(mid_rank) FILTER (label = 'target') - target_rows * (target_rows + 1) / 2)
             / nullif(target_rows * clutter_rows, 0) AS roc_auc
     FROM (
@@ -85,7 +88,8 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 _THRESHOLDS = f"""(
     SELECT DISTINCT model_name, dense_rank() OVER from_top AS point_index, p AS threshold,
         count(*) FILTER (label = 'clutter') OVER from_top AS fp, count(*) FILTER (label = 'target') OVER from_top AS tp,
-        count(*) FILTER (label = 'clutter') OVER whole AS clutter, count(*) FILTER (label = 'target') OVER whole AS targets
+        count(*) FILTER (label = 'clutter') OVER whole AS clutter,
+        count(*) FILTER (label = 'target') OVER whole AS targets
     FROM {sql.JUDGEABLE_SCORES}
     WINDOW whole AS (PARTITION BY model_name), from_top AS (PARTITION BY model_name ORDER BY p DESC))"""
 ROC_CURVE_SQL = f"""
@@ -100,7 +104,8 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRECISION_RECALL_CURVE_SQL = f"""
-    SELECT model_name, point_index, threshold, tp / (tp + fp) AS "precision", coalesce(tp / nullif(targets, 0), 1) AS recall
+    SELECT model_name, point_index, threshold,
+        tp / (tp + fp) AS "precision", coalesce(tp / nullif(targets, 0), 1) AS recall
     FROM {_THRESHOLDS}
     UNION ALL SELECT DISTINCT model_name, 0, NULL, 1, 0 FROM {sql.JUDGEABLE_SCORES}"""
 
@@ -116,7 +121,8 @@ OPERATING_THRESHOLDS_SQL = f"""
         coalesce(arg_min(tp / targets, threshold) FILTER (allowed), 0) AS detection_rate
     FROM (
         SELECT *, 1000 * fp <= limit_per_thousand * clutter AS allowed
-        FROM (SELECT *, unnest([1, 10, 100]) AS limit_per_thousand FROM {_THRESHOLDS} WHERE clutter > 0 AND targets > 0))
+        FROM (SELECT *, unnest([1, 10, 100]) AS limit_per_thousand FROM {_THRESHOLDS})
+        WHERE clutter > 0 AND targets > 0)
     GROUP BY model_name, limit_per_thousand"""
 
 
@@ -186,4 +192,5 @@ def track_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 TRACK_VERDICTS_SQL = f"""
     SELECT track_id, model_name, count(*) AS scored_rows, count(*) FILTER (p > 0.5) AS target_votes,
         avg(p) AS mean_probability, if(2 * target_votes > scored_rows, 'target', 'clutter') AS verdict
-    FROM {_LATEST_SCORES} JOIN detections USING (detection_id) WHERE track_id IS NOT NULL GROUP BY track_id, model_name"""
+    FROM {_LATEST_SCORES} JOIN detections USING (detection_id)
+    WHERE track_id IS NOT NULL GROUP BY track_id, model_name"""

@@ -125,7 +125,8 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _FILLED = sql.each("coalesce({0}, 0)::DOUBLE AS {0}", MODEL_FEATURES)
 FEATURE_MATRIX_SQL = f"""
-    SELECT detection_id, {_FILLED}, (label = 'target')::INT AS y FROM {_engineered(sql.LABELLED, "track_id", sql.LABELLED)}"""
+    SELECT detection_id, {_FILLED}, (label = 'target')::INT AS y
+    FROM {_engineered(sql.LABELLED, "track_id", sql.LABELLED)}"""
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:

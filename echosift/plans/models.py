@@ -84,7 +84,8 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_minimal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The light training run: one untuned forest, saved, with its five test metrics."""
-    return training.run_minimal(spark, table_path(data_dir, "detections"), new_folder(spark, "minimal"), save_model=True)
+    dataset = table_path(data_dir, "detections")
+    return training.run_minimal(spark, dataset, new_folder(spark, "minimal"), save_model=True)
 
 
 def train_and_check_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +109,15 @@ def score_batch_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save both models, load them afresh, and score every live message with each."""
     classifier = DetectionClassifier.load(spark, save_lone_return_models(spark, data_dir, *COMPACT_MODELS))
-    return classifier.score_all(live_messages(spark, data_dir)).select("message_id", "model", *SCORE_COLUMNS, "models_agree")
+    scores = classifier.score_all(live_messages(spark, data_dir))
+    return scores.select("message_id", "model", *SCORE_COLUMNS, "models_agree")
 
 
 def score_live_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each live message in the light of its whole track so far, with a model that learned from whole tracks."""
     classifier = DetectionClassifier.train(detections(spark, data_dir), [PRIMARY_MODEL], track_context="track")
-    return classifier.score(materialize(live_messages(spark, data_dir))).select("message_id", "track_id", *SCORE_COLUMNS)
+    scores = classifier.score(materialize(live_messages(spark, data_dir)))
+    return scores.select("message_id", "track_id", *SCORE_COLUMNS)
 
 
 def save_lone_return_models(spark: SparkSession, data_dir: str, *settings: Settings) -> str:

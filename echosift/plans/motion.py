@@ -38,8 +38,10 @@ RECKONED_POSITIONS = f"""(
         FROM motion_reports),
     plane AS (
         SELECT moves.*, row_number() OVER so_far AS step,
-            start_range_m * cos(radians(start_azimuth_deg)) + sum(coalesce(speed * dt * cos(heading), 0)) OVER so_far AS x_m,
-            start_range_m * sin(radians(start_azimuth_deg)) + sum(coalesce(speed * dt * sin(heading), 0)) OVER so_far AS y_m
+            start_range_m * cos(radians(start_azimuth_deg))
+                + sum(coalesce(speed * dt * cos(heading), 0)) OVER so_far AS x_m,
+            start_range_m * sin(radians(start_azimuth_deg))
+                + sum(coalesce(speed * dt * sin(heading), 0)) OVER so_far AS y_m
         FROM moves JOIN track_starts USING (track_id) WHERE isfinite(start_range_m) AND isfinite(start_azimuth_deg)
         WINDOW so_far AS (PARTITION BY track_id ORDER BY reported_at, report_id)),
     polar AS (SELECT *, sqrt(x_m * x_m + y_m * y_m) AS range_m, {sql.bearing("x_m", "y_m")} AS azimuth_deg FROM plane)
@@ -73,7 +75,8 @@ def motion_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOTION_RESIDUALS_SQL = f"""
-    WITH seen AS (SELECT detection_id, track_id, ts, doppler_ms, {sql.PLANE} FROM {sql.DETECTIONS} WHERE ts IS NOT NULL),
+    WITH seen AS (
+        SELECT detection_id, track_id, ts, doppler_ms, {sql.PLANE} FROM {sql.DETECTIONS} WHERE ts IS NOT NULL),
     said AS (
         SELECT * FROM {RECKONED_POSITIONS} QUALIFY report_id = max(report_id) OVER (PARTITION BY track_id, reported_at))
     SELECT detection_id, seen.track_id, report_id, {sql.seconds_between("reported_at", "ts")} AS age_s,
@@ -90,7 +93,8 @@ def course_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 COURSE_CHANGES_SQL = """
     WITH swings AS (
         SELECT track_id,
-            (heading_deg - lag(heading_deg) OVER (PARTITION BY track_id ORDER BY reported_at, report_id) + 180) % 360 AS s
+            (heading_deg - lag(heading_deg) OVER (PARTITION BY track_id ORDER BY reported_at, report_id) + 180) % 360
+                AS s
         FROM (SELECT DISTINCT * FROM motion_reports) WHERE isfinite(heading_deg)),
     changes AS (SELECT track_id, abs(if(s < 0, s + 360, s) - 180) AS c, CASE WHEN c > 5 THEN c END AS turn FROM swings)
     SELECT track_id, count(c) AS legs, count(turn) AS turns, turns / nullif(legs, 0) AS turn_rate,

@@ -69,7 +69,8 @@ def _histogram(values: str, bins: int) -> str:
                 if(bin_index = {bins - 1}, hi, lo + (bin_index + 1) * ((hi - lo) / {bins})) AS bin_high
             FROM (SELECT *, unnest(range({bins}))::INT AS bin_index FROM spans))
         SELECT label, measurement, bin_index, bin_low, bin_high,
-            count(*) FILTER (if(flat, bin_index = {bins // 2}, x >= bin_low AND (x < bin_high OR bin_index = {bins - 1})))
+            count(*) FILTER (
+                if(flat, bin_index = {bins // 2}, x >= bin_low AND (x < bin_high OR bin_index = {bins - 1})))
                 AS row_count
         FROM bins JOIN cells USING (label, measurement) GROUP BY ALL"""
 

@@ -22,7 +22,8 @@ def _setting(name: str, default: float) -> str:
 
 
 _SNR_RESIDUALS = f"""(
-    SELECT *, CASE WHEN range_m > 0 AND echo > 0 AND isfinite(echo) THEN 10 * log10(echo) - noise END AS expected_snr_db,
+    SELECT *,
+        CASE WHEN range_m > 0 AND echo > 0 AND isfinite(echo) THEN 10 * log10(echo) - noise END AS expected_snr_db,
         snr_db - expected_snr_db AS residual_db
     FROM (
         SELECT *, {_setting("noise_figure", 3)} AS noise,
@@ -87,7 +88,7 @@ FIT_CLUTTER_K_DISTRIBUTION_SQL = f"""
 
 
 def typical_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each detection's range, cross-section, SNR and Doppler are typical of clutter, targets, both or neither."""
+    """Whether each detection's range, RCS, SNR and Doppler are typical of clutter, targets, both or neither."""
     return signatures.typical_range_check(detections(spark, data_dir))
 
 

@@ -46,7 +46,8 @@ _FINITE_SIX = each(finite("{0}") + " AS {0}")
 
 DETECTIONS = f"(SELECT detection_id, run_id, track_id, {_FINITE_SIX}, {instant('ts_iso')} AS ts, label FROM detections)"
 LABELLED = f"(SELECT * FROM {DETECTIONS} WHERE label IN ('target', 'clutter'))"
-MESSAGES = f"(SELECT DISTINCT message_id, received_at, track_id, {_FINITE_SIX}, {instant('ts_iso')} AS ts FROM live_returns)"
+MESSAGES = f"""(
+    SELECT DISTINCT message_id, received_at, track_id, {_FINITE_SIX}, {instant("ts_iso")} AS ts FROM live_returns)"""
 SEA_STATES = "(SELECT run_id, environment_config.sea_state AS sea_state FROM capture_runs)"
 
 RANGE_BIN = """

@@ -78,7 +78,9 @@ def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_MODEL_METRICS_SQL = f"""
     SELECT *, {sql.THRESHOLD_METRICS}
-    FROM (SELECT model_name, scored_at::DATE AS scored_on, {sql.CONFUSION_CELLS} FROM {sql.JUDGEABLE_SCORES} GROUP BY ALL)"""
+    FROM (
+        SELECT model_name, scored_at::DATE AS scored_on, {sql.CONFUSION_CELLS}
+        FROM {sql.JUDGEABLE_SCORES} GROUP BY model_name, scored_on)"""
 
 
 def stream_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,8 @@ def stream_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_MODEL_AGREEMENT_SQL = f"""
     SELECT boosted.score_id AS boosted_score_id, forest.score_id AS forest_score_id, detection_id,
         if(boosted.p > 0.5, 'target', 'clutter') AS boosted_prediction,
-        if(forest.p > 0.5, 'target', 'clutter') AS forest_prediction, boosted_prediction = forest_prediction AS models_agree
+        if(forest.p > 0.5, 'target', 'clutter') AS forest_prediction,
+        boosted_prediction = forest_prediction AS models_agree
     FROM {sql.VALID_SCORES} AS boosted JOIN {sql.VALID_SCORES} AS forest USING (detection_id)
     WHERE boosted.model_name = 'boosted_v1' AND forest.model_name = 'forest_v1'
         AND abs({sql.seconds_between("boosted.scored_at", "forest.scored_at")}) <= 60"""

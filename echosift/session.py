@@ -33,6 +33,11 @@ def get_session(app_name: str = "echosift") -> SparkSession:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, which is how a cluster says how finely to cut the work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, and make sure that checkpoints have a place.
 

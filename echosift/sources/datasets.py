@@ -38,7 +38,8 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     becomes null. Rows without a ``detection_id`` are given one in file order, which holds for this read.
     """
     if is_csv(path):
-        stored = spark.read.options(**CSV_DIALECT, multiLine=_read_files_whole(spark, path), enforceSchema=False).csv(path)
+        reader = spark.read.options(**CSV_DIALECT)
+        stored = reader.csv(path, multiLine=_read_files_whole(spark, path), enforceSchema=False)
     else:
         stored = spark.read.parquet(path)
     stored = stored.withColumnsRenamed(

@@ -40,7 +40,8 @@ def scoring(feed: DataFrame, models: str, output: str, model: str | None = None)
     """Label each return as it arrives, on its own, with a model saved at ``models``: by default the primary one."""
     classifier = DetectionClassifier.load(feed.sparkSession, models).for_lone_returns()
     scores = classifier.score(messages(feed), model)
-    return AppendJob(scores.select("message_id", "track_id", "ts", "prediction", "confidence", "target_probability"), output)
+    calls = scores.select("message_id", "track_id", "ts", "prediction", "confidence", "target_probability")
+    return AppendJob(calls, output)
 
 
 def track_profiles(feed: DataFrame, output: str) -> UpsertJob:

@@ -40,7 +40,8 @@ def model_agreement(
     first, second = models
     leeway, slot_seconds = seconds(within_seconds), 4 * within_seconds + 1
     window = F.col(f"{first}_at") - leeway, F.col(f"{first}_at") + leeway
-    seeking = scores_of(first).withColumn("slot", F.explode(F.sequence(*(time_slot(end, slot_seconds) for end in window))))
+    slots = F.sequence(*(time_slot(end, slot_seconds) for end in window))
+    seeking = scores_of(first).withColumn("slot", F.explode(slots))
     sought = scores_of(second).withColumn("slot", time_slot(F.col(f"{second}_at"), slot_seconds))
     calls = [F.col(f"{prefix}_prediction") for prefix in models]
     pairs = (

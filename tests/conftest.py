@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 from tests import station
 
+# The tests run thousands of tiny jobs, whose generated code is gone before an optimising compiler could pay off.
+QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,7 +17,7 @@ def spark():
         .appName("echosift-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", QUICK_WARM_UP)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

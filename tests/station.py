@@ -17,7 +17,9 @@ from echosift.schema import ENVIRONMENT_SETTINGS, RADAR_SETTINGS
 
 # Taken as local time, the hour from 02:00 on this day does not exist in the test session's zone.
 START = datetime(2026, 3, 8, 1, 30)
+ABOUT_A_MINUTE_OFF = [START + timedelta(seconds=offset) for offset in (-60, 60, 60.000001)]
 MOORED = "moored"
+START_RANGES = {MOORED: 49000.0, "boat3": None, "boat4": math.nan}
 
 MISSING = [None, math.nan, math.inf, -math.inf]
 EDGES = {
@@ -36,8 +38,8 @@ SPANS = {
     "rcs_dbsm": (-55, 55),
     "snr_db": (-8, 45),
 }
-ODD_NAMES = [None, "", " ", "boat ", "BOAT", "a,b", 'say "hi"', "back\\slash", "two\nlines", "cr\r\nlf", "#1", "x" * 3000]
-ODD_NAMES += ["caf\u00e9", "cafe\u0301", "\U0001f6a2"]
+ODD_NAMES = [None, "", " ", "boat ", "BOAT", "a,b", 'say "hi"', "back\\slash", "two\nlines", "cr\r\nlf", "#1"]
+ODD_NAMES += ["x" * 3000, "caf\u00e9", "cafe\u0301", "\U0001f6a2"]
 ODD_LABELS = [None, "", "unknown", "Target", "clutter ", "\uffee", "\U0001f6a2"]
 BAD_TIMES = [None, "", "n/a", "2026-02-30T08:15:00Z", "2026-03-08T24:00:00Z", "2026-03-08T10:00:60Z", "2026-03-08"]
 BAD_TIMES += ["2026-03-08T10:00:00", "2026-03-08 10:00:00Z", "2026-03-08T10:00:00.1234567Z", "2026-03-08T10:00:00Z\n"]
@@ -55,7 +57,7 @@ UPLOAD_BODIES = [
     f'{HEADER}\nNaN,"12,5",0x10,1d,n/a,"7"\n,,,,,\n1,2,3,4,5,\t6',
     f'"TrackID",Note,{HEADER},Range_m,Timestamp\n"a,""b""","x,y",1,2,3,4,5,6,7,2026-03-08T02:30:00.5-00:30\n'
     ' padded ,,1,2,3,4,5,6,7,yesterday\n"",,1,2,3,4,5,6\n',
-    "SNR_dB,RCS_dBsm,Doppler_ms,Elevation_deg,Azimuth_deg,Range_m\n" + "".join(f"6,5,4,3,2,{n}\n" for n in range(10_002)),
+    "\n".join([",".join(reversed(HEADER.split(","))), *(f"6,5,4,3,2,{number}" for number in range(10_002)), ""]),
 ]
 
 
@@ -79,7 +81,8 @@ def deliver(rows: pa.Table, folder: Path, name: str) -> None:
 def awkward_tables() -> dict[str, pa.Table]:
     draw = random.Random(7)
     detections = [
-        {"detection_id": number * 7 - 500, **_return(draw), "label": _label(draw)} for number in draw.sample(range(1500), 1500)
+        {"detection_id": number * 7 - 500, **_return(draw), "label": _label(draw)}
+        for number in draw.sample(range(1500), 1500)
     ]
     messages = [{"message_id": number, "received_at": _instant(draw), **_return(draw)} for number in range(900)]
     uploads = [
@@ -136,7 +139,8 @@ def _return(draw: random.Random) -> dict:
         measurements |= {"rcs_dbsm": 15.0, "doppler_ms": 0.1, "elevation_deg": None}
     if track == "boat2":
         measurements |= {"rcs_dbsm": math.nan}
-    return {"run_id": draw.choice([None, 99, 1, 1, 1, 2, 3, 4, 5, 6, 7]), "track_id": track, **measurements, "ts_iso": _iso(draw)}
+    run = draw.choice([None, 99, 1, 1, 1, 2, 3, 4, 5, 6, 7])
+    return {"run_id": run, "track_id": track, **measurements, "ts_iso": _iso(draw)}
 
 
 def _run(draw: random.Random, number: int) -> dict:
@@ -159,7 +163,7 @@ def _score(draw: random.Random, number: int) -> dict:
         "score_id": number,
         "detection_id": _sometimes(draw, 0.1, [4], draw.randrange(-80, 300) * 7 + 4),
         "model_name": model,
-        "scored_at": _sometimes(draw, 0.3, [START + timedelta(seconds=s) for s in (-60, 60, 60.000001)], _instant(draw)),
+        "scored_at": _sometimes(draw, 0.3, ABOUT_A_MINUTE_OFF, _instant(draw)),
         "target_probability": _sometimes(draw, 0.1, [*MISSING, -0.1, -0.0, 0.5, 1.0, 1.5], usual),
         "label": {"only_targets": "target", "only_clutter": "clutter"}.get(model, _label(draw)),
     }
@@ -181,7 +185,7 @@ def _start(draw: random.Random, track: str) -> dict:
     return {
         "track_id": track,
         "started_at": START,
-        "start_range_m": {MOORED: 49000.0, "boat3": None, "boat4": math.nan}.get(track, draw.choice([9e3, 49.8e3, 51e3])),
+        "start_range_m": START_RANGES.get(track, draw.choice([9e3, 49.8e3, 51e3])),
         "start_azimuth_deg": draw.uniform(0, 360),
         "vessel_type": {"boat1": "fishing_vessel", "boat2": "tanker"}.get(track, declared),
         "vessel_name": "Zéphyr",

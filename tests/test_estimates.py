@@ -80,8 +80,9 @@ def test_a_known_k_distribution_is_recovered(spark, awkward_dir):
     draw = np.random.default_rng(8)
     amplitudes = draw.rayleigh(3.0, 60_000) * np.sqrt(draw.gamma(1.5, 1 / 1.5, 60_000))
     # At 1 km and azimuth 0 in the calm sea of run 1, the baseline is -35 dBsm.
-    place = {"run_id": F.lit(1), "label": F.lit("clutter"), "range_m": F.lit(1000.0), "azimuth_deg": F.lit(0.0)}
-    rows = spark.createDataFrame(pa.table({"rcs_dbsm": 10 * np.log10(amplitudes) - 35})).withColumns(place)
+    fixed = {"run_id": 1, "label": "clutter", "range_m": 1000.0, "azimuth_deg": 0.0, "doppler_ms": 0.0}
+    rows = spark.createDataFrame(pa.table({"rcs_dbsm": 10 * np.log10(amplitudes) - 35}))
+    rows = rows.withColumns({name: F.lit(value) for name, value in fixed.items()})
 
     fitted = calibration.fit_clutter_k_distribution(rows, read_table(spark, awkward_dir, "capture_runs")).first()
 
@@ -132,7 +133,8 @@ def test_the_daily_roc_area_keeps_its_error(spark, data_dir):
     for model, day, target_rows, clutter_rows, area in areas:
         targets, clutter = (days[model, day].query(f"label == '{label}'").p for label in ("target", "clutter"))
         assert (target_rows, clutter_rows) == (len(targets), len(clutter))
-        assert area == (pytest.approx(pair_share(targets, clutter), abs=0.005) if target_rows and clutter_rows else None)
+        exact = pair_share(targets, clutter) if target_rows and clutter_rows else None
+        assert area == pytest.approx(exact, abs=0.005)
 
 
 def test_the_roc_area_of_crowded_scores(spark):

@@ -53,7 +53,8 @@ def test_features_of_a_row_worked_by_hand(large_vessel):
     [((0.0, 360.0), [0, 0, 0, 1, 7, 7, None]), ((45.0, 45.0), [0, 0, 3, 7, 7, 7, None]), ((None, None), [None] * 7)],
 )
 def test_sector_edges(spark, span, expected):
-    azimuths = spark.createDataFrame([(value,) for value in (-9.0, 0.0, 45.0, 45.01, 360.0, 400.0, None)], ["azimuth_deg"])
+    values = (-9.0, 0.0, 45.0, 45.01, 360.0, 400.0, None)
+    azimuths = spark.createDataFrame([(value,) for value in values], ["azimuth_deg"])
 
     assert [row[0] for row in azimuths.select(features.azimuth_sector(*span)).collect()] == expected
 
@@ -98,5 +99,7 @@ def test_iso_text_is_read_and_written_as_python_does(spark, moments):
 
 
 def test_scans_read_only_what_is_needed(spark, small_dir):
-    assert "ReadSchema: struct<detection_id:bigint,ts_iso:string>" in physical_plan(queries.time_features(spark, small_dir))
+    times = queries.time_features(spark, small_dir)
+
+    assert "ReadSchema: struct<detection_id:bigint,ts_iso:string>" in physical_plan(times)
     assert "EqualTo(label,target)" in physical_plan(datasets.filter_label(spark, small_dir))

@@ -194,7 +194,8 @@ def test_strong_echoes_are_targets_and_faint_ones_clutter(spark, lone, typical_d
 
     scored = lone.score_all(clear.withColumn("expected", F.expr("if(rcs_dbsm > 0, 'target', 'clutter')")))
 
-    assert min(row[1] for row in scored.groupBy("model").agg(F.expr("avg(int(prediction = expected))")).collect()) >= 0.9
+    shares = scored.groupBy("model").agg(F.expr("avg(int(prediction = expected)) AS as_expected")).collect()
+    assert min(row.as_expected for row in shares) >= 0.9
 
 
 def test_live_messages_are_scored_with_their_tracks(spark, typical_dir):

@@ -29,7 +29,8 @@ def three_way_sizes(rows):
     [(70, 30, [49, 11, 10, 21, 5, 4]), (1, 2, [1, 0, 0, 1, 1, 0]), (45, 5, [32, 6, 7, 4, 0, 1]), (0, 0, [0] * 6)],
 )
 def test_classes_are_cut_half_up(spark, clutter, targets, expected):
-    sizes = Counter((row["label"], row["split"]) for row in rows_of(splits.stratified_split(labelled(spark, clutter, targets))))
+    assigned = splits.stratified_split(labelled(spark, clutter, targets))
+    sizes = Counter((row["label"], row["split"]) for row in rows_of(assigned))
 
     assert [sizes[label, split] for label in ("clutter", "target") for split in ("train", "val", "test")] == expected
 
@@ -38,7 +39,8 @@ def test_a_split_is_fair_and_depends_only_on_seed_and_rows(spark):
     rows = labelled(spark, 3500, 1500)
 
     first = by_id(splits.stratified_split(rows), "split")
-    rearranged = by_id(splits.stratified_split(rows.repartition(3).sortWithinPartitions(F.desc("detection_id"))), "split")
+    backwards = rows.repartition(3).sortWithinPartitions(F.desc("detection_id"))
+    rearranged = by_id(splits.stratified_split(backwards), "split")
     reseeded = by_id(splits.stratified_split(rows, seed=43), "split")
 
     assert first == rearranged
@@ -54,7 +56,7 @@ def test_a_nested_split_is_independent_of_the_outer_one(spark):
     assert nested.agg(F.avg((F.col("inner") == "train").cast("int"))).first()[0] == pytest.approx(0.8, abs=0.02)
 
 
-@pytest.mark.parametrize("ratios", [(0.7, 0.2, 0.2), (1.2, -0.1, -0.1), (0.7, 0.15, 0.149998), (float("nan"), 0.5, 0.5)])
+@pytest.mark.parametrize("ratios", [(0.7, 0.2, 0.2), (1.2, -0.1, -0.1), (0.7, 0.15, 0.149998), (np.nan, 0.5, 0.5)])
 def test_bad_ratios_are_rejected(spark, ratios):
     with pytest.raises(ValueError, match="sum to 1"):
         splits.stratified_split(labelled(spark, 1, 1), dict(zip(splits.THREE_WAY, ratios)))

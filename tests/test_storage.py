@@ -8,7 +8,6 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from echosift import session
 from echosift.jobs import publishing
@@ -67,7 +66,8 @@ def test_any_text_and_number_survive_csv(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_csv_file_with_exchange_names_and_no_ids_is_read_by_name(spark, tmp_path, line_end):
-    lines = ["\ufeffSNR_dB,RCS_dBsm,Doppler_ms,Elevation_deg,Azimuth_deg,Range_m,Label", "6,5,4,3,2,1,target", "x,5,4,3,2,9,"]
+    header = "\ufeffSNR_dB,RCS_dBsm,Doppler_ms,Elevation_deg,Azimuth_deg,Range_m,Label"
+    lines = [header, "6,5,4,3,2,1,target", "x,5,4,3,2,9,"]
     (tmp_path / "given.csv").write_bytes(line_end.join([*lines, ""]).encode())
 
     read = conform(read_dataset(spark, str(tmp_path / "given.csv"))).orderBy("detection_id")
@@ -123,7 +123,8 @@ def test_each_codec_is_really_used_and_loses_nothing(archive, tmp_path):
     assert sorted(row[:4] for row in report) == [(codec, 1500, tracks, 0) for codec in ("gzip", "lz4", "snappy")]
     for row in report:
         assert row.stored_bytes == sum(part.stat().st_size for part in (tmp_path / row.codec).glob("part-*"))
-        used = run_sql(tmp_path, f"SELECT DISTINCT lower(compression) FROM parquet_metadata('{tmp_path}/{row.codec}/part-*')")
+        footers = f"parquet_metadata('{tmp_path}/{row.codec}/part-*')"
+        used = run_sql(tmp_path, f"SELECT DISTINCT lower(compression) FROM {footers}")
         assert used[0].to_pylist() == [row.codec]
 
 
@@ -183,7 +184,8 @@ def test_rewriting_one_sea_state_leaves_the_others(spark, archive, runs, tmp_pat
     times = in_file_order(tmp_path / "sea_state=3")["ts"].to_pylist()
     assert times == sorted(times, key=lambda ts: ts or datetime.max)
     manifest = manifest_of(tmp_path / "sea_state=3")
-    assert (manifest["dataset_stats"]["total_detections"], [run["run_id"] for run in manifest["runs"]]) == (len(times), [2])
+    assert manifest["dataset_stats"]["total_detections"] == len(times)
+    assert [run["run_id"] for run in manifest["runs"]] == [2]
     assert codecs_in(tmp_path) == {"GZIP"}
 
 
@@ -204,7 +206,8 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions_and_restarts(spa
     for version in range(7):
         table = KeyedTable(spark, str(tmp_path), ["key"], folders_per_compaction=2)
         changed, replaced = (draw.sample([None, *range(9)], 4) for _ in range(2))
-        expected = {key: value for key, value in expected.items() if key not in replaced} | dict.fromkeys(changed, version)
+        expected = {key: value for key, value in expected.items() if key not in replaced}
+        expected |= dict.fromkeys(changed, version)
 
         rows, removals = (
             spark.createDataFrame([(key, version) for key in keys], "key int, value int").coalesce(1)
