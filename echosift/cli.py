@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,8 @@ _PATHS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show its result."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("echosift").setLevel(logging.INFO)
     result = arguments.run(SparkSession.getActiveSession() or get_session(), arguments)
     if result is not None:
         result.show(SHOWN_ROWS, truncate=40)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echosift.operators.cleaning import conform
-from echosift.operators.skew import is_small
-from echosift.operators.tracks import merge_moments, profile_from_moments, track_moments, tracked
+from echosift.operators.skew import prefilter
+from echosift.operators.tracks import merge_moments, profile_from_moments, track_moments
+from echosift.session import materialize
 from echosift.sources.keyed_table import KeyedTable
 
 
@@ -29,9 +30,10 @@ class ProfileStore:
             raise ValueError(f"Load {expected} has to be applied before load {load}.")
         moments = track_moments(conform(detections))
         if self.last_load is not None:
-            # A small load picks its tracks out of the table as it is scanned, so that the rest are not shuffled.
-            tracks = tracked(detections).select("track_id").distinct()
-            moments = merge_moments(moments, self._moments.read(F.broadcast(tracks) if is_small(tracks) else None))
+            # Few tracks span loads. Finding them by id alone spares shuffling the wide rows of all the others.
+            known = self._moments.read()
+            recurring = materialize(moments.select("track_id").join(known.select("track_id"), "track_id"))
+            moments = merge_moments(moments, prefilter(known, recurring, "track_id"))
         self._moments.upsert(load, moments)
         return True
 

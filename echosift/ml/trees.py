@@ -1,5 +1,6 @@
 """The two tree ensembles: their settings, how they are fitted, and what can be read from a fitted one."""
 
+import logging
 import math
 import re
 from collections.abc import Mapping, Sequence
@@ -20,6 +21,8 @@ from echosift.ml.scaling import PopulationScaler
 from echosift.schema import DEFAULT_SEED, TARGET
 from echosift.session import MAX_CONCURRENT_ACTIONS, shared_folder
 
+logger = logging.getLogger(__name__)
+
 # MLlib grows no tree deeper than this, so it stands for "unlimited".
 DEEPEST = 30
 MAX_ROWS_PER_TASK = 1_000_000
@@ -95,6 +98,7 @@ def fit(settings: Settings, matrix: DataFrame, features: Sequence[str]) -> Pipel
         stages.append(PopulationScaler(features, inputs).fit(matrix))
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
     examples = PipelineModel(stages).transform(rows).select("features", as_class(has_label(TARGET), 2))
+    logger.info("Fitting %s", settings)
     return PipelineModel([*stages, settings.estimator().setLabelCol("y").setPredictionCol("y_pred").fit(examples)])
 
 
@@ -114,7 +118,7 @@ def for_training(rows: DataFrame, id_column: str, settings: Settings) -> DataFra
     if not count:
         raise ValueError("There are no labelled rows to learn from.")
     shared_folder(rows.sparkSession)
-    busy = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / settings.min_rows_per_task))
+    busy = min(rows.sparkSession.sparkContext.defaultParallelism, max(count // settings.min_rows_per_task, 2))
     return rows.repartition(max(busy, math.ceil(count / MAX_ROWS_PER_TASK)), id_column).sortWithinPartitions(id_column)
 
 

@@ -1,5 +1,6 @@
 """Grid search and cross-validation. Every fit is distributed, and independent fits run side by side."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -16,6 +17,8 @@ from echosift.operators.metrics import CELLS, binary_metrics, confusion_matrix,
 from echosift.operators.splits import stratified_kfold
 from echosift.session import concurrently
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -85,6 +88,7 @@ def grid_search(matrix: DataFrame, features: Sequence[str], grid: Grid) -> Searc
     )
     mean_f1 = {point: fmean(f1[point] for f1 in outcomes if point in f1) for point in sorted(grid.points)}
     best = max(mean_f1, key=mean_f1.get)
+    logger.info("The best mean F1 is %.4f, for %s", mean_f1[best], best)
     return SearchResult(mean_f1, best, trees.fit(best, matrix, features))
 
 

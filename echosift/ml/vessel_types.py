@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from echosift.ml.trees import RandomForest, as_class, for_training
 from echosift.operators.signatures import VESSEL_CLASSES
+from echosift.operators.skew import prefilter
 from echosift.operators.splits import HOLDOUT, in_split, stratified_split
 from echosift.operators.tracks import PROFILE_COLUMNS, track_profile
 from echosift.session import materialize
@@ -20,9 +21,10 @@ def classify_vessel_type(vessels: DataFrame, detections: DataFrame, settings: Ra
     Without any vessel to learn from, the suggestions are null.
     """
     classes = F.lit(list(VESSEL_CLASSES))
+    measured = track_profile(prefilter(detections, vessels, "track_id")).fillna(0, list(PROFILE_COLUMNS))
     profiles = materialize(
         vessels.select("track_id", "vessel_type")
-        .join(track_profile(detections).fillna(0, list(PROFILE_COLUMNS)), "track_id")
+        .join(measured, "track_id")
         .withColumn("is_declared", F.col("vessel_type").isin(*VESSEL_CLASSES).eqNullSafe(True))
     )
     assigned = stratified_split(profiles, HOLDOUT, settings.seed, strata=["is_declared"], id_column="track_id")

@@ -20,7 +20,7 @@ from echosift.operators.signatures import (
     with_expected_snr,
     with_sea_state,
 )
-from echosift.operators.skew import group_join
+from echosift.operators.skew import group_join, prefilter
 from echosift.schema import CLUTTER, TARGET
 from echosift.session import materialize
 
@@ -143,9 +143,10 @@ def fit_vessel_classes(vessels: DataFrame, detections: DataFrame, reports: DataF
         .groupBy("track_id")
         .agg((F.avg(finite("speed_ms")) / KNOT_MS).alias("speed_knots"))
     )
+    signatures = track_signatures(prefilter(detections, vessels, "track_id"))
     traits = materialize(
         vessels.where(F.col("vessel_type").isin(*VESSEL_CLASSES))
-        .join(track_signatures(detections).withColumnRenamed("mean_rcs_dbsm", "rcs_dbsm"), "track_id", "left")
+        .join(signatures.withColumnRenamed("mean_rcs_dbsm", "rcs_dbsm"), "track_id", "left")
         .join(speeds, "track_id", "left")
         .unpivot("vessel_type", ["rcs_dbsm", "speed_knots"], "trait", "value")
     )

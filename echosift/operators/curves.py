@@ -13,7 +13,7 @@ from echosift.functions.labels import has_label
 from echosift.operators.layout import named
 from echosift.operators.metrics import THRESHOLD_METRICS, binary_metrics, judgeable
 from echosift.operators.ordering import SLICE, SlicedOrder, group_sum, row_number, running_sum
-from echosift.operators.skew import join_matching_nulls
+from echosift.operators.skew import for_sketching, join_matching_nulls
 from echosift.schema import CLUTTER, TARGET
 from echosift.session import materialize
 
@@ -106,7 +106,7 @@ def roc_auc_approx(scores: DataFrame, by: Sequence[str], max_error: float = 0.00
         return F.percentile_approx(F.when(has_label(label), F.col("target_probability")), shares, accuracy)
 
     sketched = (
-        judgeable(scores)
+        for_sketching(judgeable(scores))
         .groupBy(*by)
         .agg(
             F.count_if(has_label(TARGET)).alias("target_rows"),

@@ -11,6 +11,7 @@ from echosift.functions.numbers import finite
 from echosift.functions.times import seconds_between
 from echosift.operators.cleaning import dated, once_each
 from echosift.operators.ordering import SLICE, SlicedOrder, last_known, running_max, running_sum
+from echosift.operators.skew import prefilter
 from echosift.operators.tracks import tracked
 from echosift.session import materialize
 
@@ -93,11 +94,11 @@ def motion_residuals(detections: DataFrame, positions: DataFrame) -> DataFrame:
     This as-of join interleaves both inputs in time and carries each report forward, so it forms no candidate pairs.
     """
     report = F.struct("report_id", "reported_at", "x_m", "y_m", "expected_doppler_ms")
-    reported = with_expected_doppler(positions).select(
-        "track_id", F.col("reported_at").alias("ts"), "report_id", report.alias("report")
+    reported = materialize(with_expected_doppler(positions).select("track_id", report.alias("report")))
+    seen = prefilter(tracked(detections), materialize(reported.select("track_id").distinct()), "track_id")
+    events = dated(seen.select("detection_id", "track_id", "ts", "range_m", "azimuth_deg", "doppler_ms")).unionByName(
+        reported.select("*", F.col("report.reported_at").alias("ts"), "report.report_id"), allowMissingColumns=True
     )
-    seen = dated(tracked(detections).select("detection_id", "track_id", "ts", "range_m", "azimuth_deg", "doppler_ms"))
-    events = seen.unionByName(materialize(reported), allowMissingColumns=True)
     # Reports have no detection id, so they sort before the detections of the same instant.
     order = SlicedOrder.sampled(events, ["track_id"], ["ts", "detection_id", "report_id"])
     matched = order.scan(events, report=last_known(F.col("report"))).dropna(subset=["detection_id", "report"])

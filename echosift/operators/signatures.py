@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from echosift.functions import radar
 from echosift.functions.numbers import finite
 from echosift.operators.cleaning import names_where
-from echosift.operators.skew import group_join
+from echosift.operators.skew import group_join, prefilter
 from echosift.operators.tracks import tracked
 from echosift.schema import CLUTTER, TARGET
 
@@ -124,7 +124,7 @@ def declared_class_check(vessels: DataFrame, detections: DataFrame) -> DataFrame
     )
     return (
         vessels.select("track_id", "vessel_type")
-        .join(track_signatures(detections), "track_id", "left")
+        .join(track_signatures(prefilter(detections, vessels, "track_id")), "track_id", "left")
         .withColumns({"row_count": F.coalesce("row_count", F.lit(0)), "verdict": verdict})
     )
 

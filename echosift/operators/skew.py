@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from echosift.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_HASHES = 4_000_000
 
 SLICES_PER_PARTITION = 4
 MAX_SLICE_BITS = 15
@@ -68,12 +69,26 @@ def group_join(facts: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         return join_matching_nulls(left, right, keys, how)
 
-    return join(facts, F.broadcast(per_group)) if is_small(per_group) else _join_apart(facts, per_group, keys, join)
+    if per_group.count() <= MAX_BROADCAST_ROWS:
+        return join(facts, F.broadcast(per_group))
+    return _join_apart(facts, per_group, keys, join)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether a table has few enough rows to be broadcast."""
-    return rows.count() <= MAX_BROADCAST_ROWS
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join with ``wanted``, drop rows that cannot match, if that can be done without shuffling them.
+
+    Only 64-bit hashes of the wanted keys are broadcast, and only if counting shows that they are few enough.
+    Otherwise all rows stay. Either way the join itself still has to be made.
+    """
+    if wanted.count() > MAX_BROADCAST_HASHES:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the tasks that read ``rows``, since the sketches that they make of a group are all merged by one task."""
+    return rows.coalesce(2 * shuffle_partitions(rows.sparkSession))
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

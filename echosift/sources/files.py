@@ -11,9 +11,12 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+OUTPUT_MARKER = "_echosift"
 STAGING_FOLDER = "_staging"
 REPLACED_FOLDER = "_replaced"
 
+_LEFT_BY_A_FAILED_WRITE = {"_temporary"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -64,14 +67,17 @@ def put_in_place(spark: SparkSession, finished: str, path: str) -> None:
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield the folder to write the output for ``path`` into.
 
-    An earlier output stays readable until the new one is complete, and stays in place if writing fails.
+    An earlier output stays readable until the new one is complete, and stays in place if writing fails. Anything else
+    at ``path`` is left alone, and raises ``FileExistsError``.
     """
-    if not exists(spark, path):
-        yield path
-        return
-    staged = staging_folder(posixpath.dirname(path.rstrip("/")))
-    yield staged
-    put_in_place(spark, staged, path)
+    names = list_names(spark, path)
+    if OUTPUT_MARKER not in names and set(names) - _LEFT_BY_A_FAILED_WRITE:
+        raise FileExistsError(f"{path} holds something other than a finished output of this library.")
+    folder = staging_folder(posixpath.dirname(path.rstrip("/"))) if exists(spark, path) else path
+    yield folder
+    write_text(spark, posixpath.join(folder, OUTPUT_MARKER), "")
+    if folder != path:
+        put_in_place(spark, folder, path)
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:

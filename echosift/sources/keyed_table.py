@@ -56,13 +56,11 @@ class KeyedTable:
         """Whether that load is already in the table."""
         return self.version is not None and version <= self.version
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match a row of ``among`` in its columns, which are key columns."""
+    def read(self) -> DataFrame:
+        """The current rows. Filters and semi-joins on key columns reach the scan."""
         if not self._folders:
             raise FileNotFoundError(f"No load has been completed in {self.path}.")
         rows = self.spark.read.parquet(*self.live_paths)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
         current = self._latest(rows) if len(self._folders) > 1 else rows
         return current.where(~F.col("_removed")).drop("_removed", "_version")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from echosift.operators.cleaning import once_each
 from echosift.operators.motion import COVERAGE_M, dead_reckon, origins
-from echosift.operators.skew import lookup_join
+from echosift.operators.skew import lookup_join, prefilter
 from echosift.session import materialize
 from echosift.sources.keyed_table import KeyedTable
 from echosift.streaming.runner import UpsertJob
@@ -28,7 +28,7 @@ class VesselPositions(UpsertJob):
         self.coverage_m = coverage_m
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        rewinds = batch.groupBy("track_id").agg(F.min("day").alias("from_day"))
+        rewinds = materialize(batch.groupBy("track_id").agg(F.min("day").alias("from_day")))
         replayed = batch if self.table.version is None else batch.unionByName(self._reports_since(rewinds))
         waypoints = materialize(self._reckon(replayed, materialize(self._waypoints_before(rewinds))))
         self.reports.upsert(number, batch)
@@ -52,12 +52,11 @@ class VesselPositions(UpsertJob):
 
     def _waypoints_before(self, rewinds: DataFrame) -> DataFrame:
         """Each track's last waypoint that the batch leaves as it is, or else its registered start."""
-        tracks = rewinds.select("track_id")
         nothing_covered = F.lit(None).cast("struct<step bigint, reported_at timestamp_ntz, x_m double, y_m double>")
-        starts = origins(self.track_starts).join(tracks, "track_id", "left_semi").withColumn("covered", nothing_covered)
+        starts = _of_tracks(origins(self.track_starts), rewinds).drop("from_day").withColumn("covered", nothing_covered)
         if self.waypoints.version is None:
             return starts
-        earlier = self.waypoints.read(among=tracks).join(rewinds, "track_id").where(F.col("day") < F.col("from_day"))
+        earlier = _of_tracks(self.waypoints.read(), rewinds).where(F.col("day") < F.col("from_day"))
         return _latest(starts.unionByName(earlier.select(*starts.columns)))
 
     def _reckon(self, reports: DataFrame, starts: DataFrame) -> DataFrame:
@@ -76,5 +75,9 @@ class VesselPositions(UpsertJob):
         )
 
 
+def _of_tracks(waypoints: DataFrame, rewinds: DataFrame) -> DataFrame:
+    return prefilter(waypoints, rewinds, "track_id").join(rewinds, "track_id")
+
+
 def _latest(waypoints: DataFrame) -> DataFrame:
     return waypoints.groupBy("track_id").agg(F.max_by(F.struct("*"), "step").alias("last")).select("last.*")

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -54,3 +55,17 @@ def awkward_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     tables = {name: table.slice(0, 0) for name, table in station.awkward_tables().items()}
     return station.write(tables, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def side_by_side():
+    """A pool in which to start a module's Spark work early. Each piece alone is too small to keep the cores busy."""
+    pool = ThreadPoolExecutor(7)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def selected_cases(request) -> list[dict]:
+    """The parameters of the module's tests that this run is going to execute."""
+    return [item.callspec.params for item in request.session.items if item.module is request.module]

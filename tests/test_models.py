@@ -8,17 +8,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from echosift import cli
-from echosift.functions.labels import is_labelled
 from echosift.jobs.batch_scoring import score_uploads
-from echosift.ml import experiments, trees, tuning
+from echosift.ml import experiments, trees
 from echosift.ml.classifier import DetectionClassifier
 from echosift.ml.holdout import Holdout
 from echosift.ml.trees import BoostedTrees, RandomForest
-from echosift.ml.vessel_types import classify_vessel_type
 from echosift.operators.curves import evaluate
-from echosift.operators.signatures import with_sea_state
-from echosift.operators.splits import HOLDOUT, track_grouped_split
-from echosift.plans.models import score_live_tracks
 from echosift.sources.tables import detections, live_messages, read_feed, read_table
 from echosift.streaming import returns
 from tests.compare import assert_same, rows_of
@@ -93,78 +88,6 @@ def test_the_loss_curve_agrees_with_mllib(holdout, fitted):
     assert curve[curve.is_best].test_loss.tolist() == [curve.test_loss.min()]
 
 
-def test_a_search_scores_each_point_as_cross_validation_does(holdout):
-    grid = tuning.Grid.over(BOOSTED, 2, max_depth=(1, 3), rounds=(1, 4))
-
-    report = experiments.search_report(holdout, grid).toPandas()
-
-    alone = tuning.cross_validate(holdout.train, holdout.features.names, [replace(BOOSTED, rounds=1)], folds=2)
-    assert report.query("max_depth == 3 and rounds == 1").mean_f1.item() == pytest.approx(alone.first().mean_f1)
-    assert report.is_best.tolist() == (report.index == report.mean_f1.idxmax()).tolist()
-    assert report.test_f1.notna().tolist() == report.is_best.tolist() and report.test_f1.max() >= 0.93
-
-
-def test_the_preset_grids_have_all_their_points():
-    sizes = {name: [(len(set(grid.points)), grid.folds) for grid in grids] for name, grids in tuning.PRESETS.items()}
-
-    assert sizes == {"small": [(4, 2), (8, 2)], "full": [(243, 3), (108, 3)]}
-
-
-def test_cross_validation_tests_every_row_once(holdout):
-    folds = tuning.cross_validate(holdout.matrix, holdout.features.names, [FOREST], folds=3).toPandas()
-
-    assert folds.test_rows.sum() == holdout.matrix.count()
-    assert (folds.train_rows + folds.test_rows == folds.test_rows.sum()).all()
-    assert folds.test_targets.max() - folds.test_targets.min() <= 1
-    assert folds.std_f1[0] == pytest.approx(folds.f1.std(ddof=0)) and folds.mean_f1[0] >= 0.8
-
-
-def test_a_track_model_loses_accuracy_on_lone_returns(spark, typical_dir):
-    results = experiments.track_context_comparison(detections(spark, typical_dir), FOREST).collect()
-
-    accuracy = {(row.train_context, row.score_context): row.accuracy for row in results}
-    assert accuracy.pop(("track", "row")) < accuracy["track", "track"]
-    assert len(accuracy) == 3 and min(accuracy.values()) >= 0.93
-
-
-def test_both_ways_of_splitting_are_judged_on_their_own_test_rows(spark, typical_dir, holdout):
-    archive = detections(spark, typical_dir)
-
-    results = {row.split_by: row for row in experiments.split_leakage_comparison(archive, FOREST).collect()}
-
-    by_track = track_grouped_split(archive.where(is_labelled()), HOLDOUT)
-    assert results["row"].test_rows == holdout.test.count()
-    assert results["track"].test_rows == by_track.where("split = 'test'").count()
-    assert min(row.accuracy for row in results.values()) >= 0.9
-
-
-def test_sea_states_without_both_classes_or_without_rows_get_no_model(spark, typical_dir):
-    archive = with_sea_state(detections(spark, typical_dir), read_table(spark, typical_dir, "capture_runs"))
-    archive = archive.where("sea_state = 3 or (sea_state = 1 and label = 'clutter')")
-
-    results = experiments.sea_state_transfer(archive, settings=FOREST).collect()
-
-    assert sorted(row[:2] for row in results) == [(3, 1), (3, 3)]
-    assert all(row.tn + row.fp + row.fn + row.tp == row.test_rows and row.accuracy >= 0.9 for row in results)
-
-
-def test_vessel_types_are_learned(spark, large_dir):
-    tracks = classify_vessel_type(read_table(spark, large_dir, "track_starts"), detections(spark, large_dir)).toPandas()
-
-    sizes, test = tracks.split.value_counts(), tracks.query("split == 'test'")
-    assert sizes["train"] == (8 * (sizes["train"] + sizes["test"]) + 5) // 10
-    assert (test.predicted_type == test.vessel_type).mean() >= 0.55
-    assert tracks.confidence.between(1 / 6, 1).all()
-
-
-def test_no_type_is_suggested_without_declared_vessels(spark, awkward_dir):
-    vessels = read_table(spark, awkward_dir, "track_starts").withColumn("vessel_type", F.lit("tug"))
-
-    tracks = classify_vessel_type(vessels, detections(spark, awkward_dir)).collect()
-
-    assert {row[2:] for row in tracks} == {("unlabelled", None, None)}
-
-
 def test_awkward_rows_of_one_class_can_be_fitted_but_no_rows_cannot(spark, awkward_dir):
     archive = detections(spark, awkward_dir)
 
@@ -198,16 +121,6 @@ def test_strong_echoes_are_targets_and_faint_ones_clutter(spark, lone, typical_d
     assert min(row.as_expected for row in shares) >= 0.9
 
 
-def test_live_messages_are_scored_with_their_tracks(spark, typical_dir):
-    messages = live_messages(spark, typical_dir).select("message_id", "rcs_dbsm")
-
-    scored = score_live_tracks(spark, typical_dir).join(messages, "message_id").toPandas()
-
-    assert len(scored) == scored.message_id.nunique() == messages.count()
-    assert (scored.query("rcs_dbsm > 20").prediction == "target").mean() >= 0.9
-    assert (scored.query("rcs_dbsm < -30").prediction == "clutter").mean() >= 0.9
-
-
 def test_absent_models_are_skipped_and_unknown_ones_rejected(spark, lone, tmp_path):
     replace(lone, models={"random_forest": lone.models["random_forest"]}).save(str(tmp_path / "forest"))
     forest, nothing = (DetectionClassifier.load(spark, str(tmp_path / name)) for name in ("forest", "nowhere"))

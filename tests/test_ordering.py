@@ -104,6 +104,13 @@ def test_lookup_join_equals_a_plain_join(spark, events, how):
     assert_same(skew.lookup_join(facts, lookup, "name", how), facts.join(lookup, "name", how))
 
 
+@pytest.mark.parametrize("wanted, kept", [(10, 5), (skew.MAX_BROADCAST_HASHES + 1, 10)])
+def test_a_prefilter_keeps_every_match_and_stands_down_for_many_keys(spark, wanted, kept):
+    left = skew.prefilter(spark.range(-5, 5), spark.range(wanted), "id")
+
+    assert sorted(row.id for row in left.collect()) == list(range(5 - kept, 5))
+
+
 def test_hot_keys_are_found_null_among_them(spark, events):
     facts = table(spark, events)
 

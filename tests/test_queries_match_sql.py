@@ -1,7 +1,5 @@
 """Every query that SQL can state agrees with DuckDB on typical, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from echosift.plans import catalog
@@ -11,20 +9,13 @@ QUERIES = {name: query for name, query in catalog.queries().items() if query.sql
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
-    """Start the selected cases side by side; each is a chain of jobs too small to keep the cores busy."""
-
+def outcomes(request, spark, side_by_side, selected_cases):
     def run(name, data_dir):
         result = QUERIES[name].run(spark, data_dir)
         return result.toArrow(), physical_plan(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    cases = [(case["name"], case["tables"]) for case in selected_cases]
+    return {(name, tables): side_by_side.submit(run, name, request.getfixturevalue(tables)) for name, tables in cases}
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -164,7 +164,8 @@ def test_publishing_again_replaces_a_csv_dataset_and_keeps_the_old_one_aside(arc
 
 
 def test_a_failed_write_leaves_the_earlier_output_in_place(spark, tmp_path):
-    files.write_text(spark, str(tmp_path / "out" / "note"), "earlier")
+    with files.replacing(spark, str(tmp_path / "out")) as folder:
+        files.write_text(spark, f"{folder}/note", "earlier")
 
     with pytest.raises(OSError), files.replacing(spark, str(tmp_path / "out")) as folder:
         files.write_text(spark, f"{folder}/note", "half written")
@@ -173,6 +174,16 @@ def test_a_failed_write_leaves_the_earlier_output_in_place(spark, tmp_path):
     assert (tmp_path / "out" / "note").read_text() == "earlier"
 
 
+@pytest.mark.parametrize("target", ["notes", "notes/keep.txt"])
+def test_what_is_not_an_earlier_output_is_never_replaced(spark, archive, tmp_path, target):
+    files.write_text(spark, str(tmp_path / "notes" / "keep.txt"), "mine")
+
+    with pytest.raises(FileExistsError):
+        write_dataset(archive, str(tmp_path / target))
+
+    assert (tmp_path / "notes" / "keep.txt").read_text() == "mine"
+
+
 def test_rewriting_one_sea_state_leaves_the_others(spark, archive, runs, tmp_path):
     publishing.publish_sea_states(archive, runs, str(tmp_path))
     calm_files = sorted((tmp_path / "sea_state=1").iterdir())

@@ -1,6 +1,5 @@
 """Streams that are fed in pieces, stopped and made to repeat a batch end with the batch result."""
 
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -42,9 +41,7 @@ def forget_last_commit(output: Path) -> None:
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, awkward_dir, tmp_path_factory):
-    """Run the selected jobs side by side."""
-
+def outcomes(spark, awkward_dir, tmp_path_factory, side_by_side, selected_cases):
     def run(name: str, folder: Path) -> pa.Table:
         make_job, table, _ = JOBS[name]
         known_beforehand = [read_table(spark, awkward_dir, "track_starts")] if make_job is VesselPositions else []
@@ -55,9 +52,8 @@ def outcomes(request, spark, awkward_dir, tmp_path_factory):
                 forget_last_commit(folder / "output")
         return result.toArrow()
 
-    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(len(names)) as pool:
-        yield {name: pool.submit(run, name, tmp_path_factory.mktemp("stream")) for name in names}
+    names = [case["name"] for case in selected_cases]
+    return {name: side_by_side.submit(run, name, tmp_path_factory.mktemp("stream")) for name in names}
 
 
 @pytest.mark.parametrize("name", JOBS)
