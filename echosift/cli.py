@@ -18,6 +18,7 @@ from echosift.ml.tuning import PRESETS
 from echosift.operators.metrics import prediction_summary
 from echosift.operators.splits import THREE_WAY
 from echosift.plans import catalog
+from echosift.runs import as_single_run
 from echosift.schema import DEFAULT_SEED, MEASUREMENTS
 from echosift.session import get_session
 from echosift.sources.datasets import CODECS, DEFAULT_CODEC, read_dataset, write_dataset
@@ -45,7 +46,6 @@ _PLAIN_STREAMS = {
 _PATHS = {
     "data_dir": "the folder that holds the station's tables",
     "dataset": "detections, as CSV if the path ends in .csv and otherwise as Parquet",
-    "runs": "the Parquet table of capture runs",
     "cases": "the Parquet table of scenario cases",
     "models": "a folder of saved models",
     "files": "a CSV file, or a folder of them",
@@ -58,7 +58,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("echosift").setLevel(logging.INFO)
-    result = arguments.run(SparkSession.getActiveSession() or get_session(), arguments)
+    try:
+        result = arguments.run(SparkSession.getActiveSession() or get_session(), arguments)
+    except (ValueError, FileExistsError) as refusal:
+        raise SystemExit(f"echosift: {refusal}") from refusal
     if result is not None:
         result.show(SHOWN_ROWS, truncate=40)
 
@@ -127,13 +130,13 @@ def _export(spark: SparkSession, arguments: Arguments) -> None:
 
 def _publish(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Store the labelled detections in time order, with a manifest."""
-    detections, runs = read_dataset(spark, arguments.dataset), spark.read.parquet(arguments.runs)
+    detections, runs = _detections_and_runs(spark, arguments)
     return publishing.publish_dataset(detections, runs, arguments.output, arguments.compression)
 
 
 def _publish_sea_states(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Store one dataset and one manifest per sea state."""
-    detections, runs = read_dataset(spark, arguments.dataset), spark.read.parquet(arguments.runs)
+    detections, runs = _detections_and_runs(spark, arguments)
     return publishing.publish_sea_states(detections, runs, arguments.output, arguments.only)
 
 
@@ -162,7 +165,7 @@ def _stream_job(spark: SparkSession, arguments: Arguments) -> StreamJob:
 
     if arguments.job == "score":
         if not arguments.models:
-            raise SystemExit("The score job needs --models.")
+            raise ValueError("The score job needs --models.")
         return returns.scoring(feed("live_returns"), arguments.models, arguments.output)
     if arguments.job == "positions":
         starts = read_table(spark, arguments.data_dir, "track_starts")
@@ -171,6 +174,13 @@ def _stream_job(spark: SparkSession, arguments: Arguments) -> StreamJob:
     return make_job(feed(table), arguments.output)
 
 
+def _detections_and_runs(spark: SparkSession, arguments: Arguments) -> tuple[DataFrame, DataFrame]:
+    detections = read_dataset(spark, arguments.dataset)
+    if arguments.runs:
+        return detections, spark.read.parquet(arguments.runs)
+    return as_single_run(detections, sea_state=arguments.sea_state)
+
+
 def _ratios(arguments: Arguments) -> dict[str, float]:
     return dict(zip(THREE_WAY, arguments.ratios, strict=True))
 
@@ -214,8 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     score_one.add_argument("--ts-iso", help="the event time, such as 2026-03-02T12:00:00Z")
 
     export = command("export", _export, "dataset", "output")
-    publish = command("publish", _publish, "dataset", "runs", "output")
-    sea_states = command("publish-sea-states", _publish_sea_states, "dataset", "runs", "output")
+    publish = command("publish", _publish, "dataset", "output")
+    sea_states = command("publish-sea-states", _publish_sea_states, "dataset", "output")
     sea_states.add_argument("--only", type=int, nargs="+", metavar="SEA_STATE", help="rewrite just these")
     splits = command("publish-splits", _publish_splits, "dataset", "output")
     profiles = command("update-profiles", _update_profiles, "dataset", "output")
@@ -236,6 +246,10 @@ def _parser() -> argparse.ArgumentParser:
         split.add_argument("--ratios", type=float, nargs=3, default=THREE_WAY.values(), help="train, validation, test")
     for scoring in (score, score_files):
         scoring.add_argument("--model", choices=MODEL_NAMES, help="by default the first that was saved")
+    for recorded in (publish, sea_states):
+        conditions = recorded.add_mutually_exclusive_group(required=True)
+        conditions.add_argument("--runs", help="the Parquet table of capture runs")
+        conditions.add_argument("--sea-state", type=int, help="take the dataset as a single run in this sea state")
     for writing in (export, publish):
         writing.add_argument("--compression", choices=CODECS, default=DEFAULT_CODEC)
     return parser

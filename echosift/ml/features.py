@@ -85,7 +85,7 @@ class FeatureModel(Model, _HasTrackContext, DefaultParamsReadable, DefaultParams
         """The same features with every return taken as a track of its own."""
         if self.track_context != "track":
             return self
-        warnings.warn("This model learned from whole tracks, and misses more vessels in lone returns.", stacklevel=2)
+        warnings.warn("This model learned from whole tracks, and misses more vessels in lone returns.", stacklevel=3)
         return self.copy({self.trackContext: "row"})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

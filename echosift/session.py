@@ -17,25 +17,33 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 10
 
 _SETTINGS_LOCK = threading.RLock()
 
 
 def get_session(app_name: str = "echosift") -> SparkSession:
-    """Start or reuse a session. Master, memory and shuffle partitions are left to ``spark-submit``."""
-    return (
+    """Start or reuse a session. A cluster's master, memory and shuffle partitions are left to ``spark-submit``."""
+    spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
+    _fill_in(spark, single_machine_settings(spark))
+    return spark
+
+
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """A shuffle partition per core for a local session, which Spark's default of 200 only slows; else nothing."""
+    return {SHUFFLE_SETTING: str(spark.sparkContext.defaultParallelism)} if _is_local(spark) else {}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which is how a cluster says how finely to cut the work."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="echosift-")
     if context.getCheckpointDir() is None:
@@ -69,9 +77,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of the block, fill in those of ``settings`` that the session has not chosen itself."""
     with _SETTINGS_LOCK:
-        unchosen = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unchosen:
-            spark.conf.set(name, settings[name])
+        unchosen = _fill_in(spark, settings)
         try:
             yield
         finally:
@@ -90,3 +96,14 @@ def concurrently(
     calls = [partial(inheritable_thread_target(spark)(action), item) for item in items]
     with ThreadPoolExecutor(at_once) as pool:
         return list(pool.map(operator.call, calls))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    return unchosen

@@ -21,7 +21,7 @@ _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
 def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
-    """Load the CSV files at ``path`` as uploads. A file's id is a hash of its location."""
+    """Load the CSV files at ``path`` as uploads, with a hash of the location as id. Spark skips files of no bytes."""
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.csv")

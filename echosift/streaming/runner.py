@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from echosift.session import default_settings
+from echosift.session import default_settings, single_machine_settings
 from echosift.sources.keyed_table import KeyedTable
 
 # Without a watermark state grows with the feed, so it lives on disk rather than on the executors' heaps.
@@ -30,7 +30,7 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"5 seconds"``. Without one, stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with default_settings(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, STATE_SETTINGS | single_machine_settings(self.spark)):
             return self._writer().trigger(**trigger).option("checkpointLocation", f"{self.output}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:

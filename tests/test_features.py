@@ -11,8 +11,10 @@ from echosift.ml.features import FeatureBuilder, feature_matrix
 from echosift.ml.scaling import PopulationScaler, PopulationScalerModel
 from echosift.operators.cleaning import conform
 from echosift.operators.features import engineer_features
+from echosift.operators.signatures import with_clutter_baseline, with_expected_snr, with_sea_state
 from echosift.plans import datasets
 from echosift.plans import features as queries
+from echosift.runs import as_single_run
 from echosift.schema import MEASUREMENTS
 from tests.compare import assert_same, physical_plan, rows_of
 
@@ -48,6 +50,15 @@ def test_features_of_a_row_worked_by_hand(large_vessel):
     assert {name: row[name] for name in expected} == pytest.approx(expected)
 
 
+def test_expectations_under_one_set_of_conditions(large_vessel):
+    rows, runs = as_single_run(large_vessel, noise_figure=4, sea_state=6)
+
+    assert with_expected_snr(rows, runs).first().expected_snr_db == pytest.approx(-124.06, abs=0.005)
+    assert with_clutter_baseline(with_sea_state(rows, runs)).first().doppler_sigmas == pytest.approx(5)
+    with pytest.raises(ValueError, match="swell"):
+        as_single_run(large_vessel, swell=2)
+
+
 @pytest.mark.parametrize(
     "span, expected",
     [((0.0, 360.0), [0, 0, 0, 1, 7, 7, None]), ((45.0, 45.0), [0, 0, 3, 7, 7, 7, None]), ((None, None), [None] * 7)],
