@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echosift.operators.skew import lookup_join
-from echosift.session import materialize
+from echosift.session import materialize, materialize_as_table
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -22,21 +22,19 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     a chunk.
     """
     contractions = []
-    while True:
+    while not contractions or not edges.isEmpty():
         merged = materialize(_contract_chunks(edges, edges_per_chunk).groupBy("node").agg(F.min("root").alias("root")))
         contractions.append(merged)
-        edges = materialize(
+        edges = materialize_as_table(
             follow(follow(edges, "a", merged), "b", merged)
             .where(F.col("a") != F.col("b"))
             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .agg(F.min("place").alias("place"))
         )
-        if edges.isEmpty():
-            break
     roots = contractions.pop()
     for earlier in reversed(contractions):
         # A node that moved in one chunk can live on as the name of another chunk's piece, and so be listed twice.
-        roots = materialize(follow(earlier, "root", roots).unionByName(roots).distinct())
+        roots = materialize_as_table(follow(earlier, "root", roots).unionByName(roots).distinct())
     return roots
 
 

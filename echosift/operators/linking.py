@@ -5,6 +5,7 @@ all returns of a cell are linked, and only links between cells are looked for. T
 settled by their bounding boxes or by their first and last returns. The rest are split until they are.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from echosift.operators.components import connected_components, follow
 from echosift.operators.motion import with_position
 from echosift.operators.skew import lookup_join
 from echosift.operators.tracks import track_profile
-from echosift.session import materialize
+from echosift.session import materialize, materialize_as_table
 
 # One range cell and two scans.
 LINK_METRES = 150.0
@@ -65,19 +66,22 @@ def chain_profile(returns: DataFrame, id_column: str = "message_id") -> DataFram
 def _links(points: DataFrame, cells: DataFrame, reach: dict[str, float], side: dict[str, float]) -> DataFrame:
     """The pairs of cells ``a`` and ``b`` between which some two returns are linked."""
     pairs = materialize(_judge(_neighbours(cells, reach, side), reach))
-    found = [pairs.where("linked")]
-    while not pairs.where(~F.col("linked")).isEmpty():
-        unsettled = pairs.where(~F.col("linked"))
-        if len(found) == 1:
-            points = _points_in(unsettled, points, cells)
-        else:
-            unsettled = unsettled.join(found[-1], ["a", "b"], "left_anti")
-        points, candidates = _split(points, unsettled)
-        pairs = materialize(_judge(candidates, reach))
-        found.append(pairs.where("linked"))
+    found, unsettled = [pairs.where("linked")], pairs.where("NOT linked")
+    if not unsettled.isEmpty():
+        found += _settle(unsettled, _points_in(unsettled, points, cells), reach)
     return reduce(DataFrame.unionByName, found).select("a", "b", F.col("a_box.t_min").alias("place"))
 
 
+def _settle(unsettled: DataFrame, points: DataFrame, reach: dict[str, float]) -> Iterator[DataFrame]:
+    """Split the parts of pairs again and again. Yields the links found; a pair of cells is dropped at its first."""
+    while not unsettled.isEmpty():
+        points, candidates = _split(points, unsettled)
+        pairs = materialize_as_table(_judge(candidates, reach))
+        linked = pairs.where("linked")
+        yield linked
+        unsettled = pairs.where("NOT linked").join(linked, ["a", "b"], "left_anti")
+
+
 def _neighbours(cells: DataFrame, reach: dict[str, float], side: dict[str, float]) -> DataFrame:
     """Pair each cell with the later cells of the blocks that its reach touches."""
     visitors = cells.select(F.col("cell").alias("a"), F.col("box").alias("a_box"))
@@ -124,7 +128,7 @@ def _split(points: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     box = F.col("box")
     halves = [(F.col(i) - box[f"{i}_min"] > box[f"{i}_max"] - F.col(i)).cast("int") for i in AXES]
     piece = F.when(box["size"] <= SMALL_CELL, F.col("id").cast("string")).otherwise(F.concat(*halves))
-    points = materialize(
+    points = materialize_as_table(
         lookup_join(points, parts, "part", "inner").select(
             "id", *AXES, F.col("part").alias("whole"), F.concat_ws("/", "part", piece).alias("part")
         )

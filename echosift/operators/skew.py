@@ -101,6 +101,8 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
 def _join_apart(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], join: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
+    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"The keys {list(keys)} need the same types on both sides, or equal values would hash apart.")
     hot = is_hot(facts, keys)
     in_place = join(facts.where(hot), F.broadcast(lookup.where(hot)))
     return join(facts.where(~hot), lookup).unionByName(in_place)

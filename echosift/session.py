@@ -73,6 +73,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows that a loop hands from one pass to the next.
+
+    A checkpoint keeps its plan's size estimate and its partitions, and both multiply with every pass that joins or
+    unites. A written table starts afresh from its real size.
+    """
+    folder = new_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of the block, fill in those of ``settings`` that the session has not chosen itself."""

@@ -13,11 +13,13 @@ from echosift.sources.files import replacing
 CODECS = ("gzip", "snappy", "lz4", "zstd")
 DEFAULT_CODEC = "gzip"
 
-# Quotes are doubled as RFC 4180 has it, and text keeps its outer spaces.
+# Quotes are doubled as RFC 4180 has it, and text keeps its outer spaces. Left unset, the escape of the escape
+# would be the NUL character, which would then go missing from quoted text.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
