@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 
 def finite(value: Column | str) -> Column:
     """Turn NaN and infinities into null. Spark sorts NaN above infinity, so one comparison catches all three."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.expr(finite_sql(f"`{value}`")) if isinstance(value, str) else F.when(F.abs(value) < float("inf"), value)
+
+
+def finite_sql(value: str) -> str:
+    """`finite` for an expression written in Spark SQL."""
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

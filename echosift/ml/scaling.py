@@ -53,13 +53,18 @@ class PopulationScalerModel(Model, HasInputCols, HasOutputCols, DefaultParamsRea
 
     def inverse(self, dataset: DataFrame) -> DataFrame:
         """Restore the input columns from the scaled ones."""
-        restored = {source: F.col(target) * scale + mean for source, target, mean, scale in self._columns()}
-        return dataset.withColumns(restored)
+        return self._apply(dataset, "`{}` * {scale} + {mean}", self.getOutputCols(), self.getInputCols())
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scaled = {target: (F.col(source) - mean) / scale for source, target, mean, scale in self._columns()}
-        return dataset.withColumns(scaled)
+        return self._apply(dataset, "(`{}` - {mean}) / {scale}", self.getInputCols(), self.getOutputCols())
 
-    def _columns(self) -> zip:
-        fitted = self.getOrDefault(self.means), self.getOrDefault(self.scales)
-        return zip(self.getInputCols(), self.getOutputCols(), *fitted, strict=True)
+    def _apply(self, dataset: DataFrame, formula: str, sources: list[str], targets: list[str]) -> DataFrame:
+        means, scales = (map(_sql_number, self.getOrDefault(fitted)) for fitted in (self.means, self.scales))
+        columns = zip(sources, targets, means, scales, strict=True)
+        return dataset.withColumns(
+            {target: F.expr(formula.format(source, mean=mean, scale=scale)) for source, target, mean, scale in columns}
+        )
+
+
+def _sql_number(value: float | None) -> str:
+    return "double(NULL)" if value is None else f"double('{value!r}')"

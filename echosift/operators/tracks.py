@@ -1,12 +1,15 @@
-"""Statistics of whole tracks, over conformed returns."""
+"""Statistics of whole tracks, over conformed returns.
+
+The many columns here are written as Spark SQL, which reaches the JVM in one call each instead of one per operator.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echosift.functions.numbers import finite
-from echosift.operators.layout import named, with_settled
+from echosift.functions.numbers import finite_sql
+from echosift.operators.layout import with_settled
 from echosift.operators.skew import is_hot
 from echosift.schema import MEASUREMENTS
 
@@ -38,7 +41,7 @@ def track_profile(returns: DataFrame) -> DataFrame:
 
     Deviations are sample deviations. Azimuth is averaged arithmetically, so 359 and 1 give 180.
     """
-    return tracked(returns).groupBy("track_id").agg(*named(_aggregated_profile(lambda aggregate: aggregate)))
+    return tracked(returns).groupBy("track_id").agg(*_columns(_aggregated_profile()))
 
 
 def with_track_profile(returns: DataFrame) -> DataFrame:
@@ -47,9 +50,9 @@ def with_track_profile(returns: DataFrame) -> DataFrame:
     Most tracks are a single return, so a table of profiles is nearly as long as the input and three times as wide.
     A window shuffles only the narrow input, once. The few tracks too long for a window are aggregated and broadcast.
     """
+    returns = returns.drop(*PROFILE_COLUMNS)
     long_or_none = is_hot(tracked(returns), ["track_id"]) | F.col("track_id").isNull()
-    whole_track = Window.partitionBy("track_id")
-    short = returns.where(~long_or_none).withColumns(_aggregated_profile(lambda aggregate: aggregate.over(whole_track)))
+    short = returns.where(~long_or_none).select("*", *_columns(_aggregated_profile("OVER (PARTITION BY track_id)")))
     others = returns.where(long_or_none)
     profiled = short.unionByName(others.join(F.broadcast(track_profile(others)), "track_id", "left"))
     # Later projections must not be copied into both branches: the JVM does not compile methods that grow so long.
@@ -58,81 +61,75 @@ def with_track_profile(returns: DataFrame) -> DataFrame:
 
 def with_lone_profile(returns: DataFrame) -> DataFrame:
     """Give every return the profile of a track that consists of it alone. This needs no shuffle and no state."""
-
-    def statistic(name: str, kind: str) -> Column:
-        return F.lit(None).cast("double") if kind == "std" else F.col(name)
-
-    return returns.withColumns(_profile(statistic, F.lit(1).cast("bigint")))
+    profile = _profile(lambda name, kind: "double(NULL)" if kind == "std" else name, length="1L")
+    return returns.drop(*PROFILE_COLUMNS).select("*", *_columns(profile))
 
 
 def track_moments(returns: DataFrame) -> DataFrame:
     """Per track, the counts, means, squared deviations, extremes and times from which profiles can be merged."""
-    moments = {"track_length": F.count("*"), "first_ts": F.min("ts"), "last_ts": F.max("ts")}
+    moments = {"track_length": "count(*)", "first_ts": "min(ts)", "last_ts": "max(ts)"}
     for name in MEASUREMENTS:
-        moments |= {
-            f"{name}_count": F.count(name),
-            f"{name}_mean": F.avg(name),
-            f"{name}_squares": F.var_pop(name) * F.count(name),
-            f"{name}_min": F.min(name),
-            f"{name}_max": F.max(name),
-        }
-    return tracked(returns).groupBy("track_id").agg(*named(moments))
+        moments |= {f"{name}_{kind}": f"{kind}({name})" for kind in ("count", "mean", "min", "max")}
+        moments[f"{name}_squares"] = f"var_pop({name}) * count({name})"
+    return tracked(returns).groupBy("track_id").agg(*_columns(moments))
 
 
 def merge_moments(new: DataFrame, known: DataFrame) -> DataFrame:
     """Add what is ``known`` of each track in ``new``, by the pairwise update of Chan, Golub and LeVeque."""
 
-    def both(column: str) -> tuple[Column, Column]:
-        return F.col(f"new.{column}"), F.col(f"known.{column}")
+    def both(column: str) -> str:
+        return f"new.{column}, known.{column}"
 
-    def added(column: str) -> Column:
-        first, second = both(column)
-        return F.coalesce(first + second, first, second)
+    def added(column: str) -> str:
+        return f"coalesce(new.{column} + known.{column}, {both(column)})"
 
     merged = {
         "track_length": added("track_length"),
-        "first_ts": F.least(*both("first_ts")),
-        "last_ts": F.greatest(*both("last_ts")),
+        "first_ts": f"least({both('first_ts')})",
+        "last_ts": f"greatest({both('last_ts')})",
     }
     for name in MEASUREMENTS:
-        (new_count, known_count), (new_mean, known_mean) = both(f"{name}_count"), both(f"{name}_mean")
-        shift, new_share = new_mean - known_mean, F.try_divide(new_count, new_count + known_count)
+        count, mean, low, high, squares = (f"{name}_{kind}" for kind in ("count", "mean", "min", "max", "squares"))
+        shift = f"(new.{mean} - known.{mean})"
+        new_share = f"try_divide(new.{count}, new.{count} + known.{count})"
         merged |= {
-            f"{name}_count": added(f"{name}_count"),
-            f"{name}_mean": F.coalesce(known_mean + shift * new_share, new_mean, known_mean),
-            f"{name}_squares": added(f"{name}_squares") + F.coalesce(shift**2 * known_count * new_share, F.lit(0.0)),
-            f"{name}_min": F.least(*both(f"{name}_min")),
-            f"{name}_max": F.greatest(*both(f"{name}_max")),
+            count: added(count),
+            mean: f"coalesce(known.{mean} + {shift} * {new_share}, {both(mean)})",
+            low: f"least({both(low)})",
+            high: f"greatest({both(high)})",
+            squares: f"{added(squares)} + coalesce({shift} * {shift} * known.{count} * {new_share}, 0D)",
         }
     joined = new.alias("new").join(known.hint("merge").alias("known"), "track_id", "left")
-    return joined.select("track_id", *named(merged))
+    return joined.select("track_id", *_columns(merged))
 
 
 def profile_from_moments(moments: DataFrame) -> DataFrame:
     """Turn moments into profiles, with each track's first and last time."""
 
-    def statistic(name: str, kind: str) -> Column:
-        if kind != "std":
-            return F.col(f"{name}_{kind}")
-        return F.sqrt(F.try_divide(f"{name}_squares", F.col(f"{name}_count") - 1))
+    def statistic(name: str, kind: str) -> str:
+        return f"sqrt(try_divide({name}_squares, {name}_count - 1))" if kind == "std" else f"{name}_{kind}"
 
-    return moments.select("track_id", *named(_profile(statistic, F.col("track_length"))), "first_ts", "last_ts")
+    return moments.select("track_id", *_columns(_profile(statistic, "track_length")), "first_ts", "last_ts")
 
 
-def _aggregated_profile(scope: Callable[[Column], Column]) -> dict[str, Column]:
-    aggregates = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
-    return _profile(lambda name, kind: scope(aggregates[kind](name)), scope(F.count("*")))
+def _aggregated_profile(over: str = "") -> dict[str, str]:
+    # Spark SQL has an aggregate by the name of each statistic, and its ``std`` is the sample deviation.
+    return _profile(lambda name, kind: f"{kind}({name}) {over}", f"count(*) {over}")
 
 
-def _profile(statistic: Callable[[str, str], Column], length: Column) -> dict[str, Column]:
+def _profile(statistic: Callable[[str, str], str], length: str) -> dict[str, str]:
     """The profile columns, given how to get one statistic of one measurement."""
     columns = {}
     for name, wanted in TRACK_STATISTICS.items():
         low, high = statistic(name, "min"), statistic(name, "max")
         # Merging partial results leaves rounding noise, which must not pass for spread among equal values.
-        std = finite(statistic(name, "std") * (low != high).cast("double"))
-        values = {"mean": finite(statistic(name, "mean")), "std": std, "min": low, "max": high}
+        std = finite_sql(f"{statistic(name, 'std')} * double({low} <> {high})")
+        values = {"mean": finite_sql(statistic(name, "mean")), "std": std, "min": low, "max": high}
         columns |= {f"track_{name}_{kind}": values[kind] for kind in wanted}
     mobility = columns["track_doppler_ms_std"]
-    consistency = (columns["track_rcs_dbsm_std"] + mobility) / 2
+    consistency = f"({columns['track_rcs_dbsm_std']} + {mobility}) / 2"
     return columns | {"track_length": length, "track_consistency": consistency, "track_mobility": mobility}
+
+
+def _columns(expressions: dict[str, str]) -> list[Column]:
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]

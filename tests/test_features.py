@@ -96,6 +96,18 @@ def test_a_saved_scaler_scales_and_restores(spark, tmp_path):
     assert_same(scaler.inverse(scaler.transform(fresh)), fresh)
 
 
+def test_a_scaler_fitted_on_nothing_gives_nulls(spark):
+    fresh = spark.createDataFrame([(5.0, 2.1)], ["a", "b"])
+
+    assert PopulationScaler(fresh.columns).fit(fresh.where("a < 0")).transform(fresh).collect() == [(None, None)]
+
+
+def test_features_can_be_built_again_from_a_feature_table(large_vessel):
+    matrix, stage = feature_matrix(large_vessel)
+
+    assert_same(stage.transform(engineer_features(large_vessel)).select(stage.names), matrix.select(stage.names))
+
+
 _ZONES = st.integers(-1439, 1439).map(lambda minutes: timezone(timedelta(minutes=minutes)))
 
 

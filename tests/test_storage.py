@@ -55,7 +55,8 @@ def gibberish(letters: str, count: int) -> list[str]:
 
 def test_any_text_and_number_survive_csv(spark, tmp_path):
     numbers = [0.1, -0.0, 5e-324, 1.7976931348623157e308, 1e22, 123456.789e-12]
-    rows = [(index, text, *numbers, text[::-1]) for index, text in enumerate(gibberish('a ,"\\\r\n\t\0#\ufeff\'', 3000))]
+    texts = gibberish('a ,"\\\r\n\t\0#\ufeff\'', 3000)
+    rows = [(index, text, *numbers, text[::-1]) for index, text in enumerate(texts)]
     original = spark.createDataFrame(rows, ["detection_id", "track_id", *MEASUREMENTS, "label"])
 
     write_dataset(original, str(tmp_path / "once.csv"))
