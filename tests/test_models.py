@@ -14,7 +14,8 @@ from echosift.ml.classifier import DetectionClassifier
 from echosift.ml.holdout import Holdout
 from echosift.ml.trees import BoostedTrees, RandomForest
 from echosift.operators.curves import evaluate
-from echosift.sources.tables import detections, live_messages, read_feed, read_table
+from echosift.sources.datasets import CSV_DIALECT
+from echosift.sources.tables import detections, live_messages, read_feed, read_table, table_path
 from echosift.streaming import returns
 from tests.compare import assert_same, rows_of
 
@@ -165,3 +166,16 @@ def test_uploads_get_result_files_and_a_summary(spark, saved, awkward_dir, tmp_p
     header, *records = csv.reader(result.read_text().splitlines())
     assert header == ["Index", "TrackID", "Prediction", "Confidence", "Target_Probability"]
     assert [record[:2] for record in records] == [["0", 'a,"b"'], ["1", " padded "], ["2", ""]]
+
+
+def test_combined_results_carry_the_upload_as_a_column(spark, saved, small_dir, tmp_path):
+    scores = score_uploads(read_table(spark, small_dir, "csv_uploads"), saved, str(tmp_path), combined=True)
+
+    written = spark.read.options(**CSV_DIALECT).schema(scores.schema).csv(str(tmp_path / "results"))
+    assert_same(written, scores)
+
+
+def test_a_dataset_is_scored_from_the_command_line(spark, lone, saved, small_dir, tmp_path):
+    cli.main(["score", saved, table_path(small_dir, "detections"), str(tmp_path / "scored")])
+
+    assert_same(spark.read.parquet(str(tmp_path / "scored")), lone.score(detections(spark, small_dir)))
