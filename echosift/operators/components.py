@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echosift.operators.skew import lookup_join
-from echosift.session import materialize, materialize_as_table
+from echosift.session import lend_library, materialize, materialize_as_table
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -44,18 +44,24 @@ def follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return lookup_join(rows, lookup, column).withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 
+def least_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``count - 1`` that one task holds, the least node that the edges lead to."""
+    root = np.arange(count)
+    while not np.array_equal(a, b):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        a, b = root[a], root[b]
+    return root
+
+
 def _contract_chunks(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
-    # The helpers are nested so that they travel with the task, and executors need not have the library installed.
+    lend_library(edges.sparkSession)
+
     def contract(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(chunk)
         nodes, ends = np.unique(np.concatenate([table["a"].to_numpy(), table["b"].to_numpy()]), return_inverse=True)
-        a, b = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while not np.array_equal(a, b):
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            a, b = root[a], root[b]
+        root = least_reachable(len(nodes), *ends.reshape(2, -1))
         moved = nodes != nodes[root]
         return pa.record_batch({"node": nodes[moved], "root": nodes[root][moved]})
 

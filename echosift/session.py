@@ -1,6 +1,7 @@
 """Session set-up and the shared folder in which intermediate results outlive any one executor."""
 
 import operator
+import os
 import tempfile
 import threading
 import uuid
@@ -8,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,6 +48,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_SETTING))
 
 
+def lend_library(spark: SparkSession) -> None:
+    """Let the Python tasks of a session import this library from where it lies, if it is not installed.
+
+    That is enough on one machine. The executors of a cluster get the library through ``--py-files``.
+    """
+    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if home not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, and make sure that checkpoints have a place.
 

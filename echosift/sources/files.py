@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, so that it means the same in every process."""
+    return _locate(spark, path)[1].toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is not there."""
     system, location = _locate(spark, folder)
