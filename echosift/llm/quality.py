@@ -1,8 +1,8 @@
 """Rejecting documents whose characters or words are not distributed like those of any language.
 
 A document has two histograms: its character classes, and its use of a language's most common words, with one bin for
-all other words. Both are compared with the nearest language's by Jensen-Shannon distance. Few draws make a ragged
-histogram, so short texts get a wider limit, and very short ones are not compared at all.
+all other words. Both are compared by Jensen-Shannon distance with those of the nearest language: the one whose common
+words it uses most. Few draws make a ragged histogram, so short texts get a wider limit, and very short ones pass.
 """
 
 from collections import defaultdict
@@ -72,8 +72,8 @@ def assess_quality(
 
     ``references`` default to those of ``docs`` themselves. A document that declares a language without a reference
     has no distances and passes on the base rules alone; one with a null or wrong ``lang`` is compared with the nearest
-    language, the first by name in a tie. Null and empty texts have no words and fail. Each row is judged alone, so
-    repeated rows get equal results. Other columns are ignored, and no rows give no rows.
+    language. A tie goes to the declared one, then to the first by name. Null and empty texts have no words and fail.
+    Repeated rows get equal results. Other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", _verdict(docs, references, rules).alias("verdict")).select("doc_id", "verdict.*")
 
@@ -211,13 +211,16 @@ def _judge(texts: pa.Array, langs: pa.Array, references: References, rules: Qual
     n_words, n_repeats, base_failed = _base_rules(words, len(texts), rules)
     classes = _class_counts(texts)
     n_chars = classes.sum(axis=1)
-    comparable = np.isin(langs.to_pylist(), [*references, UNDECLARED]) & (n_words > 0)
-    nearest, word_bins = np.full(len(texts), None), np.zeros(len(texts))
+    declared = langs.to_numpy(zero_copy_only=False)
+    comparable = np.isin(declared, [*references, UNDECLARED]) & (n_words > 0)
+    nearest, word_bins, best_fit = np.full(len(texts), None), np.zeros(len(texts)), np.full(len(texts), -1)
     class_distance, word_distance = np.full((2, len(texts)), np.nan)
     for lang, reference in references.items():
-        distance = jensen_shannon(_common_word_counts(words, n_words, reference.common_words), reference.word_shares)
-        nearer = comparable & ~(distance >= word_distance)
-        nearest[nearer], word_bins[nearer], word_distance[nearer] = lang, len(reference.word_shares), distance[nearer]
+        counts = _common_word_counts(words, n_words, reference.common_words)
+        fit = 2 * counts[:, :-1].sum(axis=1) + (declared == lang)
+        nearer = comparable & (fit > best_fit)
+        nearest[nearer], word_bins[nearer], best_fit[nearer] = lang, counts.shape[1], fit[nearer]
+        word_distance[nearer] = jensen_shannon(counts[nearer], reference.word_shares)
         class_distance[nearer] = jensen_shannon(classes[nearer], reference.class_shares)
     odd_classes = _is_over(class_distance, rules.max_class_distance, len(CHARACTER_CLASSES), n_chars, rules.odd_chars)
     odd_words = _is_over(word_distance, rules.max_word_distance, word_bins, n_words, 0)
