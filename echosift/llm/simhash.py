@@ -106,16 +106,20 @@ def _groups(prints: DataFrame, name: Column, radius: int, max_bucket: int) -> Da
 
 def _small_buckets(distinct: DataFrame, radius: int, max_bucket: int) -> Iterator[DataFrame]:
     """Level by level, the sorted ``nodes`` of the buckets that hold from two to ``max_bucket`` fingerprints."""
-    crowded = distinct.select("node", F.lit(0).cast("long").alias("mask"))
+
+    def cover(masked: DataFrame) -> DataFrame:
+        return map_batches(masked, partial(_cover, radius=radius), "node long, mask long, bits long")
+
+    covered = cover(distinct.select("node", F.lit(0).cast("long").alias("mask")))
     while True:
-        covered = map_batches(crowded, partial(_cover, radius=radius), "node long, mask long, bits long")
         sizes = materialize_as_table(covered.groupBy(*_BUCKET).count().where("count > 1"))
         members = materialize_as_table(group_join(covered, sizes, _BUCKET, "inner"))
         is_small = F.col("count") <= max_bucket
         yield members.where(is_small).groupBy(*_BUCKET).agg(F.sort_array(F.collect_list("node")).alias("nodes"))
         if sizes.where(~is_small).isEmpty():
             return
-        crowded = members.where(~is_small).select("node", "mask").distinct()
+        # Different masks can be extended to the same one, whose buckets must not count a fingerprint twice.
+        covered = cover(members.where(~is_small).select("node", "mask")).distinct()
 
 
 def _cover(batches: Batches, radius: int) -> Batches:
