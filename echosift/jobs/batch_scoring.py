@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from echosift.jobs.reports import JSON_OPTIONS
 from echosift.ml.classifier import DetectionClassifier
 from echosift.operators.metrics import prediction_summary
-from echosift.session import materialize, shuffle_partitions
+from echosift.session import materialize
 from echosift.sources.datasets import csv_writer
 from echosift.sources.files import replacing
 from echosift.sources.uploads import parse_uploads, upload_status
@@ -22,23 +22,21 @@ _RECORD_KEY = ("upload_id", "row_index")
 
 
 def score_uploads(
-    uploads: DataFrame, models: str, output: str, model: str | None = None, combined: bool = False
+    uploads: DataFrame, models: str, output: str, model: str | None = None, folder_per_upload: bool = False
 ) -> DataFrame:
     """Label every record, each on its own, with a model saved at ``models``: by default the primary one.
 
-    ``output`` receives CSV results in ``results/upload_id=<id>``, and in ``summary`` a JSON line per upload with its
-    counts. Files that lack a measurement column are reported there and do not hold up the others. For a backlog of
-    millions of uploads, ``combined`` writes large files with an ``upload_id`` column instead of a folder for each.
+    ``output`` receives a few large CSV files in ``results``, in order of upload and record, each record behind its
+    ``upload_id``. For a small inbox, ``folder_per_upload`` writes them to ``results/upload_id=<id>`` instead.
+    ``summary`` gets a JSON line per upload with its counts, also for files that could not be scored.
     """
     spark = uploads.sparkSession
     classifier = DetectionClassifier.load(spark, models).for_lone_returns()
     scores = materialize(classifier.score(parse_uploads(uploads), model).select("upload_id", *RESULT_NAMES))
 
-    # The cost lies in opening files rather than in bytes, so Spark is not left to merge the tasks by size.
-    in_order = scores.repartitionByRange(shuffle_partitions(spark), *_RECORD_KEY).sortWithinPartitions(*_RECORD_KEY)
     with replacing(spark, f"{output}/results") as folder:
-        writer = csv_writer(in_order.withColumnsRenamed(RESULT_NAMES))
-        writer.save(folder, partitionBy=None if combined else "upload_id")
+        writer = csv_writer(scores.orderBy(*_RECORD_KEY).withColumnsRenamed(RESULT_NAMES))
+        writer.save(folder, partitionBy="upload_id" if folder_per_upload else None)
 
     calls = prediction_summary(scores, ["upload_id"]).select("upload_id", "predicted_targets", "predicted_clutter")
     with replacing(spark, f"{output}/summary") as folder:

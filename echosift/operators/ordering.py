@@ -21,6 +21,7 @@ SLICE = "_slice"
 # Picking ranks shuffles only the slices that hold them, so there it pays to cut finely even on a small cluster.
 FINE_BITS = 8
 
+_NUMBERS_PER_RUN = 100_000
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -196,6 +197,22 @@ class SlicedOrder:
         return Window.partitionBy(*self.partition_by).orderBy(SLICE)
 
 
+def numbered_by_content(rows: DataFrame, name: str, order_by: Sequence[str] = ()) -> DataFrame:
+    """Number rows from 0 in a new first column, by ``order_by`` and then by a hash of all their values.
+
+    No two rows share a number. Equal rows are shuffled as one and get consecutive numbers.
+    """
+    values = [rows[f"`{column}`"] for column in rows.columns]
+    # The hash passes over nulls, so it is also told where they are.
+    digest = F.xxhash64(*values, *map(F.isnull, values)).alias("_digest")
+    distinct = materialize(rows.groupBy(*values, digest).agg(F.count("*").alias("_copies")))
+    order = SlicedOrder.sampled(distinct, [], [*order_by, "_digest"])
+    counted = order.scan(distinct, _end=running_sum(F.col("_copies")))
+    runs = counted.withColumn("_first", F.expr(f"explode(sequence(_end - _copies, _end - 1, {_NUMBERS_PER_RUN}))"))
+    number = F.expr(f"explode(sequence(_first, least(_first + {_NUMBERS_PER_RUN}, _end) - 1))")
+    return materialize(runs.select(number.alias(name), *(f"`{column}`" for column in rows.columns)))
+
+
 def _evenly_spaced(sample: DataFrame, count: int) -> list[dict]:
     """Pick ``count`` rows at even steps through a sample as Spark sorts it, in JSON form; none if it is empty."""
     in_order = F.sort_array(F.collect_list(F.struct(*sample.columns)))

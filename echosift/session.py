@@ -15,6 +15,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from echosift.sources.files import scratch_folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -87,12 +89,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for rows that a loop hands from one pass to the next.
+    """Like `materialize`, as a Parquet table that lasts until the application ends.
 
-    A checkpoint keeps its plan's size estimate and its partitions, and both multiply with every pass that joins or
-    unites. A written table starts afresh from its real size.
+    A checkpoint keeps its plan's size estimate and its partitions, and both multiply with every pass of a loop that
+    joins or unites. A written table starts afresh from its real size, and can be read column by column.
     """
-    folder = new_folder(rows.sparkSession, "pass")
+    folder = f"{scratch_folder(rows.sparkSession, shared_folder(rows.sparkSession))}/rows"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -109,16 +111,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_ACTIONS
-) -> list[Result]:
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of independent actions side by side, and return their results in order.
 
     A tree fit is a long chain of short jobs, which alone leaves executors idle between one job and the next.
     """
     # Each call is wrapped separately, so that each thread gets its own copy of the caller's job group and pool.
     calls = [partial(inheritable_thread_target(spark)(action), item) for item in items]
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         return list(pool.map(operator.call, calls))
 
 

@@ -1,14 +1,17 @@
 """Files of detections: CSV if the path ends in ``.csv``, and otherwise Parquet."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from echosift.functions.times import format_iso, instant_in_utc
 from echosift.operators.cleaning import conform, require_measurements
+from echosift.operators.ordering import numbered_by_content
 from echosift.schema import DETECTION_TYPES, EXCHANGE_NAMES
-from echosift.session import materialize
-from echosift.sources.files import replacing
+from echosift.sources.files import OUTPUT_MARKER, exists, replacing
 
 CODECS = ("gzip", "snappy", "lz4", "zstd")
 DEFAULT_CODEC = "gzip"
@@ -25,7 +28,6 @@ CSV_DIALECT = {
 }
 # A CSV file with line breaks inside fields can only be read by a single task. Ours are kept short enough for that.
 CSV_ROWS_PER_FILE = 1_000_000
-MAX_WHOLE_FILE_BYTES = 256 << 20
 
 
 def is_csv(path: str) -> bool:
@@ -33,48 +35,48 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 
 
-def read_dataset(spark: SparkSession, path: str) -> DataFrame:
+def read_dataset(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read detections by column name, with their declared types. Only the six measurements have to be there.
 
     Exchange names such as ``TrackID`` and ``Timestamp`` are accepted, and a cell that is not of its column's type
-    becomes null. Rows without a ``detection_id`` are given one in file order, which holds for this read.
+    becomes null. Rows without a ``detection_id`` are numbered by time and content, so the same rows always get the
+    same ids, however they are spread over files and tasks.
+
+    In CSV every line is a record, however it ends, so a stray quote spoils only its own line. Fields may hold line
+    breaks in this library's own exports, and elsewhere with ``multi_line``. Then a file is read by a single task and
+    must end all its records alike, and a quote that is never closed raises ``ValueError``.
     """
-    if is_csv(path):
-        reader = spark.read.options(**CSV_DIALECT)
-        stored = reader.csv(path, multiLine=_read_files_whole(spark, path), enforceSchema=False)
-    else:
-        stored = spark.read.parquet(path)
-    stored = stored.withColumnsRenamed(
-        {theirs: ours for ours, theirs in EXCHANGE_NAMES.items() if ours not in stored.columns}
-    )
-    require_measurements(stored)
-    types = {field.name: field.dataType for field in stored.schema}
-    retyped = {
-        name: F.col(name).try_cast(declared)
-        for name, declared in DETECTION_TYPES.items()
-        if name in types and types[name].simpleString() != declared
-    }
-    if isinstance(types.get("ts_iso"), TimestampNTZType):
-        retyped["ts_iso"] = format_iso(F.col("ts_iso"))
-    elif isinstance(types.get("ts_iso"), TimestampType):
-        retyped["ts_iso"] = format_iso(instant_in_utc(F.col("ts_iso")))
-    detections = stored.withColumns(retyped)
-    if "detection_id" in types:
-        return detections
-    return materialize(detections.select(F.monotonically_increasing_id().alias("detection_id"), "*"))
+    if not is_csv(path):
+        return _typed(spark.read.parquet(path))
+    if multi_line:
+        _require_closed_quotes(spark, path)
+    return _typed(_read_csv(spark, path, multi_line or exists(spark, f"{path}/{OUTPUT_MARKER}")))
 
 
 def write_dataset(detections: DataFrame, path: str, compression: str = DEFAULT_CODEC) -> None:
     """Store detections in the order they have, in place of an earlier output.
 
-    Parquet keeps every value as it is. CSV is written uncompressed, with missing numbers empty and times in UTC.
+    Parquet keeps every value as it is. CSV has missing numbers empty and times in UTC, and is compressed only if the
+    path ends in ``.gz``.
     """
+    with storing(detections, path, compression):
+        pass
+
+
+@contextmanager
+def storing(
+    detections: DataFrame, path: str, compression: str = DEFAULT_CODEC
+) -> Iterator[tuple[str, Callable[[], DataFrame]]]:
+    """`write_dataset` with a pause before the output is put in place. Yields its folder and a way to read it back."""
+    spark = detections.sparkSession
     if is_csv(path):
-        writer = csv_writer(_with_iso_time(conform(detections)))
+        codec = "gzip" if path.rstrip("/").lower().endswith(".gz") else "none"
+        writer = csv_writer(_with_iso_time(conform(detections))).option("compression", codec)
     else:
         writer = parquet_writer(detections, compression)
-    with replacing(detections.sparkSession, path) as folder:
+    with replacing(spark, path) as folder:
         writer.save(folder)
+        yield folder, lambda: _typed(_read_csv(spark, folder, True) if is_csv(path) else spark.read.parquet(folder))
 
 
 def parquet_writer(rows: DataFrame, compression: str = DEFAULT_CODEC) -> DataFrameWriter:
@@ -89,11 +91,35 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=CSV_ROWS_PER_FILE)
 
 
-def _read_files_whole(spark: SparkSession, path: str) -> bool:
-    """Long CSV files are shared among tasks, unless some line ends inside quotes."""
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > MAX_WHOLE_FILE_BYTES).isEmpty():
-        return True
-    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def _read_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    return spark.read.options(**CSV_DIALECT).csv(path, multiLine=multi_line, enforceSchema=False)
+
+
+def _require_closed_quotes(spark: SparkSession, path: str) -> None:
+    is_open = F.sum(F.regexp_count("value", F.lit('"'))) % 2 == 1
+    if file := spark.read.text(path).groupBy("_metadata.file_path").agg(is_open.alias("open")).where("open").first():
+        raise ValueError(f"A quote in {file.file_path} is never closed.")
+
+
+def _typed(stored: DataFrame) -> DataFrame:
+    stored = stored.withColumnsRenamed(
+        {theirs: ours for ours, theirs in EXCHANGE_NAMES.items() if ours not in stored.columns}
+    )
+    require_measurements(stored)
+    types = {field.name: field.dataType for field in stored.schema}
+    retyped = {
+        name: F.col(name).try_cast(declared)
+        for name, declared in DETECTION_TYPES.items()
+        if name in types and types[name].simpleString() != declared
+    }
+    if isinstance(types.get("ts_iso"), TimestampNTZType):
+        retyped["ts_iso"] = format_iso(F.col("ts_iso"))
+    elif isinstance(types.get("ts_iso"), TimestampType):
+        retyped["ts_iso"] = format_iso(instant_in_utc(F.col("ts_iso")))
+    detections = stored.withColumns(retyped)
+    if "detection_id" in types:
+        return detections
+    return numbered_by_content(detections, "detection_id", ["ts_iso"] if "ts_iso" in types else [])
 
 
 def _with_iso_time(detections: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small files and whole folders, on any file system that Spark can reach. Nothing here deletes anything."""
+"""Small files and whole folders, on any file system that Spark can reach. Nothing here deletes what it finds."""
 
 import json
 import posixpath
@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -18,6 +18,14 @@ REPLACED_FOLDER = "_replaced"
 _LEFT_BY_A_FAILED_WRITE = {"_temporary"}
 
 
+class FileStatus(NamedTuple):
+    """A file's full path, its size in bytes, and the UTC time of its last change."""
+
+    path: str
+    size: int
+    modified_at: datetime
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -35,6 +43,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
 
 
+def list_files(spark: SparkSession, path: str) -> Iterator[FileStatus]:
+    """The files that a path or pattern names, and those directly inside the folders that it names."""
+    system, location = _locate(spark, path)
+    for match in system.globStatus(location) or ():
+        for entry in system.listStatus(match.getPath()):
+            if entry.isFile():
+                modified_at = datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC).replace(tzinfo=None)
+                yield FileStatus(entry.getPath().toString(), entry.getLen(), modified_at)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one UTF-8 file."""
     system, location = _locate(spark, path)
@@ -55,6 +83,15 @@ def now_iso() -> str:
     return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
 
 
+def scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent``, which goes again when the application ends."""
+    folder = posixpath.join(parent, f"scratch-{uuid.uuid4().hex}")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def staging_folder(parent: str) -> str:
     """Name an unused folder that readers of ``parent`` do not see."""
     return posixpath.join(parent, STAGING_FOLDER, uuid.uuid4().hex)

@@ -3,6 +3,9 @@
 Each file has a header of its own, which rules out Spark's CSV reader: it applies one header to all files.
 """
 
+import posixpath
+from fnmatch import fnmatchcase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,28 +14,34 @@ from echosift.functions.times import instant_in_utc, parse_iso
 from echosift.operators.cleaning import names_where
 from echosift.operators.layout import with_settled
 from echosift.schema import EXCHANGE_NAMES, MEASUREMENTS
+from echosift.sources.files import list_files
 
 LINES_PER_BLOCK = 1000
 DEFAULT_TRACK_FORMAT = "BATCH_%04d"
 
+_READABLE_NAME = "[!._]*.[cC][sS][vV]"
 _WANTED = ("track_id", *MEASUREMENTS, "ts_iso")
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*),'
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
 def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
-    """Load the CSV files at ``path`` as uploads, with a hash of the location as id. Spark skips files of no bytes."""
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .load(path)
-        .select(
-            F.shiftrightunsigned(F.xxhash64("path"), 1).alias("upload_id"),
-            F.col("path").alias("file_name"),
-            instant_in_utc(F.col("modificationTime")).alias("uploaded_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-        )
+    """Load every file at ``path`` as an upload, with a hash of its location as id.
+
+    A file gets a null body, and so the status ``skipped``, if its name does not end in ``.csv`` in any case, or starts
+    with a dot or an underscore, which hides it from Spark.
+    """
+    read = spark.read.format("binaryFile").option("pathGlobFilter", _READABLE_NAME).load(path)
+    body = F.make_valid_utf8(F.col("content").cast("string"))
+    passed_over = [
+        (file.path, file.modified_at, "" if is_readable else None)
+        for file in list_files(spark, path)
+        if not (is_readable := fnmatchcase(posixpath.basename(file.path), _READABLE_NAME)) or not file.size
+    ]
+    uploads = spark.createDataFrame(passed_over, "file_name string, uploaded_at timestamp_ntz, body string").union(
+        read.where("length > 0").select("path", instant_in_utc(F.col("modificationTime")), body)
     )
+    return uploads.select(F.shiftrightunsigned(F.xxhash64("file_name"), 1).alias("upload_id"), "*")
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -66,9 +75,14 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def upload_status(uploads: DataFrame) -> DataFrame:
-    """Tell from each file's header whether it is ``accepted``, ``rejected`` or ``empty``, and count its records."""
+    """Tell whether each file is ``accepted``, ``rejected``, ``empty`` or was ``skipped``, and count its records."""
     absent = _absent_columns()
-    status = F.when(F.size("lines") == 0, "empty").when(F.size(absent) > 0, "rejected").otherwise("accepted")
+    status = (
+        F.when(F.col("body").isNull(), "skipped")
+        .when(F.size("lines") == 0, "empty")
+        .when(F.size(absent) > 0, "rejected")
+        .otherwise("accepted")
+    )
     return _with_header(uploads).select(
         "upload_id",
         "file_name",

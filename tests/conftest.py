@@ -11,6 +11,12 @@ from tests import station
 QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
+def stored_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -33,17 +39,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def typical_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return stored_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -68,4 +74,5 @@ def side_by_side():
 @pytest.fixture(scope="module")
 def selected_cases(request) -> list[dict]:
     """The parameters of the module's tests that this run is going to execute."""
-    return [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = (item for item in request.session.items if item.module is request.module)
+    return [item.callspec.params for item in items if hasattr(item, "callspec")]

@@ -19,7 +19,7 @@ from echosift.sources import files
 from echosift.sources.datasets import read_dataset, write_dataset
 from echosift.sources.keyed_table import KeyedTable
 from echosift.sources.tables import read_table
-from echosift.sources.uploads import parse_uploads, read_upload_files
+from echosift.sources.uploads import parse_uploads, read_upload_files, upload_status
 from tests.compare import assert_same, rows_of, run_sql
 from tests.station import HEADER
 
@@ -71,23 +71,65 @@ def test_a_csv_file_with_exchange_names_and_no_ids_is_read_by_name(spark, tmp_pa
     lines = [header, "6,5,4,3,2,1,target", "x,5,4,3,2,9,"]
     (tmp_path / "given.csv").write_bytes(line_end.join([*lines, ""]).encode())
 
-    read = conform(read_dataset(spark, str(tmp_path / "given.csv"))).orderBy("detection_id")
+    read = conform(read_dataset(spark, str(tmp_path / "given.csv"))).orderBy("range_m").collect()
 
-    assert [(row.range_m, row.snr_db, row.label) for row in read.collect()] == [(1.0, 6.0, "target"), (9.0, None, None)]
+    assert [(row.range_m, row.snr_db, row.label) for row in read] == [(1.0, 6.0, "target"), (9.0, None, None)]
+    assert {row.detection_id for row in read} == {0, 1}
 
 
-@pytest.mark.parametrize("track, is_split", [('"a,b"', True), ('"two\nlines"', False)])
-def test_a_long_csv_file_is_split_among_tasks_where_that_is_safe(spark, tmp_path, monkeypatch, track, is_split):
-    lines = [f"detection_id,TrackID,{HEADER}", *(f"{number},{track},1,2,3,4,5,6" for number in range(300))]
-    (tmp_path / "long.csv").write_text("\n".join(lines))
-    monkeypatch.setattr("echosift.sources.datasets.MAX_WHOLE_FILE_BYTES", 2000)
+def records(track: str, numbers: range, line_end: str = "\n") -> str:
+    return "".join(f"{number},{track},1,2,3,4,5,6,target{line_end}" for number in numbers)
+
+
+@pytest.mark.parametrize("first, then", [("\r\n", "\n"), ("\n", "\r\n")])
+def test_a_csv_file_with_mixed_line_ends_loses_nothing_and_is_split_among_tasks(spark, tmp_path, first, then):
+    body = records('"a,b"', range(500), first) + records('"a,b"', range(500, 1000), then)
+    (tmp_path / "mixed.csv").write_bytes(f"detection_id,TrackID,{HEADER},Label{first}{body}".encode())
     small_tasks = spark.newSession()
-    small_tasks.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    small_tasks.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+
+    read = read_dataset(small_tasks, str(tmp_path / "mixed.csv"))
+
+    assert read.groupBy("track_id", "snr_db", "label").count().collect() == [("a,b", 6.0, "target", 1000)]
+    assert read.rdd.getNumPartitions() > 1
+
+
+def test_an_unclosed_quote_spoils_one_record_or_is_refused(spark, tmp_path):
+    body = records("a", range(10)) + records('"open', range(10, 11)) + records("a", range(11, 1000))
+    (tmp_path / "open.csv").write_text(f"detection_id,TrackID,{HEADER},Label\n{body}")
+
+    assert dict(read_dataset(spark, str(tmp_path / "open.csv")).groupBy("label").count().collect()) == {
+        "target": 999,
+        None: 1,
+    }
+    with pytest.raises(ValueError, match="never closed"):
+        read_dataset(spark, str(tmp_path / "open.csv"), multi_line=True)
+
+
+def test_line_breaks_in_fields_are_read_on_request(spark, tmp_path):
+    (tmp_path / "long.csv").write_text(f"detection_id,TrackID,{HEADER},Label\n" + records('"two\nlines"', range(300)))
+
+    read = read_dataset(spark, str(tmp_path / "long.csv"), multi_line=True)
 
-    read = read_dataset(small_tasks, str(tmp_path / "long.csv"))
+    assert read.groupBy("track_id", "snr_db").count().collect() == [("two\nlines", 6.0, 300)]
 
-    assert read.groupBy("track_id", "snr_db").count().collect() == [(track.strip('"'), 6.0, 300)]
-    assert (read.rdd.getNumPartitions() > 1) == is_split
+
+def test_a_path_that_promises_gzip_gets_it(spark, archive, tmp_path):
+    write_dataset(archive, str(tmp_path / "all.csv.gz"))
+
+    assert {part.read_bytes()[:2] for part in (tmp_path / "all.csv.gz").glob("part-*")} == {b"\x1f\x8b"}
+    assert read_dataset(spark, str(tmp_path / "all.csv.gz")).count() == archive.count()
+
+
+def test_every_file_of_an_inbox_is_read_or_reported(spark, tmp_path):
+    for name in ("a.csv", "B.CSV", "_c.csv", "d.txt"):
+        (tmp_path / name).write_text(f"{HEADER}\n1,2,3,4,5,6\n")
+    (tmp_path / "e.csv").touch()
+
+    report = upload_status(read_upload_files(spark, str(tmp_path))).collect()
+
+    expected = {"a": "accepted", "B": "accepted", "_c": "skipped", "d": "skipped", "e": "empty"}
+    assert sorted((Path(row.file_name).stem, row.status) for row in report) == sorted(expected.items())
 
 
 @pytest.mark.parametrize("zone", [None, UTC])
@@ -164,6 +206,16 @@ def test_publishing_again_replaces_a_csv_dataset_and_keeps_the_old_one_aside(arc
     assert len(manifest_of(earlier)["runs"]) == 7
 
 
+def test_a_dataset_whose_manifest_fails_is_not_put_in_place(archive, runs, tmp_path, monkeypatch):
+    write_dataset(archive.limit(3), str(tmp_path / "main"))
+    monkeypatch.setattr(files, "write_json", lambda *_: 1 / 0)
+
+    with pytest.raises(ZeroDivisionError):
+        publishing.publish_dataset(archive, runs, str(tmp_path / "main"))
+
+    assert in_file_order(tmp_path / "main").num_rows == 3
+
+
 def test_a_failed_write_leaves_the_earlier_output_in_place(spark, tmp_path):
     with files.replacing(spark, str(tmp_path / "out")) as folder:
         files.write_text(spark, f"{folder}/note", "earlier")
