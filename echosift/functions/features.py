@@ -64,13 +64,13 @@ def interaction_features() -> dict[str, Column]:
     }
 
 
-def azimuth_sector(low: float | None, high: float | None) -> Column:
+def azimuth_sector(low: float | None, high: float | None, column: str = "azimuth_deg") -> Column:
     """Which of eight equal sectors from ``low`` to ``high`` holds the azimuth.
 
     A value on an edge takes the lower sector, and values outside the span take the outer ones. A span of one
     point puts that point in the middle; without a span there is no sector.
     """
-    azimuth = F.col("azimuth_deg")
+    azimuth = F.col(column)
     if low is None or high is None:
         return F.lit(None).cast("int")
     if low == high:

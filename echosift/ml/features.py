@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from echosift.functions.features import azimuth_sector
 from echosift.functions.labels import has_label, is_labelled
 from echosift.operators.cleaning import conform
-from echosift.operators.features import azimuth_span, with_row_features
+from echosift.operators.features import AzimuthSpan, azimuth_span, span_and_long_tracks, with_row_features
 from echosift.operators.tracks import PROFILE_COLUMNS, with_lone_profile, with_track_profile
 from echosift.schema import MEASUREMENTS, TARGET
 from echosift.session import materialize
@@ -56,15 +57,28 @@ class FeatureBuilder(Estimator, _HasTrackContext, DefaultParamsReadable, Default
         super().__init__()
         self._set(trackContext=track_context)
 
+    def fit_transform(self, dataset: DataFrame) -> tuple[DataFrame, "FeatureModel"]:
+        """The features of a dataset and the stage fitted on it, with one pass fewer than fitting and transforming."""
+        returns = conform(dataset)
+        if self.track_context == "track" and "track_id" in returns.columns:
+            span, is_long = span_and_long_tracks(returns)
+        else:
+            span, is_long = azimuth_span(returns), None
+        stage = self._stage(returns, span)
+        return stage._transform(returns, is_long), stage
+
     def _fit(self, dataset: DataFrame) -> "FeatureModel":
         returns = conform(dataset)
+        return self._stage(returns, azimuth_span(returns))
+
+    def _stage(self, returns: DataFrame, span: AzimuthSpan) -> "FeatureModel":
         context = self.track_context if self.track_context == "row" or "track_id" in returns.columns else "none"
         names = [
             *ROW_FEATURES,
             *(TIME_FEATURES if "ts" in returns.columns else ()),
             *(PROFILE_COLUMNS if context != "none" else ()),
         ]
-        return FeatureModel()._set(trackContext=context, featureNames=names, azimuthSpan=azimuth_span(returns))
+        return FeatureModel()._set(trackContext=context, featureNames=names, azimuthSpan=span)
 
 
 class FeatureModel(Model, _HasTrackContext, DefaultParamsReadable, DefaultParamsWritable):
@@ -88,13 +102,18 @@ class FeatureModel(Model, _HasTrackContext, DefaultParamsReadable, DefaultParams
         warnings.warn("This model learned from whole tracks, and misses more vessels in lone returns.", stacklevel=3)
         return self.copy({self.trackContext: "row"})
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def with_own_sectors(self, matrix: DataFrame, measured_azimuth: str) -> DataFrame:
+        """Put the rows of a matrix that another stage has made into the bearing sectors of this one."""
+        sector = azimuth_sector(*self.getOrDefault(self.azimuthSpan), measured_azimuth)
+        return matrix.withColumn("azimuth_sector", F.coalesce(sector.cast("double"), F.lit(0.0)))
+
+    def _transform(self, dataset: DataFrame, is_long: Column | None = None) -> DataFrame:
         returns = conform(dataset)
         passed = [name for name in returns.columns if name not in self.names]
         if "ts" not in returns.columns:
             returns = returns.withColumn("ts", F.lit(None).cast("timestamp_ntz"))
         if self.track_context == "track" and "track_id" in returns.columns:
-            returns = with_track_profile(returns)
+            returns = with_track_profile(returns, is_long)
         elif self.track_context != "none":
             returns = with_lone_profile(returns)
         table = with_row_features(returns, self.getOrDefault(self.azimuthSpan))
@@ -103,9 +122,8 @@ class FeatureModel(Model, _HasTrackContext, DefaultParamsReadable, DefaultParams
 
 def feature_matrix(detections: DataFrame, track_context: str = "track") -> tuple[DataFrame, FeatureModel]:
     """The features of the labelled detections with the label coded as ``y``, and the stage fitted on them."""
-    labelled = detections.where(is_labelled())
-    stage = FeatureBuilder(track_context).fit(labelled)
-    return stage.transform(labelled).withColumn("y", has_label(TARGET).cast("int")), stage
+    matrix, stage = FeatureBuilder(track_context).fit_transform(detections.where(is_labelled()))
+    return matrix.withColumn("y", has_label(TARGET).cast("int")), stage
 
 
 def training_matrix(

@@ -13,7 +13,8 @@ from echosift.functions.labels import has_label
 from echosift.operators.layout import named
 from echosift.operators.metrics import THRESHOLD_METRICS, binary_metrics, judgeable
 from echosift.operators.ordering import SLICE, SlicedOrder, group_sum, row_number, running_sum
-from echosift.operators.skew import for_sketching, join_matching_nulls
+from echosift.operators.quantiles import sketched_quantiles
+from echosift.operators.skew import join_matching_nulls
 from echosift.schema import CLUTTER, TARGET
 from echosift.session import materialize
 
@@ -54,21 +55,24 @@ def model_comparison(scores: DataFrame, model: str) -> DataFrame:
 
 def roc_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """False and true positive rates at every distinct score, highest first, after a point 0 at the origin."""
-    rates = {
-        "fpr": F.try_divide("flagged_clutter", "clutter_rows"),
-        "tpr": F.try_divide("flagged_targets", "target_rows"),
-    }
-    return _curve(_thresholds(scores, by), by, rates, origin={"fpr": 0.0, "tpr": 0.0})
+    return threshold_curve(scores, by).drop("precision", "recall")
 
 
 def precision_recall_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Precision and recall at every distinct score, highest first, after a point 0 of precision 1 and recall 0."""
-    hits = F.col("flagged_targets")
+    return threshold_curve(scores, by).drop("fpr", "tpr")
+
+
+def threshold_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`roc_curve` and `precision_recall_curve` side by side, from one sweep."""
+    hits, false_alarms = F.col("flagged_targets"), F.col("flagged_clutter")
     rates = {
-        "precision": hits / (hits + F.col("flagged_clutter")),
+        "fpr": F.try_divide(false_alarms, "clutter_rows"),
+        "tpr": F.try_divide(hits, "target_rows"),
+        "precision": hits / (hits + false_alarms),
         "recall": F.coalesce(F.try_divide(hits, "target_rows"), F.lit(1.0)),
     }
-    return _curve(_thresholds(scores, by), by, rates, origin={"precision": 1.0, "recall": 0.0})
+    return _curve(_thresholds(scores, by), by, rates, origin={"fpr": 0.0, "tpr": 0.0, "precision": 1.0, "recall": 0.0})
 
 
 def operating_thresholds(
@@ -99,20 +103,13 @@ def roc_auc_approx(scores: DataFrame, by: Sequence[str], max_error: float = 0.00
     functions do, and each of those by half a step plus the sketch's rank error, however the scores crowd together.
     Steps and sketches are sized so that these four terms are a fifth of the allowance each.
     """
-    steps, accuracy = round(2.5 / max_error), round(5 / max_error)
-    shares = F.expr(f"array({', '.join(f'{(step + 0.5) / steps}D' for step in range(steps))})")
-
-    def quantiles(label: str) -> Column:
-        return F.percentile_approx(F.when(has_label(label), F.col("target_probability")), shares, accuracy)
-
-    sketched = (
-        for_sketching(judgeable(scores))
-        .groupBy(*by)
-        .agg(
-            F.count_if(has_label(TARGET)).alias("target_rows"),
-            F.count_if(has_label(CLUTTER)).alias("clutter_rows"),
-            F.concat(quantiles(TARGET), quantiles(CLUTTER)).alias("stand_ins"),
-        )
+    steps = round(2.5 / max_error)
+    classes = {label: F.when(has_label(label), F.col("target_probability")) for label in (TARGET, CLUTTER)}
+    shares = [(step + 0.5) / steps for step in range(steps)]
+    sketched = sketched_quantiles(judgeable(scores), by, classes, shares, max_error / 5).select(
+        *by,
+        *(F.col(f"{label}.count").alias(f"{label}_rows") for label in classes),
+        F.concat(*(f"{label}.quantiles" for label in classes)).alias("stand_ins"),
     )
     group = [*by, "target_rows", "clutter_rows"]
     stand_ins = sketched.select(*group, F.posexplode_outer("stand_ins").alias("place", "value"))

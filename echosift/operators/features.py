@@ -1,10 +1,11 @@
 """The complete feature table of conformed detections."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echosift.functions import features
 from echosift.functions.numbers import finite
+from echosift.operators.skew import find_hot
 from echosift.operators.tracks import PROFILE_COLUMNS, with_track_profile
 
 AzimuthSpan = tuple[float | None, float | None]
@@ -15,6 +16,14 @@ def azimuth_span(detections: DataFrame) -> AzimuthSpan:
     return tuple(detections.agg(F.min("azimuth_deg"), F.max("azimuth_deg")).first())
 
 
+def span_and_long_tracks(detections: DataFrame) -> tuple[AzimuthSpan, Column]:
+    """`azimuth_span`, and which tracks are too long for one task, from a single pass over two columns."""
+    ends = F.min("azimuth_deg").alias("low"), F.max("azimuth_deg").alias("high")
+    is_long, lots = find_hot(detections, ["track_id"], *ends)
+    azimuths = [azimuth for lot in lots for azimuth in (lot.low, lot.high) if azimuth is not None]
+    return (min(azimuths, default=None), max(azimuths, default=None)), is_long
+
+
 def with_row_features(detections: DataFrame, span: AzimuthSpan) -> DataFrame:
     """Add the features that need no other row. Those of time are left out if there is no ``ts``."""
     return detections.withColumns(

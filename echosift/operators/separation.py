@@ -19,14 +19,14 @@ from echosift.schema import TARGET
 ROWS_PER_CHUNK = 250_000
 
 _RUNS = "feature string, slice int, is_target boolean, values array<double>, counts array<int>"
-_SLICES = "feature string, slice int, targets long, clutter long, wins double, target_sum double, clutter_sum double"
+_SUMS = ("target_sum", "clutter_sum")
 
 
 def feature_separation(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """The ROC area of each feature of a labelled matrix taken alone as a score, and its mean in each class."""
     rows = matrix.select(has_label(TARGET).alias("is_target"), *features)
     slices = _wins_per_slice(_sorted_runs(rows, _cuts(matrix.select(*features))))
-    pooled = pool_wins(slices, ["feature"], "slice", also_sum=["target_sum", "clutter_sum"])
+    pooled = pool_wins(slices, ["feature"], "slice", also_sum=_SUMS)
     every_feature = matrix.sparkSession.tvf.explode(F.lit(list(features))).toDF("feature")
     return every_feature.join(pooled, "feature", "left").select(
         "feature",
@@ -78,24 +78,13 @@ def _sorted_runs(rows: DataFrame, cuts: dict[str, np.ndarray]) -> DataFrame:
 
 
 def _wins_per_slice(runs: DataFrame) -> DataFrame:
-    def merged(class_runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        values, counts = (class_runs[name].combine_chunks().flatten().to_numpy() for name in ("values", "counts"))
-        order = values.argsort(kind="stable")
-        return values[order], counts[order].astype("int64")
-
-    def count_wins(key: tuple[pa.Scalar, ...], slice_runs: pa.Table) -> pa.Table:
-        is_target = slice_runs["is_target"].to_numpy()
-        target_values, targets = merged(slice_runs.filter(is_target))
-        clutter_values, clutter = merged(slice_runs.filter(~is_target))
-        clutter_before = np.concatenate([[0], clutter.cumsum()])
-        below, up_to = (clutter_before[clutter_values.searchsorted(target_values, side)] for side in ("left", "right"))
-        totals = {
-            "targets": targets.sum(),
-            "clutter": clutter.sum(),
-            "wins": (targets * ((below + up_to) / 2)).sum(),
-            "target_sum": (target_values * targets).sum(),
-            "clutter_sum": (clutter_values * clutter).sum(),
-        }
-        return pa.table({"feature": [key[0]], "slice": [key[1]], **{name: [total] for name, total in totals.items()}})
-
-    return runs.groupBy("feature", "slice").applyInArrow(count_wins, _SLICES)
+    """Unpack the arrays after the shuffle. Spark sorts a slice's values, and spills them if they are many."""
+    cell = ["feature", "slice"]
+    values = runs.repartition(*cell).select(*cell, "is_target", F.inline(F.arrays_zip("values", "counts")))
+    counts = values.groupBy(*cell, "values").agg(
+        F.expr("sum(if(is_target, counts, 0)) AS targets"), F.expr("sum(if(is_target, 0, counts)) AS clutter")
+    )
+    tied = counts.selectExpr(
+        "*", "targets / 2 * clutter AS wins", "`values` * targets AS target_sum", "`values` * clutter AS clutter_sum"
+    )
+    return pool_wins(tied, cell, "values", also_sum=_SUMS)

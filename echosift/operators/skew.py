@@ -3,13 +3,14 @@
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from echosift.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_HASHES = 4_000_000
+SKETCHES_PER_LOT = 1000
 
 SLICES_PER_PARTITION = 4
 MAX_SLICE_BITS = 15
@@ -47,9 +48,20 @@ def hash_is_among(columns: Sequence[str], hashes: Iterable[int]) -> Column:
 
 def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A predicate for the keys that fill half a slice or more. At most two keys per slice can."""
-    sample = balance_sample(rows.select(F.xxhash64(*keys).alias("key_hash")), slice_bits(rows.sparkSession))
-    draws = Counter(row.key_hash for row in sample.collect())
-    return hash_is_among(keys, (value for value, count in draws.items() if 2 * count >= SAMPLES_PER_SLICE))
+    return find_hot(rows.sample(SAMPLE_THINNING, seed=0), keys)[0]
+
+
+def find_hot(rows: DataFrame, keys: Sequence[str], *also: Column) -> tuple[Column, list[Row]]:
+    """`is_hot`, and from the same pass the aggregates in ``also`` for each of a bounded number of lots of the rows."""
+    lots = SAMPLES_PER_SLICE << slice_bits(rows.sparkSession)
+    drawn = (
+        rows.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id()))
+        .groupBy(F.pmod("_draw", F.lit(lots)))
+        .agg(F.min_by(F.xxhash64(*keys), "_draw").alias("_key_hash"), *also)
+        .collect()
+    )
+    draws = Counter(lot["_key_hash"] for lot in drawn)
+    return hash_is_among(keys, (value for value, count in draws.items() if 2 * count >= SAMPLES_PER_SLICE)), drawn
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -86,9 +98,9 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Bound the tasks that read ``rows``, since the sketches that they make of a group are all merged by one task."""
-    return rows.coalesce(2 * shuffle_partitions(rows.sparkSession))
+def sketch_lot() -> Column:
+    """A key for the first of two levels of merging, so that no task merges the sketches of all that read a table."""
+    return F.floor(F.spark_partition_id() / SKETCHES_PER_LOT).alias("_lot")
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echosift.functions.numbers import finite_sql
-from echosift.operators.layout import with_settled
 from echosift.operators.skew import is_hot
 from echosift.schema import MEASUREMENTS
 
@@ -44,19 +43,22 @@ def track_profile(returns: DataFrame) -> DataFrame:
     return tracked(returns).groupBy("track_id").agg(*_columns(_aggregated_profile()))
 
 
-def with_track_profile(returns: DataFrame) -> DataFrame:
+def with_track_profile(returns: DataFrame, is_long: Column | None = None) -> DataFrame:
     """Put the profile of its whole track on every return; returns without a track get nulls.
 
     Most tracks are a single return, so a table of profiles is nearly as long as the input and three times as wide.
-    A window shuffles only the narrow input, once. The few tracks too long for a window are aggregated and broadcast.
+    A window shuffles only the narrow input, once. The few tracks too long for a window are scattered over all tasks,
+    and get their profiles from a broadcast. ``is_long`` names those tracks, if `find_hot` has been asked already.
     """
     returns = returns.drop(*PROFILE_COLUMNS)
-    long_or_none = is_hot(tracked(returns), ["track_id"]) | F.col("track_id").isNull()
-    short = returns.where(~long_or_none).select("*", *_columns(_aggregated_profile("OVER (PARTITION BY track_id)")))
-    others = returns.where(long_or_none)
-    profiled = short.unionByName(others.join(F.broadcast(track_profile(others)), "track_id", "left"))
-    # Later projections must not be copied into both branches: the JVM does not compile methods that grow so long.
-    return with_settled(profiled, "track_length", F.col("track_length"))
+    is_long = is_hot(tracked(returns), ["track_id"]) if is_long is None else is_long
+    telling = [name for name in ("detection_id", "message_id", *MEASUREMENTS) if name in returns.columns]
+    scattered = returns.withColumn("_salt", F.when(is_long | F.col("track_id").isNull(), F.xxhash64(*telling)))
+    in_window = _aggregated_profile("OVER (PARTITION BY track_id, _salt)")
+    windowed = scattered.select("*", *_columns({f"_own_{name}": value for name, value in in_window.items()}))
+    chosen = {name: f"if(_salt IS NULL, _own_{name}, {name})" for name in PROFILE_COLUMNS}
+    long_profiles = F.broadcast(track_profile(returns.where(is_long)))
+    return windowed.join(long_profiles, "track_id", "left").select(*returns.columns, *_columns(chosen))
 
 
 def with_lone_profile(returns: DataFrame) -> DataFrame:
