@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echosift.operators.cleaning import conform
-from echosift.operators.skew import prefilter
 from echosift.operators.tracks import merge_moments, profile_from_moments, track_moments
 from echosift.session import materialize
 from echosift.sources.keyed_table import KeyedTable
 
 
 class ProfileStore:
-    """Keeps mergeable moments per track, so a load reads no earlier detections and writes only its own tracks."""
+    """Keeps mergeable moments per track, so a load reads and writes only the rows of its own tracks."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._moments = KeyedTable(spark, path, ["track_id"])
+        self._moments = KeyedTable(spark, path, ["track_id"], clustered_by="track_id")
 
     @property
     def last_load(self) -> int | None:
@@ -30,10 +29,8 @@ class ProfileStore:
             raise ValueError(f"Load {expected} has to be applied before load {load}.")
         moments = track_moments(conform(detections))
         if self.last_load is not None:
-            # Few tracks span loads. Finding them by id alone spares shuffling the wide rows of all the others.
-            known = self._moments.read()
-            recurring = materialize(moments.select("track_id").join(known.select("track_id"), "track_id"))
-            moments = merge_moments(moments, prefilter(known, recurring, "track_id"))
+            moments = materialize(moments)
+            moments = merge_moments(moments, self._moments.read_matching(moments))
         self._moments.upsert(load, moments)
         return True
 

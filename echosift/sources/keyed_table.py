@@ -1,5 +1,6 @@
 """Upserts on plain Parquet, for clusters without a table format that has ``MERGE``."""
 
+import json
 import uuid
 from collections.abc import Sequence
 from functools import cached_property
@@ -7,10 +8,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from echosift.operators.skew import prefilter
 from echosift.sources import files
 
 FOLDERS_PER_COMPACTION = 8
+BUCKETS = 64
+MAX_LISTED_VALUES = 1000
 
 
 class _Folder(NamedTuple):
@@ -32,14 +37,22 @@ class KeyedTable:
     Readers take each key's latest row. So a load that fails half way is never seen, and one that comes again is
     skipped. Whenever several folders span equally many loads they are compacted into one, so both the folders to read
     and the times that a row is rewritten grow only with the logarithm of the number of loads.
+
+    With ``clustered_by``, a column of the key, loads are partitioned and sorted by its hash, for `read_matching`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], folders_per_compaction: int = FOLDERS_PER_COMPACTION
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        clustered_by: str | None = None,
+        folders_per_compaction: int = FOLDERS_PER_COMPACTION,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.clustered_by = clustered_by
         self.folders_per_compaction = folders_per_compaction
 
     @property
@@ -57,12 +70,22 @@ class KeyedTable:
         return self.version is not None and version <= self.version
 
     def read(self) -> DataFrame:
-        """The current rows. Filters and semi-joins on key columns reach the scan."""
-        if not self._folders:
-            raise FileNotFoundError(f"No load has been completed in {self.path}.")
-        rows = self.spark.read.parquet(*self.live_paths)
-        current = self._latest(rows) if len(self._folders) > 1 else rows
-        return current.where(~F.col("_removed")).drop("_removed", "_version")
+        """The current rows. Filters on key columns reach the scan."""
+        return self._current(self._scan(self.live_paths))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """At least the current rows whose clustering value occurs in ``wanted``, for a join with that table.
+
+        For a few values only their partitions are read, and in them only the pages that can hold the values. For many,
+        the other rows are still dropped before the shuffle, as long as a broadcast can hold the values' hashes.
+        """
+        hashes = [row[0] for row in wanted.select(F.xxhash64(self.clustered_by)).take(MAX_LISTED_VALUES + 1)]
+        if len(hashes) > MAX_LISTED_VALUES:
+            return self._current(prefilter(self._scan(self.live_paths), wanted, self.clustered_by))
+        buckets = {f"_bucket={value % BUCKETS}" for value in hashes}
+        present = {path: buckets.intersection(files.list_names(self.spark, path)) for path in self.live_paths}
+        paths = [f"{path}/{name}" for path, names in present.items() for name in sorted(names)]
+        return self._current(self._scan(paths).where(F.col("_hash").isin(hashes)))
 
     def upsert(self, version: int, rows: DataFrame, replaces: DataFrame | None = None) -> None:
         """Insert or update ``rows`` as load ``version``. Keys of ``replaces`` that ``rows`` lacks are removed."""
@@ -77,9 +100,16 @@ class KeyedTable:
         new = _Folder(self._compaction_start(version), version, uuid.uuid4().hex)
         absorbed = [self._location(folder) for folder in self._folders if folder.first >= new.first]
         if absorbed:
-            changes = self._latest(changes.unionByName(self.spark.read.parquet(*absorbed)))
-        changes.write.parquet(self._location(new))
-        files.write_text(self.spark, f"{self.path}/commits/{new.name}", "")
+            changes = self._latest(changes.unionByName(self._scan(absorbed).drop("_hash")))
+        if self.clustered_by:
+            changes = changes.withColumn("_hash", F.xxhash64(self.clustered_by))
+            # Rebalancing splits the bucket of a hot value among several tasks.
+            placed = changes.withColumn("_bucket", F.pmod("_hash", F.lit(BUCKETS))).hint("rebalance", "_bucket")
+            writer = placed.sortWithinPartitions("_bucket", "_hash", *self.key).write.partitionBy("_bucket")
+        else:
+            writer = changes.write
+        writer.parquet(self._location(new))
+        files.write_text(self.spark, f"{self.path}/commits/{new.name}", changes.schema.json())
         self._folders = _after(self._folders, new)
 
     @cached_property
@@ -100,6 +130,16 @@ class KeyedTable:
     def _location(self, folder: _Folder) -> str:
         return f"{self.path}/loads/{folder.name}"
 
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not self._folders:
+            raise FileNotFoundError(f"No load has been completed in {self.path}.")
+        schema = json.loads(files.read_text(self.spark, f"{self.path}/commits/{self._folders[-1].name}"))
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths, recursiveFileLookup=True)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        current = self._latest(rows) if len(self._folders) > 1 else rows
+        return current.where(~F.col("_removed")).drop("_removed", "_version", "_hash")
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"), "_removed")
         return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")

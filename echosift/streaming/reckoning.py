@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from echosift.operators.cleaning import once_each
 from echosift.operators.motion import COVERAGE_M, dead_reckon, origins
-from echosift.operators.skew import lookup_join, prefilter
+from echosift.operators.skew import group_join, prefilter
 from echosift.session import materialize
 from echosift.sources.keyed_table import KeyedTable
 from echosift.streaming.runner import UpsertJob
@@ -22,8 +22,8 @@ class VesselPositions(UpsertJob):
     def __init__(self, feed: DataFrame, track_starts: DataFrame, output: str, coverage_m: float = COVERAGE_M):
         reports = once_each(feed, "report_id").withColumn("day", F.col("reported_at").cast("date"))
         super().__init__(reports, output, ["track_id"])
-        self.reports = KeyedTable(self.spark, f"{output}/reports", ["day", "report_id"])
-        self.waypoints = KeyedTable(self.spark, f"{output}/waypoints", ["track_id", "day"])
+        self.reports = KeyedTable(self.spark, f"{output}/reports", ["track_id", "day", "report_id"], "track_id")
+        self.waypoints = KeyedTable(self.spark, f"{output}/waypoints", ["track_id", "day"], "track_id")
         self.track_starts = track_starts
         self.coverage_m = coverage_m
 
@@ -45,18 +45,20 @@ class VesselPositions(UpsertJob):
         self.table.upsert(number, vessels)
 
     def _reports_since(self, rewinds: DataFrame) -> DataFrame:
-        """The stored reports of the days to be reckoned again. Files of days before all of them are skipped."""
-        recent = self.reports.read().where(F.col("day") >= F.lit(rewinds.agg(F.min("from_day")).first()[0]))
-        rewound = lookup_join(recent, rewinds, "track_id", "inner").where(F.col("day") >= F.col("from_day"))
+        """The stored reports of the days to be reckoned again. Files of other tracks and earlier days are skipped."""
+        earliest = F.lit(rewinds.agg(F.min("from_day")).first()[0])
+        recent = self.reports.read_matching(rewinds).where(F.col("day") >= earliest)
+        rewound = group_join(recent, rewinds, ["track_id"], "inner").where(F.col("day") >= F.col("from_day"))
         return materialize(rewound.drop("from_day"))
 
     def _waypoints_before(self, rewinds: DataFrame) -> DataFrame:
         """Each track's last waypoint that the batch leaves as it is, or else its registered start."""
         nothing_covered = F.lit(None).cast("struct<step bigint, reported_at timestamp_ntz, x_m double, y_m double>")
-        starts = _of_tracks(origins(self.track_starts), rewinds).drop("from_day").withColumn("covered", nothing_covered)
+        registered = prefilter(origins(self.track_starts), rewinds, "track_id").join(rewinds, "track_id", "left_semi")
+        starts = registered.withColumn("covered", nothing_covered)
         if self.waypoints.version is None:
             return starts
-        earlier = _of_tracks(self.waypoints.read(), rewinds).where(F.col("day") < F.col("from_day"))
+        earlier = self.waypoints.read_matching(rewinds).join(rewinds, "track_id").where("day < from_day")
         return _latest(starts.unionByName(earlier.select(*starts.columns)))
 
     def _reckon(self, reports: DataFrame, starts: DataFrame) -> DataFrame:
@@ -75,9 +77,5 @@ class VesselPositions(UpsertJob):
         )
 
 
-def _of_tracks(waypoints: DataFrame, rewinds: DataFrame) -> DataFrame:
-    return prefilter(waypoints, rewinds, "track_id").join(rewinds, "track_id")
-
-
 def _latest(waypoints: DataFrame) -> DataFrame:
     return waypoints.groupBy("track_id").agg(F.max_by(F.struct("*"), "step").alias("last")).select("last.*")

@@ -8,9 +8,10 @@ from echosift.functions.times import hour_start, seconds
 from echosift.ml.classifier import DetectionClassifier
 from echosift.operators.cleaning import conform, dated, once_each, validate_bounds
 from echosift.operators.segments import MAX_GAP_SECONDS, as_stretches, merge_stretches
-from echosift.operators.skew import lookup_join
+from echosift.operators.skew import group_join
 from echosift.operators.tracks import track_profile, tracked
 from echosift.schema import MEASUREMENTS
+from echosift.session import materialize
 from echosift.streaming.runner import AppendJob, UpsertJob
 
 LATE_AFTER_SECONDS = 60
@@ -75,12 +76,13 @@ def hourly_activity(feed: DataFrame, output: str) -> UpsertJob:
 class TrackSegments(UpsertJob):
     """Follows when each track is held and lost, merging stored segments when a late return fills their gap.
 
-    The table is keyed by each segment's end, so that segments which ended before a batch are skipped in the scan.
+    A batch reads only the segments of its own tracks. The key holds each segment's end, so that those which ended
+    before the batch are skipped in the scan too.
     """
 
     def __init__(self, feed: DataFrame, output: str, max_gap_seconds: int = MAX_GAP_SECONDS):
         stretches = once_each(as_stretches(conform(feed), "message_id"), "stretch_id")
-        super().__init__(stretches, output, ["track_id", "end_ts"])
+        super().__init__(stretches, output, ["track_id", "end_ts"], clustered_by="track_id")
         self.max_gap_seconds = max_gap_seconds
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -92,8 +94,8 @@ class TrackSegments(UpsertJob):
     def _segments_near(self, batch: DataFrame) -> DataFrame:
         gap = seconds(self.max_gap_seconds)
         since, until = (F.min("start_ts") - gap).alias("since"), (F.max("end_ts") + gap).alias("until")
-        earliest = F.lit(batch.agg(since.cast("string")).first()[0]).cast("timestamp_ntz")
-        recent = self.table.read().where(F.col("end_ts") >= earliest)
+        spans = materialize(batch.groupBy("track_id").agg(since, until))
+        earliest = F.lit(spans.agg(F.min("since").cast("string")).first()[0]).cast("timestamp_ntz")
+        recent = self.table.read_matching(spans).where(F.col("end_ts") >= earliest)
         near = (F.col("end_ts") >= F.col("since")) & (F.col("start_ts") <= F.col("until"))
-        spans = batch.groupBy("track_id").agg(since, until)
-        return lookup_join(recent, spans, "track_id", "inner").where(near).drop("since", "until")
+        return materialize(group_join(recent, spans, ["track_id"], "inner").where(near).drop("since", "until"))

@@ -59,9 +59,9 @@ class AppendJob(StreamJob):
 class UpsertJob(StreamJob):
     """Keeps a keyed table equal to a streaming aggregate, writing only the groups that each batch changes."""
 
-    def __init__(self, stream: DataFrame, output: str, key: Sequence[str]):
+    def __init__(self, stream: DataFrame, output: str, key: Sequence[str], clustered_by: str | None = None):
         super().__init__(stream, output)
-        self.table = KeyedTable(self.spark, self.table_path, key)
+        self.table = KeyedTable(self.spark, self.table_path, key, clustered_by)
 
     def result(self) -> DataFrame:
         return self.table.read()
