@@ -1,9 +1,11 @@
 """Fitting the station's own constants from its conformed, labelled detections."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from echosift.functions.features import from_decibels
@@ -29,6 +31,9 @@ COLLINEARITY_LIMIT = 1e-12
 
 CLASS_BAND = {"band_low": 0.1, "typical": 0.5, "band_high": 0.9}
 
+K_QUANTILES = {"low": 0.1, "median": 0.5, "high": 0.8}
+K_SHAPES = np.geomspace(200, 0.05, 80)
+
 SHAPE_TOLERANCE = 1e-10
 MAX_SHAPE_PASSES = 200
 # The sea state scale has ten steps. Far more distinct values mean that the column holds something else.
@@ -119,17 +124,38 @@ def fit_clutter_weibull(detections: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def fit_clutter_k_distribution(detections: DataFrame, runs: DataFrame) -> DataFrame:
-    """The K-distribution of clutter amplitude over its baseline, per sea state, in a single pass.
+    """The K-distribution of clutter amplitude over its baseline, per sea state.
 
     Amplitude is taken as Rayleigh speckle of scale ``k_scale`` whose power swells and fades by a gamma variable of
-    mean 1 and shape ``k_shape``. The shape comes from the z log z estimator of Blacknell and Tough. The smaller it
-    is, the spikier the sea; it is null for a sea no spikier than speckle alone.
+    mean 1 and shape ``k_shape``. The smaller the shape, the spikier the sea. A few vessels among the clutter would
+    decide any mean of powers, so exact quantiles are matched instead: the shape to the ratio of the 80th to the 10th
+    percentile, and the scale to the median. The shape is null for a sea no spikier than speckle, and at least 0.05.
+    """
+    found = exact_quantiles(materialize(_log_amplitudes(detections, runs)), ["sea_state"], "log", K_QUANTILES)
+    states = found.take(MAX_SEA_STATES + 1)
+    if len(states) > MAX_SEA_STATES:
+        raise ValueError(f"The capture runs name more than {MAX_SEA_STATES} different sea states.")
+    low, median, high = np.transpose([k_log_quantiles(shape, list(K_QUANTILES.values())) for shape in K_SHAPES])
+
+    def fit(state: Row) -> tuple:
+        spread = state.high - state.low
+        shape = math.exp(np.interp(spread, high - low, np.log(K_SHAPES))) if spread > high[0] - low[0] else None
+        return state.sea_state, state.value_count, shape, math.exp(state.median - np.interp(spread, high - low, median))
+
+    schema = "sea_state int, row_count bigint, k_shape double, k_scale double"
+    return detections.sparkSession.createDataFrame(list(map(fit, states)), schema)
+
+
+def k_log_quantiles(shape: float, shares: Sequence[float]) -> np.ndarray:
+    """Quantiles of the logarithm of a K-distributed amplitude of scale 1.
+
+    The logarithm of its power is that of a gamma variable plus that of speckle, so their densities are convolved.
     """
-    log_power = 2 * F.col("log")
-    power = F.exp(log_power)
-    spikiness = finite(F.try_divide(F.avg(power * log_power), F.avg(power)) - F.avg(log_power) - 1)
-    fitted = {"k_shape": F.when(spikiness > 0, 1 / spikiness), "k_scale": finite(F.sqrt(F.avg(power) / 2))}
-    return _log_amplitudes(detections, runs).groupBy("sea_state").agg(F.count("*").alias("row_count"), *named(fitted))
+    step = 0.02
+    swell, speckle = np.arange(-12 / shape - 4, 7, step), np.arange(-16, 4, step)
+    masses = np.convolve(np.exp(shape * (1 + swell - np.exp(swell))), np.exp(speckle - np.exp(speckle) / 2))
+    log_powers = swell[0] + speckle[0] + step * (np.arange(len(masses)) + 0.5)
+    return np.interp(shares, masses.cumsum() / masses.sum(), log_powers) / 2
 
 
 def fit_vessel_classes(vessels: DataFrame, detections: DataFrame, reports: DataFrame) -> DataFrame:

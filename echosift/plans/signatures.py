@@ -74,19 +74,6 @@ def fit_clutter_k_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.fit_clutter_k_distribution(*_detections_and_runs(spark, data_dir))
 
 
-FIT_CLUTTER_K_DISTRIBUTION_SQL = f"""
-    WITH amplitudes AS (
-        SELECT sea_state, pow(10, rcs_excess_db / 10) AS a, a * a AS z
-        FROM ({CLUTTER_BASELINE_SQL}) JOIN detections USING (detection_id)
-            JOIN {sql.SEA_STATES} USING (run_id, sea_state)
-        WHERE label = 'clutter'),
-    moments AS (
-        SELECT sea_state, count(*) AS row_count, avg(z) AS power, avg(z * ln(z)) / avg(z) - avg(ln(z)) - 1 AS spikiness
-        FROM amplitudes WHERE a > 0 AND isfinite(a) GROUP BY sea_state)
-    SELECT sea_state, row_count, CASE WHEN spikiness > 0 THEN 1 / spikiness END AS k_shape, sqrt(power / 2) AS k_scale
-    FROM moments"""
-
-
 def typical_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each detection's range, RCS, SNR and Doppler are typical of clutter, targets, both or neither."""
     return signatures.typical_range_check(detections(spark, data_dir))
