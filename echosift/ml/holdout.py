@@ -7,10 +7,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from echosift.functions.labels import is_labelled
 from echosift.ml.classifier import DetectionClassifier
 from echosift.ml.features import FeatureModel, training_matrix
-from echosift.ml.trees import Settings, score_each
+from echosift.ml.trees import Settings, fit_slots, score_each
 from echosift.ml.tuning import Grid, SearchResult, grid_search
 from echosift.operators.splits import HOLDOUT, in_split, stratified_split
 from echosift.schema import DEFAULT_SEED
@@ -32,13 +31,14 @@ class Holdout:
         ratios: Mapping[str, float] = HOLDOUT,
         seed: int = DEFAULT_SEED,
     ) -> Self:
-        """Split the labelled detections at random, keeping class shares, and build their features."""
-        return cls.of_split(stratified_split(detections.where(is_labelled()), ratios, seed), track_context)
+        """Build the features of the labelled detections, and split them at random, keeping class shares."""
+        matrix, features = training_matrix(detections, track_context)
+        return cls(stratified_split(matrix, ratios, seed), features)
 
     @classmethod
-    def of_split(cls, assigned: DataFrame, track_context: str = "track") -> Self:
+    def of_split(cls, assigned: DataFrame, track_context: str = "track", keep: Sequence[str] = ()) -> Self:
         """Build the features of detections that already have a ``split``. Track statistics span both splits."""
-        return cls(*training_matrix(assigned, track_context, keep=["split"]))
+        return cls(*training_matrix(assigned, track_context, keep=["split", *keep]))
 
     @property
     def train(self) -> DataFrame:
@@ -52,9 +52,12 @@ class Holdout:
         """Fit ensembles at fixed settings on the train split."""
         return DetectionClassifier.fit(self.train, self.features, settings)
 
-    def tune(self, grids: Sequence[Grid]) -> tuple[DetectionClassifier, dict[str, SearchResult]]:
+    def tune(
+        self, grids: Sequence[Grid], parallel_fits: int | None = None
+    ) -> tuple[DetectionClassifier, dict[str, SearchResult]]:
         """Search each grid on the train split. Returns the refitted winners, and the searches by model name."""
-        found = concurrently(self.matrix.sparkSession, partial(grid_search, self.train, self.features.names), grids)
+        run = partial(grid_search, self.train, self.features.names, slots=fit_slots(self.train, parallel_fits))
+        found = concurrently(self.matrix.sparkSession, run, grids)
         searches = {search.best.name: search for search in found}
         return DetectionClassifier(self.features, {name: search.model for name, search in searches.items()}), searches
 

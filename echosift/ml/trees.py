@@ -2,30 +2,33 @@
 
 import logging
 import math
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from threading import Semaphore
+from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echosift.functions.labels import has_label
 from echosift.ml.scaling import PopulationScaler
 from echosift.schema import DEFAULT_SEED, TARGET
-from echosift.session import MAX_CONCURRENT_ACTIONS, shared_folder
+from echosift.session import MAX_CONCURRENT_ACTIONS, materialize, shared_folder
+from echosift.sources.files import scratch_folder
 
 logger = logging.getLogger(__name__)
 
 # MLlib grows no tree deeper than this, so it stands for "unlimited".
 DEEPEST = 30
-MAX_ROWS_PER_TASK = 1_000_000
+MAX_ROWS_PER_TASK = 250_000
+# Rows that would fit in fewer tasks are still spread over up to so many.
+SMALL_FIT_TASKS = 8
 
 
 @dataclass(frozen=True, order=True)
@@ -76,6 +79,8 @@ class RandomForest:
             minInstancesPerNode=self.min_leaf_rows,
             numTrees=self.trees,
             featureSubsetStrategy=self.features_per_split,
+            cacheNodeIds=True,
+            checkpointInterval=20,
             seed=self.seed,
         )
 
@@ -89,37 +94,61 @@ COMPACT_MODELS = (BoostedTrees(max_depth=4, rounds=20, learning_rate=0.3), Rando
 MINIMAL_FOREST = RandomForest(trees=100, standardize=True)
 
 
+class Examples(NamedTuple):
+    """Rows as MLlib takes them, with the stages that made them. Ensembles of one kind can share them."""
+
+    stages: list[Transformer]
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, matrix: DataFrame, features: Sequence[str], settings: Settings) -> Self:
+        """Lay out a labelled feature matrix for ``settings``, and fit its scaling if it has any."""
+        rows = for_training(matrix.select("detection_id", "label", *features), "detection_id", settings)
+        stages, inputs = [], list(features)
+        if settings.standardize:
+            inputs = [f"scaled_{name}" for name in features]
+            stages.append(PopulationScaler(features, inputs).fit(matrix))
+        stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
+        return cls(stages, PipelineModel(stages).transform(rows).select("features", as_class(has_label(TARGET), 2)))
+
+    def stored(self) -> Self:
+        """The same rows in the same layout, computed once for many fits."""
+        return self._replace(rows=materialize(self.rows))
+
+    def fit(self, settings: Settings) -> PipelineModel:
+        """Fit one ensemble on all the rows."""
+        logger.info("Fitting %s", settings)
+        ensemble = settings.estimator().setLabelCol("y").setPredictionCol("y_pred").fit(self.rows)
+        return PipelineModel([*self.stages, ensemble])
+
+
 def fit(settings: Settings, matrix: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Fit one ensemble, with its scaling if it has any, on all rows of a labelled feature matrix."""
-    rows = for_training(matrix.select("detection_id", "label", *features), "detection_id", settings)
-    stages, inputs = [], list(features)
-    if settings.standardize:
-        inputs = [f"scaled_{name}" for name in features]
-        stages.append(PopulationScaler(features, inputs).fit(matrix))
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    examples = PipelineModel(stages).transform(rows).select("features", as_class(has_label(TARGET), 2))
-    logger.info("Fitting %s", settings)
-    return PipelineModel([*stages, settings.estimator().setLabelCol("y").setPredictionCol("y_pred").fit(examples)])
+    return Examples.of(matrix, features, settings).fit(settings)
 
 
-def fits_at_once(matrix: DataFrame) -> int:
-    """How many fits may run side by side: as many as the cluster can hold a cached copy of the rows for."""
-    room = matrix.sparkSession.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK
-    return min(max(room // max(matrix.count(), 1), 1), MAX_CONCURRENT_ACTIONS)
+def fit_slots(matrix: DataFrame, limit: int | None = None) -> Semaphore:
+    """What fits wait for. There are ``limit`` slots, or as many as the cluster can cache a copy of the rows for."""
+    if limit is None:
+        room = 4 * matrix.sparkSession.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK
+        limit = min(max(room // max(matrix.count(), 1), 1), MAX_CONCURRENT_ACTIONS)
+    if limit < 1:
+        raise ValueError(f"At least one fit must be allowed at a time, not {limit}.")
+    return Semaphore(limit)
 
 
 def for_training(rows: DataFrame, id_column: str, settings: Settings) -> DataFrame:
-    """Spread rows evenly over as many tasks as they can keep busy, in a fixed order.
+    """Spread rows evenly over tasks, in a layout that depends on the rows alone and not on the cluster.
 
-    MLlib samples rows by their place in a partition. The order makes fits repeatable, and gives a partition that is
-    rebuilt after losing an executor the same sample as before.
+    MLlib samples rows by their place in a partition. So a seed gives the same model on any cluster, and a partition
+    that is rebuilt after losing an executor gets the same sample as before.
     """
     count = rows.count()
     if not count:
         raise ValueError("There are no labelled rows to learn from.")
     shared_folder(rows.sparkSession)
-    busy = min(rows.sparkSession.sparkContext.defaultParallelism, max(count // settings.min_rows_per_task, 2))
-    return rows.repartition(max(busy, math.ceil(count / MAX_ROWS_PER_TASK)), id_column).sortWithinPartitions(id_column)
+    tasks = max(2, min(count // settings.min_rows_per_task, SMALL_FIT_TASKS), math.ceil(count / MAX_ROWS_PER_TASK))
+    return rows.repartition(tasks, id_column).sortWithinPartitions(id_column)
 
 
 def as_class(code: Column, classes: int) -> Column:
@@ -151,13 +180,11 @@ def with_staged_log_odds(matrix: DataFrame, boosted: PipelineModel, rounds: Sequ
     """One row per input row and number of ``rounds``, with the ``log_odds`` of target of the model cut off there.
 
     Boosting only ever appends trees, so one long fit contains all shorter ones. MLlib finds each row's leaf in every
-    tree, and the leaves' values are added up in order.
+    tree, and the leaves' values are added up in order. A cut beyond the last tree leaves the whole model.
     """
     *preparation, ensemble = boosted.stages
-    leaves = [re.findall(r"Predict: (\S+)", tree) for tree in re.split(r"\n\s*Tree \d+ ", ensemble.toDebugString)[1:]]
-    values = np.concatenate([2 * weight * np.array(tree, float) for weight, tree in zip(ensemble.treeWeights, leaves)])
-    first_leaf = np.cumsum([0, *map(len, leaves[:-1])])
-    wanted = np.array(rounds) - 1
+    values, first_leaf = _leaf_log_odds(matrix.sparkSession, ensemble)
+    wanted = np.minimum(rounds, len(first_leaf)) - 1
 
     @F.arrow_udf("array<double>")
     def log_odds(leaf_numbers: pa.Array) -> pa.Array:
@@ -170,3 +197,13 @@ def with_staged_log_odds(matrix: DataFrame, boosted: PipelineModel, rounds: Sequ
     each_cut = F.posexplode(log_odds(vector_to_array("leaves"))).alias("rounds", "log_odds")
     staged = located.select(*matrix.columns, each_cut)
     return staged.withColumn("rounds", F.lit(np.array(rounds, "int32"))[F.col("rounds")])
+
+
+def _leaf_log_odds(spark: SparkSession, ensemble: GBTClassificationModel) -> tuple[np.ndarray, np.ndarray]:
+    """What each leaf adds to the log odds, and where each tree's leaves start. Only a saved model shows its nodes."""
+    folder = f"{scratch_folder(spark, shared_folder(spark))}/ensemble"
+    ensemble.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    leaves = sorted(nodes.where("leftChild < 0").select("treeID", "id", "prediction").collect())
+    tree, _, prediction = map(np.array, zip(*leaves))
+    return 2 * np.array(ensemble.treeWeights)[tree] * prediction, np.flatnonzero(np.diff(tree, prepend=-1))

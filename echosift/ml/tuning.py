@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean
+from threading import Semaphore
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echosift.ml import trees
-from echosift.ml.trees import DEEPEST, STANDARD_MODELS, BoostedTrees, RandomForest, Settings
+from echosift.ml.trees import DEEPEST, STANDARD_MODELS, BoostedTrees, Examples, RandomForest, Settings
 from echosift.operators.metrics import CELLS, binary_metrics, confusion_matrix, with_metrics
 from echosift.operators.splits import stratified_kfold
 from echosift.session import concurrently
@@ -69,44 +70,58 @@ class SearchResult:
     model: PipelineModel
 
 
-def grid_search(matrix: DataFrame, features: Sequence[str], grid: Grid) -> SearchResult:
+def grid_search(matrix: DataFrame, features: Sequence[str], grid: Grid, slots: Semaphore | None = None) -> SearchResult:
     """Find the point with the highest mean target-class F1 over stratified folds; ties go to the lowest settings.
 
-    Boosting points that differ only in their number of rounds share one fit.
+    Each fold's rows are prepared once, and boosting points that differ only in their number of rounds share one fit.
     """
+    spark, slots = matrix.sparkSession, slots or trees.fit_slots(matrix)
     folded = stratified_kfold(matrix, grid.folds)
     families = defaultdict(list)
     for point in sorted(grid.points):
         families[replace(point, rounds=0) if isinstance(point, BoostedTrees) else point].append(point)
 
-    outcomes = concurrently(
-        matrix.sparkSession,
-        lambda trial: _fold_f1(folded, features, *trial),
-        # The costliest points start first, so that none is left to run on its own at the end.
-        product(reversed(families.values()), range(grid.folds)),
-        trees.fits_at_once(matrix),
-    )
+    def prepare(fold: int) -> tuple[dict[bool, Examples], DataFrame]:
+        train, test = _around_fold(folded, fold)
+        by_scaling = {point.standardize: point for point in grid.points}
+        return {scaled: Examples.of(train, features, point).stored() for scaled, point in by_scaling.items()}, test
+
+    def outcome(trial: tuple) -> dict[Settings, float]:
+        family, (examples, test) = trial
+        with slots:
+            model = examples[family[-1].standardize].fit(family[-1])
+        return _family_f1(model, family, test)
+
+    # The costliest points start first, so that none is left to run on its own at the end.
+    trials = product(reversed(families.values()), concurrently(spark, prepare, range(grid.folds)))
+    outcomes = concurrently(spark, outcome, trials)
     mean_f1 = {point: fmean(f1[point] for f1 in outcomes if point in f1) for point in sorted(grid.points)}
     best = max(mean_f1, key=mean_f1.get)
     logger.info("The best mean F1 is %.4f, for %s", mean_f1[best], best)
-    return SearchResult(mean_f1, best, trees.fit(best, matrix, features))
+    with slots:
+        return SearchResult(mean_f1, best, trees.fit(best, matrix, features))
 
 
 def cross_validate(
-    matrix: DataFrame, features: Sequence[str], models: Sequence[Settings] = STANDARD_MODELS, folds: int = 5
+    matrix: DataFrame,
+    features: Sequence[str],
+    models: Sequence[Settings] = STANDARD_MODELS,
+    folds: int = 5,
+    parallel_fits: int | None = None,
 ) -> DataFrame:
     """Each model's outcomes and F1 on each fold when fitted on the others, with their mean and population deviation."""
-    spark = matrix.sparkSession
+    spark, slots = matrix.sparkSession, trees.fit_slots(matrix, parallel_fits)
     folded = stratified_kfold(matrix, folds)
 
     def outcome(trial: tuple[Settings, int]) -> tuple:
         settings, fold = trial
         train, test = _around_fold(folded, fold)
-        scores = trees.with_probability(test, trees.fit(settings, train, features))
+        with slots:
+            scores = trees.with_probability(test, trees.fit(settings, train, features))
         return settings.name, fold, *confusion_matrix(scores, []).first()
 
     schema = ", ".join(["model string", "fold int", *(f"{cell} bigint" for cell in CELLS)])
-    counts = concurrently(spark, outcome, product(models, range(folds)), trees.fits_at_once(matrix))
+    counts = concurrently(spark, outcome, product(models, range(folds)))
     outcomes = with_metrics(spark.createDataFrame(counts, schema))
     all_folds = Window.partitionBy("model")
     return outcomes.select(
@@ -128,9 +143,7 @@ def _around_fold(folded: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     return folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
 
 
-def _fold_f1(folded: DataFrame, features: Sequence[str], family: list[Settings], fold: int) -> dict[Settings, float]:
-    train, test = _around_fold(folded, fold)
-    model = trees.fit(family[-1], train, features)
+def _family_f1(model: PipelineModel, family: list[Settings], test: DataFrame) -> dict[Settings, float]:
     if len(family) == 1:
         return {family[0]: binary_metrics(trees.with_probability(test, model), []).first().f1}
     staged = trees.with_staged_log_odds(test, model, [point.rounds for point in family])

@@ -13,10 +13,33 @@ from echosift.ml.vessel_types import classify_vessel_type
 from echosift.operators.signatures import with_sea_state
 from echosift.operators.splits import HOLDOUT, track_grouped_split
 from echosift.plans import models as queries
+from echosift.schema import MEASUREMENTS
 from echosift.sources.tables import detections, live_messages, read_table
 
 BOOSTED = BoostedTrees(max_depth=3, rounds=6, learning_rate=0.3)
 FOREST = RandomForest(max_depth=6, trees=10)
+BY_SECTOR = RandomForest(max_depth=2, trees=3, features_per_split="all")
+MEMORISER = RandomForest(max_depth=14, min_leaf_rows=1, trees=5, features_per_split="all")
+
+
+def made_up_returns(spark, count, **columns):
+    """Returns whose measurements are all 1, but for those given as SQL over their ``id``."""
+    values = {"detection_id": "id", **dict.fromkeys(MEASUREMENTS, "1D"), **columns}
+    return spark.range(count, numPartitions=2).selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+
+
+def two_bearing_spans(spark):
+    """Targets lie beyond 315 degrees. Sea state 1 is watched all round, and sea state 3 only from 300 degrees on."""
+    azimuth = "double(if(id % 2 = 0, id div 2 % 361, 300 + id div 2 % 61))"
+    label = f"if({azimuth} > 315, 'target', 'clutter')"
+    return made_up_returns(spark, 2888, sea_state="int(1 + 2 * (id % 2))", azimuth_deg=azimuth, label=label)
+
+
+def telltale_tracks(spark):
+    """Tracks whose labels are arbitrary, and which their constant measurements tell apart."""
+    traits = {name: f"double(pmod(hash(id % 150, '{name}'), 30))" for name in ("range_m", "rcs_dbsm", "snr_db")}
+    label = "if(id % 2 = 0, 'target', 'clutter')"
+    return made_up_returns(spark, 1500, track_id="string(id % 150)", label=label, **traits)
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +65,8 @@ def finished(spark, typical_dir, large_dir, archive, holdout, side_by_side):
         "contexts": lambda: experiments.track_context_comparison(archive, FOREST),
         "leakage": lambda: experiments.split_leakage_comparison(archive, FOREST),
         "patchy seas": lambda: experiments.sea_state_transfer(patchy_seas, settings=FOREST),
+        "other bearings": lambda: experiments.sea_state_transfer(two_bearing_spans(spark), (1, 3), BY_SECTOR),
+        "telltale tracks": lambda: experiments.split_leakage_comparison(telltale_tracks(spark), MEMORISER),
         "vessel types": lambda: queries.classify_vessel_type(spark, large_dir),
         "live tracks": lambda: queries.score_live_tracks(spark, typical_dir),
     }
@@ -95,6 +120,18 @@ def test_sea_states_without_both_classes_or_without_rows_get_no_model(finished):
     assert all(row.tn + row.fp + row.fn + row.tp == row.test_rows and row.accuracy >= 0.9 for row in results)
 
 
+def test_a_model_meets_other_seas_in_its_own_bearing_sectors(finished):
+    accuracy = {row[:2]: row.accuracy for row in finished("other bearings").collect()}
+
+    assert accuracy[1, 1] == accuracy[1, 3] == 1
+
+
+def test_only_a_split_by_track_exposes_a_model_that_merely_recognises_tracks(finished):
+    accuracy = {row.split_by: row.accuracy for row in finished("telltale tracks").collect()}
+
+    assert accuracy["row"] > 0.9 and accuracy["track"] < 0.75
+
+
 def test_vessel_types_are_learned(finished):
     tracks = finished("vessel types").toPandas()
 
