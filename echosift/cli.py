@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from echosift.jobs import publishing, training
 from echosift.jobs.batch_scoring import score_uploads
+from echosift.jobs.evaluation import run_evaluation
+from echosift.jobs.profile import run_profile
 from echosift.jobs.profile_store import ProfileStore
 from echosift.jobs.study import run_study
 from echosift.ml.classifier import DetectionClassifier
@@ -82,6 +84,7 @@ def _train(spark: SparkSession, arguments: Arguments) -> DataFrame:
         split_by_track=arguments.split_by_track,
         save_splits=arguments.save_splits,
         cross_validation_folds=arguments.cross_validate,
+        parallel_fits=arguments.parallel_fits,
     )
     return training.run_training(spark, arguments.dataset, arguments.output, config)
 
@@ -103,6 +106,16 @@ def _study(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return run_study(detections, cases, arguments.output, PRESETS[arguments.preset], arguments.seed)
 
 
+def _profile(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Describe a dataset without training anything."""
+    return run_profile(spark, arguments.dataset, arguments.output, arguments.seed)
+
+
+def _evaluate(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Judge saved models on a labelled dataset, and write a report."""
+    return run_evaluation(spark, arguments.models, arguments.dataset, arguments.output)
+
+
 def _score(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Label a dataset of any size with a saved model."""
     classifier = DetectionClassifier.load(spark, arguments.models)
@@ -111,21 +124,20 @@ def _score(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _score_files(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Label handed-in CSV files with differing headers, and write a result file for each."""
+    """Label handed-in CSV files with differing headers, and report on each."""
     uploads = read_upload_files(spark, arguments.files)
-    scored = score_uploads(uploads, arguments.models, arguments.output, arguments.model, arguments.combined)
+    scored = score_uploads(uploads, arguments.models, arguments.output, arguments.model, arguments.separate)
     return prediction_summary(scored, [])
 
 
 def _score_one(spark: SparkSession, arguments: Arguments) -> None:
-    """Label one detection with every saved model."""
-    classifier = DetectionClassifier.load(spark, arguments.models).for_lone_returns()
-    print(json.dumps({name: classifier.score_one(vars(arguments), name) for name in classifier.models}, indent=2))
+    """Show every saved model's call on one detection, whether they agree, and what its values are typical of."""
+    print(json.dumps(DetectionClassifier.load(spark, arguments.models).assess_one(vars(arguments)), indent=2))
 
 
 def _export(spark: SparkSession, arguments: Arguments) -> None:
     """Copy a dataset as CSV or Parquet."""
-    write_dataset(read_dataset(spark, arguments.dataset), arguments.output, arguments.compression)
+    write_dataset(read_dataset(spark, arguments.dataset, arguments.multi_line), arguments.output, arguments.compression)
 
 
 def _publish(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -211,19 +223,24 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--split-by-track", action="store_true", help="keep each track within one split")
     train.add_argument("--save-splits", action="store_true", help="also store the three splits")
     train.add_argument("--cross-validate", type=int, nargs="?", const=5, metavar="FOLDS", help="also cross-validate")
+    train.add_argument("--parallel-fits", type=int, metavar="N", help="fit at most so many models at a time")
     command("train-minimal", _train_minimal, "dataset", "output").add_argument("--save-model", action="store_true")
     command("accept", _accept, "dataset", "cases", "output")
     study = command("study", _study, "dataset", "cases", "output")
+    profile = command("profile", _profile, "dataset", "output")
+    command("evaluate", _evaluate, "models", "dataset", "output")
 
     score = command("score", _score, "models", "dataset", "output")
     score_files = command("score-files", _score_files, "models", "files", "output")
-    score_files.add_argument("--combined", action="store_true", help="write large files instead of one per upload")
+    score_files.add_argument("--separate", action="store_true", help="write a result file for each upload")
     score_one = command("score-one", _score_one, "models")
     for measurement in MEASUREMENTS:
         score_one.add_argument(f"--{measurement.replace('_', '-')}", type=float, required=True)
-    score_one.add_argument("--ts-iso", help="the event time, such as 2026-03-02T12:00:00Z")
+    score_one.add_argument("--track-id")
+    score_one.add_argument("--ts-iso", help="the event time, such as 2026-03-02T12:00:00Z; by default now")
 
     export = command("export", _export, "dataset", "output")
+    export.add_argument("--multi-line", action="store_true", help="the dataset is CSV with line breaks in its fields")
     publish = command("publish", _publish, "dataset", "output")
     sea_states = command("publish-sea-states", _publish_sea_states, "dataset", "output")
     sea_states.add_argument("--only", type=int, nargs="+", metavar="SEA_STATE", help="rewrite just these")
@@ -240,7 +257,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for tuned in (train, study):
         tuned.add_argument("--preset", choices=PRESETS, default="small", help="which grids to search")
-    for seeded in (train, study, splits):
+    for seeded in (train, study, profile, splits):
         seeded.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for split in (train, splits):
         split.add_argument("--ratios", type=float, nargs=3, default=THREE_WAY.values(), help="train, validation, test")

@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echosift.functions.labels import calls_target, confidence, prediction
+from echosift.functions.times import format_iso
 from echosift.ml import trees
 from echosift.ml.features import FeatureModel, training_matrix
 from echosift.ml.trees import COMPACT_MODELS, MODEL_NAMES, Settings
-from echosift.schema import EXCHANGE_NAMES, MEASUREMENTS
+from echosift.operators.cleaning import conform
+from echosift.operators.signatures import TYPICAL_BANDS, typical_verdict
+from echosift.schema import DETECTION_TYPES, EXCHANGE_NAMES, MEASUREMENTS
 from echosift.session import concurrently
 from echosift.sources import files
 
 logger = logging.getLogger(__name__)
 
 SCORE_COLUMNS = ("prediction", "confidence", "clutter_probability", "target_probability")
+MANUAL_TRACK = "MANUAL_0001"
 
 
 @dataclass(frozen=True)
@@ -85,26 +89,35 @@ class DetectionClassifier:
 
     def score_all(self, returns: DataFrame) -> DataFrame:
         """Like `score`, with one row per return and ``model``, and whether the ``models_agree`` on the return."""
-        self._require_fitted()
-        scored = self.features.transform(returns)
-        passed = [name for name in scored.columns if name not in self.features.names]
-        for name, model in self.models.items():
-            scored = trees.with_probability(scored, model, name)
-        votes = sum(calls_target(name).cast("int") for name in self.models)
-        scored = scored.withColumn("models_agree", votes.isin(0, len(self.models)))
-        return _with_calls(scored.unpivot([*passed, "models_agree"], list(self.models), "model", "target_probability"))
+        scored = self._side_by_side(returns)
+        passed = [name for name in scored.columns if name not in self.models]
+        return _with_calls(scored.unpivot(passed, list(self.models), "model", "target_probability"))
+
+    def assess(self, returns: DataFrame) -> DataFrame:
+        """An operator's full answer for each return, taken on its own.
+
+        The measurements give way to each model's call, ``models_agree``, and a verdict on whether range, cross-section,
+        SNR and Doppler are typical of clutter or of targets. A model that is absent has null calls and no agreement.
+        """
+        verdicts = {f"{parameter.partition('_')[0]}_verdict": typical_verdict(parameter) for parameter in TYPICAL_BANDS}
+        scored = self.for_lone_returns()._side_by_side(conform(returns).withColumns(verdicts))
+        passed = [name for name in scored.columns if name not in (*self.models, "models_agree", *verdicts)]
+        absent = {name: F.lit(None).cast("double") for name in MODEL_NAMES if name not in self.models}
+        calls = [
+            call(name).alias(f"{prefix}_{what}")
+            for prefix, name in zip(("boosted", "forest"), MODEL_NAMES, strict=True)
+            for what, call in {"prediction": prediction, "confidence": confidence, "probability": F.col}.items()
+        ]
+        return scored.withColumns(absent).select(*passed, *calls, "models_agree", *verdicts)
 
     def score_one(self, detection: Mapping[str, Any], model: str | None = None) -> dict[str, Any]:
         """Label a single detection, given by our column names or the exchange names. The time is optional."""
-        types = {**dict.fromkeys(MEASUREMENTS, "double"), "ts_iso": "string"}
-        values = [
-            F.lit(detection[spelling]).try_cast(type_).alias(name)
-            for name, type_ in types.items()
-            for spelling in (name, EXCHANGE_NAMES[name])
-            if spelling in detection
-        ]
-        lone = SparkSession.active().range(1, numPartitions=1).select(*values)
-        return self.for_lone_returns().score(lone, model).select(*SCORE_COLUMNS).first().asDict()
+        return self.for_lone_returns().score(_as_table(detection), model).select(*SCORE_COLUMNS).first().asDict()
+
+    def assess_one(self, detection: Mapping[str, Any]) -> dict[str, Any]:
+        """`assess` a detection entered by hand. Without a track id or a time it gets `MANUAL_TRACK` or the present."""
+        lone = _as_table(detection, {"track_id": MANUAL_TRACK, "ts_iso": files.now_iso()})
+        return self.assess(lone).withColumn("ts", format_iso(F.col("ts"))).first().asDict()
 
     def check_scenarios(self, cases: DataFrame) -> DataFrame:
         """Label hand-written cases, each on its own, and say whether each model finds the ``expected_label``."""
@@ -131,11 +144,30 @@ class DetectionClassifier:
         schema = "model string, importance_rank int, feature string, importance double"
         return SparkSession.active().createDataFrame(ranked, schema)
 
+    def _side_by_side(self, returns: DataFrame) -> DataFrame:
+        """In place of the measurements, each model's probability under its name, and whether two or more agree."""
+        self._require_fitted()
+        scored = self.features.transform(returns)
+        for name, model in self.models.items():
+            scored = trees.with_probability(scored, model, name)
+        votes = sum(calls_target(name).cast("int") for name in self.models)
+        agree = F.when(F.lit(len(self.models) > 1), votes.isin(0, len(self.models)))
+        return scored.drop(*self.features.names).withColumn("models_agree", agree)
+
     def _require_fitted(self) -> None:
         if not self.is_fitted:
             raise ValueError("No model has been fitted or loaded.")
 
 
+def _as_table(detection: Mapping[str, Any], defaults: Mapping[str, Any] | None = None) -> DataFrame:
+    values = dict(defaults or {})
+    for name in ("track_id", *MEASUREMENTS, "ts_iso"):
+        values |= {name: detection[key] for key in (EXCHANGE_NAMES[name], name) if key in detection}
+    values |= {name: default for name, default in (defaults or {}).items() if values[name] is None}
+    columns = [F.lit(value).try_cast(DETECTION_TYPES[name]).alias(name) for name, value in values.items()]
+    return SparkSession.active().range(1, numPartitions=1).select(*columns)
+
+
 def _with_calls(scored: DataFrame) -> DataFrame:
     calls = {
         "prediction": prediction(),

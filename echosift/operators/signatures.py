@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from echosift.functions import radar
 from echosift.functions.numbers import finite
 from echosift.operators.cleaning import names_where
+from echosift.operators.layout import named
 from echosift.operators.skew import group_join, prefilter
 from echosift.operators.tracks import tracked
 from echosift.schema import CLUTTER, TARGET
@@ -71,22 +72,31 @@ def with_clutter_baseline(detections: DataFrame) -> DataFrame:
     )
 
 
-def typical_range_check(detections: DataFrame, id_column: str = "detection_id") -> DataFrame:
-    """Per detection and parameter, whether the value is typical of ``clutter``, ``target``, ``both`` or ``neither``."""
-
-    def check(parameter: str) -> Column:
-        value = F.col(parameter)
-        of_clutter, of_target = (value.between(*TYPICAL_BANDS[parameter][label]) for label in (CLUTTER, TARGET))
-        verdict = (
-            F.when(of_clutter & of_target, "both")
-            .when(of_clutter, CLUTTER)
-            .when(of_target, TARGET)
-            .when(value.isNotNull(), "neither")
-        )
-        return F.struct(F.lit(parameter).alias("parameter"), value.alias("parameter_value"), verdict.alias("verdict"))
+def typical_values() -> dict[str, Column]:
+    """Each parameter that has typical bands."""
+    derived = {"range_km": F.col("range_m") / 1000, "doppler_abs": F.abs("doppler_ms")}
+    return {parameter: derived.get(parameter, F.col(parameter)) for parameter in TYPICAL_BANDS}
+
+
+def typical_verdict(parameter: str) -> Column:
+    """Whether a parameter's value is typical of ``clutter``, ``target``, ``both`` or ``neither``; null without one."""
+    value = typical_values()[parameter]
+    of_clutter, of_target = (value.between(*TYPICAL_BANDS[parameter][label]) for label in (CLUTTER, TARGET))
+    return (
+        F.when(of_clutter & of_target, "both")
+        .when(of_clutter, CLUTTER)
+        .when(of_target, TARGET)
+        .when(value.isNotNull(), "neither")
+    )
 
-    values = detections.withColumns({"range_km": F.col("range_m") / 1000, "doppler_abs": F.abs("doppler_ms")})
-    return values.select(id_column, F.inline(F.array(*map(check, TYPICAL_BANDS))))
+
+def typical_range_check(detections: DataFrame, id_column: str = "detection_id") -> DataFrame:
+    """One row per detection and parameter, with its value and its `typical_verdict`."""
+    checks = [
+        F.struct(*named({"parameter": F.lit(name), "parameter_value": value, "verdict": typical_verdict(name)}))
+        for name, value in typical_values().items()
+    ]
+    return detections.select(id_column, F.inline(F.array(*checks)))
 
 
 def track_signatures(detections: DataFrame) -> DataFrame:

@@ -46,12 +46,16 @@ def stratified_split(
 
     Splits into differently named ``output`` columns are independent of one another, so they can be nested.
     """
-    check_ratios(ratios)
-    shares = list(accumulate(round(Decimal(str(ratio)), 12) for ratio in ratios.values()))[:-1]
     drawn = rows.withColumn("_chance", _chance(id_column, seed, output))
     order = SlicedOrder.hashed(rows.sparkSession, strata, ["_chance", id_column], FINE_BITS)
-    blocks = _with_block(drawn, order, lambda size: [F.round(size * F.lit(share)).cast("bigint") for share in shares])
-    return blocks.withColumn(output, F.lit(list(ratios))[F.col("_block")]).drop("_chance", "_block")
+    return _cut_at_ratios(drawn, order, ratios, output).drop("_chance")
+
+
+def time_split(detections: DataFrame, ratios: Mapping[str, float] = HOLDOUT) -> DataFrame:
+    """Cut conformed detections into the named splits in order of time, undated ones last and ties by id."""
+    rows = detections.withColumns({"_stratum": F.lit(0), "_undated": F.col("ts").isNull()})
+    order = SlicedOrder.sampled(rows, ["_stratum"], ["_undated", "ts", "detection_id"])
+    return _cut_at_ratios(rows, order, ratios, "split").drop("_stratum", "_undated")
 
 
 def track_grouped_split(
@@ -135,6 +139,13 @@ def _chance(id_column: str, seed: int, purpose: str) -> Column:
     return F.xxhash64(F.xxhash64(F.lit(f"{purpose}:{seed}")), id_column)
 
 
+def _cut_at_ratios(rows: DataFrame, order: SlicedOrder, ratios: Mapping[str, float], output: str) -> DataFrame:
+    check_ratios(ratios)
+    shares = list(accumulate(round(Decimal(str(ratio)), 12) for ratio in ratios.values()))[:-1]
+    blocks = _with_block(rows, order, lambda size: [F.round(size * F.lit(share)).cast("bigint") for share in shares])
+    return blocks.withColumn(output, F.lit(list(ratios))[F.col("_block")]).drop("_block")
+
+
 def _with_block(rows: DataFrame, order: SlicedOrder, starts: Callable[[Column], list[Column]]) -> DataFrame:
     """Add ``_block``: how many of the ranks in ``starts`` the row has reached within its group."""
     cuts = materialize(order.keys_at(rows, starts).drop("size"))

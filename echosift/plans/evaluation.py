@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echosift.operators import curves, metrics, verdicts
+from echosift.operators import curves, isotonic, metrics, verdicts
 from echosift.operators.signatures import with_sea_state
 from echosift.plans import sql
 from echosift.sources.tables import detections, read_table
@@ -194,3 +194,8 @@ TRACK_VERDICTS_SQL = f"""
         avg(p) AS mean_probability, if(2 * target_votes > scored_rows, 'target', 'clutter') AS verdict
     FROM {_LATEST_SCORES} JOIN detections USING (detection_id)
     WHERE track_id IS NOT NULL GROUP BY track_id, model_name"""
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each score corrected to the share of targets that its model's scores of that height have really had."""
+    return isotonic.calibrate_scores(read_table(spark, data_dir, "score_log"))

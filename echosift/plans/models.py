@@ -1,10 +1,12 @@
 """Training, tuning and scoring with the two tree ensembles."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from echosift.functions.labels import prediction
 from echosift.jobs import training
 from echosift.jobs.batch_scoring import score_uploads
+from echosift.jobs.evaluation import run_evaluation
 from echosift.jobs.study import run_study
 from echosift.ml import experiments, tuning, vessel_types
 from echosift.ml.classifier import SCORE_COLUMNS, DetectionClassifier
@@ -12,8 +14,11 @@ from echosift.ml.features import training_matrix
 from echosift.ml.holdout import Holdout
 from echosift.ml.trees import COMPACT_MODELS, STANDARD_MODELS, BoostedTrees, RandomForest, Settings
 from echosift.operators.signatures import with_sea_state
+from echosift.operators.splits import in_split, time_split
+from echosift.schema import MEASUREMENTS
 from echosift.session import materialize, new_folder
-from echosift.sources.tables import detections, live_messages, read_table, table_path
+from echosift.sources.datasets import write_dataset
+from echosift.sources.tables import detections, labelled_detections, live_messages, read_table, table_path
 
 PRIMARY_MODEL = COMPACT_MODELS[0]
 
@@ -82,6 +87,24 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.run_training(spark, table_path(data_dir, "detections"), new_folder(spark, "training"))
 
 
+def training_model_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the main training run stores about its models: their top features, and their curves on the inner holdout."""
+    output = new_folder(spark, "training")
+    training.run_training(spark, table_path(data_dir, "detections"), output)
+    return spark.read.parquet(f"{output}/analysis")
+
+
+def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save both models on the older 80% of the labelled archive, and judge the saved ones on the rest."""
+    output = new_folder(spark, "evaluation")
+    assigned = time_split(labelled_detections(spark, data_dir))
+    older, newer = (assigned.where(in_split(name)).drop("split") for name in ("train", "test"))
+    DetectionClassifier.train(older, track_context="track").save(f"{output}/models")
+    write_dataset(newer, f"{output}/newer.parquet", "zstd")
+    tested = run_evaluation(spark, f"{output}/models", f"{output}/newer.parquet", output)
+    return tested.select("model", F.lit(older.count()).cast("bigint").alias("train_rows"), *tested.columns[1:])
+
+
 def train_minimal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The light training run: one untuned forest, saved, with its five test metrics."""
     dataset = table_path(data_dir, "detections")
@@ -113,6 +136,13 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("message_id", "model", *SCORE_COLUMNS, "models_agree")
 
 
+def assess_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each live message, both saved models' calls, whether they agree, and what its values are typical of."""
+    classifier = DetectionClassifier.load(spark, save_lone_return_models(spark, data_dir, *COMPACT_MODELS))
+    messages = live_messages(spark, data_dir).select("message_id", "track_id", *MEASUREMENTS, "ts")
+    return classifier.assess(messages).drop("ts")
+
+
 def score_live_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each live message in the light of its whole track so far, with a model that learned from whole tracks."""
     classifier = DetectionClassifier.train(detections(spark, data_dir), [PRIMARY_MODEL], track_context="track")

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from echosift.jobs.profile import run_profile
 from echosift.ml.features import training_matrix
-from echosift.operators import profiling, separation
+from echosift.operators import drift, profiling, separation
 from echosift.operators.cleaning import conform
 from echosift.operators.signatures import with_sea_state
 from echosift.plans import sql
 from echosift.plans.features import FEATURE_MATRIX_SQL, MODEL_FEATURES
-from echosift.sources.tables import detections, labelled_detections, read_table
+from echosift.session import new_folder
+from echosift.sources.tables import detections, labelled_detections, live_messages, read_table, table_path
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +141,55 @@ FEATURE_SEPARATION_SQL = f"""
 def distinct_tracks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the number of tracks per day and overall."""
     return profiling.distinct_tracks_approx(detections(spark, data_dir))
+
+
+def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiling run: store the archive's overview, summary, class shares and histograms, and list every figure."""
+    return run_profile(spark, table_path(data_dir, "detections"), new_folder(spark, "profile"))
+
+
+def _figures(section: str, statement: str, place: str, items: str) -> str:
+    return f"""
+        SELECT '{section}', {place}, unnest({items.split()}), unnest([{sql.each("{0}::DOUBLE", items.split())}])
+        FROM ({statement})"""
+
+
+_OVERVIEW = f"SELECT *, target_detections / nullif(total_detections, 0) AS target_ratio FROM ({DATASET_STATS_SQL})"
+_COUNTS = "total_detections clutter_detections target_detections unique_tracks target_ratio"
+_STATISTICS = "value_count mean_value std_value min_value q25 q50 q75 max_value"
+_BIN = "bin_low bin_high row_count"
+PROFILE_DATASET_SQL = f"""
+    SELECT * FROM (
+        {_figures("overview", _OVERVIEW, "NULL, NULL, NULL", _COUNTS)}
+        UNION ALL {_figures("summary", DESCRIBE_NUMERIC_SQL, "NULL, measurement, NULL", _STATISTICS)}
+        UNION ALL {_figures("labels", CLASS_DISTRIBUTION_SQL, "label, NULL, NULL", "row_count share")}
+        UNION ALL {_figures("histogram", HISTOGRAM_BY_LABEL_SQL, "label, measurement, bin_index", _BIN)}
+        UNION ALL {_figures("histogram", AZIMUTH_HISTOGRAM_SQL, "NULL, 'azimuth_deg', bin_index", _BIN)}
+    ) AS figures(section, label, measurement, bin_index, item, figure)"""
+
+
+def measurement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how far each measurement of the live feed is distributed from that of the labelled archive."""
+    return drift.measurement_drift(labelled_detections(spark, data_dir), live_messages(spark, data_dir))
+
+
+_CELLS = f"unnest([{sql.each('{0!r}')}]) AS measurement, unnest([{sql.SIX}]) AS x"
+MEASUREMENT_DRIFT_SQL = f"""
+    WITH live AS (
+        SELECT period, {_CELLS} FROM (SELECT *, unnest(['all', ts::DATE::VARCHAR]) AS period FROM {sql.MESSAGES})
+        WHERE period IS NOT NULL),
+    periods AS (SELECT period, measurement FROM live UNION SELECT 'all', unnest([{sql.each("{0!r}")}])),
+    cells AS (
+        SELECT period, measurement, x, 1 AS is_live FROM live
+        UNION ALL SELECT period, measurement, x, 0
+        FROM periods LEFT JOIN (SELECT {_CELLS} FROM {sql.LABELLED}) USING (measurement)),
+    gaps AS (
+        SELECT *, abs(
+            count(x) FILTER (is_live = 1) OVER up_to / nullif(count(x) FILTER (is_live = 1) OVER whole, 0)
+            - count(x) FILTER (is_live = 0) OVER up_to / nullif(count(x) FILTER (is_live = 0) OVER whole, 0)) AS gap
+        FROM cells
+        WINDOW whole AS (PARTITION BY period, measurement), up_to AS (PARTITION BY period, measurement ORDER BY x))
+    SELECT period, measurement, count(x) FILTER (is_live = 0) AS training_count,
+        count(x) FILTER (is_live = 1) AS live_count, count(*) FILTER (is_live = 1 AND x IS NULL) AS live_missing,
+        max(gap) AS ks_distance
+    FROM gaps GROUP BY period, measurement"""

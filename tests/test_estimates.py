@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from echosift.operators import calibration, curves
-from echosift.operators.profiling import distinct_tracks_approx
+from echosift.operators.profiling import describe_approx, distinct_tracks_approx
 from echosift.plans import evaluation, profiling, signatures, sql
 from echosift.schema import MEASUREMENTS
 from echosift.sources.tables import detections, read_table
@@ -76,9 +76,11 @@ def test_equal_amplitudes_have_no_weibull_fit(spark, awkward_dir):
     assert {(row.weibull_shape, row.weibull_scale) for row in fitted} == {(None, None)}
 
 
-def test_a_known_k_distribution_is_recovered(spark, awkward_dir):
+@pytest.mark.parametrize("shape, vessels, tolerance", [(1.5, 0, 0.05), (1.5, 600, 0.15), (0.4, 600, 0.15)])
+def test_a_known_k_distribution_is_recovered_also_among_vessels(spark, awkward_dir, shape, vessels, tolerance):
     draw = np.random.default_rng(8)
-    amplitudes = draw.rayleigh(3.0, 60_000) * np.sqrt(draw.gamma(1.5, 1 / 1.5, 60_000))
+    amplitudes = draw.rayleigh(3.0, 60_000) * np.sqrt(draw.gamma(shape, 1 / shape, 60_000))
+    amplitudes[:vessels] = 1e7
     # At 1 km and azimuth 0 in the calm sea of run 1, the baseline is -35 dBsm.
     fixed = {"run_id": 1, "label": "clutter", "range_m": 1000.0, "azimuth_deg": 0.0, "doppler_ms": 0.0}
     rows = spark.createDataFrame(pa.table({"rcs_dbsm": 10 * np.log10(amplitudes) - 35}))
@@ -86,7 +88,17 @@ def test_a_known_k_distribution_is_recovered(spark, awkward_dir):
 
     fitted = calibration.fit_clutter_k_distribution(rows, read_table(spark, awkward_dir, "capture_runs")).first()
 
-    assert (fitted.k_shape, fitted.k_scale) == pytest.approx((1.5, 3.0), rel=0.05)
+    assert (fitted.k_shape, fitted.k_scale) == pytest.approx((shape, 3.0), rel=tolerance)
+
+
+def test_draws_from_the_fitted_k_distribution_have_the_median_of_the_data(spark, large_dir):
+    rows, draw = run_sql(large_dir, CLUTTER_IN_KNOWN_SEAS).to_pandas(), np.random.default_rng(9)
+    excess = rows.rcs_dbsm + 40 + 20 * rows.log_range - 2 * rows.sea_state - 3 * rows.cosine
+
+    for state, _, shape, scale in signatures.fit_clutter_k_distribution(spark, large_dir).collect():
+        drawn = draw.rayleigh(scale, 100_000) * np.sqrt(draw.gamma(shape, 1 / shape, 100_000) if shape else 1)
+
+        assert np.median(drawn) == pytest.approx(10 ** (excess[rows.sea_state == state].median() / 10), rel=0.03)
 
 
 def test_sketched_quartiles_keep_their_rank_error(spark, data_dir):
@@ -123,6 +135,33 @@ def test_many_tracks_are_estimated_closely_whatever_the_repeats_and_layout(spark
     assert once[0].approx_tracks == pytest.approx(400_000, rel=0.03)
 
 
+def test_sketches_of_many_tasks_are_merged_within_the_rank_error(spark, monkeypatch):
+    monkeypatch.setattr("echosift.operators.skew.SKETCHES_PER_LOT", 4)
+    rows = spark.range(500_000, numPartitions=20).selectExpr("double(id) AS x")
+
+    (summary,) = describe_approx(rows, [], ["x"]).collect()
+
+    assert summary[1:] == pytest.approx((500_000, 0, 125_000, 250_000, 375_000, 499_999), abs=500)
+
+
+def test_calibrated_scores_equal_the_greatest_convex_minorant(spark, data_dir):
+    scores = run_sql(data_dir, f"SELECT * FROM {sql.VALID_SCORES}").to_pandas().set_index("score_id")
+
+    calibrated = evaluation.calibrate_scores(spark, data_dir).toPandas().set_index("score_id").calibrated_probability
+
+    assert sorted(calibrated.index) == sorted(scores.index)
+    for _, own in scores.groupby("model_name"):
+        outcomes = (own.label == "target")[own.label.isin(["target", "clutter"])].groupby(own.p)
+        targets, rows = (np.append(0, counts.cumsum()) for counts in (outcomes.sum(), outcomes.size()))
+        fitted, corner = [], 0
+        while corner < len(rows) - 1:
+            slopes = (targets[corner + 1 :] - targets[corner]) / (rows[corner + 1 :] - rows[corner])
+            fitted += [slopes.min()] * (slopes.argmin() + 1)
+            corner = len(fitted)
+        expected = np.interp(own.p, outcomes.size().index, fitted) if fitted else np.full(len(own), np.nan)
+        np.testing.assert_allclose(calibrated[own.index], expected, atol=1e-9)
+
+
 def test_the_daily_roc_area_keeps_its_error(spark, data_dir):
     scores = run_sql(data_dir, f"SELECT * FROM {sql.JUDGEABLE_SCORES}").to_pandas()
     days = dict(list(scores.groupby(["model_name", scores.scored_at.dt.date])))

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from echosift import cli
 from echosift.jobs.batch_scoring import score_uploads
+from echosift.jobs.evaluation import run_evaluation
 from echosift.ml import experiments, trees
 from echosift.ml.classifier import DetectionClassifier
 from echosift.ml.holdout import Holdout
 from echosift.ml.trees import BoostedTrees, RandomForest
 from echosift.operators.curves import evaluate
+from echosift.schema import MEASUREMENTS
 from echosift.sources.datasets import CSV_DIALECT
 from echosift.sources.tables import detections, live_messages, read_feed, read_table, table_path
 from echosift.streaming import returns
 from tests.compare import assert_same, rows_of
+from tests.station import HEADER
 
 BOOSTED = BoostedTrees(max_depth=3, rounds=6, learning_rate=0.3)
 FOREST = RandomForest(max_depth=6, trees=10)
@@ -142,7 +145,35 @@ def test_single_detections_are_labelled(lone, saved, capsys):
     cli.main(["score-one", saved, *wave.split()])
 
     assert lone.score_one(ship, "random_forest")["prediction"] == "target"
-    assert [call["prediction"] for call in json.loads(capsys.readouterr().out).values()] == ["clutter", "clutter"]
+    answer = json.loads(capsys.readouterr().out)
+    assert answer["boosted_prediction"] == answer["forest_prediction"] == answer["rcs_verdict"] == "clutter"
+    assert answer["models_agree"] and answer["range_verdict"] == "both" and answer["track_id"] and answer["ts"]
+
+
+def test_one_model_alone_gives_its_call_and_no_agreement(lone):
+    forest = replace(lone, models={"random_forest": lone.models["random_forest"]})
+    ship = dict(zip(MEASUREMENTS, (40_000, 45, 0.1, None, 38, 22)), TrackID="mine", ts_iso="2026-03-02T12:00:00+02:00")
+
+    answer = forest.assess_one(ship)
+
+    assert (answer["track_id"], answer["ts"], answer["forest_prediction"]) == ("mine", "2026-03-02T10:00:00Z", "target")
+    assert answer["boosted_confidence"] is answer["models_agree"] is answer["doppler_verdict"] is None
+    assert answer["range_verdict"] == "neither"
+
+
+def test_saved_models_are_judged_as_counted_by_hand(spark, saved, tmp_path):
+    ship, wave = "12000,45,0.1,8.2,38,22", "8000,180,0,0.5,-28,4"
+    lines = [f"{ship},target"] * 3 + [f"{ship},clutter"] + [f"{wave},clutter"] * 4 + [f"{wave},target"] * 2
+    (tmp_path / "new.csv").write_text("\n".join([f"{HEADER},Label", *lines, f"{ship},unknown"]))
+
+    results = run_evaluation(spark, saved, str(tmp_path / "new.csv"), str(tmp_path)).collect()
+
+    assert [row[1:] for row in results] == [pytest.approx((10, 5, 4, 1, 2, 3, 0.7, 0.75, 0.6, 2 / 3, 0.7))] * 2
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert report["test"]["random_forest"]["confusion_matrix"] == [[4, 1], [2, 3]]
+    assert "0.6667" in (tmp_path / "summary.txt").read_text()
+    with pytest.raises(SystemExit, match="no saved model"):
+        cli.main(["evaluate", str(tmp_path / "nowhere"), str(tmp_path / "new.csv"), str(tmp_path)])
 
 
 def test_the_stream_scores_as_a_batch_does(spark, lone, saved, awkward_dir, tmp_path):
@@ -155,7 +186,7 @@ def test_the_stream_scores_as_a_batch_does(spark, lone, saved, awkward_dir, tmp_
 
 
 def test_uploads_get_result_files_and_a_summary(spark, saved, awkward_dir, tmp_path):
-    scores = score_uploads(read_table(spark, awkward_dir, "csv_uploads"), saved, str(tmp_path))
+    scores = score_uploads(read_table(spark, awkward_dir, "csv_uploads"), saved, str(tmp_path), folder_per_upload=True)
 
     summary = spark.read.json(str(tmp_path / "summary")).toPandas().set_index("upload_id")
     accepted = summary.query("status == 'accepted'")
@@ -168,11 +199,12 @@ def test_uploads_get_result_files_and_a_summary(spark, saved, awkward_dir, tmp_p
     assert [record[:2] for record in records] == [["0", 'a,"b"'], ["1", " padded "], ["2", ""]]
 
 
-def test_combined_results_carry_the_upload_as_a_column(spark, saved, small_dir, tmp_path):
-    scores = score_uploads(read_table(spark, small_dir, "csv_uploads"), saved, str(tmp_path), combined=True)
+def test_results_share_files_and_carry_the_upload_as_a_column(spark, saved, small_dir, tmp_path):
+    scores = score_uploads(read_table(spark, small_dir, "csv_uploads"), saved, str(tmp_path))
 
     written = spark.read.options(**CSV_DIALECT).schema(scores.schema).csv(str(tmp_path / "results"))
     assert_same(written, scores)
+    assert len(written.inputFiles()) == 1 < written.select("upload_id").distinct().count()
 
 
 def test_a_dataset_is_scored_from_the_command_line(spark, lone, saved, small_dir, tmp_path):
