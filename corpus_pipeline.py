@@ -5,6 +5,8 @@ was given; the last returns pieces of sequences. What a stage does with nulls, t
 operator that it calls. An empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from echosift.llm.line_dedup import drop_repeated_lines
@@ -12,7 +14,7 @@ from echosift.llm.mixing import MixTarget, draw_mixture
 from echosift.llm.quality import drop_low_quality
 from echosift.llm.queries import checksummed_pieces
 from echosift.llm.simhash import drop_near_duplicates
-from echosift.session import materialize_as_table
+from echosift.session import get_session, materialize_as_table
 from echosift.sources.tables import read_table
 
 # Copies have just been removed, so none are made. Leaving out a fifth of the tokens gives room to even the sources.
@@ -59,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and store the packed pieces."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the pieces, as Parquet")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
