@@ -14,7 +14,6 @@ from echosift.session import lend_library
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 2 << 20
-_MAX_UNMERGED_COUNTS = 1_000_000
 
 
 def readable_text() -> Column:
@@ -68,24 +67,14 @@ def runs_of(batches: Batches, column: str) -> Iterator[tuple[object, Batches]]:
 
 
 def sum_counts(rows: DataFrame, count: Callable[[pa.RecordBatch], pa.Table], keys: list[str]) -> DataFrame:
-    """Add up the tables of string ``keys`` and ``count`` that ``count`` makes of slices of text, first in each task."""
+    """Add up the tables of string ``keys`` and ``count`` that ``count`` makes of slices of text."""
 
-    def merged(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        sums = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([("count", "sum")])
-        return sums.select([*keys, "count_sum"]).to_batches()
-
-    def count_partition(batches: Batches) -> Batches:
-        tables = []
+    def count_slices(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            tables.append(count(batch))
-            if sum(map(len, tables)) >= _MAX_UNMERGED_COUNTS:
-                yield from merged(tables)
-                tables = []
-        if tables:
-            yield from merged(tables)
-
-    counts = map_batches(rows, count_partition, ", ".join(f"{key} string" for key in keys) + ", count_sum long")
-    return counts.groupBy(*keys).agg(F.sum("count_sum").alias("count"))
+            yield from count(batch).combine_chunks().to_batches()
+
+    counts = map_batches(rows, count_slices, ", ".join([*(f"{key} string" for key in keys), "count long"]))
+    return counts.groupBy(*keys).agg(F.sum("count").alias("count"))
 
 
 def sum_arrays(
