@@ -98,9 +98,10 @@ def fit_references(
     """
     keys = ["lang", "histogram", "bin"]
     counts = sum_counts(docs.select(readable_text(), _declared(docs)), partial(_count_bins, rules=rules), keys)
-    rank = F.row_number().over(Window.partitionBy("lang", "histogram").orderBy(F.desc("count"), "bin"))
-    # A plain limit on the rank is applied in each task before the shuffle, so no task gets a language's vocabulary.
-    bins = counts.withColumn("rank", rank).where(F.col("rank") <= max(_SHARE_STEPS, common_words) + 1)
+    # Only words compete for a rank. Its limit is applied before the shuffle too, so no task gets a whole vocabulary.
+    rivals = Window.partitionBy("lang", "histogram", F.when(F.col("histogram") != _WORDS, F.col("bin")))
+    rank = F.row_number().over(rivals.orderBy(F.desc("count"), "bin"))
+    bins = counts.withColumn("rank", rank).where(F.col("rank") <= common_words + 1)
     ranked = F.sort_array(F.collect_list(F.struct("rank", "histogram", "bin", "count")))
     languages = (
         bins.groupBy("lang")
