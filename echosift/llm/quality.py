@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echosift.llm.batches import per_text, readable_text, struct_of, sum_counts
+from echosift.llm.documents import key_columns
 from echosift.llm.text import CHARACTER_CLASSES, Words, character_classes, code_points
 
 SYMBOLS = b"#*$%&|<>"
@@ -25,6 +26,7 @@ UNDECLARED = "und"
 COMMON_WORDS = 24
 MIN_REFERENCE_WORDS = 2000
 MAX_LANGUAGES = 1000
+MOST_COPIED_TEXTS = 1000
 
 _SHARE_STEPS = 250
 _WORDS = "words"
@@ -93,11 +95,12 @@ def fit_references(
 ) -> dict[str, LanguageReference]:
     """Learn a reference for each ``lang`` from all its documents that pass the base rules, in one pass.
 
-    Class shares are medians over the documents, which the junk among them hardly moves. A language with fewer than
-    ``min_reference_words`` words gets no reference. More than `MAX_LANGUAGES` raise ``ValueError``.
+    Class shares are medians over the documents, which the junk among them hardly moves. The most copied texts count
+    once each, so that no flood of copies can pass for a language. A language with fewer than ``min_reference_words``
+    words gets no reference. More than `MAX_LANGUAGES` raise ``ValueError``.
     """
     keys = ["lang", "histogram", "bin"]
-    counts = sum_counts(docs.select(readable_text(), _declared(docs)), partial(_count_bins, rules=rules), keys)
+    counts = sum_counts(_without_floods(docs), partial(_count_bins, rules=rules), keys)
     # Only words compete for a rank. Its limit is applied before the shuffle too, so no task gets a whole vocabulary.
     rivals = Window.partitionBy("lang", "histogram", F.when(F.col("histogram") != _WORDS, F.col("bin")))
     rank = F.row_number().over(rivals.orderBy(F.desc("count"), "bin"))
@@ -129,6 +132,18 @@ def _declared(docs: DataFrame) -> Column:
     return F.coalesce(lang, F.lit(UNDECLARED)).alias("lang")
 
 
+def _without_floods(docs: DataFrame) -> DataFrame:
+    rows = docs.select(*key_columns(), readable_text(), _declared(docs))
+    floods = (
+        rows.groupBy("digest")
+        .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
+        .where("copies > 1")
+        .orderBy(F.desc("copies"), "digest")
+        .limit(MOST_COPIED_TEXTS)
+    )
+    return rows.join(F.broadcast(floods), "digest", "left").where("id = coalesce(first_id, id)").select("text", "lang")
+
+
 def _verdict(docs: DataFrame, references: References | None, rules: QualityRules) -> Column:
     references = fit_references(docs, rules) if references is None else references
     judge = partial(_judge, references=dict(sorted(references.items())), rules=rules)

@@ -51,6 +51,12 @@ def test_junk_goes_and_clean_text_stays_whatever_language_it_declares(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [row[0] for row in CLEAN + unusual]
 
 
+def test_a_flood_of_one_junk_text_does_not_become_the_reference(spark):
+    docs = table(spark, [*CLEAN, *((doc_id, JUNK[100]) for doc_id in range(100, 300))])
+
+    assert sorted(row.doc_id for row in drop_low_quality(docs).collect()) == [row[0] for row in CLEAN]
+
+
 def test_references_of_a_trusted_corpus_spare_texts_too_short_to_judge(spark):
     references = fit_references(table(spark, CLEAN))
     docs = table(spark, [(1, "$$$ 123 !!!"), (2, JUNK[100])]).drop("lang")
