@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 from echosift.llm.text import Words
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_BYTES = 96 << 20
 
+_BYTES_PER_ENTRY = 130
 _WORDS_PER_CALL = 256
 _PROBE = "Two  words,\tit's 12 É\n\n end. "
 
@@ -29,6 +30,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered: dict[str, bytes] = {}
+        self._id_bytes = 0
         marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         self._by_word = marks_word_ends and self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
 
@@ -45,15 +47,18 @@ class Encoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
     def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
+        # A word takes about as much room as its ids.
+        if _BYTES_PER_ENTRY * len(self._remembered) + 2 * self._id_bytes > MAX_REMEMBERED_BYTES:
             # Frequent words are met early, so the older half is the one worth keeping.
-            self._remembered = dict(islice(self._remembered.items(), MAX_REMEMBERED_WORDS // 2))
+            self._remembered = dict(islice(self._remembered.items(), len(self._remembered) // 2))
+            self._id_bytes = sum(map(len, self._remembered.values()))
         for new in batched([word for word in words if word not in self._remembered], _WORDS_PER_CALL):
             encoding = self._tokenizer.encode(" ".join(new), add_special_tokens=False)
             word_starts = np.cumsum([0, *(len(word) + 1 for word in new)])
             cuts = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID_TYPE.itemsize
             ids = np.array(encoding.ids, ID_TYPE).tobytes()
             self._remembered.update(zip(new, [ids[start:end] for start, end in pairwise(cuts.tolist())]))
+            self._id_bytes += len(ids)
         return list(map(self._remembered.__getitem__, words))
 
 

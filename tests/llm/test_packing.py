@@ -42,7 +42,7 @@ def test_remembering_words_changes_no_id(encoder, plain_ids, texts):
 
 
 def test_forgetting_words_changes_no_id(encoder, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 10)
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 1000)
     for text in map(prose, range(3)):
         assert np.frombuffer(encoder.encode(pa.array([text]))[0], "<u4").tolist() == plain_ids(text)
 
