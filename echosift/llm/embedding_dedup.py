@@ -98,14 +98,15 @@ def _is_usable() -> Column:
     return F.col("scope").isNotNull() & (largest > 0) & (largest < math.inf) & ~F.exists("vector", F.isnull)
 
 
-def _units(vectors: pa.ListArray) -> np.ndarray:
-    """Unit vectors as rows, the shorter ones filled up with zeros."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+def _units(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """The first ``width`` components of each unit vector as a row, filled up with zeros."""
+    lengths, values = pc.list_value_length(vectors).to_numpy(), vectors.flatten().to_numpy()
+    starts = np.cumsum(lengths) - lengths
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    values = np.ldexp(values, -np.frexp(np.maximum.reduceat(np.abs(values), starts))[1].repeat(lengths))
+    values /= np.sqrt(np.add.reduceat(values**2, starts)).repeat(lengths)
+    places = np.arange(width)
+    return values.take(starts[:, None] + places, mode="clip") * (places < lengths[:, None])
 
 
 def _principal_axes(distinct: DataFrame, count: int) -> np.ndarray:
@@ -113,9 +114,7 @@ def _principal_axes(distinct: DataFrame, count: int) -> np.ndarray:
 
     def moments(batches: Batches) -> Iterator[np.ndarray]:
         for batch in filter(len, batches):
-            units = _units(batch["vector"])[:, :width]
-            extended = np.pad(units, ((0, 0), (1, width - units.shape[1])))
-            extended[:, 0] = 1
+            extended = np.insert(_units(batch["vector"], width), 0, 1, axis=1)
             yield extended.T @ extended
 
     sums = sum_arrays(distinct.select("vector"), moments, (width + 1, width + 1))
@@ -128,12 +127,12 @@ def _blocks(distinct: DataFrame, grid: _Grid, block_values: int) -> DataFrame:
 
     def add_cells(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            cells = np.floor(grid.project(_units(batch["vector"])) / grid.epsilon).astype(np.int32)
+            cells = np.floor(grid.project(_units(batch["vector"], len(grid.axes))) / grid.epsilon).astype(np.int32)
             offsets = np.arange(0, cells.size + 1, cells.shape[1])
             yield batch.append_column("cell", pa.ListArray.from_arrays(offsets, cells.ravel()))
 
     def block(rows: pa.RecordBatch, place: int) -> pa.RecordBatch:
-        units = _units(rows["vector"])
+        units = _units(rows["vector"], len(rows["vector"][0]))
         points = grid.project(units)
         where = {"scope": rows["scope"][0].as_py(), "part": TaskContext.get().partitionId(), "place": place}
         box = {"low": points.min(axis=0), "high": points.max(axis=0)}
