@@ -116,6 +116,7 @@ class WindowNetwork:
     @staticmethod
     def _forward(layers: Layers, neighbours: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(rows), -1)
-        hidden, gates = np.tanh(inputs @ layers.hidden_weights + layers.hidden_bias), layers.row_gates.take(rows, axis=0)
+        hidden = np.tanh(inputs @ layers.hidden_weights + layers.hidden_bias)
+        gates = layers.row_gates.take(rows, axis=0)
         column_logits = (hidden * gates) @ layers.column_weights + layers.column_bias.take(rows, axis=0)
         return inputs, hidden, gates, hidden @ layers.row_weights + layers.row_bias, column_logits
