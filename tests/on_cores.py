@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from echosift.ml.holdout import Holdout
 from echosift.ml.trees import RandomForest, with_probability
+from echosift.session import materialize_as_table
 from echosift.sources.datasets import read_dataset
 from tests.conftest import QUICK_WARM_UP
 
@@ -16,13 +17,14 @@ def main(cores: str, dataset: str, output: str) -> None:
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.driver.extraJavaOptions", QUICK_WARM_UP)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.checkpoint.dir", f"{output}-shared")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
     holdout = Holdout.of(read_dataset(spark, dataset))
     (forest,) = holdout.fit(RandomForest(max_depth=5, trees=5)).models.values()
-    scores = with_probability(holdout.matrix, forest)
-    scores.select("detection_id", "split", "range_m", "target_probability").write.parquet(output)
+    scores = with_probability(holdout.matrix, forest).select("detection_id", "split", "range_m", "target_probability")
+    materialize_as_table(scores).write.parquet(output)
 
 
 if __name__ == "__main__":

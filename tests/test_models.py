@@ -14,6 +14,7 @@ from echosift.ml import experiments, trees
 from echosift.ml.classifier import DetectionClassifier
 from echosift.ml.holdout import Holdout
 from echosift.ml.trees import BoostedTrees, RandomForest
+from echosift.ml.tuning import Grid
 from echosift.operators.curves import evaluate
 from echosift.schema import MEASUREMENTS
 from echosift.sources.datasets import CSV_DIALECT
@@ -62,6 +63,23 @@ def test_neither_test_labels_nor_layout_influence_a_fit(holdout, fitted):
     assert_same(holdout.scores(altered.fit(BOOSTED, FOREST)), holdout.scores(fitted))
 
 
+def test_a_limit_on_parallel_fits_holds_and_changes_no_result(spark, small_dir, monkeypatch):
+    holdout, fit, running, most = Holdout.of(detections(spark, small_dir)), trees.Examples.fit, [], []
+    grid = Grid.over(replace(FOREST, trees=3), 2, max_depth=(1, 2))
+
+    def counted(examples, settings):
+        running.append(settings)
+        model = fit(examples, settings)
+        most.append(len(running))
+        running.remove(settings)
+        return model
+
+    unlimited = holdout.tune([grid])[1]["random_forest"]
+    monkeypatch.setattr(trees.Examples, "fit", counted)
+
+    assert holdout.tune([grid], parallel_fits=1)[1]["random_forest"].mean_f1 == unlimited.mean_f1 and most == [1] * 5
+
+
 def test_importances_are_ranked_shares(fitted):
     for _, ranked in fitted.top_features(41).toPandas().groupby("model"):
         assert ranked.importance_rank.tolist() == list(range(1, 42))

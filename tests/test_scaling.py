@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -42,12 +43,13 @@ def test_ids_splits_and_probabilities_are_the_same_on_two_and_four_cores(large_d
         pq.write_table(rows.slice(3500 * part, 3500), tmp_path / "given" / f"{part}.parquet")
 
     command = [sys.executable, "-m", "tests.on_cores"]
-    runs = [
-        subprocess.Popen([*command, cores, tmp_path / "given", tmp_path / cores], cwd=Path(__file__).parents[1])
-        for cores in "24"
-    ]
+    start = partial(subprocess.Popen, cwd=Path(__file__).parents[1], stdout=subprocess.PIPE)
+    for run in [start([*command, cores, tmp_path / "given", tmp_path / cores]) for cores in "24"]:
+        # The output ends only when the JVM has shut down too.
+        run.communicate(timeout=900)
+        assert run.returncode == 0
 
-    assert [run.wait(900) for run in runs] == [0, 0]
+    assert len(list(tmp_path.glob("*-shared"))) == 2 and not list(tmp_path.glob("*-shared/scratch-*"))
     on_two, on_four = (pq.read_table(tmp_path / cores) for cores in "24")
     assert_same(on_two, on_four)
     assert len(on_two["detection_id"].unique()) == on_two.num_rows > on_two["split"].to_pylist().count("train") > 20_000
