@@ -40,7 +40,11 @@ _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,63}")
 
 @dataclass(frozen=True)
 class Training:
-    """How the classifier is trained. At most ``max_documents`` are learned from, shared equally by the languages."""
+    """How the classifier is trained.
+
+    At most ``max_documents`` are learned from, shared equally by the languages. Each gives the 256 subwords of words
+    drawn from all over its text, so the sample takes a kilobyte per document however long the texts are.
+    """
 
     max_documents: int = 20_000
     bucket_bits: int = 18

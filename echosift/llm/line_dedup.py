@@ -24,8 +24,8 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MI
     """For each row: ``doc_id``, the ``text`` that is left, and the ``removed_lines``, numbered from 0.
 
     A run of lines is deleted if it has ``min_lines`` lines or ``min_chars`` characters, and also starts earlier in its
-    document or in one with a smaller id. Lines are compared without their outer white space. Blank lines are passed
-    over and stay.
+    document or in one with a smaller id. Lines are compared by 64-bit hashes, without their outer white space. Blank
+    lines are passed over and stay.
 
     Null and empty texts stay as they are, and a text that loses all its lines becomes empty. Time is linear in the
     length of a text. Rows with the same id and text are one document and get the same result; other ties of id are
@@ -45,12 +45,13 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars:
 def _cut(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     if min_lines < 1 or min_chars < 1:
         raise ValueError("A run needs at least one line and one character.")
-    counts = f"""width = {min_lines}
+    # Whether the ``width`` lines from ``start`` on are long enough to count.
+    enough = f"""width = {min_lines}
         OR aggregate(slice(lines, start + 1, width), 0L, (chars, next) -> chars + next.chars) >= {min_chars}"""
     lines = materialize_as_table(
-        docs.select(*key_columns(), _filled_lines().alias("lines")).withColumn("anchors", _winnow(counts, min_lines))
+        docs.select(*key_columns(), _filled_lines().alias("lines")).withColumn("anchors", _winnow(enough, min_lines))
     )
-    runs = materialize_as_table(_extend(lines.join(_recurring_anchors(lines), KEY), counts, min_lines))
+    runs = materialize_as_table(_extend(lines.join(_recurring_anchors(lines), KEY), enough, min_lines))
     numbers_left = "array_except(sequence(0, size(lines) - 1), removed)"
     # The one-element array names the split text, which would otherwise be split again for each of its lines.
     rest = F.expr(rf"transform(array(split(row.text, '\n')), lines -> transform({numbers_left}, n -> lines[n]))[0]")
@@ -66,9 +67,9 @@ def _filled_lines() -> Column:
     return F.filter(F.transform(F.split("text", "\n"), describe), lambda line: line.chars > 0)
 
 
-def _winnow(counts: str, min_lines: int) -> Column:
+def _winnow(enough: str, min_lines: int) -> Column:
     """The distinct places of the least hash of each window; of equal hashes, the first."""
-    width = f"array_min(filter(sequence(1, least({min_lines}, size(lines) - start)), width -> {counts}))"
+    width = f"array_min(filter(sequence(1, least({min_lines}, size(lines) - start)), width -> {enough}))"
     window = f"transform(slice(lines, start + 1, {width}), (line, i) -> struct(line.hash AS hash, start + i AS place))"
     return F.expr(f"array_compact(array_distinct(transform(lines, (first, start) -> array_min({window}).place)))")
 
@@ -81,9 +82,9 @@ def _recurring_anchors(lines: DataFrame) -> DataFrame:
     return matched.groupBy(*KEY).agg(F.collect_set("place").alias("recurring"))
 
 
-def _extend(lines: DataFrame, counts: str, min_lines: int) -> DataFrame:
+def _extend(lines: DataFrame, enough: str, min_lines: int) -> DataFrame:
     """One row for each way to extend a recurring fingerprint into a run that counts, of up to ``min_lines`` lines."""
-    widths = f"filter(sequence(place - start + 1, least({min_lines}, size(lines) - start)), width -> {counts})"
+    widths = f"filter(sequence(place - start + 1, least({min_lines}, size(lines) - start)), width -> {enough})"
     starts = f"sequence(greatest(place - {min_lines - 1}, 0), place)"
     # Start and width travel as one number, because only arrays of plain values are made distinct in linear time.
     spans = f"flatten(transform({starts}, start -> transform({widths}, width -> shiftleft(bigint(start), 32) + width)))"
