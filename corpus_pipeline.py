@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the one before it kept, and returns the columns that it
-was given; the last returns pieces of sequences. What a stage does with nulls, ties and repeated rows is stated at the
-operator that it calls. An empty table passes through all of them.
+was given; the last returns pieces of sequences. All of them read texts whole, take extra columns of any name, and
+turn an empty table into an empty one.
 """
 
 import argparse
@@ -22,27 +22,42 @@ MIXTURE = MixTarget(max_epochs=1.0, budget=0.8)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or unlike every language of the corpus."""
+    """Drop documents that are too short, too repetitive, or unlike every language of the corpus.
+
+    Null and empty texts go. A null language is inferred, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred earlier, and the documents of which nothing is left."""
+    """Delete runs of lines that occurred earlier, and the documents of which nothing is left.
+
+    The smaller id is the earlier, and a null one the latest. Null, empty and repeated rows pass through.
+    """
     return drop_repeated_lines(docs)
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    Null and empty texts form one group, a null id comes last, and of a repeated row at most one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def temperature_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the sources, the large ones most."""
+    """Thin out the sources, the large ones most.
+
+    A null source is a source, a null or empty text counts as one token, and of a repeated row at most one stays.
+    """
     return draw_mixture(docs, MIXTURE)
 
 
 def tiered_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of at most 4,096 tokens."""
+    """Tokenize the documents and pack them into sequences of at most 4,096 tokens.
+
+    Every row is packed. A null or empty text is the end id alone, and a long one is cut over several sequences.
+    """
     return checksummed_pieces(docs)
 
 
