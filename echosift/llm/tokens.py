@@ -1,12 +1,14 @@
 """Turning the texts that a task holds into token ids."""
 
-from functools import lru_cache
-from itertools import batched, islice, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
+from itertools import batched, filterfalse, islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from echosift.llm.text import Words
 
@@ -14,52 +16,75 @@ ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_BYTES = 96 << 20
 
 _BYTES_PER_ENTRY = 130
-_WORDS_PER_CALL = 256
-_PROBE = "Two  words,\tit's 12 É\n\n end. "
+_WORDS_PER_CALL = 512
+# A plain word is a run of these letters, those of Latin-1, followed by a run of these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = "!#$%&*,.:;?|"
+_PROBE = f" Two  words,\tit's 12\n\n{_LETTERS}{_MARKS} {' '.join(map(''.join, product(_LETTERS, _MARKS)))} "
 
 
 class Encoder:
     """A tokenizer of the ``tokenizers`` library.
 
-    If it drops white space and treats each word alone, a word is encoded once and remembered, which is many times
-    faster than encoding running text. The ids are the same either way.
+    A lower-casing tokenizer that treats each word alone can be run many times faster: a word is encoded once and
+    remembered, and the two parts of a plain word go straight to its model. That is done only if a probe with all plain
+    characters gets the same ids either way.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._remembered: dict[str, bytes] = {"": b""}
         self._id_bytes = 0
-        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        self._by_word = marks_word_ends and self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
+        self.by_word = False
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._model = Tokenizer(self._tokenizer.model)
+            as_bytes, ids = ByteLevel(add_prefix_space=False, use_regex=False), self._model.get_vocab()
+            self._model.pre_tokenizer = Sequence([WhitespaceSplit(), as_bytes])
+            self._ends_word = np.bincount(list(ids.values()), [token.endswith(suffix) for token in ids]) > 0
+            self.by_word = self._word_by_word(pa.array([_PROBE])) == [self._whole(_PROBE)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as `ID_TYPE`, without special tokens added."""
-        if not self._by_word:
-            return [self._whole(text) for text in texts.to_pylist()]
+        return self._word_by_word(texts) if self.by_word else [self._whole(text) for text in texts.to_pylist()]
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+
+    def _word_by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
-        ids = pa.array(self._recall(words.spellings.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        marks = pc.utf8_ltrim(words.spellings, _LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(marks, _MARKS), "")
+        letters = pc.utf8_lower(pc.ascii_rtrim(words.spellings, _MARKS))
+        ids = pc.binary_join_element_wise(
+            *(self._recall(pc.if_else(is_plain, part, ""), self._plain) for part in (letters, marks)),
+            self._recall(pc.if_else(is_plain, "", words.spellings), partial(map, self._whole)),
+            b"",
+        )
         starts = np.searchsorted(words.rows, np.arange(len(texts) + 1))
         return pc.binary_join(pa.ListArray.from_arrays(starts, ids.take(words.codes)), b"").to_pylist()
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+    def _plain(self, parts: list[str]) -> Iterator[bytes]:
+        for some in batched(parts, _WORDS_PER_CALL):
+            ids = np.array(self._model.encode(" ".join(some)).ids, ID_TYPE)
+            ends, data = (np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize, ids.tobytes()
+            pieces = [data[start:end] for start, end in pairwise([0, *ends.tolist()])]
+            yield from pieces if len(pieces) == len(some) else map(self._whole, some)
 
-    def _recall(self, words: list[str]) -> list[bytes]:
+    def _recall(self, parts: pa.Array, encode: Callable[[list[str]], Iterable[bytes]]) -> pa.Array:
         # A word takes about as much room as its ids.
         if _BYTES_PER_ENTRY * len(self._remembered) + 2 * self._id_bytes > MAX_REMEMBERED_BYTES:
             # Frequent words are met early, so the older half is the one worth keeping.
-            self._remembered = dict(islice(self._remembered.items(), len(self._remembered) // 2))
+            self._remembered = dict(islice(self._remembered.items(), len(self._remembered) // 2 + 1))
             self._id_bytes = sum(map(len, self._remembered.values()))
-        for new in batched([word for word in words if word not in self._remembered], _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(" ".join(new), add_special_tokens=False)
-            word_starts = np.cumsum([0, *(len(word) + 1 for word in new)])
-            cuts = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID_TYPE.itemsize
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            self._remembered.update(zip(new, [ids[start:end] for start, end in pairwise(cuts.tolist())]))
-            self._id_bytes += len(ids)
-        return list(map(self._remembered.__getitem__, words))
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = list(filterfalse(self._remembered.__contains__, distinct))
+        encoded = list(encode(new))
+        self._remembered.update(zip(new, encoded, strict=True))
+        self._id_bytes += sum(map(len, encoded))
+        return pa.array(list(map(self._remembered.__getitem__, distinct)), pa.binary()).take(coded.indices)
 
 
 @lru_cache(maxsize=1)

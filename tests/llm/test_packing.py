@@ -15,6 +15,7 @@ from echosift.llm.packing import Packing, Piece, attention_cost, balance_steps,
 from tests.llm.corpus import odd_rows, prose, table, with_clashing_columns
 
 AWKWARD = st.sampled_from([" ", "\n", "'s", "İ", "Σ", "́", "̣", " ", "\x1c", "ᄀ", "ᅡ", "<|endoftext|>"])
+PLAIN = st.text("aZsßÉÿÐ×.,!|&", max_size=5)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -34,13 +35,17 @@ def encoder(tokenizer_file):
 
 
 @settings(deadline=None, max_examples=300, derandomize=True, database=None)
-@given(texts=st.lists(st.lists(AWKWARD | st.text(max_size=4)).map("".join), max_size=4))
+@given(texts=st.lists(st.lists(AWKWARD | PLAIN | st.text(max_size=4)).map("".join), max_size=4))
 def test_remembering_words_changes_no_id(encoder, plain_ids, texts):
     encoded = encoder.encode(pa.array(texts, pa.string()))
 
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == list(map(plain_ids, texts))
 
 
+def test_only_a_tokenizer_of_words_is_run_word_by_word(encoder, tokenizer_file):
+    assert encoder.by_word == tokenizer_file.name.startswith("word")
+
+
 def test_forgetting_words_changes_no_id(encoder, plain_ids, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 1000)
     for text in map(prose, range(3)):
