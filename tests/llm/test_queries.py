@@ -13,6 +13,7 @@ import corpus_pipeline
 from echosift.llm import queries
 from echosift.session import materialize_as_table
 from echosift.sources.tables import read_table, table_path
+from tests.compare import assert_same
 from tests.llm.corpus import odd_rows, table, with_clashing_columns
 
 
@@ -49,6 +50,16 @@ def test_query_equals_its_sql(spark, with_copies_dir, query, statement, name):
     assert result.columns == expected.columns and Counter(map(tuple, result.collect())) == Counter(expected.fetchall())
 
 
+@pytest.mark.parametrize("name", ["simhash_dedup", "temperature_mixing", "pii_surrogates", "warc_round_trip"])
+def test_the_plans_for_tables_too_large_to_broadcast_give_the_same_result(request, spark, monkeypatch, name):
+    folder = request.getfixturevalue("with_copies_dir" if name == "warc_round_trip" else "small_dir")
+    usual = getattr(queries, name)(spark, folder).toArrow()
+
+    monkeypatch.setattr("echosift.operators.skew.MAX_BROADCAST_ROWS", -1)
+
+    assert_same(getattr(queries, name)(spark, folder), usual)
+
+
 def test_quality_rules_agree_with_the_labels(spark, typical_dir):
     judged = queries.quality_rules(spark, typical_dir).join(read_table(spark, typical_dir, "labels"), "doc_id")
 
