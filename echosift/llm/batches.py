@@ -22,9 +22,14 @@ def readable_text() -> Column:
 
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function of this library."""
+    """``mapInArrow`` for a function of this library. Python workers outlive a task, so it gives its memory back."""
+
+    def compute_and_release(batches: Batches) -> Batches:
+        yield from compute(batches)
+        pa.default_memory_pool().release_unused()
+
     lend_library(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    return rows.mapInArrow(compute_and_release, schema)
 
 
 def per_text(compute: Callable[..., pa.Array], result_type: str, text: Column, *others: Column) -> Column:

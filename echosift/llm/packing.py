@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from echosift.llm.batches import Batches, map_batches, readable_text, runs_of, text_slices
 from echosift.llm.documents import KEY, deal, key_columns
-from echosift.llm.tokens import ID_TYPE, encoder_for
+from echosift.llm.tokens import ID_TYPE, Encoder
 
 _NUMBERS = ["doc_id", "copy", "doc_tokens", "start", "length", "sequence_id", "offset", "window", "step_id", "rank"]
 _SCHEMA = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
@@ -126,9 +126,11 @@ def attention_cost(sequence: list[Piece]) -> int:
 
 
 def _pack_pools(batches: Batches, definition: str, packing: Packing) -> Batches:
+    encoder = None
     for pool, run in runs_of(batches, "pool"):
+        encoder = encoder or Encoder(definition)
         sequence_ids, step_ids = count(pool * _IDS_PER_POOL), count(pool * _IDS_PER_POOL)
-        for documents in _encoded(run, definition, packing):
+        for documents in _encoded(run, encoder, packing):
             lengths = [len(document.ids) // ID_TYPE.itemsize for document in documents]
             for window, sequences in fill_windows(lengths, packing.tiers).items():
                 for step in balance_steps(sequences, packing.ranks, packing.tiers[-1] // window):
@@ -136,9 +138,9 @@ def _pack_pools(batches: Batches, definition: str, packing: Packing) -> Batches:
                     yield pa.record_batch(list(zip(*rows)), schema=_SCHEMA)
 
 
-def _encoded(run: Batches, definition: str, packing: Packing) -> Iterator[list[_Document]]:
+def _encoded(run: Batches, encoder: Encoder, packing: Packing) -> Iterator[list[_Document]]:
     """A pool's documents: all at once, or in several lots if repeated rows have swollen it."""
-    encoder, end = encoder_for(definition), np.array([packing.end_id], ID_TYPE).tobytes()
+    end = np.array([packing.end_id], ID_TYPE).tobytes()
     documents, size = [], 0
     for batch in text_slices(run):
         encoded = encoder.encode(batch["text"])
