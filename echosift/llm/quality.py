@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echosift.llm.batches import per_text, readable_text, struct_of, sum_counts
-from echosift.llm.documents import key_columns
+from echosift.llm.floods import Floods, find_floods, flood_sizes
 from echosift.llm.text import CHARACTER_CLASSES, Words, character_classes, code_points
 
 SYMBOLS = b"#*$%&|<>"
@@ -26,9 +26,10 @@ UNDECLARED = "und"
 COMMON_WORDS = 24
 MIN_REFERENCE_WORDS = 2000
 MAX_LANGUAGES = 1000
-MOST_COPIED_TEXTS = 1000
 
 _SHARE_STEPS = 250
+# The weight of one document. Its parts are whole numbers, so that the order of the additions does not matter.
+_FULL_WEIGHT = 1 << 16
 _WORDS = "words"
 # No word is empty, so this bin can hold the number of all words.
 _ALL_WORDS = ""
@@ -93,14 +94,15 @@ def fit_references(
     common_words: int = COMMON_WORDS,
     min_reference_words: int = MIN_REFERENCE_WORDS,
 ) -> dict[str, LanguageReference]:
-    """Learn a reference for each ``lang`` from all its documents that pass the base rules, in one pass.
+    """Learn a reference for each ``lang`` from all its documents that pass the base rules, in two passes.
 
-    Class shares are medians over the documents, which the junk among them hardly moves. The most copied texts count
-    once each, so that no flood of copies can pass for a language. A language with fewer than ``min_reference_words``
-    words gets no reference. More than `MAX_LANGUAGES` raise ``ValueError``.
+    Class shares are medians over the documents, which the junk among them hardly moves. The exact or near copies in a
+    flood share the weight of one document, so that they cannot pass for a language. A language with fewer than
+    ``min_reference_words`` words gets no reference. More than `MAX_LANGUAGES` raise ``ValueError``.
     """
-    keys = ["lang", "histogram", "bin"]
-    counts = sum_counts(_without_floods(docs), partial(_count_bins, rules=rules), keys)
+    texts = docs.select(readable_text(), _declared(docs))
+    count = partial(_count_bins, floods=find_floods(texts, MAX_LANGUAGES), rules=rules)
+    counts = sum_counts(texts, count, ["lang", "histogram", "bin"])
     # Only words compete for a rank. Its limit is applied before the shuffle too, so no task gets a whole vocabulary.
     rivals = Window.partitionBy("lang", "histogram", F.when(F.col("histogram") != _WORDS, F.col("bin")))
     rank = F.row_number().over(rivals.orderBy(F.desc("count"), "bin"))
@@ -109,7 +111,7 @@ def fit_references(
     languages = (
         bins.groupBy("lang")
         .agg(ranked.alias("bins"), F.max("count").alias("words"))
-        .where(F.col("words") >= min_reference_words)
+        .where(F.col("words") >= min_reference_words * _FULL_WEIGHT)
         .take(MAX_LANGUAGES + 1)
     )
     if len(languages) > MAX_LANGUAGES:
@@ -132,18 +134,6 @@ def _declared(docs: DataFrame) -> Column:
     return F.coalesce(lang, F.lit(UNDECLARED)).alias("lang")
 
 
-def _without_floods(docs: DataFrame) -> DataFrame:
-    rows = docs.select(*key_columns(), readable_text(), _declared(docs))
-    floods = (
-        rows.groupBy("digest")
-        .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
-        .where("copies > 1")
-        .orderBy(F.desc("copies"), "digest")
-        .limit(MOST_COPIED_TEXTS)
-    )
-    return rows.join(F.broadcast(floods), "digest", "left").where("id = coalesce(first_id, id)").select("text", "lang")
-
-
 def _verdict(docs: DataFrame, references: References | None, rules: QualityRules) -> Column:
     references = fit_references(docs, rules) if references is None else references
     judge = partial(_judge, references=dict(sorted(references.items())), rules=rules)
@@ -180,24 +170,25 @@ def _common_word_counts(words: Words, n_words: np.ndarray, common: list[str]) ->
     return np.bincount(words.rows * width + bins[words.codes], minlength=len(n_words) * width).reshape(-1, width)
 
 
-def _count_bins(batch: pa.RecordBatch, rules: QualityRules) -> pa.Table:
+def _count_bins(batch: pa.RecordBatch, floods: Floods, rules: QualityRules) -> pa.Table:
     def table(lang: str, histogram: str, bins: pa.Array, counts: np.ndarray) -> pa.Table:
         names = {"lang": pa.repeat(lang, len(bins)), "histogram": pa.repeat(histogram, len(bins))}
-        return pa.table(names | {"bin": bins.cast(pa.string()), "count": counts}).filter(counts > 0)
+        return pa.table(names | {"bin": bins.cast(pa.string()), "count": counts.astype(np.int64)}).filter(counts > 0)
 
     words = Words.of(batch["text"])
     passed = ~_base_rules(words, len(batch), rules)[2]
+    weights = passed * (_FULL_WEIGHT // flood_sizes(words, batch["lang"].to_pylist(), floods))
     classes = _class_counts(batch["text"])
     steps = np.rint(_SHARE_STEPS * classes / classes.sum(axis=1, keepdims=True).clip(1)).astype(np.int64)
     langs, tables = batch["lang"].dictionary_encode(), []
     for code, lang in enumerate(langs.dictionary.to_pylist()):
-        chosen = passed & (langs.indices.to_numpy() == code)
-        counts = np.bincount(words.codes[chosen[words.rows]], minlength=len(words.spellings))
+        own = weights * (langs.indices.to_numpy() == code)
+        counts = np.bincount(words.codes, own[words.rows], len(words.spellings))
         tables.append(table(lang, _WORDS, words.spellings, counts))
         tables.append(table(lang, _WORDS, pa.array([_ALL_WORDS]), counts.sum(keepdims=True)))
-        for name, column in zip(CHARACTER_CLASSES, steps[chosen].T):
-            bins, counts = np.unique(column, return_counts=True)
-            tables.append(table(lang, name, pa.array(bins), counts))
+        for name, column in zip(CHARACTER_CLASSES, steps.T):
+            counts = np.bincount(column, own)
+            tables.append(table(lang, name, pa.array(np.arange(len(counts))), counts))
     return pa.concat_tables(tables)
 
 

@@ -1,9 +1,11 @@
+import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from echosift.llm.floods import find_floods
 from echosift.llm.quality import QualityRules, assess_quality, drop_low_quality, fit_references, jensen_shannon
 from tests.llm.corpus import odd_rows, prose, table, with_clashing_columns, words
 
@@ -57,6 +59,30 @@ def test_a_flood_of_one_junk_text_does_not_become_the_reference(spark):
     assert sorted(row.doc_id for row in drop_low_quality(docs).collect()) == [row[0] for row in CLEAN]
 
 
+@pytest.mark.parametrize("edits", [0, 2])
+def test_a_flood_of_near_copies_without_ids_does_not_become_the_reference(spark, edits):
+    # An advertisement, made up for the test.
+    draw = random.Random(edits)
+    spam = draw.choices([f"offer{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"], k=300)
+
+    def near_copy(number: int) -> str:
+        changed = draw.sample(range(len(spam)), edits)
+        return " ".join(f"town{number}" if place in changed else word for place, word in enumerate(spam))
+
+    docs = table(spark, [*CLEAN, *((None, near_copy(number)) for number in range(200))])
+
+    assert Counter(row.doc_id for row in drop_low_quality(docs).collect()) == Counter(row[0] for row in CLEAN)
+
+
+def test_copies_are_a_flood_by_their_share_of_their_own_language(spark):
+    many = [(seed, prose(seed), "aa") for seed in [*range(500), 0, 0, *[1] * 20]]
+    few = [(seed, prose(seed, lang="bb"), "bb") for seed in [*range(20), 0, 0]]
+
+    floods = find_floods(table(spark, [*many, *few, *[(0, "too short", "cc")] * 5]), max_languages=3)
+
+    assert {(lang, copies) for (lang, _), copies in floods.items()} == {("aa", 21), ("bb", 3)}
+
+
 def test_references_of_a_trusted_corpus_spare_texts_too_short_to_judge(spark):
     references = fit_references(table(spark, CLEAN))
     docs = table(spark, [(1, "$$$ 123 !!!"), (2, JUNK[100])]).drop("lang")
