@@ -53,26 +53,36 @@ def list_files(spark: SparkSession, path: str) -> Iterator[FileStatus]:
                 yield FileStatus(entry.getPath().toString(), entry.getLen(), modified_at)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read one small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return stream.readAllBytes().decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one UTF-8 file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one JSON document."""
     write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False) + "\n")
