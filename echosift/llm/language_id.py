@@ -15,18 +15,20 @@ import numpy as np
 import pyarrow as pa
 import regex
 from numpy.random import Generator
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from echosift.llm.batches import per_text, readable_text, struct_of
 from echosift.llm.learning import add_to_rows, log_probability, loss_gradient, softmax
+from echosift.llm.model_files import load_model, save_model
 from echosift.llm.text import CLASS_CODES, character_classes, code_points
 from echosift.session import materialize_as_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 
+_MODEL_KIND = "language_identifier"
 _LONGEST_SUBWORD = 4
 _PIECE_CHARS = 1 << 16
 # Examples are cut to these numbers of subwords, from one short word to a sentence, so short texts are learned too.
@@ -87,6 +89,15 @@ class LanguageIdentifier:
             model._descend(examples[~held_back], labels[~held_back], training, random)
         return model._calibrated(examples[held_back], labels[held_back], training) if held_back.any() else model
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The classifier that `save` left in the folder ``path``."""
+        return cls(**load_model(spark, path, _MODEL_KIND))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the classifier and its calibration in the folder ``path``."""
+        save_model(spark, path, _MODEL_KIND, vars(self))
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, the likeliest language ``lang_pred``, its probability ``score`` and ``accepted``.
 

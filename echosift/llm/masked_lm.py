@@ -7,7 +7,7 @@ by iterative parameter mixing: in each phase every task descends on its own shar
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.random import Generator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echosift.llm.batches import (
@@ -29,10 +29,12 @@ from echosift.llm.batches import (
     text_slices,
 )
 from echosift.llm.documents import KEY, deal, key_columns
+from echosift.llm.model_files import load_model, save_model
 from echosift.llm.text import Words
 from echosift.llm.window_network import WindowNetwork
 from echosift.session import materialize_as_table
 
+_MODEL_KIND = "masked_language_model"
 _BYTES = 256
 _WORD_START = _BYTES
 _SPELLING_SHAPE = (2, _BYTES, _BYTES + 1)
@@ -85,6 +87,17 @@ class MaskedLanguageModel:
             model = replace(model, parameters=model.parameters + change.astype(np.float32))
         return model
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that `save` left in the folder ``path``."""
+        fields = load_model(spark, path, _MODEL_KIND)
+        return cls(WindowNetwork(**fields.pop("network")), pa.array(fields.pop("vocabulary"), pa.string()), **fields)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in the folder ``path``."""
+        plain = {"network": asdict(self.network), "vocabulary": self.vocabulary.to_pylist()}
+        save_model(spark, path, _MODEL_KIND, vars(self) | plain)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, their summed ``log_likelihood`` and the ``pseudo_perplexity``.
 

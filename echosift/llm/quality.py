@@ -14,11 +14,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from echosift.llm.batches import per_text, readable_text, struct_of, sum_counts
 from echosift.llm.floods import Floods, find_floods, flood_sizes
+from echosift.llm.model_files import load_model, save_model
 from echosift.llm.text import CHARACTER_CLASSES, Words, character_classes, code_points
 
 SYMBOLS = b"#*$%&|<>"
@@ -27,6 +28,7 @@ COMMON_WORDS = 24
 MIN_REFERENCE_WORDS = 2000
 MAX_LANGUAGES = 1000
 
+_MODEL_KIND = "language_references"
 _SHARE_STEPS = 250
 # The weight of one document. Its parts are whole numbers, so that the order of the additions does not matter.
 _FULL_WEIGHT = 1 << 16
@@ -119,6 +121,22 @@ def fit_references(
     return {language.lang: _reference(language.bins, common_words) for language in languages}
 
 
+def save_references(spark: SparkSession, references: References, path: str) -> None:
+    """Store references in the folder ``path``, to hold other corpora against the one that they were learned from."""
+    plain = {
+        lang: [classes.tolist(), common, words.tolist()] for lang, (classes, common, words) in references.items()
+    }
+    save_model(spark, path, _MODEL_KIND, plain)
+
+
+def load_references(spark: SparkSession, path: str) -> dict[str, LanguageReference]:
+    """The references that `save_references` left in the folder ``path``."""
+    return {
+        lang: LanguageReference(np.array(classes), common, np.array(words))
+        for lang, (classes, common, words) in load_model(spark, path, _MODEL_KIND).items()
+    }
+
+
 def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """The distance, from 0 to 1, of each row of ``counts`` from the distribution ``shares``."""
 
