@@ -80,6 +80,23 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     return map_batches(pools, pack, ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"]))
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
+    """One row for each sequence of `pack_documents`, as a trainer reads it.
+
+    ``ids`` are those of its pieces in order, padded with ``pad_id`` to the ``window``. ``lengths`` says where attention
+    has to stop and where the padding starts, and ``doc_ids``, null where a document has none, whose the pieces are.
+    Other columns are ignored, and no rows give no rows.
+    """
+    place = ["step_id", "rank", "sequence_id", "window"]
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
+    sequences = pieces.groupBy(*place).agg(in_order.alias("pieces"))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, own: F.concat(before, own))
+    padded = F.rpad(ids, (F.col("window") * ID_TYPE.itemsize).cast("int"), F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    return sequences.select(
+        *place, padded.alias("ids"), F.col("pieces.length").alias("lengths"), F.col("pieces.doc_id").alias("doc_ids")
+    )
+
+
 def fill_windows(lengths: list[int], tiers: tuple[int, ...]) -> dict[int, list[list[Piece]]]:
     """The sequences of each tier for documents of these lengths. Only the last one made can have room left."""
     waiting: list[list[Piece]] = [[] for _ in tiers]

@@ -11,7 +11,15 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from echosift.llm import tokens
-from echosift.llm.packing import Packing, Piece, attention_cost, balance_steps, fill_windows, pack_documents
+from echosift.llm.packing import (
+    Packing,
+    Piece,
+    assemble_sequences,
+    attention_cost,
+    balance_steps,
+    fill_windows,
+    pack_documents,
+)
 from tests.llm.corpus import odd_rows, prose, table, with_clashing_columns
 
 AWKWARD = st.sampled_from([" ", "\n", "'s", "İ", "Σ", "́", "̣", " ", "\x1c", "ᄀ", "ᅡ", "<|endoftext|>"])
@@ -104,3 +112,20 @@ def test_pieces_restore_the_documents_and_tile_the_sequences(spark, tokenizer_fi
 
 def test_no_rows_give_no_rows(spark, tokenizer_file):
     assert pack_documents(table(spark, []), str(tokenizer_file)).collect() == []
+
+
+def test_sequences_hold_their_pieces_in_order_and_then_padding(spark, tokenizer_file):
+    pieces = pack_documents(table(spark, odd_rows()), str(tokenizer_file)).cache()
+    expected = defaultdict(list)
+    for piece in pieces.orderBy("offset").collect():
+        expected[piece.sequence_id].append(piece)
+
+    sequences = assemble_sequences(pieces.orderBy("length"), pad_id=7).collect()
+
+    assert sorted(sequence.sequence_id for sequence in sequences) == sorted(expected)
+    assert any(sum(sequence.lengths) < sequence.window for sequence in sequences)
+    for sequence in sequences:
+        own, padding = expected[sequence.sequence_id], np.full(sequence.window - sum(sequence.lengths), 7, "<u4")
+        assert sequence.ids == b"".join(piece.ids for piece in own) + padding.tobytes()
+        assert list(zip(sequence.doc_ids, sequence.lengths)) == [(piece.doc_id, piece.length) for piece in own]
+    assert assemble_sequences(pieces.limit(0)).collect() == []
