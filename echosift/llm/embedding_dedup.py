@@ -4,6 +4,8 @@ Between unit vectors a least cosine is a greatest distance, epsilon. The vectors
 that width on the leading principal axes, and the sequence is joined with itself recursively: two intervals whose
 bounding boxes lie more than epsilon apart are skipped, and the others are split. Projecting never lengthens a distance,
 so no link is lost. Spark joins intervals down to blocks of bounded size, and a task goes on within a pair of blocks.
+The pairs between two runs of 16 blocks form a *tile*. A block travels once for each tile, not for each pair, and a tile
+yields one row for each linked vector, so a crowd of near copies never lists its pairs.
 
 How much is skipped depends on the data. Vectors that spread evenly over all directions leave most blocks of a label
 within reach of each other, and then the work is quadratic, though still spread evenly over the tasks.
@@ -11,7 +13,8 @@ within reach of each other, and then the work is quadratic, though still spread
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +28,7 @@ from echosift.llm.batches import Batches, map_batches, runs_of, sum_arrays
 from echosift.llm.groups import name_groups
 from echosift.operators.components import least_reachable
 from echosift.operators.skew import lookup_join
-from echosift.session import materialize_as_table
+from echosift.session import materialize_as_table, shuffle_partitions
 
 MIN_COSINE = 0.98
 GRID_AXES = 16
@@ -33,8 +36,8 @@ BLOCK_VALUES = 1 << 17
 # The axes are found among this many leading components. Any axes give the same links.
 MAX_AXIS_WIDTH = 1024
 
-_FAN_OUT_BITS = 5
-_LEAF_VECTORS = 128
+_FAN_OUT_BITS = 4
+_LEAF_VECTORS = 256
 _ROUNDING_SLACK = 1e-9
 _BLOCK_SCHEMA = """scope string, part long, place long, low array<double>, high array<double>,
     nodes binary, copies binary, units binary"""
@@ -52,6 +55,12 @@ class _Grid(NamedTuple):
         return units[:, : len(self.axes)] @ self.axes[: units.shape[1]]
 
 
+class _Leaf(NamedTuple):
+    rows: slice
+    columns: slice
+    close: np.ndarray
+
+
 def embedding_groups(
     vectors: DataFrame, min_cosine: float = MIN_COSINE, grid_axes: int = GRID_AXES, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
@@ -161,14 +170,24 @@ def _in_blocks(batches: Batches, block_values: int) -> Batches:
 
 
 def _join_blocks(blocks: DataFrame, grid: _Grid) -> DataFrame:
-    """For each pair of blocks in reach and each vector ``b`` with ``links`` there, a vector ``a`` of the same group."""
+    """For each tile and each vector ``b`` with ``links`` there, a vector ``a`` of the same group."""
+    tiles = _tiles(blocks, grid).repartition("tile").sortWithinPartitions("tile", "number")
+    return map_batches(tiles, partial(_link_tiles, grid=grid), "a long, b long, place long, links long")
+
+
+def _tiles(blocks: DataFrame, grid: _Grid) -> DataFrame:
+    """Each block once for each ``tile`` that needs it, with its ``partners`` there from its own ``number`` on."""
     parts, places = (1 + (value or 0) for value in blocks.agg(F.max("part"), F.max("place")).first())
     blocks = blocks.withColumn("number", F.col("part") * places + F.col("place"))
-    pairs = _close_blocks(blocks.select("scope", "number", "low", "high"), parts * places, grid)
-    for side, name in (("a", "left"), ("b", "right")):
-        content = blocks.select("scope", F.col("number").alias(side), F.struct("nodes", "copies", "units").alias(name))
-        pairs = pairs.join(content, ["scope", side])
-    return map_batches(pairs, partial(_link_block_pairs, grid=grid), "a long, b long, place long, links long")
+    tile = F.concat_ws(":", *(F.shiftright(side, _FAN_OUT_BITS) for side in "ab"), "scope")
+    return (
+        _close_blocks(blocks.select("scope", "number", "low", "high"), parts * places, grid)
+        .withColumn("number", F.explode(F.array("a", "b")))
+        .groupBy("scope", "number", tile.alias("tile"))
+        .agg(F.collect_set(F.when(F.col("number") == F.col("a"), F.col("b"))).alias("partners"))
+        .join(blocks, ["scope", "number"])
+        .select("tile", "number", "partners", "nodes", "copies", "units")
+    )
 
 
 def _close_blocks(boxes: DataFrame, numbers: int, grid: _Grid) -> DataFrame:
@@ -178,50 +197,68 @@ def _close_blocks(boxes: DataFrame, numbers: int, grid: _Grid) -> DataFrame:
     gap = F.expr(" + ".join(f"pow(greatest(low_a[{i}] - high_b[{i}], low_b[{i}] - high_a[{i}], 0), 2)" for i in axes))
     pairs = boxes.select("scope", *(F.lit(0).cast("long").alias(side) for side in "ab")).distinct()
     for shift in reversed(range(0, numbers.bit_length(), _FAN_OUT_BITS)):
-        intervals = boxes.groupBy("scope", F.shiftright("number", shift)).agg(low, high)
+        intervals = boxes.groupBy("scope", F.shiftright("number", shift)).agg(low, high) if shift else boxes
         pairs = pairs.toDF("scope", "parent_a", "parent_b")
         for side in "ab":
             children = intervals.toDF("scope", side, f"low_{side}", f"high_{side}")
             children = children.withColumn(f"parent_{side}", F.shiftright(side, _FAN_OUT_BITS))
             pairs = pairs.join(children, ["scope", f"parent_{side}"])
         pairs = pairs.where((F.col("a") <= F.col("b")) & (gap <= grid.epsilon**2)).select("scope", "a", "b")
+        if shift:
+            # Otherwise all pairs of a scope would grow in the task that holds its first.
+            pairs = pairs.repartition(shuffle_partitions(boxes.sparkSession), "scope", "a", "b")
     return pairs
 
 
-def _link_block_pairs(batches: Batches, grid: _Grid) -> Batches:
-    for batch in batches:
-        for row in range(len(batch)):
-            (pair,) = batch[row : row + 1].to_pylist()
-            sides = [pair["left"]] if pair["a"] == pair["b"] else [pair["left"], pair["right"]]
-            nodes, copies, units = (
-                np.frombuffer(b"".join(side[name] for side in sides), kind)
-                for name, kind in (("nodes", np.int64), ("copies", np.int64), ("units", np.float64))
-            )
-            first, last = (len(pair[name]["nodes"]) // nodes.itemsize for name in ("left", "right"))
-            whole = range(len(nodes))
-            a, b = _join_intervals(units.reshape(len(nodes), -1), whole[:first], whole[-last:], grid)
-            links = (np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))).astype(np.int64)
-            roots = nodes[least_reachable(len(nodes), a, b)]
-            found = pa.record_batch({"a": roots, "b": nodes, "place": np.full(len(nodes), pair["a"]), "links": links})
-            yield found.filter(links > 0)
-
-
-def _join_intervals(units: np.ndarray, first: range, second: range, grid: _Grid) -> np.ndarray:
-    """The linked places, each pair once, of two intervals that are the same or disjoint."""
+def _link_tiles(batches: Batches, grid: _Grid) -> Batches:
+    for _, run in runs_of(batches, "tile"):
+        blocks = [block for batch in run for block in batch.to_pylist()]
+        nodes, copies, units = (
+            np.frombuffer(b"".join(block[name] for block in blocks), kind)
+            for name, kind in (("nodes", np.int64), ("copies", np.int64), ("units", np.float64))
+        )
+        ends = pairwise(accumulate((len(block["nodes"]) // nodes.itemsize for block in blocks), initial=0))
+        intervals = {block["number"]: range(*own) for block, own in zip(blocks, ends)}
+        pairs = [(intervals[block["number"]], intervals[other]) for block in blocks for other in block["partners"]]
+        links, roots = _tally(_join_intervals(units.reshape(len(nodes), -1), pairs, grid), copies)
+        place = np.full(len(nodes), blocks[0]["number"])
+        yield pa.record_batch({"a": nodes[roots], "b": nodes, "place": place, "links": links}).filter(links > 0)
+
+
+def _join_intervals(units: np.ndarray, pairs: list[tuple[range, range]], grid: _Grid) -> Iterator[_Leaf]:
+    """The leaves that hold a link, each link once, of pairs of intervals that are the same or disjoint."""
     points = grid.project(units)
 
-    def join(a: range, b: range) -> Iterator[np.ndarray]:
-        left, right = points[a.start : a.stop], points[b.start : b.stop]
-        gaps = np.maximum(left.min(axis=0) - right.max(axis=0), right.min(axis=0) - left.max(axis=0))
-        if np.linalg.norm(gaps.clip(0)) > grid.epsilon:
-            return
-        if max(len(a), len(b)) <= _LEAF_VECTORS:
-            close = units[a.start : a.stop] @ units[b.start : b.stop].T >= grid.min_cosine
-            yield np.argwhere(np.triu(close, 1) if a == b else close) + (a.start, b.start)
-            return
-        a, b = sorted((a, b), key=len, reverse=True)
-        front, back = a[: len(a) // 2], a[len(a) // 2 :]
-        for halves in [(front, front), (front, back), (back, back)] if a == b else [(front, b), (back, b)]:
-            yield from join(*halves)
-
-    return np.concatenate([np.empty((0, 2), np.int64), *join(first, second)]).T
+    @cache
+    def box(interval: range) -> tuple[np.ndarray, np.ndarray]:
+        inside = points[interval.start : interval.stop]
+        return inside.min(axis=0), inside.max(axis=0)
+
+    pending = list(pairs)
+    while pending:
+        a, b = sorted(pending.pop(), key=len, reverse=True)
+        (low_a, high_a), (low_b, high_b) = box(a), box(b)
+        if np.linalg.norm(np.maximum(low_a - high_b, low_b - high_a).clip(0)) > grid.epsilon:
+            continue
+        if len(a) > _LEAF_VECTORS:
+            front, back = a[: len(a) // 2], a[len(a) // 2 :]
+            pending += [(front, front), (front, back), (back, back)] if a == b else [(front, b), (back, b)]
+            continue
+        rows, columns = slice(a.start, a.stop), slice(b.start, b.stop)
+        close = units[rows] @ units[columns].T >= grid.min_cosine
+        close = np.triu(close, 1) if a == b else close
+        if close.any():
+            yield _Leaf(rows, columns, close)
+
+
+def _tally(leaves: Iterator[_Leaf], copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place, the copies of all places linked with it, and the least place that links lead to."""
+    links, roots = np.zeros(len(copies), np.int64), np.arange(len(copies))
+    for rows, columns, close in leaves:
+        links[rows] += close @ copies[columns]
+        links[columns] += copies[rows] @ close
+        # In a crowd nearly every link joins two places that are in one group already.
+        a, b = np.nonzero(close & (roots[rows, None] != roots[columns]))
+        if len(a):
+            roots = least_reachable(len(roots), roots[rows][a], roots[columns][b])[roots]
+    return links, roots

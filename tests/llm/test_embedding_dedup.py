@@ -4,7 +4,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from echosift.llm.embedding_dedup import _blocks, _close_blocks, _Grid, embedding_groups
+from echosift.llm.embedding_dedup import _blocks, _close_blocks, _Grid, _join_blocks, _tiles, embedding_groups
+from echosift.session import materialize_as_table
 from tests.llm.corpus import components, frame, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -46,6 +47,18 @@ def test_distant_blocks_are_never_paired(spark):
     assert _close_blocks(blocks, 800, grid).count() < 0.35 * blocks.count() ** 2 / 2
 
 
+def test_a_crowd_travels_and_is_reported_by_tile_not_by_pair(spark):
+    crowd = [("all", place, 1, [1.0, place / 1e4]) for place in range(640)]
+    grid = _Grid(np.eye(2), 0.98)
+    rows = frame(spark, crowd, "scope string, node long, copies long, vector array<double>")
+    blocks = materialize_as_table(_blocks(rows, grid, 20))
+
+    found = _join_blocks(blocks, grid).toPandas().groupby("b").links
+
+    assert _tiles(blocks, grid).count() <= 6 * blocks.count() and found.count().max() <= 6
+    assert found.sum().tolist() == [len(crowd) - 1] * len(crowd)
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     alone = [(10 + place, vector, 1) for place, vector in enumerate(unusable * 2)]
