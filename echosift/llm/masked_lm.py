@@ -6,6 +6,7 @@ spelled backwards by a model of byte pairs, so gibberish costs more than a plaus
 by iterative parameter mixing: in each phase every task descends on its own shards, and the results are averaged.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -164,11 +165,10 @@ class MaskedLanguageModel:
         spelled = np.bincount(owners, self.spelling[pairs], len(tokens))
         logs = np.where(tokens < _RARE_CLASSES, spelled, 0.0)[words.codes]
         sequence, places = self._sequence(words, tokens)
-        offsets = self.network.offsets
-        for start in range(0, len(places), _SCORED_AT_ONCE):
-            part = slice(start, start + _SCORED_AT_ONCE)
-            neighbours = sequence[places[part, None] + offsets]
-            logs[part] += self.network.log_probabilities(self.parameters, neighbours, sequence[places[part]])
+        # Matrix products round differently for some shapes, so the last lot is filled up to the size of the others.
+        lots = np.resize(places, (math.ceil(len(places) / _SCORED_AT_ONCE), _SCORED_AT_ONCE))
+        predict, offsets = partial(self.network.log_probabilities, self.parameters), self.network.offsets
+        logs += np.ravel([predict(sequence[lot[:, None] + offsets], sequence[lot]) for lot in lots])[: len(places)]
         return struct_of(
             n_tokens=np.bincount(words.rows, minlength=len(texts)),
             log_likelihood=np.bincount(words.rows, logs, len(texts)).astype(float),

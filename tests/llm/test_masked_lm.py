@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from echosift.llm.masked_lm import MaskedLanguageModel, Training
@@ -68,7 +69,15 @@ def test_a_score_is_that_of_the_whole_text_alone(spark, model):
 
     assert [row.n_tokens for row in result] == [len(words(row[1])) for row in rows]
     assert {row[1:] for row in result[:3]} == {(0, 0.0, None)}
-    assert result[-1] == pytest.approx(model.score(table(spark, rows[-1:])).first(), rel=1e-5)
+    assert result[-1] == model.score(table(spark, rows[-1:])).first()
+
+
+def test_a_score_does_not_depend_on_the_place_of_its_text_in_a_batch(model):
+    texts = pa.array([" ".join(in_order(length, length)) for length in range(100)])
+
+    alone = [model._sums(texts[row : row + 1])[0].as_py() for row in range(len(texts))]
+
+    assert model._sums(texts).to_pylist() == alone
 
 
 def test_the_model_does_not_depend_on_the_order_of_rows(spark, model):
