@@ -123,9 +123,7 @@ def fit_references(
 
 def save_references(spark: SparkSession, references: References, path: str) -> None:
     """Store references in the folder ``path``, to hold other corpora against the one that they were learned from."""
-    plain = {
-        lang: [classes.tolist(), common, words.tolist()] for lang, (classes, common, words) in references.items()
-    }
+    plain = {lang: [classes.tolist(), common, words.tolist()] for lang, (classes, common, words) in references.items()}
     save_model(spark, path, _MODEL_KIND, plain)
 
 
