@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from echosift.llm.line_dedup import drop_repeated_lines
 from echosift.llm.mixing import MixTarget, draw_mixture
+from echosift.llm.packing import assemble_sequences
 from echosift.llm.quality import drop_low_quality
 from echosift.llm.queries import checksummed_pieces
 from echosift.llm.simhash import drop_near_duplicates
@@ -78,13 +79,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
-    """Run the pipeline and store the packed pieces."""
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and store the packed pieces, or the sequences that they make up."""
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the pieces, as Parquet")
-    arguments = parser.parse_args()
-    run(get_session(), arguments.data_dir).write.parquet(arguments.output)
+    parser.add_argument("output", help="a new folder for the result, as Parquet")
+    parser.add_argument("--sequences", action="store_true", help="write a row per padded sequence, not per piece")
+    arguments = parser.parse_args(argv)
+    pieces = run(get_session(), arguments.data_dir)
+    (assemble_sequences(pieces) if arguments.sequences else pieces).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
