@@ -113,3 +113,13 @@ def test_the_pipeline_takes_odd_tables(spark, tmp_path, rows, packed):
     ids = {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()}
 
     assert packed <= ids <= {row[0] for row in rows[3:-1]}
+
+
+def test_the_command_line_stores_padded_sequences(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "get_session", lambda: spark)
+
+    corpus_pipeline.main([small_dir, str(tmp_path / "packed"), "--sequences"])
+
+    sequences = spark.read.parquet(str(tmp_path / "packed")).collect()
+    assert all(len(sequence.ids) == 4 * sequence.window for sequence in sequences)
+    assert sum(sum(sequence.lengths) for sequence in sequences) > 0.95 * sum(sequence.window for sequence in sequences)
