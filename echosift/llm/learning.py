@@ -5,13 +5,13 @@ import numpy as np
 
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Probabilities along the last axis."""
-    odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
+    odds = np.exp(logits - _largest(logits))
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
 def log_probability(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each row, the logarithm of the softmax at its target."""
-    shifted = logits - logits.max(axis=1, keepdims=True)
+    shifted = logits - _largest(logits)
     chosen = shifted[np.arange(len(targets)), targets]
     return chosen - np.log(np.exp(shifted, out=shifted) @ np.ones(logits.shape[1], logits.dtype))
 
@@ -27,3 +27,8 @@ def add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None
     """``table[rows] += values``, where a row that is named twice gets both."""
     places = rows[..., None].astype(np.int64) * table.shape[1] + np.arange(table.shape[1])
     np.add.at(table.reshape(-1), places.ravel(), np.broadcast_to(values, places.shape).astype(table.dtype).ravel())
+
+
+def _largest(logits: np.ndarray) -> np.ndarray:
+    # Over short rows NumPy's argmax is several times faster than its max.
+    return np.take_along_axis(logits, logits.argmax(axis=-1, keepdims=True), axis=-1)
