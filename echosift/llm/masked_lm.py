@@ -1,9 +1,11 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020): each word is predicted from both sides.
 
-The model is learned from the whole corpus. Words are counted over all documents, and the most frequent get a token
-each. Any other word is predicted as a class, made of its last byte and whether it starts with a capital, and is then
-spelled backwards by a model of byte pairs, so gibberish costs more than a plausible rare word. The network is trained
-by iterative parameter mixing: in each phase every task descends on its own shards, and the results are averaged.
+The model is learned from the whole corpus and keeps every word of it. The most frequent words get a token each, as many
+as it takes to cover a share of the running text, and the network grows to hold them. Any other word is predicted as a
+class, made of its last byte and whether it starts with a capital, and then within the class by its count, which stays
+in a distributed table. Each class keeps a share for words that were never seen (Witten and Bell, 1991). Only those are
+spelled, backwards, by a model of byte pairs. The network is trained by iterative parameter mixing: in each phase every
+task descends on its own shards, and the results are averaged.
 """
 
 import math
@@ -16,11 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.random import Generator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echosift.llm.batches import (
     Batches,
+    map_batches,
     per_text,
     readable_text,
     runs_of,
@@ -33,6 +36,7 @@ from echosift.llm.documents import KEY, deal, key_columns
 from echosift.llm.model_files import load_model, save_model
 from echosift.llm.text import Words
 from echosift.llm.window_network import WindowNetwork
+from echosift.operators.skew import lookup_join
 from echosift.session import materialize_as_table
 
 _MODEL_KIND = "masked_language_model"
@@ -44,13 +48,17 @@ _EDGE = _RARE_CLASSES
 _FIRST_WORD = _EDGE + 1
 _LONGEST_TOKEN_BYTES = 64
 _SCORED_AT_ONCE = 1024
-# Changes are added up as whole multiples of this, so that the order of the additions does not matter.
-_RESOLUTION = 2.0**-8
+_PARAMETERS_PER_BLOCK = 2048
+# Logarithms are added up as whole multiples of this, so that the order of the additions does not matter.
+_RESOLUTION = 2.0**-24
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is trained. In each epoch every document is read once, with ``mask_rate`` of its words masked."""
+    """How the model is trained. In each epoch every document is read once, with ``mask_rate`` of its words masked.
+
+    Words that recur get tokens, the most frequent first, until they make up ``coverage`` of the running text.
+    """
 
     network: WindowNetwork = WindowNetwork()
     epochs: int = 1
@@ -60,16 +68,28 @@ class Training:
     targets_per_step: int = 512
     learning_rate: float = 0.01
     seed: int = 42
+    coverage: float = 0.9
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """A trained model. Its size depends only on the shape of the network."""
+    """A trained model.
+
+    ``rare_words`` has the ``text`` and ``count`` of every word outside the vocabulary. For each class of such words,
+    ``unseen`` is the count set aside for new words, and ``class_totals`` includes it.
+    """
 
     network: WindowNetwork
     vocabulary: pa.StringArray
     spelling: np.ndarray
     parameters: np.ndarray
+    unseen: np.ndarray
+    class_totals: np.ndarray
+    rare_words: DataFrame
+
+    def __getstate__(self) -> dict:
+        """Tasks get the model without its table, which they meet in a join."""
+        return {name: value for name, value in vars(self).items() if name != "rare_words"}
 
     @classmethod
     def train(cls, docs: DataFrame, training: Training = Training()) -> Self:
@@ -83,14 +103,13 @@ class MaskedLanguageModel:
             own = own.repartition("shard").sortWithinPartitions("shard", *reversed(KEY))
             rate = training.learning_rate * (1 - phase / phases)
             descend = partial(model._changes, training=training, phase=phase, rate=rate)
-            sums = sum_arrays(own, descend, (1 + len(model.parameters),))
-            change = sums[1:] * _RESOLUTION / max(sums[0], 1)
-            model = replace(model, parameters=model.parameters + change.astype(np.float32))
+            changes = map_batches(own, descend, "start long, shard long, seen long, change binary")
+            model = replace(model, parameters=model.parameters + _mean_change(changes, len(model.parameters)))
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """The model that `save` left in the folder ``path``."""
+        """The model that `save` left in the folder ``path``, which has to stay while the model is used."""
         fields = load_model(spark, path, _MODEL_KIND)
         return cls(WindowNetwork(**fields.pop("network")), pa.array(fields.pop("vocabulary"), pa.string()), **fields)
 
@@ -106,30 +125,44 @@ class MaskedLanguageModel:
         repetitive text. Null and empty texts have no tokens, the sum 0 and a null perplexity. Repeated rows get equal
         results, other columns are ignored, and no rows give no rows.
         """
-        sums = per_text(self._sums, "n_tokens long, log_likelihood double", readable_text())
-        scores = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
+        sums = per_text(self._sums, "n_tokens long, predicted double, rare array<string>", readable_text())
+        numbered = docs.select(F.monotonically_increasing_id().alias("place"), "doc_id", sums.alias("sums"))
+        texts = materialize_as_table(numbered.select("place", "doc_id", "sums.*"))
+        uses = lookup_join(texts.select("place", F.explode("rare").alias("text")), self.rare_words, "text")
+        found = uses.groupBy("place").agg(
+            F.sum(F.rint(F.log(F.coalesce("count", F.lit(1))) / _RESOLUTION).cast("long")).alias("counted"),
+            F.array_join(F.sort_array(F.collect_list(F.when(F.isnull("count"), F.col("text")))), " ").alias("new"),
+        )
+        within = F.col("counted") * _RESOLUTION + per_text(self._spelled, "double", F.col("new"))
+        parts = texts.drop("rare").join(found.select("place", within.alias("within")), "place", "left")
+        total = F.col("predicted") + F.coalesce("within", F.lit(0.0))
+        scores = parts.orderBy("place").select("doc_id", "n_tokens", total.alias("log_likelihood"))
         return scores.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
     @classmethod
     def _counted(cls, docs: DataFrame, training: Training) -> Self:
         """The model that knows the frequencies and spellings of the corpus but nothing of context."""
-        tokens = training.network.side**2
-        if tokens <= _FIRST_WORD:
-            raise ValueError(f"The network needs more than {_FIRST_WORD} tokens to have room for words.")
         words = materialize_as_table(sum_counts(docs.select(readable_text()), _count_words, ["text"]))
-        frequent = words.where(F.octet_length("text") <= _LONGEST_TOKEN_BYTES).orderBy(F.desc("count"), "text")
-        vocabulary = pa.array([row.text for row in frequent.where("count > 1").take(tokens - _FIRST_WORD)], pa.string())
+        has_token = _has_token(words, training.coverage)
+        frequent = words.where(has_token).toArrow().sort_by([("count", "descending"), ("text", "ascending")])
+        vocabulary = frequent["text"].combine_chunks().cast(pa.string())
         pairs = int(np.prod(_SPELLING_SHAPE))
 
         def count(batches: Batches) -> Iterator[np.ndarray]:
             for batch in text_slices(batches):
                 spelled = np.bincount(_byte_pairs(batch["text"])[0], minlength=pairs)
-                yield np.append(spelled, np.bincount(_tokens(batch["text"], vocabulary), batch["count"], tokens))
+                rare = batch.filter(batch["is_rare"])
+                by_class = partial(np.bincount, _classes(rare["text"]), minlength=_RARE_CLASSES)
+                yield np.concatenate([spelled, by_class(), by_class(rare["count"])])
 
-        spelled, counts = np.split(sum_arrays(words, count, (pairs + tokens,)), [pairs])
+        sums = sum_arrays(words.withColumn("is_rare", ~has_token), count, (pairs + 2 * _RARE_CLASSES,))
+        spelled, distinct, uses = np.split(sums, [pairs, pairs + _RARE_CLASSES])
         spelled = spelled.reshape(_SPELLING_SHAPE) + 0.01
         spelling = np.log(spelled / spelled.sum(axis=2, keepdims=True)).astype(np.float32).ravel()
-        return cls(training.network, vocabulary, spelling, training.network.initial(counts, training.seed))
+        counts = np.concatenate([uses, [0], frequent["count"].to_numpy()])
+        network, unseen = training.network.sized_for(len(counts)), distinct + 1
+        parameters = network.initial(counts, training.seed)
+        return cls(network, vocabulary, spelling, parameters, unseen, uses + unseen, words.where(~has_token))
 
     def _sequence(self, words: Words, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts with edges around each, and the places of the words among them."""
@@ -138,12 +171,15 @@ class MaskedLanguageModel:
         sequence[places] = tokens[words.codes]
         return sequence, places
 
-    def _changes(self, batches: Batches, training: Training, phase: int, rate: float) -> Iterator[np.ndarray]:
-        """For each shard, the number of its targets and the change that it makes, weighted by that number."""
+    def _changes(self, batches: Batches, training: Training, phase: int, rate: float) -> Batches:
+        """For each shard, the number of its targets and, block by block, the change that it makes."""
+        starts = np.arange(0, len(self.parameters), _PARAMETERS_PER_BLOCK)
         for shard, run in runs_of(batches, "shard"):
             steps = self._masked(run, training, np.random.default_rng([training.seed, phase, shard]))
             parameters, seen = self.network.descend(self.parameters, steps, rate)
-            yield np.append(seen, np.rint((parameters - self.parameters).astype(float) * seen / _RESOLUTION))
+            blocks = [block.tobytes() for block in np.split(parameters - self.parameters, starts[1:])]
+            same = partial(np.full_like, starts)
+            yield pa.record_batch({"start": starts, "shard": same(shard), "seen": same(seen), "change": blocks})
 
     def _masked(self, run: Batches, training: Training, random: Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         offsets, size = np.append(self.network.offsets, 0), training.targets_per_step
@@ -159,11 +195,12 @@ class MaskedLanguageModel:
             yield windows[:, :-1], windows[:, -1]
 
     def _sums(self, texts: pa.Array) -> pa.StructArray:
+        """For each text, its log-likelihood if each rare word had the count 1, and those words."""
         words = Words.of(texts)
         tokens = _tokens(words.spellings, self.vocabulary)
-        pairs, owners = _byte_pairs(words.spellings)
-        spelled = np.bincount(owners, self.spelling[pairs], len(tokens))
-        logs = np.where(tokens < _RARE_CLASSES, spelled, 0.0)[words.codes]
+        is_rare, logs = (tokens < _RARE_CLASSES)[words.codes], np.zeros(len(words.codes))
+        rare, starts = words.codes[is_rare], np.searchsorted(words.rows[is_rare], np.arange(len(texts) + 1))
+        logs[is_rare] = -np.log(self.class_totals)[tokens[rare]]
         sequence, places = self._sequence(words, tokens)
         # Matrix products round differently for some shapes, so the last lot is filled up to the size of the others.
         lots = np.resize(places, (math.ceil(len(places) / _SCORED_AT_ONCE), _SCORED_AT_ONCE))
@@ -171,9 +208,47 @@ class MaskedLanguageModel:
         logs += np.ravel([predict(sequence[lot[:, None] + offsets], sequence[lot]) for lot in lots])[: len(places)]
         return struct_of(
             n_tokens=np.bincount(words.rows, minlength=len(texts)),
-            log_likelihood=np.bincount(words.rows, logs, len(texts)).astype(float),
+            predicted=np.bincount(words.rows, logs, len(texts)).astype(float),
+            rare=pa.ListArray.from_arrays(starts, words.spellings.take(rare)),
         )
 
+    def _spelled(self, texts: pa.Array) -> pa.Array:
+        """For each text of unseen words, the summed logarithms of their parts of the counts set aside."""
+        words = Words.of(texts)
+        pairs, owners = _byte_pairs(words.spellings)
+        logs = np.log(self.unseen)[_classes(words.spellings)] + np.bincount(owners, self.spelling[pairs])
+        return pa.array(np.bincount(words.rows, logs[words.codes], len(texts)).astype(float))
+
+
+def _has_token(words: DataFrame, coverage: float) -> Column:
+    """Whether a word belongs to the vocabulary. Words of equal count are taken or left together."""
+    count, fits = F.col("count"), F.octet_length("text") <= _LONGEST_TOKEN_BYTES
+    # A text of n words has fewer than sqrt(2n) different counts.
+    tiers = words.groupBy("count").agg(F.sum(count * fits.cast("long")), F.sum(count)).collect()
+    missing, least = coverage * sum(uses for *_, uses in tiers), 2
+    for least, covered, _ in sorted(tiers, reverse=True):
+        missing -= covered
+        if missing <= 0:
+            break
+    return fits & (count >= max(least, 2))
+
+
+def _mean_change(changes: DataFrame, size: int) -> np.ndarray:
+    """The shards' changes, weighted by their targets. They are added in a fixed order, so they always round alike."""
+
+    def average(batches: Batches) -> Batches:
+        for start, run in runs_of(batches, "start"):
+            total, seen = 0.0, 0
+            for row in (row for batch in run for row in batch.to_pylist()):
+                total += np.frombuffer(row["change"], np.float32).astype(float) * row["seen"]
+                seen += row["seen"]
+            yield pa.record_batch({"start": [start], "change": [(total / max(seen, 1)).astype(np.float32).tobytes()]})
+
+    ordered, change = changes.repartition("start").sortWithinPartitions("start", "shard"), np.zeros(size, np.float32)
+    for start, block in map_batches(ordered, average, "start long, change binary").collect():
+        change[start : start + _PARAMETERS_PER_BLOCK] = np.frombuffer(block, np.float32)
+    return change
+
 
 def _count_words(batch: pa.RecordBatch) -> pa.Table:
     words = Words.of(batch["text"])
@@ -188,10 +263,14 @@ def _letters(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(joined[0].as_py(), np.uint8).astype(np.int64), ends, is_capital.to_numpy()
 
 
-def _tokens(spellings: pa.Array, vocabulary: pa.StringArray) -> np.ndarray:
+def _classes(spellings: pa.Array) -> np.ndarray:
     letters, ends, is_capital = _letters(spellings)
+    return is_capital * _BYTES + letters[ends - 1]
+
+
+def _tokens(spellings: pa.Array, vocabulary: pa.StringArray) -> np.ndarray:
     places = pc.index_in(spellings, vocabulary).fill_null(-1).to_numpy()
-    return np.where(places < 0, is_capital * _BYTES + letters[ends - 1], _FIRST_WORD + places)
+    return np.where(places < 0, _classes(spellings), _FIRST_WORD + places)
 
 
 def _byte_pairs(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

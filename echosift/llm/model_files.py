@@ -1,6 +1,7 @@
 """Keeping a trained model, so that later loads of a corpus are judged just as the first was.
 
-A model is a folder with its arrays in NumPy's format and everything else in JSON. Loading it runs no stored code.
+A model is a folder with its arrays in NumPy's format, its tables in Parquet and everything else in JSON. Loading it
+runs no stored code.
 """
 
 import io
@@ -9,7 +10,7 @@ from collections.abc import Mapping
 from typing import Any
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from echosift.sources.files import read_bytes, read_text, replacing, write_bytes, write_json
 
@@ -20,12 +21,15 @@ _ARRAYS = "arrays.npz"
 def save_model(spark: SparkSession, path: str, kind: str, fields: Mapping[str, Any]) -> None:
     """Store ``fields`` in the folder ``path``. An earlier model there is replaced once the new one is complete."""
     arrays = {name: value for name, value in fields.items() if isinstance(value, np.ndarray)}
-    others = {name: value for name, value in fields.items() if name not in arrays}
+    tables = {name: value for name, value in fields.items() if isinstance(value, DataFrame)}
+    others = {name: value for name, value in fields.items() if name not in arrays | tables}
     packed = io.BytesIO()
     np.savez_compressed(packed, **arrays)
     with replacing(spark, path) as folder:
         write_bytes(spark, f"{folder}/{_ARRAYS}", packed.getvalue())
-        write_json(spark, f"{folder}/{_DESCRIPTION}", {"kind": kind, "fields": others})
+        for name, rows in tables.items():
+            rows.write.parquet(f"{folder}/{name}")
+        write_json(spark, f"{folder}/{_DESCRIPTION}", {"kind": kind, "fields": others, "tables": list(tables)})
 
 
 def load_model(spark: SparkSession, path: str, kind: str) -> dict[str, Any]:
@@ -33,4 +37,5 @@ def load_model(spark: SparkSession, path: str, kind: str) -> dict[str, Any]:
     description = json.loads(read_text(spark, f"{path}/{_DESCRIPTION}"))
     if description["kind"] != kind:
         raise ValueError(f"{path} holds a model of the kind {description['kind']}, not {kind}.")
-    return description["fields"] | dict(np.load(io.BytesIO(read_bytes(spark, f"{path}/{_ARRAYS}"))))
+    tables = {name: spark.read.parquet(f"{path}/{name}") for name in description.get("tables", [])}
+    return description["fields"] | tables | dict(np.load(io.BytesIO(read_bytes(spark, f"{path}/{_ARRAYS}"))))

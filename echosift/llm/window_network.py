@@ -1,14 +1,15 @@
 """A network that predicts a token from the tokens on both sides of it.
 
-The embeddings of the neighbours, side by side, feed one tanh layer. Tokens lie in a square table, and the network
-predicts first the row and then, given the row, the column. That is an exact distribution over all tokens for the price
-of two small softmaxes.
+The embeddings of the neighbours, side by side, feed one tanh layer. Tokens are the leaves of a tree: the network
+predicts a token's number digit by digit, each given those before it. That is an exact distribution over all tokens for
+the price of a few small softmaxes, so the work for a word grows only with the logarithm of the vocabulary.
 """
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from itertools import count
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -16,45 +17,50 @@ from echosift.llm.learning import add_to_rows, log_probability, loss_gradient
 
 # The decay rates of Adam's two moments, and the floor of its denominator.
 _MOMENTUM, _SMOOTHING, _FLOOR = 0.9, 0.999, 1e-8
+_SHARED_LAYERS = 3
 
 
 class Layers(NamedTuple):
-    """Views of one flat vector of parameters."""
+    """Views of one flat vector of parameters. A prediction uses the first three whole, and a few rows of the others."""
 
-    embeddings: np.ndarray
     hidden_weights: np.ndarray
     hidden_bias: np.ndarray
-    row_weights: np.ndarray
-    row_bias: np.ndarray
-    row_gates: np.ndarray
-    column_weights: np.ndarray
-    column_bias: np.ndarray
+    digit_weights: np.ndarray
+    embeddings: np.ndarray
+    gates: np.ndarray
+    priors: np.ndarray
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The shape of a network over ``side ** 2`` tokens that sees ``reach`` neighbours on either side."""
+    """The shape of a network over ``side ** levels`` tokens that sees ``reach`` neighbours on either side."""
 
     side: int = 64
     reach: int = 2
     embedding: int = 16
     hidden: int = 32
+    levels: int = 2
 
     @property
     def offsets(self) -> np.ndarray:
         """Where the neighbours lie. The token itself is masked."""
         return np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
 
+    def sized_for(self, tokens: int) -> Self:
+        """This network with as many levels as ``tokens`` need, and then no wider than they need."""
+        levels = next(levels for levels in count(self.levels) if max(self.side, 2) ** levels >= tokens)
+        return replace(self, levels=levels, side=next(side for side in count(2) if side**levels >= tokens))
+
     def initial(self, counts: np.ndarray, seed: int) -> np.ndarray:
         """Parameters that predict each token by its count alone, whatever its neighbours."""
         parameters = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
         layers, random = self.layers(parameters), np.random.default_rng(seed)
         layers.embeddings[:] = random.normal(0, 0.3, layers.embeddings.shape)
         layers.hidden_weights[:] = random.normal(0, len(layers.hidden_weights) ** -0.5, layers.hidden_weights.shape)
-        layers.row_gates[:] = 1
-        table = counts.reshape(self.side, self.side).T + 0.1
-        layers.row_bias[:] = np.log(table.sum(axis=1) / table.sum())
-        layers.column_bias[:] = np.log(table / table.sum(axis=1, keepdims=True))
+        layers.gates[:] = 1
+        leaves = np.pad(counts, (0, self.side**self.levels - len(counts))) + 0.1
+        table = np.vstack([leaves.reshape(-1, self.side, span).sum(axis=0).T for span in self._spans()])
+        layers.priors[:] = np.log(table / table.sum(axis=1, keepdims=True))
         return parameters
 
     def layers(self, parameters: np.ndarray) -> Layers:
@@ -64,59 +70,94 @@ class WindowNetwork:
 
     def log_probabilities(self, parameters: np.ndarray, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each target between its neighbours."""
-        columns, rows = np.divmod(targets, self.side)
-        *_, row_logits, column_logits = self._forward(self.layers(parameters), neighbours, rows)
-        return log_probability(row_logits, rows) + log_probability(column_logits, columns)
+        forks, digits = self._paths(targets)
+        *_, logits = self._forward(self.layers(parameters), neighbours, forks)
+        return log_probability(logits.reshape(-1, self.side), digits.ravel()).reshape(digits.shape).sum(axis=0)
 
     def gradient(self, parameters: np.ndarray, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability."""
-        columns, rows = np.divmod(targets, self.side)
-        layers, gradient = self.layers(parameters), np.zeros_like(parameters)
-        inputs, hidden, gates, row_logits, column_logits = self._forward(layers, neighbours, rows)
-        row_errors, column_errors = loss_gradient(row_logits, rows), loss_gradient(column_logits, columns)
-        gated_errors = column_errors @ layers.column_weights.T
-        hidden_errors = (row_errors @ layers.row_weights.T + gated_errors * gates) * (1 - hidden**2)
-        slopes = self.layers(gradient)
-        slopes.row_weights[:], slopes.row_bias[:] = hidden.T @ row_errors, row_errors.sum(axis=0)
-        slopes.hidden_weights[:], slopes.hidden_bias[:] = inputs.T @ hidden_errors, hidden_errors.sum(axis=0)
-        slopes.column_weights[:] = (hidden * gates).T @ column_errors
-        by_row = np.eye(self.side, dtype=parameters.dtype)[rows].T
-        slopes.row_gates[:], slopes.column_bias[:] = by_row @ (gated_errors * hidden), by_row @ column_errors
-        input_errors = hidden_errors @ layers.hidden_weights.T
-        add_to_rows(slopes.embeddings, neighbours, input_errors.reshape(*neighbours.shape, -1))
+        (forks, digits), gradient = self._paths(targets), np.zeros_like(parameters)
+        slopes, sums = self._slopes(self.layers(parameters), neighbours, forks, digits), self.layers(gradient)
+        for total, slope in zip(sums[:_SHARED_LAYERS], slopes):
+            total[:] = slope
+        add_to_rows(sums.embeddings, neighbours, slopes.embeddings)
+        add_to_rows(sums.gates, forks, slopes.gates)
+        add_to_rows(sums.priors, forks, slopes.priors)
         return gradient
 
     def descend(
         self, parameters: np.ndarray, steps: Iterable[tuple[np.ndarray, np.ndarray]], rate: float
     ) -> tuple[np.ndarray, int]:
-        """Take a step of Adam for each batch of neighbours and targets. Return the parameters and the targets seen."""
-        parameters, (mean, square), seen = parameters.copy(), np.zeros((2, len(parameters)), parameters.dtype), 0
+        """Take a step of Adam for each batch of neighbours and targets. Return the parameters and the targets seen.
+
+        A step moves only the rows that it used, so its cost does not follow the size of the tables. The priors stay
+        as they are: they hold the frequencies of the whole corpus, which no part of it knows better.
+        """
+        parameters, moments, seen = parameters.copy(), np.zeros((2, len(parameters)), parameters.dtype), 0
+        layers, means, squares = map(self.layers, (parameters, *moments))
         for step, (neighbours, targets) in enumerate(steps, 1):
-            # The offset keeps the moments of unused embeddings from decaying into subnormal numbers, which are slow.
-            gradient = self.gradient(parameters, neighbours, targets) + 1e-15
-            mean += (1 - _MOMENTUM) * (gradient - mean)
-            square += (1 - _SMOOTHING) * (gradient**2 - square)
+            forks, digits = self._paths(targets)
+            slopes = self._slopes(layers, neighbours, forks, digits)
+            moves = [(slice(None), slope) for slope in slopes[:_SHARED_LAYERS]]
+            moves += [_sum_by_row(neighbours, slopes.embeddings), _sum_by_row(forks, slopes.gates)]
             unbiased = math.sqrt(1 - _SMOOTHING**step) / (1 - _MOMENTUM**step)
-            parameters -= rate * unbiased * mean / (np.sqrt(square) + _FLOOR)
+            for (rows, slope), layer, mean, square in zip(moves, layers, means, squares):
+                # The offset keeps the moments from decaying into subnormal numbers, which are slow.
+                slope += 1e-15
+                mean[rows] = first = _MOMENTUM * mean[rows] + (1 - _MOMENTUM) * slope
+                square[rows] = second = _SMOOTHING * square[rows] + (1 - _SMOOTHING) * slope**2
+                layer[rows] -= rate * unbiased * first / (np.sqrt(second) + _FLOOR)
             seen += len(targets)
         return parameters, seen
 
+    def _spans(self) -> list[int]:
+        """The number of forks on each level of the tree."""
+        return [self.side**level for level in range(self.levels)]
+
     def _shapes(self) -> Layers:
         return Layers(
-            embeddings=(self.side**2, self.embedding),
             hidden_weights=(2 * self.reach * self.embedding, self.hidden),
             hidden_bias=(self.hidden,),
-            row_weights=(self.hidden, self.side),
-            row_bias=(self.side,),
-            row_gates=(self.side, self.hidden),
-            column_weights=(self.hidden, self.side),
-            column_bias=(self.side, self.side),
+            digit_weights=(self.levels, self.hidden, self.side),
+            embeddings=(self.side**self.levels, self.embedding),
+            gates=(sum(self._spans()), self.hidden),
+            priors=(sum(self._spans()), self.side),
+        )
+
+    def _paths(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each level and target, the fork that it passes and the digit that it takes there."""
+        spans = np.array(self._spans())[:, None]
+        later, earlier = np.divmod(targets, spans)
+        return spans.cumsum(axis=0) - spans + earlier, later % self.side
+
+    def _slopes(self, layers: Layers, neighbours: np.ndarray, forks: np.ndarray, digits: np.ndarray) -> Layers:
+        """The gradient of the shared layers, and for the others that of each use of a row."""
+        inputs, hidden, gates, logits = self._forward(layers, neighbours, forks)
+        errors = np.stack(list(map(loss_gradient, logits, digits)))
+        gated_errors = errors @ layers.digit_weights.swapaxes(1, 2)
+        hidden_errors = (gated_errors * gates).sum(axis=0) * (1 - hidden**2)
+        return Layers(
+            hidden_weights=inputs.T @ hidden_errors,
+            hidden_bias=hidden_errors.sum(axis=0),
+            digit_weights=(hidden * gates).swapaxes(1, 2) @ errors,
+            embeddings=(hidden_errors @ layers.hidden_weights.T).reshape(*neighbours.shape, -1),
+            gates=gated_errors * hidden,
+            priors=errors,
         )
 
     @staticmethod
-    def _forward(layers: Layers, neighbours: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(rows), -1)
+    def _forward(layers: Layers, neighbours: np.ndarray, forks: np.ndarray) -> tuple[np.ndarray, ...]:
+        inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(neighbours), -1)
         hidden = np.tanh(inputs @ layers.hidden_weights + layers.hidden_bias)
-        gates = layers.row_gates.take(rows, axis=0)
-        column_logits = (hidden * gates) @ layers.column_weights + layers.column_bias.take(rows, axis=0)
-        return inputs, hidden, gates, hidden @ layers.row_weights + layers.row_bias, column_logits
+        gates = layers.gates.take(forks, axis=0)
+        logits = (hidden * gates) @ layers.digit_weights
+        logits += layers.priors.take(forks, axis=0)
+        return inputs, hidden, gates, logits
+
+
+def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and the sum of the ``values`` of each."""
+    distinct, places = np.unique(rows, return_inverse=True)
+    sums = np.zeros((len(distinct), values.shape[-1]), values.dtype)
+    add_to_rows(sums, places.reshape(rows.shape), values)
+    return distinct, sums

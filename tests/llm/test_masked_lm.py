@@ -86,6 +86,40 @@ def test_the_model_does_not_depend_on_the_order_of_rows(spark, model):
     assert again.vocabulary == model.vocabulary and np.array_equal(again.parameters, model.parameters)
 
 
+def test_the_vocabulary_grows_with_the_corpus(spark):
+    rows = [(doc_id, " ".join(f"w{doc_id // 2}x{number}" for number in range(100))) for doc_id in range(100)]
+
+    model = MaskedLanguageModel.train(table(spark, rows), Training(phases=1))
+
+    texts = pa.array([text for _, text in rows])
+    assert len(model.vocabulary) == 5000
+    assert model._sums(texts).to_pylist() == [model._sums(texts[row : row + 1])[0].as_py() for row in range(100)]
+
+
+def test_words_without_a_token_are_scored_by_their_counts_and_only_new_ones_are_spelled(spark):
+    # These are too long for a token, and have the same byte pairs, so that only their counts tell them apart.
+    often, once, never = ("a" * before + "b" + "a" * (70 - before) for before in (10, 20, 30))
+    model = MaskedLanguageModel.train(table(spark, [*ROWS, (400, f"{often} " * 5 + f"{once} zqa xa xa")]), TRAINING)
+
+    scores = model.score(table(spark, list(enumerate([once, often, "zqa", "xa", never, "ba"])))).collect()
+
+    *seen, long_and_new, short_and_new = np.exp([row.log_likelihood - scores[0].log_likelihood for row in scores])
+    assert seen == pytest.approx([1, 5, 1, 2])
+    assert 0 < long_and_new < 1 and short_and_new != pytest.approx(long_and_new)
+    assert len(model.vocabulary) + model.rare_words.count() == len(CYCLE) + 4
+
+
+def test_a_deeper_network_starts_from_the_counts_and_stays_a_distribution():
+    network, counts = WindowNetwork(side=3).sized_for(27), np.arange(27.0)
+    batch, parameters = (np.tile([1, 2, 3, 4], (27, 1)), np.arange(27)), network.initial(counts, 0)
+
+    trained, _ = network.descend(parameters, [(batch[0][5:6], batch[1][5:6])] * 50, 0.01)
+
+    before, after = (np.exp(network.log_probabilities(each, *batch)) for each in (parameters, trained))
+    assert before == pytest.approx((counts + 0.1) / (counts + 0.1).sum(), rel=1e-5)
+    assert network.levels == 3 and after.sum() == pytest.approx(1, rel=1e-5) and after[5] > 0.9
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()[:3], odd_rows()], ids=["none", "blank", "odd"])
 def test_odd_corpora_can_be_learned_from(spark, rows):
     docs = table(spark, rows)
