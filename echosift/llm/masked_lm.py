@@ -63,7 +63,7 @@ class Training:
     network: WindowNetwork = WindowNetwork()
     epochs: int = 1
     phases: int = 4
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     shard_bytes: int = 16 << 20
     targets_per_step: int = 512
     learning_rate: float = 0.01

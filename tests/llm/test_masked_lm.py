@@ -109,6 +109,14 @@ def test_words_without_a_token_are_scored_by_their_counts_and_only_new_ones_are_
     assert len(model.vocabulary) + model.rare_words.count() == len(CYCLE) + 4
 
 
+def test_every_word_is_a_training_target_by_default(model):
+    batch = pa.record_batch({"text": [text for _, text in ROWS]})
+
+    steps = model._masked(iter([batch]), Training(), np.random.default_rng(0))
+
+    assert sum(len(targets) for _, targets in steps) == sum(len(words(text)) for _, text in ROWS)
+
+
 def test_a_deeper_network_starts_from_the_counts_and_stays_a_distribution():
     network, counts = WindowNetwork(side=3).sized_for(27), np.arange(27.0)
     batch, parameters = (np.tile([1, 2, 3, 4], (27, 1)), np.arange(27)), network.initial(counts, 0)
