@@ -18,8 +18,8 @@ from echosift.llm.simhash import drop_near_duplicates
 from echosift.session import get_session, materialize_as_table
 from echosift.sources.tables import read_table
 
-# Copies have just been removed, so none are made. Leaving out a fifth of the tokens gives room to even the sources.
-MIXTURE = MixTarget(max_epochs=1.0, budget=0.8)
+# Copies have just been removed, so none are made. Without a fixed budget, only sources above their weight lose tokens.
+MIXTURE = MixTarget(max_epochs=1.0, budget=None)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def temperature_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the sources, the large ones most.
+    """Thin out the sources that hold more than their weight of the tokens. An even corpus is kept whole.
 
     A null source is a source, a null or empty text counts as one token, and of a repeated row at most one stays.
     """

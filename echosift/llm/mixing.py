@@ -25,15 +25,20 @@ class MixTarget:
 
     ``entropy`` is that of the weights, as a fraction of the most that the number of sources allows. No source is read
     more than ``max_epochs`` times, even if the entropy then falls short. ``budget`` is a multiple of all tokens.
+
+    With the budget None, it follows from the weights, which then heed the entropy alone: each source gives its weight
+    of all tokens, or ``max_epochs`` of itself if that is less. The others are not cut down further to match a source
+    that falls short, or one stray document could shrink the whole mixture to almost nothing.
     """
 
     entropy: float = 0.99
     max_epochs: float = 4.0
-    budget: float = 1.0
+    budget: float | None = 1.0
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not 0 <= self.entropy <= 1 or not 0 < self.budget <= self.max_epochs:
+        budget = self.max_epochs if self.budget is None else self.budget
+        if not 0 <= self.entropy <= 1 or not 0 < budget <= self.max_epochs:
             raise ValueError("The entropy must lie in [0, 1], and the budget above 0 and within max_epochs.")
 
 
@@ -83,7 +88,9 @@ def _quotas(sources: DataFrame, target: MixTarget) -> DataFrame:
     shares = sources.withColumn("share", F.col("supply") / total)
     exponent = _bisect_exponent(shares, target)
     weight = F.pow("share", exponent) / (shares.agg(F.sum(F.pow("share", exponent))).first()[0] or 1.0)
-    quota = F.least(F.round(weight * target.budget * total), F.floor(F.col("supply") * target.max_epochs))
+    quota = F.least(F.round(weight * (target.budget or 1.0) * total), F.floor(F.col("supply") * target.max_epochs))
+    if target.budget is None:
+        weight = quota / (shares.agg(F.sum(quota)).first()[0] or 1.0)
     return shares.select(
         "source",
         "supply",
@@ -100,8 +107,9 @@ def _bisect_exponent(shares: DataFrame, target: MixTarget) -> float:
     """
     mass = F.pow("share", "exponent")
     entropy = F.log(F.sum(mass)) - F.sum(mass * F.log(mass)) / F.sum(mass)
-    epochs = target.budget * F.max(mass / F.col("share")) / F.sum(mass)
-    too_steep = (entropy < target.entropy * F.log(F.count("*"))) & (epochs < target.max_epochs)
+    too_steep = entropy < target.entropy * F.log(F.count("*"))
+    if target.budget is not None:
+        too_steep &= target.budget * F.max(mass / F.col("share")) / F.sum(mass) < target.max_epochs
     low, width = 0.0, 1.0
     for _ in range(_BISECTION_PASSES):
         width /= 2**_HALVINGS_PER_PASS

@@ -94,7 +94,8 @@ def test_no_address_or_phone_number_survives_and_plain_prose_is_untouched(spark,
 
 
 def test_every_stage_takes_effect_and_the_last_packs_all_that_is_left(spark, typical_dir, documents):
-    docs, sizes = documents, []
+    # The stored sources are even, so one is made large to give the mixing something to do.
+    docs, sizes = documents.withColumn("source", F.expr("if(doc_id % 2 = 0, 'large', source)")), []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == documents.dtypes
         sizes.append(docs.agg(F.count("*"), F.sum("n_chars")).first())
@@ -106,6 +107,22 @@ def test_every_stage_takes_effect_and_the_last_packs_all_that_is_left(spark, typ
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in docs.collect())
 
 
+@pytest.mark.parametrize(
+    "sizes, kept",
+    [([100, 100, 100], [100, 100, 100]), ([900, 50, 50], [404, 50, 50]), ([*[50] * 20, 1], [*[50] * 20, 1])],
+    ids=["even", "hot", "stray"],
+)
+def test_the_pipeline_thins_only_sources_above_their_weight(spark, sizes, kept):
+    # Beside two equal sources, a hot one has the weight 0.404 at 99% of the greatest entropy.
+    sources = [str(source) for source, size in enumerate(sizes) for _ in range(size)]
+    docs = table(spark, [(doc_id, "word " * 99, "aa", source) for doc_id, source in enumerate(sources)])
+
+    result = corpus_pipeline.temperature_mixing(spark, docs, "").collect()
+
+    assert Counter(int(row.source) for row in result) == dict(enumerate(kept))
+    assert len({row.doc_id for row in result}) == len(result)
+
+
 @pytest.mark.parametrize("rows, packed", [([], set()), (odd_rows(), {9003})], ids=["none", "odd"])
 def test_the_pipeline_takes_odd_tables(spark, tmp_path, rows, packed):
     with_clashing_columns(table(spark, rows)).write.parquet(table_path(tmp_path, "documents"))
