@@ -1,4 +1,7 @@
-"""Ready-made queries that run each corpus operator on a folder with ``documents``, ``embeddings`` and ``pages``."""
+"""Ready-made queries that run each corpus operator on a folder of tables.
+
+The tables are ``documents``, ``embeddings``, ``pages`` and ``benchmark``.
+"""
 
 import os
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 
 from echosift.llm.embedding_dedup import embedding_groups
 from echosift.llm.language_id import LanguageIdentifier
+from echosift.llm.lexical_search import search_documents
 from echosift.llm.line_dedup import dedup_lines
 from echosift.llm.masked_lm import MaskedLanguageModel
 from echosift.llm.mixing import mix_sources
@@ -114,6 +118,39 @@ def tiered_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return checksummed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, which is where a leaked item would turn up."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+RANKED_SEARCH_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_document, doc_id AS id, text FROM documents UNION ALL SELECT false, item_id, text FROM benchmark
+), terms AS MATERIALIZED (
+    SELECT is_document, id, term, count(*) AS tf
+    FROM (
+        SELECT is_document, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts)
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf, count(*) OVER (PARTITION BY term) AS df,
+        (sum(tf) OVER (PARTITION BY id))::BIGINT AS length, (sum(tf) OVER ())::BIGINT AS all_terms,
+        (SELECT count(DISTINCT id) FROM terms WHERE is_document) AS all_documents
+    FROM terms WHERE is_document
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * all_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * length * all_documents // all_terms))))::BIGINT AS score
+    FROM postings JOIN (SELECT id, term FROM terms WHERE NOT is_document) USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents and add ``ids_crc32``. The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``."""
     pieces = pack_documents(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))
