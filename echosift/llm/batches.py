@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from echosift.session import lend_library
 
@@ -21,7 +22,7 @@ def readable_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
-def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for a function of this library. Python workers outlive a task, so it gives its memory back."""
 
     def compute_and_release(batches: Batches) -> Batches:
