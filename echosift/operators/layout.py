@@ -19,6 +19,14 @@ def with_settled(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def table_digest(rows: DataFrame) -> str:
+    """A short text that changes with a table's columns and rows, but not with their order or partitions."""
+    values = [rows[f"`{name}`"] for name in sorted(rows.columns)]
+    # The hash passes over nulls, so it is also told where they are.
+    hashes = F.xxhash64(F.lit(str(sorted(rows.dtypes))), *values, *map(F.isnull, values))
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(hashes.cast("decimal(28, 0)"))).first())
+
+
 def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per non-null ``value`` of ``columns``, whose place among them is ``column_index``.
 

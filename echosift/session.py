@@ -88,14 +88,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like `materialize`, as a Parquet table that lasts until the application ends.
 
     A checkpoint keeps its plan's size estimate and its partitions, and both multiply with every pass of a loop that
-    joins or unites. A written table starts afresh from its real size, and can be read column by column.
+    joins or unites. A written table starts afresh from its real size, and can be read column by column. The column
+    ``partition_by`` comes last, and a filter on it opens only the files that it needs.
     """
     folder = f"{scratch_folder(rows.sparkSession, shared_folder(rows.sparkSession))}/rows"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -108,28 +108,44 @@ def staging_folder(parent: str) -> str:
 
 
 def put_in_place(spark: SparkSession, finished: str, path: str) -> None:
-    """Move a finished output to ``path``. What was there before is kept under ``_replaced`` beside it."""
+    """Move a finished output to ``path``.
+
+    What was there before is kept under ``_replaced`` beside it, and comes back if the new output cannot be moved.
+    """
+    if not exists(spark, path):
+        _move(spark, finished, path)
+        return
     parent, name = posixpath.split(path.rstrip("/"))
-    if exists(spark, path):
-        _move(spark, path, posixpath.join(parent, REPLACED_FOLDER, now_iso().replace(":", ""), name))
-    _move(spark, finished, path)
+    aside = posixpath.join(parent, REPLACED_FOLDER, now_iso().replace(":", ""), name)
+    _move(spark, path, aside)
+    try:
+        _move(spark, finished, path)
+    finally:
+        if not exists(spark, path):
+            _move(spark, aside, path)
+
+
+@contextmanager
+def appearing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden place to write a file or folder to. It appears at ``path`` once the block has succeeded."""
+    staged = staging_folder(posixpath.dirname(path.rstrip("/")))
+    yield staged
+    put_in_place(spark, staged, path)
 
 
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield the folder to write the output for ``path`` into.
 
-    An earlier output stays readable until the new one is complete, and stays in place if writing fails. Anything else
-    at ``path`` is left alone, and raises ``FileExistsError``.
+    An earlier output stays readable until the new one is complete, and a write that fails leaves nothing in the way of
+    the next. Anything else at ``path`` is left alone, and raises ``FileExistsError``.
     """
     names = list_names(spark, path)
     if OUTPUT_MARKER not in names and set(names) - _LEFT_BY_A_FAILED_WRITE:
         raise FileExistsError(f"{path} holds something other than a finished output of this library.")
-    folder = staging_folder(posixpath.dirname(path.rstrip("/"))) if exists(spark, path) else path
-    yield folder
-    write_text(spark, posixpath.join(folder, OUTPUT_MARKER), "")
-    if folder != path:
-        put_in_place(spark, folder, path)
+    with appearing(spark, path) as folder:
+        yield folder
+        write_text(spark, posixpath.join(folder, OUTPUT_MARKER), "")
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:
