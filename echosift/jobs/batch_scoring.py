@@ -8,7 +8,7 @@ from echosift.operators.metrics import prediction_summary
 from echosift.session import materialize
 from echosift.sources.datasets import csv_writer
 from echosift.sources.files import replacing
-from echosift.sources.uploads import parse_uploads, upload_status
+from echosift.sources.uploads import Uploads, parse_uploads, upload_status
 
 # What result files call each column.
 RESULT_NAMES = {
@@ -22,7 +22,7 @@ _RECORD_KEY = ("upload_id", "row_index")
 
 
 def score_uploads(
-    uploads: DataFrame, models: str, output: str, model: str | None = None, folder_per_upload: bool = False
+    uploads: Uploads, models: str, output: str, model: str | None = None, folder_per_upload: bool = False
 ) -> DataFrame:
     """Label every record, each on its own, with a model saved at ``models``: by default the primary one.
 
@@ -30,7 +30,7 @@ def score_uploads(
     ``upload_id``. For a small inbox, ``folder_per_upload`` writes them to ``results/upload_id=<id>`` instead.
     ``summary`` gets a JSON line per upload with its counts, also for files that could not be scored.
     """
-    spark = uploads.sparkSession
+    spark = uploads.files.sparkSession
     classifier = DetectionClassifier.load(spark, models).for_lone_returns()
     scores = materialize(classifier.score(parse_uploads(uploads), model).select("upload_id", *RESULT_NAMES))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from echosift.functions.labels import has_label
 from echosift.jobs import publishing
+from echosift.jobs.importing import import_uploads
 from echosift.jobs.profile_store import ProfileStore
 from echosift.operators import cleaning
 from echosift.plans import sql
@@ -58,7 +59,7 @@ UNION_DETECTIONS_SQL = f"""
 
 def parse_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all uploaded files that have the six measurements."""
-    return uploads.parse_uploads(read_table(spark, data_dir, "csv_uploads"))
+    return uploads.parse_uploads(uploads.uploads_in(read_table(spark, data_dir, "csv_uploads")))
 
 
 def _cell(column: str) -> str:
@@ -67,26 +68,28 @@ def _cell(column: str) -> str:
 
 def _number_cell(column: str) -> str:
     is_decimal = rf"regexp_full_match({_cell(column)}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
-    return f"CASE WHEN {is_decimal} THEN {sql.finite(f'try_cast(trim({_cell(column)}) AS DOUBLE)')} END AS {column}"
+    return f"CASE WHEN {is_decimal} THEN {sql.finite(f'try_cast(trim({_cell(column)}) AS DOUBLE)')} END"
 
 
 _REQUIRED_HEADER = "['Range_m', 'Azimuth_deg', 'Elevation_deg', 'Doppler_ms', 'RCS_dBsm', 'SNR_dB']"
-_UPLOAD_LINES = r'''(
-    SELECT upload_id, line_number, list_transform(
-        regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-        lambda field: nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')) AS fields
+_LINE_FIELDS = r'''list_transform(
+    regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+    lambda field: nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), ''))'''
+_UPLOAD_TEXT = r"regexp_replace(body, '^\x{FEFF}', '')"
+_UPLOAD_LINES = rf'''(
+    SELECT upload_id, line_number, {_LINE_FIELDS} AS fields
     FROM (
         SELECT upload_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_number
         FROM (
             SELECT upload_id, list_filter(
-                regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n'), lambda line: line <> '') AS lines
+                regexp_split_to_array({_UPLOAD_TEXT}, '\r?\n'), lambda line: line <> '') AS lines
             FROM csv_uploads)))'''
 _UPLOAD_HEADERS = f"(SELECT upload_id, fields AS header FROM {_UPLOAD_LINES} WHERE line_number = 1)"
 
 PARSE_CSV_UPLOADS_SQL = f"""
     SELECT upload_id, line_number - 2 AS row_index,
         if(list_contains(header, 'TrackID'), {_cell("track_id")}, printf('BATCH_%04d', line_number - 2)) AS track_id,
-        {", ".join(map(_number_cell, MEASUREMENTS))},
+        {", ".join(f"{_number_cell(name)} AS {name}" for name in MEASUREMENTS)},
         if(list_contains(header, 'Timestamp'), {sql.instant(_cell("ts_iso"))}, uploaded_at) AS ts
     FROM {_UPLOAD_LINES} JOIN {_UPLOAD_HEADERS} USING (upload_id) JOIN csv_uploads USING (upload_id)
     WHERE line_number > 1 AND list_has_all(header, {_REQUIRED_HEADER})"""
@@ -94,7 +97,7 @@ PARSE_CSV_UPLOADS_SQL = f"""
 
 def audit_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file can be scored, and what is wrong with it."""
-    return uploads.audit_uploads(read_table(spark, data_dir, "csv_uploads")).drop("file_name")
+    return uploads.audit_uploads(uploads.uploads_in(read_table(spark, data_dir, "csv_uploads"))).drop("file_name")
 
 
 AUDIT_CSV_UPLOADS_SQL = f"""
@@ -115,6 +118,47 @@ AUDIT_CSV_UPLOADS_SQL = f"""
     FROM files LEFT JOIN sizes USING (upload_id) LEFT JOIN gaps USING (upload_id)"""
 
 
+def import_csv_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the uploaded files into one dataset, and return the spoiled records with their places and reasons."""
+    files = uploads.uploads_in(read_table(spark, data_dir, "csv_uploads"), multi_line=True)
+    return import_uploads(files, new_folder(spark, "import"))
+
+
+def _place_if_bad(column: str, value: str) -> str:
+    place = f"list_position(header, '{EXCHANGE_NAMES[column]}')"
+    return f"CASE WHEN {_cell(column)} IS NOT NULL AND ({value}) IS NULL THEN {place} END"
+
+
+IMPORT_CSV_DATASET_SQL = rf"""
+    WITH lines AS (
+        SELECT upload_id, unnest(parts) AS part, generate_subscripts(parts, 1) AS number
+        FROM (SELECT upload_id, string_split({_UPLOAD_TEXT} || chr(13), chr(10)) AS parts FROM csv_uploads)),
+    quoted AS (
+        SELECT *, (sum(quotes) OVER (PARTITION BY upload_id ORDER BY number) - quotes) % 2 = 0 AS begins
+        FROM (SELECT *, length(part) - length(replace(part, '"', '')) AS quotes FROM lines)),
+    joined AS (
+        SELECT upload_id, line_number, regexp_replace(string_agg(part, chr(10) ORDER BY number), '\r$', '') AS line
+        FROM (
+            SELECT *, max(number) FILTER (begins) OVER (PARTITION BY upload_id ORDER BY number) AS line_number
+            FROM quoted)
+        GROUP BY upload_id, line_number),
+    records AS (
+        SELECT *, row_number() OVER in_file - 2 AS row_index, first(fields) OVER in_file AS header
+        FROM (SELECT *, {_LINE_FIELDS} AS fields FROM joined WHERE line <> '')
+        WINDOW in_file AS (PARTITION BY upload_id ORDER BY line_number)),
+    judged AS (
+        SELECT *, list_sort(list_distinct([
+            {", ".join(_place_if_bad(name, _number_cell(name)) for name in MEASUREMENTS)},
+            {_place_if_bad("ts_iso", sql.instant(_cell("ts_iso")))}])) AS bad_places
+        FROM records WHERE row_index >= 0)
+    SELECT upload_id, row_index, line_number, line AS raw_text,
+        CASE WHEN NOT list_has_all(header, {_REQUIRED_HEADER}) THEN 'absent_column'
+             WHEN len(fields) < len(header) THEN 'too_few_fields' WHEN len(fields) > len(header) THEN 'too_many_fields'
+             WHEN len(bad_places) > 0 THEN 'bad_value' END AS reason,
+        if(reason = 'bad_value', list_select(header, bad_places), []) AS bad_columns
+    FROM judged WHERE reason IS NOT NULL"""
+
+
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as CSV with standard times, and return the export as read back."""
     path = f"{new_folder(spark, 'export')}/detections.csv"

@@ -1,10 +1,11 @@
-"""CSV files handed in for scoring, held whole in the ``body`` column of a table with one row per file.
+"""CSV files that were handed in: files of any size in a folder, or small ones in the ``body`` column of a table.
 
 Each file has a header of its own, which rules out Spark's CSV reader: it applies one header to all files.
 """
 
 import posixpath
 from fnmatch import fnmatchcase
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,89 +13,132 @@ from pyspark.sql import functions as F
 from echosift.functions.numbers import finite
 from echosift.functions.times import instant_in_utc, parse_iso
 from echosift.operators.cleaning import names_where
-from echosift.operators.layout import with_settled
+from echosift.operators.layout import named, with_settled
+from echosift.operators.skew import group_join
 from echosift.schema import EXCHANGE_NAMES, MEASUREMENTS
+from echosift.session import materialize_as_table
+from echosift.sources import csv_records
 from echosift.sources.files import list_files
 
 LINES_PER_BLOCK = 1000
 DEFAULT_TRACK_FORMAT = "BATCH_%04d"
+RECORD_COLUMNS = ("upload_id", "row_index", "track_id", *MEASUREMENTS, "ts")
+# Why a record is spoiled. The first that applies counts.
+REASONS = ("absent_column", "too_few_fields", "too_many_fields", "bad_value")
 
 _READABLE_NAME = "[!._]*.[cC][sS][vV]"
-_WANTED = ("track_id", *MEASUREMENTS, "ts_iso")
+_FILE_COLUMNS = ("upload_id", "file_name", "uploaded_at")
+# All that a record needs of its header, in a size that no header can raise.
+_LAYOUT = ("header_width", *(f"{name}_place" for name in EXCHANGE_NAMES))
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*),'
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
-def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
-    """Load every file at ``path`` as an upload, with a hash of its location as id.
+class Uploads(NamedTuple):
+    """A row for each file, and a row for each record after a header. Both carry the layout of that header."""
 
-    A file gets a null body, and so the status ``skipped``, if its name does not end in ``.csv`` in any case, or starts
-    with a dot or an underscore, which hides it from Spark.
+    files: DataFrame
+    records: DataFrame
+
+
+def read_upload_files(spark: SparkSession, path: str, multi_line: bool = False) -> Uploads:
+    """Read every file at ``path`` as an upload, with a hash of its location as id. Many tasks share a large file.
+
+    A file is ``skipped`` if its name does not end in ``.csv`` in any case, or starts with a dot or an underscore, which
+    hides it from Spark. With ``multi_line``, quoted fields may hold line breaks.
     """
-    read = spark.read.format("binaryFile").option("pathGlobFilter", _READABLE_NAME).load(path)
-    body = F.make_valid_utf8(F.col("content").cast("string"))
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", _READABLE_NAME).load(path).where("length > 0")
+    readable = listed.select("_metadata.file_path", "path", instant_in_utc(F.col("modificationTime")), F.lit(False))
     passed_over = [
-        (file.path, file.modified_at, "" if is_readable else None)
+        (file.path, file.path, file.modified_at, not is_readable)
         for file in list_files(spark, path)
         if not (is_readable := fnmatchcase(posixpath.basename(file.path), _READABLE_NAME)) or not file.size
     ]
-    uploads = spark.createDataFrame(passed_over, "file_name string, uploaded_at timestamp_ntz, body string").union(
-        read.where("length > 0").select("path", instant_in_utc(F.col("modificationTime")), body)
-    )
-    return uploads.select(F.shiftrightunsigned(F.xxhash64("file_name"), 1).alias("upload_id"), "*")
+    types = "location string, file_name string, uploaded_at timestamp_ntz, is_skipped boolean"
+    files = spark.createDataFrame(passed_over, types).coalesce(1).union(readable)
+    files = files.withColumn("upload_id", csv_records.upload_id(F.col("location"))).drop("location")
+    return _from_lines(files, csv_records.file_lines(spark, path, _READABLE_NAME), multi_line)
 
 
-def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """One conformed record per line of each file that has all six measurements, with ``row_index`` from 0.
+def uploads_in(table: DataFrame, multi_line: bool = False) -> Uploads:
+    """The uploads of a table with ``upload_id``, ``file_name``, ``uploaded_at`` and ``body``; a null body is skipped.
 
-    A file without ``TrackID`` gets one track per record, and a file without ``Timestamp`` its upload time. Lines are
-    dealt out in blocks before they are parsed, so a very long file is shared among many tasks.
+    Where every line is a record, a body already tells its header and its records' numbers, and nothing is joined.
+    Lines are still dealt out in blocks before they are parsed.
     """
-    accepted = _with_header(uploads).where((F.size(_absent_columns()) == 0) & (F.size("lines") > 1))
+    table = table.select(*_FILE_COLUMNS, "body", F.col("body").isNull().alias("is_skipped"))
+    if multi_line:
+        return _from_lines(table.drop("body"), csv_records.body_lines(table), multi_line)
+    text = F.replace(csv_records.without_byte_order_mark(F.col("body")), F.lit("\r\n"), F.lit("\n"))
+    bodies = _with_layout(with_settled(table, "lines", F.array_remove(F.split(text, "\n"), "")), F.get("lines", 0))
+    bodies = bodies.withColumn("record_count", F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint"))
     first_index = F.explode(F.sequence(F.lit(0), F.size("lines") - 2, F.lit(LINES_PER_BLOCK)))
-    blocks = accepted.withColumn("first_index", first_index).select(
-        "upload_id",
-        "uploaded_at",
-        "first_index",
-        *(_place(name).alias(f"{name}_place") for name in _WANTED),
-        F.slice("lines", F.col("first_index") + 2, LINES_PER_BLOCK).alias("block"),
-    )
-    lines = blocks.repartition("upload_id", "first_index").select("*", F.posexplode("block").alias("offset", "line"))
-    records = with_settled(lines, "fields", _fields(F.col("line"))).withColumns(
-        {name: _unquoted(F.get("fields", F.col(f"{name}_place"))) for name in _WANTED}
-    )
-    row_index = (F.col("first_index") + F.col("offset")).cast("bigint")
-    default_track = F.format_string(DEFAULT_TRACK_FORMAT, row_index)
-    return records.select(
-        "upload_id",
-        row_index.alias("row_index"),
-        F.when(F.col("track_id_place") < 0, default_track).otherwise(F.nullif("track_id", F.lit(""))).alias("track_id"),
-        *(_number(F.col(name)).alias(name) for name in MEASUREMENTS),
-        F.when(F.col("ts_iso_place") < 0, F.col("uploaded_at")).otherwise(parse_iso(F.col("ts_iso"))).alias("ts"),
+    block = F.slice("lines", F.col("first_index") + 2, LINES_PER_BLOCK).alias("block")
+    blocks = bodies.where("record_count > 0").withColumn("first_index", first_index)
+    blocks = blocks.select("upload_id", "uploaded_at", *_LAYOUT, "first_index", block)
+    lines = blocks.repartition("upload_id", "first_index").select("*", F.posexplode("block").alias("offset", "text"))
+    records = lines.withColumn("row_index", (F.col("first_index") + F.col("offset")).cast("bigint"))
+    return Uploads(bodies.drop("body", "lines"), records.drop("block", "first_index", "offset"))
+
+
+def parse_uploads(uploads: Uploads) -> DataFrame:
+    """One conformed row per record of each file that has all six measurements, with ``row_index`` from 0.
+
+    A file without ``TrackID`` gets one track per record, and a file without ``Timestamp`` its upload time. A field that
+    is absent, empty or not of its column's type becomes null.
+    """
+    return _with_values(uploads.records.where(F.size(_absent_columns()) == 0)).select(*RECORD_COLUMNS)
+
+
+def judge_records(uploads: Uploads) -> DataFrame:
+    """Every record of every file, parsed as in `parse_uploads` and with its ``label``, and what spoils it.
+
+    ``reason`` is one of `REASONS`, or null for a sound record. A bad value is a measurement or time that is written but
+    cannot be read; ``bad_columns`` names those in the order of the header. The uploads must have numbered lines, as
+    those do that come from files or were read with ``multi_line``.
+    """
+    read_as = {**{name: name for name in MEASUREMENTS}, "ts_iso": "ts"}
+    is_bad = {name: F.col(f"{name}_cell").isNotNull() & F.col(value).isNull() for name, value in read_as.items()}
+    flags = [
+        F.struct(F.col(f"{name}_place").alias("place"), F.when(bad, EXCHANGE_NAMES[name]).otherwise("").alias("name"))
+        for name, bad in is_bad.items()
+    ]
+    surplus = F.size("fields") - F.col("header_width")
+    faults = (F.size(_absent_columns()) > 0, surplus < 0, surplus > 0, F.greatest(*is_bad.values()))
+    reason = F.coalesce(*(F.when(fault, name) for fault, name in zip(faults, REASONS, strict=True)))
+    bad_columns = F.array_remove(F.sort_array(F.array(*flags))["name"], "")
+    judged = _with_values(uploads.records).withColumn("reason", reason)
+    return judged.select(
+        *RECORD_COLUMNS,
+        F.col("label_cell").alias("label"),
+        "line_number",
+        F.when(F.col("reason").isNotNull(), F.col("text")).alias("raw_text"),
+        "reason",
+        F.when(F.col("reason") == REASONS[-1], bad_columns).otherwise(F.array()).alias("bad_columns"),
     )
 
 
-def upload_status(uploads: DataFrame) -> DataFrame:
+def upload_status(uploads: Uploads) -> DataFrame:
     """Tell whether each file is ``accepted``, ``rejected``, ``empty`` or was ``skipped``, and count its records."""
     absent = _absent_columns()
     status = (
-        F.when(F.col("body").isNull(), "skipped")
-        .when(F.size("lines") == 0, "empty")
+        F.when(F.col("is_skipped"), "skipped")
+        .when(F.col("header_width") == 0, "empty")
         .when(F.size(absent) > 0, "rejected")
         .otherwise("accepted")
     )
-    return _with_header(uploads).select(
+    return uploads.files.select(
         "upload_id",
         "file_name",
         status.alias("status"),
         absent.alias("absent_columns"),
-        (_place("track_id") >= 0).alias("has_track_id"),
-        (_place("ts_iso") >= 0).alias("has_timestamp"),
-        F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint").alias("record_count"),
+        _has("track_id").alias("has_track_id"),
+        _has("ts_iso").alias("has_timestamp"),
+        "record_count",
     )
 
 
-def audit_uploads(uploads: DataFrame) -> DataFrame:
+def audit_uploads(uploads: Uploads) -> DataFrame:
     """Each file's status and, if it is accepted, the number of its records that miss a measurement."""
     incomplete = sum(F.col(name).isNull().cast("int") for name in MEASUREMENTS) > 0
     counts = parse_uploads(uploads).groupBy("upload_id").agg(F.count_if(incomplete).alias("incomplete_records"))
@@ -102,22 +146,46 @@ def audit_uploads(uploads: DataFrame) -> DataFrame:
     return upload_status(uploads).join(counts, "upload_id", "left").withColumn("incomplete_records", of_accepted)
 
 
-def _with_header(uploads: DataFrame) -> DataFrame:
-    """Add a file's non-empty ``lines`` and the names in its ``header``."""
-    body = F.col("body")
-    text = F.when(body.startswith("\N{BYTE ORDER MARK}"), F.substr(body, F.lit(2))).otherwise(body)
-    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    header = F.transform(_fields(F.coalesce(F.get("lines", 0), F.lit(""))), _unquoted)
-    return with_settled(with_settled(uploads, "lines", lines), "header", header)
+def _from_lines(files: DataFrame, lines: DataFrame, multi_line: bool) -> Uploads:
+    records = csv_records.numbered_records(lines, multi_line)
+    is_header = F.col("row_index") == csv_records.HEADER_INDEX
+    headers = records.where(is_header).select("upload_id", "text")
+    counts = records.where(~is_header).groupBy("upload_id").agg(F.count("*").alias("record_count"))
+    described = files.join(headers, "upload_id", "left").join(counts, "upload_id", "left").fillna(0, "record_count")
+    described = materialize_as_table(_with_layout(described, F.col("text")).drop("text"))
+    layouts = described.select("upload_id", "uploaded_at", *_LAYOUT)
+    return Uploads(described, group_join(records.where(~is_header), layouts, ["upload_id"], "inner"))
+
+
+def _with_layout(files: DataFrame, header: Column) -> DataFrame:
+    """Add the number of a header's fields, and where it first names each column, from 0; -1 if it does not."""
+    names = F.coalesce(F.transform(_fields(header), _unquoted), F.array())
+    places = ((F.array_position("names", name) - 1).cast("int") for name in EXCHANGE_NAMES.values())
+    layout = dict(zip(_LAYOUT, [F.size("names"), *places], strict=True))
+    return with_settled(files, "names", names).withColumns(layout).drop("names")
+
+
+def _with_values(records: DataFrame) -> DataFrame:
+    """Add a record's ``fields``, the text of each known column's cell or null if there is none, and the values."""
+    cells = {
+        f"{name}_cell": F.nullif(_unquoted(F.get("fields", F.col(f"{name}_place"))), F.lit(""))
+        for name in EXCHANGE_NAMES
+    }
+    default_track = F.format_string(DEFAULT_TRACK_FORMAT, "row_index")
+    values = {
+        "track_id": F.when(_has("track_id"), F.col("track_id_cell")).otherwise(default_track),
+        **{name: _number(F.col(f"{name}_cell")) for name in MEASUREMENTS},
+        "ts": F.when(_has("ts_iso"), parse_iso(F.col("ts_iso_cell"))).otherwise(F.col("uploaded_at")),
+    }
+    return with_settled(records, "fields", _fields(F.col("text"))).withColumns(cells).select("*", *named(values))
 
 
-def _place(column: str) -> Column:
-    """Where the header first names a column, from 0; -1 if it does not."""
-    return (F.array_position("header", EXCHANGE_NAMES[column]) - 1).cast("int")
+def _has(column: str) -> Column:
+    return F.col(f"{column}_place") >= 0
 
 
 def _absent_columns() -> Column:
-    return names_where({EXCHANGE_NAMES[name]: _place(name) < 0 for name in MEASUREMENTS})
+    return names_where({EXCHANGE_NAMES[name]: ~_has(name) for name in MEASUREMENTS})
 
 
 def _fields(line: Column) -> Column:
