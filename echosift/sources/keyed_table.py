@@ -1,149 +1,134 @@
-"""Upserts on plain Parquet, for clusters without a table format that has ``MERGE``."""
+"""Tables that grow load by load, as plain partitioned Parquet that any reader can open."""
 
-import json
-import uuid
 from collections.abc import Sequence
-from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from echosift.operators.skew import prefilter
 from echosift.sources import files
 
-FOLDERS_PER_COMPACTION = 8
-BUCKETS = 64
+BUCKETS_SETTING = "spark.echosift.table.buckets"
+REWRITE_SETTING = "spark.echosift.table.loadsPerRewrite"
+DEFAULT_BUCKETS = 16
+DEFAULT_LOADS_PER_REWRITE = 32
 MAX_LISTED_VALUES = 1000
 
 
-class _Folder(NamedTuple):
-    """The rows changed by the loads from ``first`` to ``last``."""
+class AppendTable:
+    """Rows in the partitions ``load=<n>``. A load appears whole or not at all, and one that comes again is skipped."""
 
-    first: int
-    last: int
-    attempt: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
 
-    @property
-    def name(self) -> str:
-        return f"{self.first:012d}-{self.last:012d}-{self.attempt}"
+    def has_applied(self, load: int) -> bool:
+        """Whether that load is already in the table."""
+        return files.exists(self.spark, f"{self.path}/load={load}")
 
+    def append(self, load: int, rows: DataFrame) -> None:
+        """Add ``rows`` as the load of that number."""
+        if not self.has_applied(load):
+            with files.appearing(self.spark, f"{self.path}/load={load}") as folder:
+                rows.write.parquet(folder)
 
-class KeyedTable:
-    """A table with one row per key, changed by one writer in consecutively numbered loads.
+    def read(self) -> DataFrame:
+        """The rows of all loads."""
+        return self.spark.read.parquet(self.path).drop("load")
 
-    A load writes only its changed rows, to a new folder, and counts once that folder's name appears under ``commits``.
-    Readers take each key's latest row. So a load that fails half way is never seen, and one that comes again is
-    skipped. Whenever several folders span equally many loads they are compacted into one, so both the folders to read
-    and the times that a row is rewritten grow only with the logarithm of the number of loads.
 
-    With ``clustered_by``, a column of the key, loads are partitioned and sorted by its hash, for `read_matching`.
+class KeyedTable:
+    """Rows in the partitions ``since=<n>/load=<n>``, of which each key's latest counts. It has one writer.
+
+    A load writes only its changed rows. After as many loads as `REWRITE_SETTING` says, the next one rewrites all latest
+    rows under a new ``since``, and the earlier ones may be expired. With ``clustered_by``, a column of the key, loads
+    are also partitioned by a ``bucket`` of its hash. A change of `BUCKETS_SETTING` takes effect at the next rewrite.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        clustered_by: str | None = None,
-        folders_per_compaction: int = FOLDERS_PER_COMPACTION,
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], clustered_by: str | None = None):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.clustered_by = clustered_by
-        self.folders_per_compaction = folders_per_compaction
 
     @property
-    def version(self) -> int | None:
+    def last_load(self) -> int | None:
         """The number of the last completed load."""
-        return self._folders[-1].last if self._folders else None
-
-    @property
-    def live_paths(self) -> list[str]:
-        """The folders that a read needs. The others under ``loads`` are history, and may be expired."""
-        return [self._location(folder) for folder in self._folders]
+        return _last_partition(self.spark, self._folder, "load")
 
-    def has_applied(self, version: int) -> bool:
+    def has_applied(self, load: int) -> bool:
         """Whether that load is already in the table."""
-        return self.version is not None and version <= self.version
+        last = self.last_load
+        return last is not None and load <= last
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the scan."""
-        return self._current(self._scan(self.live_paths))
+        return self._latest(self._scan())
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """At least the current rows whose clustering value occurs in ``wanted``, for a join with that table.
 
-        For a few values only their partitions are read, and in them only the pages that can hold the values. For many,
+        Only those values' buckets are opened. For a few values only the pages that can hold them are read. For many,
         the other rows are still dropped before the shuffle, as long as a broadcast can hold the values' hashes.
         """
-        hashes = [row[0] for row in wanted.select(F.xxhash64(self.clustered_by)).take(MAX_LISTED_VALUES + 1)]
-        if len(hashes) > MAX_LISTED_VALUES:
-            return self._current(prefilter(self._scan(self.live_paths), wanted, self.clustered_by))
-        buckets = {f"_bucket={value % BUCKETS}" for value in hashes}
-        present = {path: buckets.intersection(files.list_names(self.spark, path)) for path in self.live_paths}
-        paths = [f"{path}/{name}" for path, names in present.items() for name in sorted(names)]
-        return self._current(self._scan(paths).where(F.col("_hash").isin(hashes)))
-
-    def upsert(self, version: int, rows: DataFrame, replaces: DataFrame | None = None) -> None:
-        """Insert or update ``rows`` as load ``version``. Keys of ``replaces`` that ``rows`` lacks are removed."""
-        if self.has_applied(version):
-            return
-        changes = rows.withColumn("_removed", F.lit(False))
-        if replaces is not None:
-            removals = replaces.select(*self.key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
-
-        new = _Folder(self._compaction_start(version), version, uuid.uuid4().hex)
-        absorbed = [self._location(folder) for folder in self._folders if folder.first >= new.first]
-        if absorbed:
-            changes = self._latest(changes.unionByName(self._scan(absorbed).drop("_hash")))
-        if self.clustered_by:
-            changes = changes.withColumn("_hash", F.xxhash64(self.clustered_by))
-            # Rebalancing splits the bucket of a hot value among several tasks.
-            placed = changes.withColumn("_bucket", F.pmod("_hash", F.lit(BUCKETS))).hint("rebalance", "_bucket")
-            writer = placed.sortWithinPartitions("_bucket", "_hash", *self.key).write.partitionBy("_bucket")
+        stored = self._scan()
+        hashes = wanted.select(F.xxhash64(self.clustered_by).alias("_hash"))
+        buckets = _buckets_of(stored)
+        listed = [row[0] for row in hashes.take(MAX_LISTED_VALUES + 1)]
+        if len(listed) <= MAX_LISTED_VALUES:
+            touched, stored = {value % buckets for value in listed}, stored.where(F.col("_hash").isin(listed))
         else:
-            writer = changes.write
-        writer.parquet(self._location(new))
-        files.write_text(self.spark, f"{self.path}/commits/{new.name}", changes.schema.json())
-        self._folders = _after(self._folders, new)
-
-    @cached_property
-    def _folders(self) -> list[_Folder]:
-        live = []
-        names = (name.split("-") for name in files.list_names(self.spark, f"{self.path}/commits"))
-        for last, first, attempt in sorted((int(last), int(first), attempt) for first, last, attempt in names):
-            live = _after(live, _Folder(first, last, attempt))
-        return live
-
-    def _compaction_start(self, version: int) -> int:
-        """The first load that the folder for ``version`` will span."""
-        first, earlier, peers = version, self._folders, self.folders_per_compaction - 1
-        while len(earlier) >= peers and earlier[-peers].last - earlier[-peers].first <= version - first:
-            first, earlier = earlier[-peers].first, earlier[:-peers]
-        return first
-
-    def _location(self, folder: _Folder) -> str:
-        return f"{self.path}/loads/{folder.name}"
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not self._folders:
-            raise FileNotFoundError(f"No load has been completed in {self.path}.")
-        schema = json.loads(files.read_text(self.spark, f"{self.path}/commits/{self._folders[-1].name}"))
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths, recursiveFileLookup=True)
+            touched = hashes.agg(F.collect_set(F.pmod("_hash", F.lit(buckets)))).first()[0]
+            stored = prefilter(stored, wanted, self.clustered_by)
+        return self._latest(stored.where(F.col("bucket").isin(*touched)))
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        current = self._latest(rows) if len(self._folders) > 1 else rows
-        return current.where(~F.col("_removed")).drop("_removed", "_version", "_hash")
+    def upsert(self, load: int, rows: DataFrame) -> None:
+        """Insert or update ``rows``, one for each key, as the load of that number. One that comes again is skipped."""
+        if self.has_applied(load):
+            return
+        since = _last_partition(self.spark, self.path, "since")
+        if since is not None and load - since < self._setting(REWRITE_SETTING, DEFAULT_LOADS_PER_REWRITE):
+            with files.appearing(self.spark, f"{self._folder}/load={load}") as folder:
+                self._write(rows, folder, self.clustered_by and _buckets_of(self._scan()))
+            return
+        if since is not None:
+            rows = self._latest(rows.withColumn("load", F.lit(load)).unionByName(self._scan().drop("_hash", "bucket")))
+        with files.appearing(self.spark, f"{self.path}/since={load}") as folder:
+            self._write(rows, f"{folder}/load={load}", self._setting(BUCKETS_SETTING, DEFAULT_BUCKETS))
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.path}/since={_last_partition(self.spark, self.path, 'since') or 0}"
+
+    def _setting(self, name: str, default: int) -> int:
+        return int(self.spark.conf.get(name, str(default)))
+
+    def _scan(self) -> DataFrame:
+        if self.last_load is None:
+            raise FileNotFoundError(f"No load has been completed in {self.path}.")
+        return self.spark.read.parquet(self._folder)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"), "_removed")
-        return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("load")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_hash", "load", "bucket")
+
+    def _write(self, rows: DataFrame, folder: str, buckets: int | None) -> None:
+        if not self.clustered_by:
+            rows.write.parquet(folder)
+            return
+        hashed = rows.select("*", F.xxhash64(self.clustered_by).alias("_hash", metadata={"buckets": buckets}))
+        # Rebalancing splits the bucket of a hot value among several tasks.
+        placed = hashed.withColumn("bucket", F.pmod("_hash", F.lit(buckets))).hint("rebalance", "bucket")
+        placed.sortWithinPartitions("bucket", "_hash", *self.key).write.partitionBy("bucket").parquet(folder)
+        if _last_partition(self.spark, folder, "bucket") is None:
+            # Without rows there is no partition, and so no file that would tell readers the schema.
+            hashed.limit(0).write.parquet(f"{folder}/bucket=0")
+
+
+def _buckets_of(stored: DataFrame) -> int:
+    return stored.schema["_hash"].metadata["buckets"]
 
 
-def _after(live: list[_Folder], new: _Folder) -> list[_Folder]:
-    return [*(folder for folder in live if folder.last < new.first), new]
+def _last_partition(spark: SparkSession, folder: str, column: str) -> int | None:
+    names = (name.partition("=") for name in files.list_names(spark, folder))
+    return max((int(value) for name, _, value in names if name == column), default=None)

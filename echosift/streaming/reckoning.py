@@ -27,13 +27,13 @@ class VesselPositions(UpsertJob):
         self.track_starts = track_starts
         self.coverage_m = coverage_m
 
-    def apply(self, batch: DataFrame, number: int) -> None:
+    def changes(self, batch: DataFrame, number: int) -> DataFrame:
         rewinds = materialize(batch.groupBy("track_id").agg(F.min("day").alias("from_day")))
-        replayed = batch if self.table.version is None else batch.unionByName(self._reports_since(rewinds))
+        replayed = batch if self.table.last_load is None else batch.unionByName(self._reports_since(rewinds))
         waypoints = materialize(self._reckon(replayed, materialize(self._waypoints_before(rewinds))))
         self.reports.upsert(number, batch)
         self.waypoints.upsert(number, waypoints)
-        vessels = _latest(waypoints).select(
+        return _latest(waypoints).select(
             "track_id",
             F.col("step").alias("report_count"),
             "left_coverage",
@@ -42,7 +42,6 @@ class VesselPositions(UpsertJob):
             "covered.x_m",
             "covered.y_m",
         )
-        self.table.upsert(number, vessels)
 
     def _reports_since(self, rewinds: DataFrame) -> DataFrame:
         """The stored reports of the days to be reckoned again. Files of other tracks and earlier days are skipped."""
@@ -56,7 +55,7 @@ class VesselPositions(UpsertJob):
         nothing_covered = F.lit(None).cast("struct<step bigint, reported_at timestamp_ntz, x_m double, y_m double>")
         registered = prefilter(origins(self.track_starts), rewinds, "track_id").join(rewinds, "track_id", "left_semi")
         starts = registered.withColumn("covered", nothing_covered)
-        if self.waypoints.version is None:
+        if self.waypoints.last_load is None:
             return starts
         earlier = self.waypoints.read_matching(rewinds).join(rewinds, "track_id").where("day < from_day")
         return _latest(starts.unionByName(earlier.select(*starts.columns)))

@@ -77,7 +77,7 @@ class TrackSegments(UpsertJob):
     """Follows when each track is held and lost, merging stored segments when a late return fills their gap.
 
     A batch reads only the segments of its own tracks. The key holds each segment's end, so that those which ended
-    before the batch are skipped in the scan too.
+    before the batch are skipped in the scan too. A segment that another has absorbed stays behind with no returns.
     """
 
     def __init__(self, feed: DataFrame, output: str, max_gap_seconds: int = MAX_GAP_SECONDS):
@@ -85,17 +85,25 @@ class TrackSegments(UpsertJob):
         super().__init__(stretches, output, ["track_id", "end_ts"], clustered_by="track_id")
         self.max_gap_seconds = max_gap_seconds
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        touched = None if self.table.version is None else self._segments_near(batch)
-        stretches = batch if touched is None else batch.unionByName(touched, allowMissingColumns=True)
-        merged = merge_stretches(stretches, self.max_gap_seconds).drop("segment", "gap_before_s")
-        self.table.upsert(number, merged, replaces=touched)
+    def result(self) -> DataFrame:
+        return super().result().where(F.col("row_count") > 0)
+
+    def changes(self, batch: DataFrame, number: int) -> DataFrame:
+        if self.table.last_load is None:
+            return self._merged(batch)
+        touched = self._segments_near(batch)
+        merged = materialize(self._merged(batch.unionByName(touched, allowMissingColumns=True)))
+        absorbed = touched.join(merged, self.table.key, "left_anti")
+        return merged.unionByName(absorbed.withColumn("row_count", F.lit(0)))
+
+    def _merged(self, stretches: DataFrame) -> DataFrame:
+        return merge_stretches(stretches, self.max_gap_seconds).drop("segment", "gap_before_s")
 
     def _segments_near(self, batch: DataFrame) -> DataFrame:
         gap = seconds(self.max_gap_seconds)
         since, until = (F.min("start_ts") - gap).alias("since"), (F.max("end_ts") + gap).alias("until")
         spans = materialize(batch.groupBy("track_id").agg(since, until))
         earliest = F.lit(spans.agg(F.min("since").cast("string")).first()[0]).cast("timestamp_ntz")
-        recent = self.table.read_matching(spans).where(F.col("end_ts") >= earliest)
+        recent = self.table.read_matching(spans).where((F.col("end_ts") >= earliest) & (F.col("row_count") > 0))
         near = (F.col("end_ts") >= F.col("since")) & (F.col("start_ts") <= F.col("until"))
         return materialize(group_join(recent, spans, ["track_id"], "inner").where(near).drop("since", "until"))

@@ -1,5 +1,6 @@
 """The kinds of streaming job. Each keeps its progress and its stored result together in one output folder."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -26,12 +27,14 @@ class StreamJob(ABC):
         self.stream = stream
         self.output = output
         self.table_path = f"{output}/table"
+        self.name = f"{type(self).__name__}-{uuid.uuid4().hex}"
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"5 seconds"``. Without one, stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with default_settings(self.spark, STATE_SETTINGS | single_machine_settings(self.spark)):
-            return self._writer().trigger(**trigger).option("checkpointLocation", f"{self.output}/checkpoint").start()
+            writer = self._writer().queryName(self.name).trigger(**trigger)
+            return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:
         """Work through all that has arrived, and return the stored result."""
@@ -56,7 +59,26 @@ class AppendJob(StreamJob):
         return self.stream.writeStream.format("parquet").option("path", self.table_path)
 
 
-class UpsertJob(StreamJob):
+class BatchJob(StreamJob):
+    """Hands each batch of new or changed rows to `apply`. After a stop the last one may come again."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, number: int) -> None:
+        """Bring the stored result up to date with the batch of that number, unless it already is."""
+
+    def _writer(self) -> DataStreamWriter:
+        return self.stream.writeStream.outputMode("update").foreachBatch(self._read_and_apply)
+
+    def _read_and_apply(self, batch: DataFrame, number: int) -> None:
+        # State is only saved once the whole batch has been read, so even one that the table already has is read.
+        batch.persist().count()
+        try:
+            self.apply(batch, number)
+        finally:
+            batch.unpersist()
+
+
+class UpsertJob(BatchJob):
     """Keeps a keyed table equal to a streaming aggregate, writing only the groups that each batch changes."""
 
     def __init__(self, stream: DataFrame, output: str, key: Sequence[str], clustered_by: str | None = None):
@@ -67,17 +89,9 @@ class UpsertJob(StreamJob):
         return self.table.read()
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Bring the table up to date with a batch's new or changed rows. It ends by upserting load ``number``."""
-        self.table.upsert(number, batch)
-
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode("update").foreachBatch(self._apply_once)
+        if not self.table.has_applied(number):
+            self.table.upsert(number, self.changes(batch, number))
 
-    def _apply_once(self, batch: DataFrame, number: int) -> None:
-        # State is only saved once the whole batch has been read, so even one that the table already has is read.
-        batch.persist().count()
-        try:
-            if not self.table.has_applied(number):
-                self.apply(batch, number)
-        finally:
-            batch.unpersist()
+    def changes(self, batch: DataFrame, number: int) -> DataFrame:
+        """The rows that a batch inserts or updates."""
+        return batch

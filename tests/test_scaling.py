@@ -1,5 +1,6 @@
 """Results do not depend on the size of the cluster, and work does not grow with what need not be read."""
 
+import re
 import subprocess
 import sys
 from functools import partial
@@ -26,9 +27,11 @@ def lookups(monkeypatch):
 
     def watched(table, wanted):
         rows = read_matching(table, wanted)
-        assert "_hash" in physical_plan(rows).partition("PushedFilters")[2]
+        partition_filters, pushed = physical_plan(rows).partition("PartitionFilters")[2].split("PushedFilters")
+        assert "_hash" in pushed
+        buckets = re.search(r"bucket#\d+ (?:= |IN \()([\d,]+)", partition_filters)[1].split(",")
         tracks = {row.track_id for row in rows.select("track_id").collect()}
-        seen.append(({Path(file).parent.name for file in rows.inputFiles()}, tracks))
+        seen.append((buckets, tracks))
         return rows
 
     monkeypatch.setattr(KeyedTable, "read_matching", watched)

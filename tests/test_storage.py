@@ -1,7 +1,9 @@
 import csv
 import json
 import random
+import re
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -17,7 +19,7 @@ from echosift.plans import datasets
 from echosift.schema import MEASUREMENTS
 from echosift.sources import files
 from echosift.sources.datasets import read_dataset, write_dataset
-from echosift.sources.keyed_table import KeyedTable
+from echosift.sources.keyed_table import BUCKETS_SETTING, REWRITE_SETTING, KeyedTable
 from echosift.sources.tables import read_table
 from echosift.sources.uploads import parse_uploads, read_upload_files, upload_status
 from tests.compare import assert_same, rows_of, run_sql
@@ -253,6 +255,33 @@ def test_rewriting_one_sea_state_leaves_the_others(spark, archive, runs, tmp_pat
     assert codecs_in(tmp_path) == {"GZIP"}
 
 
+@pytest.mark.parametrize("failing_move", [3, 4])
+def test_a_rewrite_that_fails_half_way_leaves_every_sea_state_readable(
+    spark, archive, runs, tmp_path, monkeypatch, failing_move
+):
+    publishing.publish_sea_states(archive, runs, str(tmp_path))
+    moves, move = count(1), files._move
+    monkeypatch.setattr(files, "_move", lambda *paths: 1 / 0 if next(moves) == failing_move else move(*paths))
+
+    with pytest.raises(ZeroDivisionError):
+        publishing.publish_sea_states(archive, runs, str(tmp_path))
+
+    assert_same(spark.read.parquet(str(tmp_path)).select(conform(archive).columns), conform(archive))
+    for folder in tmp_path.glob("sea_state=*"):
+        assert manifest_of(folder)["dataset_stats"]["total_detections"] == in_file_order(folder).num_rows
+
+
+def test_a_first_write_that_fails_does_not_block_the_next(spark, tmp_path):
+    with pytest.raises(OSError), files.replacing(spark, str(tmp_path / "out")) as folder:
+        files.write_text(spark, f"{folder}/note", "half written")
+        raise OSError("made-up failure")
+
+    with files.replacing(spark, str(tmp_path / "out")) as folder:
+        files.write_text(spark, f"{folder}/note", "whole")
+
+    assert (tmp_path / "out" / "note").read_text() == "whole"
+
+
 def test_published_splits_hold_every_labelled_row_once_and_repeat(spark, archive, tmp_path):
     path = str(tmp_path / "splits")
     publishing.publish_splits(archive, path)
@@ -265,23 +294,24 @@ def test_published_splits_hold_every_labelled_row_once_and_repeat(spark, archive
     assert manifest_of(tmp_path / "splits")["rows"]["val"] == first["split"].to_pylist().count("val")
 
 
-def test_a_keyed_table_follows_a_dictionary_through_compactions_and_restarts(spark, tmp_path):
-    draw, expected = random.Random(6), {}
-    for version in range(7):
-        table = KeyedTable(spark, str(tmp_path), ["key"], folders_per_compaction=2)
-        changed, replaced = (draw.sample([None, *range(9)], 4) for _ in range(2))
-        expected = {key: value for key, value in expected.items() if key not in replaced}
-        expected |= dict.fromkeys(changed, version)
+@pytest.mark.parametrize("clustered_by", [None, "key"])
+def test_a_keyed_table_follows_a_dictionary_through_rewrites_and_restarts(spark, tmp_path, clustered_by):
+    draw, expected, own_settings = random.Random(6), {}, spark.newSession()
+    own_settings.conf.set(REWRITE_SETTING, 3)
+    for load in range(7):
+        own_settings.conf.set(BUCKETS_SETTING, 2 + load)
+        table = KeyedTable(own_settings, str(tmp_path), ["key"], clustered_by)
+        changed = draw.sample([None, *range(9)], 4)
+        expected |= dict.fromkeys(changed, load)
+        rows = own_settings.createDataFrame(pa.table({"key": changed, "value": [load] * 4}))
 
-        rows, removals = (
-            spark.createDataFrame([(key, version) for key in keys], "key int, value int").coalesce(1)
-            for keys in (changed, replaced)
-        )
-        table.upsert(version, rows, replaces=removals)
-        table.upsert(version, removals)
+        table.upsert(load, rows)
+        table.upsert(load, rows.selectExpr("key", "-1L AS value"))
 
         assert dict(table.read().collect()) == expected
-        assert len(table.live_paths) == (version + 1).bit_count()
+        assert len({re.search(r"load=\d+", file)[0] for file in table.read().inputFiles()}) == load % 3 + 1
+        if clustered_by:
+            assert dict(table.read_matching(table.read()).collect()) == expected
 
 
 def test_profiles_survive_repeated_and_failed_loads(spark, archive, awkward_dir, tmp_path, monkeypatch):
@@ -293,7 +323,7 @@ def test_profiles_survive_repeated_and_failed_loads(spark, archive, awkward_dir,
     store.apply(1, loads[1])
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(files, "write_text", lambda *_: 1 / 0)
+        patch.setattr(files, "put_in_place", lambda *_: 1 / 0)
         store.apply(2, loads[2])
     restarted = ProfileStore(spark, str(tmp_path))
     assert restarted.last_load == 1
