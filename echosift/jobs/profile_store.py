@@ -1,11 +1,21 @@
-"""A stored table of track profiles that follows the archive load by load."""
+"""A stored table of track profiles that follows the archive load by load, and stands in for it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echosift.operators.cleaning import conform
-from echosift.operators.tracks import merge_moments, profile_from_moments, track_moments
-from echosift.session import materialize
+from echosift.operators.skew import hash_is_among, lookup_join, salted_join
+from echosift.operators.tracks import (
+    PROFILE_COLUMNS,
+    merge_moments,
+    profile_from_moments,
+    track_moments,
+    tracked,
+    with_track_history,
+)
+from echosift.session import materialize, materialize_as_table, shuffle_partitions
 from echosift.sources.keyed_table import KeyedTable
 
 
@@ -18,7 +28,7 @@ class ProfileStore:
     @property
     def last_load(self) -> int | None:
         """The number of the last completed load, from which to go on after a stop."""
-        return self._moments.version
+        return self._moments.last_load
 
     def apply(self, load: int, detections: DataFrame) -> bool:
         """Merge the next load in, and say whether it was new. Loads are numbered from 0 without gaps."""
@@ -28,7 +38,7 @@ class ProfileStore:
         if load != expected:
             raise ValueError(f"Load {expected} has to be applied before load {load}.")
         moments = track_moments(conform(detections))
-        if self.last_load is not None:
+        if load:
             moments = materialize(moments)
             moments = merge_moments(moments, self._moments.read_matching(moments))
         self._moments.upsert(load, moments)
@@ -36,11 +46,45 @@ class ProfileStore:
 
     def backfill(self, archive: DataFrame, loads: int = 3) -> None:
         """Apply an unchanging archive as equal ranges of ids. Running it again goes on after the last completed one."""
-        first, last = (value or 0 for value in archive.agg(F.min("detection_id"), F.max("detection_id")).first())
-        width = (last - first) // loads + 1
-        for load, start in enumerate(range(first, last + 1, width)):
-            self.apply(load, archive.where(F.col("detection_id").between(start, min(start + width - 1, last))))
+        for load, detections in enumerate(in_loads(archive, loads)):
+            self.apply(load, detections)
 
     def profiles(self) -> DataFrame:
         """The profile of every track so far, with its first and last time."""
         return profile_from_moments(self._moments.read())
+
+    def enrich(self, returns: DataFrame) -> DataFrame:
+        """Put its track's stored profile on every return of a table or a stream; an unknown track gets nulls.
+
+        A table reads only the profiles of its own tracks. A stream is joined to all profiles as they are now, with the
+        returns of the longest tracks spread over all tasks. The returns themselves change no profile.
+        """
+        returns = returns.drop(*PROFILE_COLUMNS)
+        if returns.isStreaming:
+            profiles = materialize_as_table(self.profiles().select("track_id", *PROFILE_COLUMNS))
+            enriched = salted_join(returns, profiles, "track_id", _fills_a_task(profiles))
+        else:
+            profiles = profile_from_moments(self._moments_of(returns)).select("track_id", *PROFILE_COLUMNS)
+            enriched = lookup_join(returns, profiles, "track_id")
+        return enriched.select(*returns.columns, *PROFILE_COLUMNS)
+
+    def with_history(self, detections: DataFrame) -> DataFrame:
+        """Give each detection of the next load the profile of its track up to and including itself."""
+        return with_track_history(conform(detections), None if self.last_load is None else self._moments_of(detections))
+
+    def _moments_of(self, returns: DataFrame) -> DataFrame:
+        return self._moments.read_matching(materialize(tracked(returns).select("track_id").distinct()))
+
+
+def in_loads(archive: DataFrame, loads: int) -> list[DataFrame]:
+    """Cut an archive into so many equal ranges of ids, in order of arrival."""
+    first, last = (value or 0 for value in archive.agg(F.min("detection_id"), F.max("detection_id")).first())
+    starts = [first + (last + 1 - first) * load // loads for load in range(loads + 1)]
+    return [archive.where(F.col("detection_id").between(start, end - 1)) for start, end in pairwise(starts)]
+
+
+def _fills_a_task(profiles: DataFrame) -> Column:
+    """A predicate for the tracks that hold half a task's share of all returns. At most two for each task can."""
+    share = profiles.agg(F.sum("track_length")).scalar() / shuffle_partitions(profiles.sparkSession)
+    longest = profiles.where(2 * F.col("track_length") >= share).select(F.xxhash64("track_id"))
+    return hash_is_among(["track_id"], (row[0] for row in longest.collect()))

@@ -86,6 +86,17 @@ def group_join(facts: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
     return _join_apart(facts, per_group, keys, join)
 
 
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: Column) -> DataFrame:
+    """A left `lookup_join` for facts that cannot be sampled or read twice, such as a stream.
+
+    Facts whose key is ``hot`` or null are dealt over all tasks, each of which gets a copy of the hot keys' rows.
+    """
+    salts = shuffle_partitions(facts.sparkSession)
+    salt = F.when(hot | F.col(key).isNull(), F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    return facts.withColumn("_salt", salt).join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Ahead of a join with ``wanted``, drop rows that cannot match, if that can be done without shuffling them.
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echosift.functions.numbers import finite_sql
+from echosift.operators.ordering import SLICE, SlicedOrder
 from echosift.operators.skew import is_hot
 from echosift.schema import MEASUREMENTS
 
@@ -29,6 +30,11 @@ PROFILE_COLUMNS = (
     "track_mobility",
 )
 
+# Null on the returns of an ordinary track, and otherwise a hash that spreads them.
+TRACK_SALT = "_track_salt"
+
+_UNCUT = -1
+
 
 def tracked(returns: DataFrame) -> DataFrame:
     """Keep the returns that belong to a track."""
@@ -40,7 +46,19 @@ def track_profile(returns: DataFrame) -> DataFrame:
 
     Deviations are sample deviations. Azimuth is averaged arithmetically, so 359 and 1 give 180.
     """
-    return tracked(returns).groupBy("track_id").agg(*_columns(_aggregated_profile()))
+    returns, profile = tracked(returns), _columns(_aggregated_profile())
+    if TRACK_SALT not in returns.columns:
+        return returns.groupBy("track_id").agg(*profile)
+    is_long = F.col(TRACK_SALT).isNotNull()
+    in_place = returns.where(~is_long).groupBy("track_id", TRACK_SALT).agg(*profile).drop(TRACK_SALT)
+    return in_place.union(returns.where(is_long).groupBy("track_id").agg(*profile))
+
+
+def scatter_long_tracks(returns: DataFrame, is_long: Column | None = None) -> DataFrame:
+    """Add `TRACK_SALT`. ``is_long`` names the tracks that are too long for one task, if `find_hot` has been asked."""
+    is_long = is_hot(tracked(returns), ["track_id"]) if is_long is None else is_long
+    telling = [name for name in ("detection_id", "message_id", *MEASUREMENTS) if name in returns.columns]
+    return returns.withColumn(TRACK_SALT, F.when(is_long | F.col("track_id").isNull(), F.xxhash64(*telling)))
 
 
 def with_track_profile(returns: DataFrame, is_long: Column | None = None) -> DataFrame:
@@ -48,19 +66,38 @@ def with_track_profile(returns: DataFrame, is_long: Column | None = None) -> Dat
 
     Most tracks are a single return, so a table of profiles is nearly as long as the input and three times as wide.
     A window shuffles only the narrow input, once. The few tracks too long for a window are scattered over all tasks,
-    and get their profiles from a broadcast. ``is_long`` names those tracks, if `find_hot` has been asked already.
+    as `scatter_long_tracks` does unless it has been done, and get their profiles from a broadcast.
     """
     returns = returns.drop(*PROFILE_COLUMNS)
-    is_long = is_hot(tracked(returns), ["track_id"]) if is_long is None else is_long
-    telling = [name for name in ("detection_id", "message_id", *MEASUREMENTS) if name in returns.columns]
-    scattered = returns.withColumn("_salt", F.when(is_long | F.col("track_id").isNull(), F.xxhash64(*telling)))
-    in_window = _aggregated_profile("OVER (PARTITION BY track_id, _salt)")
+    scattered = returns if TRACK_SALT in returns.columns else scatter_long_tracks(returns, is_long)
+    in_window = _aggregated_profile(f"OVER (PARTITION BY track_id, {TRACK_SALT})")
     windowed = scattered.select("*", *_columns({f"_own_{name}": value for name, value in in_window.items()}))
-    chosen = {name: f"if(_salt IS NULL, _own_{name}, {name})" for name in PROFILE_COLUMNS}
-    long_profiles = F.broadcast(track_profile(returns.where(is_long)))
+    chosen = {name: f"if({TRACK_SALT} IS NULL, _own_{name}, {name})" for name in PROFILE_COLUMNS}
+    long_profiles = F.broadcast(track_profile(scattered.where(F.col(TRACK_SALT).isNotNull()).drop(TRACK_SALT)))
     return windowed.join(long_profiles, "track_id", "left").select(*returns.columns, *_columns(chosen))
 
 
+def with_track_history(returns: DataFrame, known: DataFrame | None = None, order_by: str = "detection_id") -> DataFrame:
+    """Put on every return the profile of its track up to and including itself; returns without a track get nulls.
+
+    ``known`` holds the `track_moments` of all earlier returns. A long track is cut into stretches, each of which runs
+    in a window of its own and is merged with the moments of all that came before it.
+    """
+    returns = returns.drop(*PROFILE_COLUMNS)
+    order = SlicedOrder.sampled(tracked(returns), ["track_id"], [order_by])
+    is_cut, stretch = order.may_span_slices, ["track_id", SLICE]
+    rows = order.sliced(tracked(returns)).withColumn(SLICE, F.when(is_cut, F.col(SLICE)).otherwise(_UNCUT))
+    past = (track_moments(returns.limit(0)) if known is None else known).withColumn(SLICE, F.lit(_UNCUT))
+    stretches = rows.where(is_cut).groupBy(*stretch).agg(*_columns(_moments())).unionByName(past.where(is_cut))
+    before = _moments_before(stretches).unionByName(past.where(~is_cut))
+
+    so_far = _moments(f"OVER (PARTITION BY track_id, {SLICE} ORDER BY `{order_by}` ROWS UNBOUNDED PRECEDING)")
+    own = rows.select(*stretch, F.struct(*returns.columns).alias("_return"), *_columns(so_far))
+    merged = _merged(own, before, stretch, "_return")
+    enriched = merged.select("_return.*", *_columns(_profile_of_moments()))
+    return enriched.unionByName(returns.where(F.col("track_id").isNull()), allowMissingColumns=True)
+
+
 def with_lone_profile(returns: DataFrame) -> DataFrame:
     """Give every return the profile of a track that consists of it alone. This needs no shuffle and no state."""
     profile = _profile(lambda name, kind: "double(NULL)" if kind == "std" else name, length="1L")
@@ -69,16 +106,50 @@ def with_lone_profile(returns: DataFrame) -> DataFrame:
 
 def track_moments(returns: DataFrame) -> DataFrame:
     """Per track, the counts, means, squared deviations, extremes and times from which profiles can be merged."""
-    moments = {"track_length": "count(*)", "first_ts": "min(ts)", "last_ts": "max(ts)"}
-    for name in MEASUREMENTS:
-        moments |= {f"{name}_{kind}": f"{kind}({name})" for kind in ("count", "mean", "min", "max")}
-        moments[f"{name}_squares"] = f"var_pop({name}) * count({name})"
-    return tracked(returns).groupBy("track_id").agg(*_columns(moments))
+    return tracked(returns).groupBy("track_id").agg(*_columns(_moments()))
 
 
 def merge_moments(new: DataFrame, known: DataFrame) -> DataFrame:
     """Add what is ``known`` of each track in ``new``, by the pairwise update of Chan, Golub and LeVeque."""
+    return _merged(new, known, ["track_id"], "track_id")
 
+
+def profile_from_moments(moments: DataFrame) -> DataFrame:
+    """Turn moments into profiles, with each track's first and last time."""
+    return moments.select("track_id", *_columns(_profile_of_moments()), "first_ts", "last_ts")
+
+
+def _moments(over: str = "") -> dict[str, str]:
+    moments = {"track_length": f"count(*) {over}", "first_ts": f"min(ts) {over}", "last_ts": f"max(ts) {over}"}
+    for name in MEASUREMENTS:
+        moments |= {f"{name}_{kind}": f"{kind}({name}) {over}" for kind in ("count", "mean", "min", "max")}
+        moments[f"{name}_squares"] = f"var_pop({name}) {over} * count({name}) {over}"
+    return moments
+
+
+def _moments_before(stretches: DataFrame) -> DataFrame:
+    """For each stretch of a track, the moments of all earlier ones together.
+
+    Means are taken relative to the track's first, so that the difference of their squares cancels few digits.
+    """
+    in_order = f"OVER (PARTITION BY track_id ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND {{}})"
+    so_far, earlier = in_order.format("CURRENT ROW"), in_order.format("1 PRECEDING")
+    origins = {f"{name}_origin": f"first({name}_mean, true) {so_far}" for name in MEASUREMENTS}
+    folds = {"track_length": "sum", "first_ts": "min", "last_ts": "max"}
+    moments = {}
+    for name in MEASUREMENTS:
+        folds |= {f"{name}_count": "sum", f"{name}_min": "min", f"{name}_max": "max"}
+        shift = f"({name}_mean - {name}_origin)"
+        shifted_sum = f"sum({name}_count * {shift}) {earlier}"
+        shifted_mean = f"try_divide({shifted_sum}, sum({name}_count) {earlier})"
+        shifted_squares = f"sum({name}_squares + {name}_count * {shift} * {shift}) {earlier}"
+        moments[f"{name}_mean"] = f"{name}_origin + {shifted_mean}"
+        moments[f"{name}_squares"] = f"greatest({shifted_squares} - {shifted_sum} * {shifted_mean}, 0D)"
+    moments |= {column: f"{fold}({column}) {earlier}" for column, fold in folds.items()}
+    return stretches.select("*", *_columns(origins)).select("track_id", SLICE, *_columns(moments))
+
+
+def _merged(new: DataFrame, known: DataFrame, on: list[str], keep: str) -> DataFrame:
     def both(column: str) -> str:
         return f"new.{column}, known.{column}"
 
@@ -101,17 +172,14 @@ def merge_moments(new: DataFrame, known: DataFrame) -> DataFrame:
             high: f"greatest({both(high)})",
             squares: f"{added(squares)} + coalesce({shift} * {shift} * known.{count} * {new_share}, 0D)",
         }
-    joined = new.alias("new").join(known.hint("merge").alias("known"), "track_id", "left")
-    return joined.select("track_id", *_columns(merged))
+    return new.alias("new").join(known.hint("merge").alias("known"), on, "left").select(keep, *_columns(merged))
 
 
-def profile_from_moments(moments: DataFrame) -> DataFrame:
-    """Turn moments into profiles, with each track's first and last time."""
-
+def _profile_of_moments() -> dict[str, str]:
     def statistic(name: str, kind: str) -> str:
         return f"sqrt(try_divide({name}_squares, {name}_count - 1))" if kind == "std" else f"{name}_{kind}"
 
-    return moments.select("track_id", *_columns(_profile(statistic, "track_length")), "first_ts", "last_ts")
+    return _profile(statistic, "track_length")
 
 
 def _aggregated_profile(over: str = "") -> dict[str, str]:

@@ -41,6 +41,18 @@ def seconds_between(start: str, end: str) -> str:
     return f"(epoch_us({end}) - epoch_us({start})) / 1e6"
 
 
+def track_statistics(over: str = "") -> str:
+    """The 21 columns of a track's profile, as aggregates or ``over`` a window."""
+    spread = f"avg({{0}}) {over} AS track_{{0}}_mean, stddev_samp({{0}}) {over} AS track_{{0}}_std"
+    with_extremes = f"{spread}, min({{0}}) {over} AS track_{{0}}_min, max({{0}}) {over} AS track_{{0}}_max"
+    return f"""
+        {each(with_extremes, ["range_m"])}, {each(spread, ["azimuth_deg", "elevation_deg"])},
+        {each(with_extremes, ["doppler_ms", "rcs_dbsm"])}, {each(spread, ["snr_db"])},
+        count(*) {over} AS track_length,
+        (stddev_samp(rcs_dbsm) {over} + stddev_samp(doppler_ms) {over}) / 2 AS track_consistency,
+        stddev_samp(doppler_ms) {over} AS track_mobility"""
+
+
 SIX = each("{0}")
 _FINITE_SIX = each(finite("{0}") + " AS {0}")
 
@@ -62,14 +74,7 @@ DATASET_STATISTICS = """
     count(*) FILTER (label = 'target') AS target_detections,
     count(DISTINCT track_id) AS unique_tracks, min(ts) AS first_ts, max(ts) AS last_ts"""
 
-_SPREAD = "avg({0}) AS track_{0}_mean, stddev_samp({0}) AS track_{0}_std"
-_SPREAD_AND_EXTREMES = _SPREAD + ", min({0}) AS track_{0}_min, max({0}) AS track_{0}_max"
-TRACK_STATISTICS = f"""
-    {each(_SPREAD_AND_EXTREMES, ["range_m"])}, {each(_SPREAD, ["azimuth_deg", "elevation_deg"])},
-    {each(_SPREAD_AND_EXTREMES, ["doppler_ms", "rcs_dbsm"])}, {each(_SPREAD, ["snr_db"])},
-    count(*) AS track_length,
-    (stddev_samp(rcs_dbsm) + stddev_samp(doppler_ms)) / 2 AS track_consistency,
-    stddev_samp(doppler_ms) AS track_mobility"""
+TRACK_STATISTICS = track_statistics()
 
 BOUND_FLAGS = f"""
     list_filter([

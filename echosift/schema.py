@@ -55,6 +55,7 @@ ENVIRONMENT_SETTINGS = {
 
 # The tables that can be read as streams.
 FEED_TYPES = {
+    "detections": {name: type_ for name, type_ in DETECTION_TYPES.items() if name != "position"},
     "live_returns": {
         "message_id": "bigint",
         "received_at": "timestamp_ntz",
