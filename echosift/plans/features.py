@@ -10,7 +10,9 @@ from echosift.operators import tracks
 from echosift.operators.features import azimuth_span, engineer_features
 from echosift.operators.layout import named
 from echosift.plans import sql
+from echosift.session import new_folder
 from echosift.sources.tables import detections, labelled_detections, live_messages
+from echosift.sources.track_table import read_by_track, write_by_track
 
 MODEL_FEATURES = (*model_features.ROW_FEATURES, *model_features.TIME_FEATURES, *tracks.PROFILE_COLUMNS)
 
@@ -129,6 +131,29 @@ FEATURE_MATRIX_SQL = f"""
     FROM {_engineered(sql.LABELLED, "track_id", sql.LABELLED)}"""
 
 
+def bucketed_track_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`track_profile` from a copy of the archive that is stored by track, where only long tracks need a shuffle."""
+    return tracks.track_profile(_stored_by_track(spark, data_dir))
+
+
+BUCKETED_TRACK_PROFILE_SQL = TRACK_PROFILE_SQL
+
+
+def bucketed_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`feature_matrix` from a copy of the archive that is stored by track, which shuffles no detection."""
+    matrix, stage = model_features.feature_matrix(_stored_by_track(spark, data_dir))
+    return matrix.select("detection_id", *stage.names, "y")
+
+
+BUCKETED_FEATURE_MATRIX_SQL = FEATURE_MATRIX_SQL
+
+
+def _stored_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = new_folder(spark, "by-track")
+    write_by_track(detections(spark, data_dir), path)
+    return read_by_track(spark, path)
+
+
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of each live message taken on its own, with bearing sectors learned from the labelled archive."""
     stage = model_features.FeatureBuilder("row").fit(labelled_detections(spark, data_dir))
