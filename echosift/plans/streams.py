@@ -1,20 +1,67 @@
 """The streaming jobs, each run on a table read as a stream until it has caught up."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from echosift.jobs.profile_store import ProfileStore
+from echosift.operators.tracks import PROFILE_COLUMNS
 from echosift.plans import sql
+from echosift.plans.features import TRACK_ENRICH_SQL
 from echosift.plans.models import PRIMARY_MODEL, save_lone_return_models
 from echosift.plans.motion import RECKONED_POSITIONS
-from echosift.session import new_folder
+from echosift.session import concurrently, new_folder
 from echosift.sources.tables import read_feed, read_table
-from echosift.streaming import returns, scores
+from echosift.streaming import history, returns, scores
+from echosift.streaming.growth import run_watched, state_growth
 from echosift.streaming.reckoning import VesselPositions
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each return of the live feed once, as it arrives, with the saved primary model."""
     models = save_lone_return_models(spark, data_dir, PRIMARY_MODEL)
-    return returns.scoring(read_feed(spark, data_dir, "live_returns"), models, new_folder(spark, "scores")).catch_up()
+    feed = read_feed(spark, data_dir, "live_returns")
+    return run_watched(returns.scoring(feed, models, new_folder(spark, "scores")))
+
+
+def stream_state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much state each job on the live feed keeps for a message. Scoring keeps the same as ``validate``."""
+    jobs = {
+        "validate": returns.validation,
+        "track-profiles": returns.track_profiles,
+        "hourly-activity": returns.hourly_activity,
+    }
+
+    def watch(name: str) -> DataFrame:
+        job = jobs[name](read_feed(spark, data_dir, "live_returns"), new_folder(spark, name))
+        run_watched(job)
+        return state_growth(job).select(F.lit(name).alias("job"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, watch, jobs))
+
+
+def stream_track_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archive's track profiles, and join them to its detections as those arrive in a stream."""
+    profiles = new_folder(spark, "track-profiles")
+    ProfileStore(spark, profiles).apply(0, read_table(spark, data_dir, "detections"))
+    job = history.enrichment(read_feed(spark, data_dir, "detections"), profiles, new_folder(spark, "enriched"))
+    return job.catch_up().select("detection_id", "track_id", *PROFILE_COLUMNS)
+
+
+STREAM_TRACK_ENRICH_SQL = TRACK_ENRICH_SQL
+
+
+def stream_track_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each detection, as it arrives, the profile of its track so far, from stored profiles kept current."""
+    enriched = history.replay_history(read_table(spark, data_dir, "detections"), new_folder(spark, "history"))
+    return enriched.select("detection_id", "track_id", *PROFILE_COLUMNS)
+
+
+STREAM_TRACK_HISTORY_SQL = f"""
+    SELECT * FROM (SELECT detection_id, track_id FROM detections) LEFT JOIN (
+        SELECT detection_id, {sql.track_statistics("OVER so_far")} FROM {sql.DETECTIONS} WHERE track_id IS NOT NULL
+        WINDOW so_far AS (PARTITION BY track_id ORDER BY detection_id)) USING (detection_id)"""
 
 
 def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from echosift.plans import streams
 from echosift.sources.tables import read_feed, read_table
 from echosift.streaming import returns, scores
+from echosift.streaming.growth import run_watched, state_growth
 from echosift.streaming.reckoning import VesselPositions
 from tests import station
 from tests.compare import assert_same, run_sql
@@ -59,3 +60,27 @@ def outcomes(spark, awkward_dir, tmp_path_factory, side_by_side, selected_cases)
 @pytest.mark.parametrize("name", JOBS)
 def test_the_result_does_not_depend_on_batches_or_stops(outcomes, awkward_dir, name):
     assert_same(outcomes[name].result(), run_sql(awkward_dir, JOBS[name][2]))
+
+
+def test_state_is_reported_batch_by_batch_across_restarts(spark, tmp_path):
+    seen, expected = set(), []
+    for number, rows in enumerate(deliveries("live_returns")):
+        station.deliver(rows, tmp_path, "live_returns")
+        job = returns.validation(read_feed(spark, tmp_path, "live_returns"), str(tmp_path / "output"))
+        assert state_growth(job).count() == number
+        run_watched(job)
+        new = set(rows["message_id"].to_pylist()) - seen
+        seen |= new
+        expected.append((number, 0, "dedupe", rows.num_rows, len(seen), len(new)))
+
+    growth = sorted(state_growth(job).collect())
+
+    assert [row[:6] for row in growth] == expected
+    assert all(8 < row.written_bytes / row.changed_rows < 100 for row in growth)
+
+
+def test_every_job_on_the_live_feed_remembers_each_message_once(spark, small_dir):
+    growth = streams.stream_state_growth(spark, small_dir).toPandas()
+
+    messages = read_table(spark, small_dir, "live_returns").select("message_id").distinct().count()
+    assert growth.job.nunique() == 3 and growth.state_rows.max() == messages and (growth.bytes_per_message > 0).all()
