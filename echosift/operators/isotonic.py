@@ -5,11 +5,10 @@ pooled by a task of its own, and only the blocks that remain meet in a second pa
 targets, so ``n`` rows leave at most about ``n ** (2 / 3)`` of them.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,15 +21,8 @@ from echosift.schema import TARGET
 from echosift.session import lend_library, materialize
 
 _SCORE = "target_probability"
-
-
-class _Block(NamedTuple):
-    """The scores from ``low`` to ``high``, which all get the value ``targets / rows``."""
-
-    low: float
-    high: float
-    targets: int
-    rows: int
+# A block is the scores from ``low`` to ``high``, which all get the value ``targets / rows``.
+_BLOCK = ("low", "high", "targets", "rows")
 
 
 def calibrate_scores(scores: DataFrame, model: str = "model_name", id_column: str = "score_id") -> DataFrame:
@@ -59,24 +51,30 @@ def _blocks(scores: DataFrame, model: str) -> DataFrame:
     fields = {"high": F.col("low"), "targets": F.count_if(has_label(TARGET)), "rows": F.count("*")}
     blocks = SlicedOrder.sampled(labelled, [model], ["low"]).sliced(labelled.groupBy(model, "low").agg(*named(fields)))
     for group in ([model, SLICE], [model]):
-        blocks = blocks.select(*group, *_Block._fields).repartition(*group).sortWithinPartitions(*group, "low")
+        blocks = blocks.select(*group, *_BLOCK).repartition(*group).sortWithinPartitions(*group, "low")
         blocks = blocks.mapInArrow(partial(_pool_groups, key_width=len(group)), blocks.schema)
     return blocks
 
 
 def _pool_groups(batches: Iterator[pa.RecordBatch], key_width: int) -> Iterator[pa.RecordBatch]:
-    for schema, alike in groupby(batches, lambda batch: batch.schema):
-        rows = (row for batch in alike for row in zip(*batch.to_pydict().values()))
-        for key, group in groupby(rows, lambda row: row[:key_width]):
-            pooled = _pool(_Block(*row[key_width:]) for row in group)
-            yield pa.record_batch(list(zip(*(key + block for block in pooled))), schema=schema)
-
-
-def _pool(blocks: Iterable[_Block]) -> list[_Block]:
-    pooled = []
-    for block in blocks:
-        while pooled and pooled[-1].targets * block.rows >= block.targets * pooled[-1].rows:
-            before = pooled.pop()
-            block = _Block(before.low, block.high, before.targets + block.targets, before.rows + block.rows)
-        pooled.append(block)
-    return pooled
+    """Pool batches that are sorted by key and score. The last group's blocks wait for the next batch."""
+    waiting = []
+    for batch in filter(len, batches):
+        pooled, groups = _pool(pa.concat_batches([*waiting, batch]), key_width)
+        last_group = np.searchsorted(groups, groups[-1])
+        yield pooled[:last_group]
+        waiting = [pooled[last_group:]]
+    yield from waiting
+
+
+def _pool(blocks: pa.RecordBatch, key_width: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Merge every run of blocks whose values do not rise, until none is left. Also numbers the blocks' groups."""
+    keys = [column.dictionary_encode("encode").indices.to_numpy() for column in blocks.columns[:key_width]]
+    groups = np.diff(keys, prepend=-1).any(axis=0).cumsum()
+    starts, targets, rows = np.arange(len(blocks)), blocks["targets"].to_numpy(), blocks["rows"].to_numpy()
+    while not (stands := (np.diff(targets / rows, prepend=0) > 0) | (np.diff(groups[starts], prepend=0) > 0)).all():
+        heads = np.flatnonzero(stands)
+        starts, targets, rows = starts[heads], np.add.reduceat(targets, heads), np.add.reduceat(rows, heads)
+    high = blocks["high"].take(np.append(starts[1:], len(blocks)) - 1)
+    columns = [*blocks.take(starts).columns[: key_width + 1], high, targets, rows]
+    return pa.record_batch(columns, schema=blocks.schema), groups[starts]
