@@ -12,7 +12,7 @@ from echosift.sources import files
 from echosift.sources.datasets import read_dataset
 
 
-def run_evaluation(spark: SparkSession, models: str, dataset: str, output: str) -> DataFrame:
+def run_evaluation(spark: SparkSession, models: str, dataset: str, output: str, multi_line: bool = False) -> DataFrame:
     """Judge each model saved at ``models`` on the labelled rows of a dataset. Returns one row per model.
 
     Nothing is fitted: track statistics come from these rows, and sectors and scaling from the saved models. ``output``
@@ -21,7 +21,7 @@ def run_evaluation(spark: SparkSession, models: str, dataset: str, output: str)
     classifier = DetectionClassifier.load(spark, models)
     if not classifier.is_fitted:
         raise ValueError(f"There is no saved model in {models}.")
-    scores = classifier.score_all(read_dataset(spark, dataset).where(is_labelled()))
+    scores = classifier.score_all(read_dataset(spark, dataset, multi_line).where(is_labelled()))
     tested = materialize(evaluate(materialize(scores.select("model", "label", "target_probability")), ["model"]))
     metrics = reports.metrics_report(tested)
     report = {"written_at": files.now_iso(), "models": models, "dataset": dataset, "test": metrics}

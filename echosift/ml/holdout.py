@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Semaphore
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from echosift.ml.classifier import DetectionClassifier
 from echosift.ml.features import FeatureModel, training_matrix
 from echosift.ml.trees import Settings, fit_slots, score_each
+from echosift.ml.trials import TrialLog
 from echosift.ml.tuning import Grid, SearchResult, grid_search
 from echosift.operators.splits import HOLDOUT, in_split, stratified_split
 from echosift.schema import DEFAULT_SEED
@@ -53,10 +55,10 @@ class Holdout:
         return DetectionClassifier.fit(self.train, self.features, settings)
 
     def tune(
-        self, grids: Sequence[Grid], parallel_fits: int | None = None
+        self, grids: Sequence[Grid], slots: Semaphore | None = None, log: TrialLog = TrialLog()
     ) -> tuple[DetectionClassifier, dict[str, SearchResult]]:
         """Search each grid on the train split. Returns the refitted winners, and the searches by model name."""
-        run = partial(grid_search, self.train, self.features.names, slots=fit_slots(self.train, parallel_fits))
+        run = partial(grid_search, self.train, self.features.names, slots=slots or fit_slots(self.train), log=log)
         found = concurrently(self.matrix.sparkSession, run, grids)
         searches = {search.best.name: search for search in found}
         return DetectionClassifier(self.features, {name: search.model for name, search in searches.items()}), searches

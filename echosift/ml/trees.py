@@ -30,10 +30,16 @@ MAX_ROWS_PER_TASK = 250_000
 # Rows that would fit in fewer tasks are still spread over up to so many.
 SMALL_FIT_TASKS = 8
 
+_VALIDATES = "validates"
+
 
 @dataclass(frozen=True, order=True)
 class BoostedTrees:
-    """Gradient-boosted trees with logistic loss."""
+    """Gradient-boosted trees with logistic loss.
+
+    With a ``validation_share``, about that share of the training rows is not learned from. Boosting then stops short of
+    ``rounds`` at the first tree that lowers their loss by less than the fraction ``min_improvement``.
+    """
 
     name: ClassVar[str] = "boosted_trees"
     min_rows_per_task: ClassVar[int] = 20_000
@@ -45,8 +51,15 @@ class BoostedTrees:
     feature_rate: float = 0.9
     standardize: bool = True
     seed: int = DEFAULT_SEED
+    validation_share: float = 0.0
+    min_improvement: float = 0.001
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.validation_share < 1:
+            raise ValueError(f"The validation share must be at least 0 and below 1, not {self.validation_share}.")
 
     def estimator(self) -> GBTClassifier:
+        stopping = {"validationIndicatorCol": _VALIDATES, "validationTol": self.min_improvement}
         return GBTClassifier(
             lossType="logistic",
             maxDepth=self.max_depth,
@@ -56,8 +69,14 @@ class BoostedTrees:
             featureSubsetStrategy=str(float(self.feature_rate)),
             checkpointInterval=20,
             seed=self.seed,
+            **(stopping if self.validation_share else {}),
         )
 
+    def validates(self) -> Column:
+        """Whether a row is set aside to decide when to stop. That depends on its id and the seed alone."""
+        chance = F.xxhash64(F.lit(f"validation:{self.seed}"), "detection_id") / 2.0**64 + 0.5
+        return chance < self.validation_share
+
 
 @dataclass(frozen=True, order=True)
 class RandomForest:
@@ -109,7 +128,8 @@ class Examples(NamedTuple):
             inputs = [f"scaled_{name}" for name in features]
             stages.append(PopulationScaler(features, inputs).fit(matrix))
         stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-        return cls(stages, PipelineModel(stages).transform(rows).select("features", as_class(has_label(TARGET), 2)))
+        laid_out = PipelineModel(stages).transform(rows)
+        return cls(stages, laid_out.select("detection_id", "features", as_class(has_label(TARGET), 2)))
 
     def stored(self) -> Self:
         """The same rows in the same layout, computed once for many fits."""
@@ -118,7 +138,12 @@ class Examples(NamedTuple):
     def fit(self, settings: Settings) -> PipelineModel:
         """Fit one ensemble on all the rows."""
         logger.info("Fitting %s", settings)
-        ensemble = settings.estimator().setLabelCol("y").setPredictionCol("y_pred").fit(self.rows)
+        rows = self.rows
+        if isinstance(settings, BoostedTrees) and settings.validation_share:
+            rows = rows.withColumn(_VALIDATES, settings.validates())
+            if rows.select(_VALIDATES).distinct().count() < 2:
+                raise ValueError("There are too few rows to both learn from some and validate on others.")
+        ensemble = settings.estimator().setLabelCol("y").setPredictionCol("y_pred").fit(rows)
         return PipelineModel([*self.stages, ensemble])
 
 

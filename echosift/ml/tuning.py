@@ -3,7 +3,7 @@
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import product
 from statistics import fmean
 from threading import Semaphore
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from echosift.ml import trees
 from echosift.ml.trees import DEEPEST, STANDARD_MODELS, BoostedTrees, Examples, RandomForest, Settings
+from echosift.ml.trials import Trial, TrialLog
 from echosift.operators.metrics import CELLS, binary_metrics, confusion_matrix, with_metrics
 from echosift.operators.splits import stratified_kfold
 from echosift.session import concurrently
@@ -38,6 +39,12 @@ class Grid:
         """The same grid with another seed."""
         return replace(self, points=tuple(replace(point, seed=seed) for point in self.points))
 
+    def stopping_early(self, validation_share: float) -> "Grid":
+        """The same grid, in which boosting stops once it no longer helps on that share of its training rows."""
+        if not isinstance(self.points[0], BoostedTrees):
+            return self
+        return replace(self, points=tuple(replace(point, validation_share=validation_share) for point in self.points))
+
 
 SMALL_BOOSTED_GRID = Grid.over(BoostedTrees(row_rate=0.8, feature_rate=0.8), 2, max_depth=(3, 5), rounds=(100, 200))
 SMALL_FOREST_GRID = Grid.over(RandomForest(), 2, max_depth=(5, 10), min_leaf_rows=(1, 2), trees=(100, 200))
@@ -70,36 +77,47 @@ class SearchResult:
     model: PipelineModel
 
 
-def grid_search(matrix: DataFrame, features: Sequence[str], grid: Grid, slots: Semaphore | None = None) -> SearchResult:
+def grid_search(
+    matrix: DataFrame, features: Sequence[str], grid: Grid, slots: Semaphore | None = None, log: TrialLog = TrialLog()
+) -> SearchResult:
     """Find the point with the highest mean target-class F1 over stratified folds; ties go to the lowest settings.
 
     Each fold's rows are prepared once, and boosting points that differ only in their number of rounds share one fit.
+    No fit is made that ``log`` has, the winner's refit included, so a search that is resumed picks the same winner.
     """
     spark, slots = matrix.sparkSession, slots or trees.fit_slots(matrix)
     folded = stratified_kfold(matrix, grid.folds)
     families = defaultdict(list)
     for point in sorted(grid.points):
         families[replace(point, rounds=0) if isinstance(point, BoostedTrees) else point].append(point)
+    # The costliest points start first, so that none is left to run on its own at the end.
+    trials = list(product(reversed(families.values()), range(grid.folds)))
 
-    def prepare(fold: int) -> tuple[dict[bool, Examples], DataFrame]:
-        train, test = _around_fold(folded, fold)
-        by_scaling = {point.standardize: point for point in grid.points}
-        return {scaled: Examples.of(train, features, point).stored() for scaled, point in by_scaling.items()}, test
+    def described(family: list[Settings], fold: int) -> Trial:
+        return _trial("tuning", family, features, fold=fold, folds=grid.folds)
+
+    def prepare(fold: int) -> tuple[int, dict[bool, Examples]]:
+        train, by_scaling = _around_fold(folded, fold)[0], {point.standardize: point for point in grid.points}
+        return fold, {scaled: Examples.of(train, features, point).stored() for scaled, point in by_scaling.items()}
 
-    def outcome(trial: tuple) -> dict[Settings, float]:
-        family, (examples, test) = trial
+    unfinished = {fold for family, fold in trials if not log.has(described(family, fold))}
+    examples = dict(concurrently(spark, prepare, unfinished))
+
+    def judge(family: list[Settings], fold: int) -> dict[str, list[float]]:
+        model = examples[fold][family[-1].standardize].fit(family[-1])
+        return {"f1": _family_f1(model, family, _around_fold(folded, fold)[1])}
+
+    def outcome(trial: tuple[list[Settings], int]) -> dict[Settings, float]:
         with slots:
-            model = examples[family[-1].standardize].fit(family[-1])
-        return _family_f1(model, family, test)
+            return dict(zip(trial[0], log.outcome(described(*trial), lambda: judge(*trial))["f1"], strict=True))
 
-    # The costliest points start first, so that none is left to run on its own at the end.
-    trials = product(reversed(families.values()), concurrently(spark, prepare, range(grid.folds)))
     outcomes = concurrently(spark, outcome, trials)
     mean_f1 = {point: fmean(f1[point] for f1 in outcomes if point in f1) for point in sorted(grid.points)}
     best = max(mean_f1, key=mean_f1.get)
     logger.info("The best mean F1 is %.4f, for %s", mean_f1[best], best)
     with slots:
-        return SearchResult(mean_f1, best, trees.fit(best, matrix, features))
+        model = log.model(_trial("refit", [best], features), lambda: trees.fit(best, matrix, features))
+    return SearchResult(mean_f1, best, model)
 
 
 def cross_validate(
@@ -107,18 +125,23 @@ def cross_validate(
     features: Sequence[str],
     models: Sequence[Settings] = STANDARD_MODELS,
     folds: int = 5,
-    parallel_fits: int | None = None,
+    slots: Semaphore | None = None,
+    log: TrialLog = TrialLog(),
 ) -> DataFrame:
     """Each model's outcomes and F1 on each fold when fitted on the others, with their mean and population deviation."""
-    spark, slots = matrix.sparkSession, trees.fit_slots(matrix, parallel_fits)
+    spark, slots = matrix.sparkSession, slots or trees.fit_slots(matrix)
     folded = stratified_kfold(matrix, folds)
 
+    def judge(settings: Settings, fold: int) -> dict[str, int]:
+        train, test = _around_fold(folded, fold)
+        return confusion_matrix(trees.with_probability(test, trees.fit(settings, train, features)), []).first().asDict()
+
     def outcome(trial: tuple[Settings, int]) -> tuple:
         settings, fold = trial
-        train, test = _around_fold(folded, fold)
+        described = _trial("cross-validation", [settings], features, fold=fold, folds=folds)
         with slots:
-            scores = trees.with_probability(test, trees.fit(settings, train, features))
-        return settings.name, fold, *confusion_matrix(scores, []).first()
+            cells = log.outcome(described, lambda: judge(*trial))
+        return settings.name, fold, *(cells[name] for name in CELLS)
 
     schema = ", ".join(["model string", "fold int", *(f"{cell} bigint" for cell in CELLS)])
     counts = concurrently(spark, outcome, product(models, range(folds)))
@@ -143,10 +166,15 @@ def _around_fold(folded: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     return folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
 
 
-def _family_f1(model: PipelineModel, family: list[Settings], test: DataFrame) -> dict[Settings, float]:
+def _trial(purpose: str, points: Sequence[Settings], features: Sequence[str], **place: int) -> Trial:
+    settings = [asdict(point) for point in points]
+    return {"purpose": purpose, "model": points[0].name, "points": settings, "features": list(features), **place}
+
+
+def _family_f1(model: PipelineModel, family: list[Settings], test: DataFrame) -> list[float]:
     if len(family) == 1:
-        return {family[0]: binary_metrics(trees.with_probability(test, model), []).first().f1}
+        return [binary_metrics(trees.with_probability(test, model), []).first().f1]
     staged = trees.with_staged_log_odds(test, model, [point.rounds for point in family])
     scores = staged.withColumn("target_probability", 1 / (1 + F.exp(-F.col("log_odds"))))
     f1 = dict(binary_metrics(scores, ["rounds"]).select("rounds", "f1").collect())
-    return {point: f1.get(point.rounds, 0.0) for point in family}
+    return [f1.get(point.rounds, 0.0) for point in family]

@@ -7,6 +7,7 @@ from echosift.functions.labels import prediction
 from echosift.jobs import training
 from echosift.jobs.batch_scoring import score_uploads
 from echosift.jobs.evaluation import run_evaluation
+from echosift.jobs.full_run import preset_config, run_in_full
 from echosift.jobs.study import run_study
 from echosift.ml import experiments, tuning, vessel_types
 from echosift.ml.classifier import SCORE_COLUMNS, DetectionClassifier
@@ -19,6 +20,7 @@ from echosift.schema import MEASUREMENTS
 from echosift.session import materialize, new_folder
 from echosift.sources.datasets import write_dataset
 from echosift.sources.tables import detections, labelled_detections, live_messages, read_table, table_path
+from echosift.sources.uploads import uploads_in
 
 PRIMARY_MODEL = COMPACT_MODELS[0]
 
@@ -61,6 +63,11 @@ def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.boosting_loss_curve(Holdout.of(detections(spark, data_dir)))
 
 
+def boosting_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boost only while a tenth of the training rows shows a gain, and test the shorter model."""
+    return experiments.early_stopping_outcome(Holdout.of(detections(spark, data_dir)))
+
+
 def track_context_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test results with whole-track, lone-return and no track features, and for a track model given lone returns."""
     return experiments.track_context_comparison(detections(spark, data_dir))
@@ -87,6 +94,12 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.run_training(spark, table_path(data_dir, "detections"), new_folder(spark, "training"))
 
 
+def full_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full run with the small grids. Returns each model's results on the inner holdout, the test and five folds."""
+    archive, runs = (read_table(spark, data_dir, name) for name in ("detections", "capture_runs"))
+    return run_in_full(archive, runs, new_folder(spark, "full-run"), preset_config("full", small_grids=True))
+
+
 def training_model_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the main training run stores about its models: their top features, and their curves on the inner holdout."""
     output = new_folder(spark, "training")
@@ -126,7 +139,8 @@ def profile_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_batch_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every record of the uploaded CSV files with the saved primary model, and write result files."""
     models = save_lone_return_models(spark, data_dir, PRIMARY_MODEL)
-    return score_uploads(read_table(spark, data_dir, "csv_uploads"), models, new_folder(spark, "batch-scores"))
+    uploads = uploads_in(read_table(spark, data_dir, "csv_uploads"))
+    return score_uploads(uploads, models, new_folder(spark, "batch-scores"))
 
 
 def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,11 @@ ANALYSIS = "holdout_targets holdout_clutter feature importance threshold fpr tpr
 # For each query: its key, its other columns, and the estimators that it has to fit.
 QUERIES = {
     "training_job": ("model", f"train_rows val_rows test_rows fit_rows {CELLS} {METRICS}", SEARCHED | FOREST_GRID),
+    "full_training_run": (
+        "model evaluation",
+        f"fit_rows eval_rows eval_targets {CELLS} f1",
+        SEARCHED | FOREST_GRID | BOOSTED | FOREST,
+    ),
     "training_model_analysis": ("model section position", ANALYSIS, SEARCHED | FOREST_GRID),
     "profile_train_report": (
         "model",
@@ -51,6 +56,11 @@ QUERIES = {
     "train_random_forest": ("detection_id", "label split target_probability prediction", FOREST),
     "top_features": ("model importance_rank", "feature importance", BOOSTED | FOREST),
     "boosting_loss_curve": ("rounds", "train_loss test_loss is_best", BOOSTED),
+    "boosting_early_stop": (
+        "allowed_rounds",
+        f"rounds fit_rows validation_rows test_rows {CELLS} accuracy f1",
+        BOOSTED,
+    ),
     "train_minimal": ("model", f"feature_count train_rows test_rows {CELLS} {METRICS}", LIGHT_FOREST),
     "track_context_comparison": ("train_context score_context", f"test_rows {CELLS} accuracy f1", LIGHT_FOREST),
     "split_leakage_comparison": ("split_by", f"test_rows {CELLS} accuracy f1", LIGHT_FOREST),
@@ -123,7 +133,9 @@ def test_settings_columns_key_and_common_laws(finished, asked_for, name):
     assert estimators <= asked_for[name] <= estimators | (BOOSTED_GRID if SEARCHED <= estimators else set())
     assert list(result) == [*key.split(), *others.split()]
     assert len(result) and not result.duplicated(key.split()).any()
-    if "tn" in result:
+    if "eval_rows" in result:
+        assert len(result) == 14 and (result.tn + result.fp + result.fn + result.tp == result.eval_rows).all()
+    elif "tn" in result:
         assert (result.tn + result.fp + result.fn + result.tp == result.test_rows).all()
         assert np.allclose(result.accuracy * result.test_rows, result.tn + result.tp)
     if "tp" in result:

@@ -19,6 +19,7 @@ from echosift.operators.curves import evaluate
 from echosift.schema import MEASUREMENTS
 from echosift.sources.datasets import CSV_DIALECT
 from echosift.sources.tables import detections, live_messages, read_feed, read_table, table_path
+from echosift.sources.uploads import uploads_in
 from echosift.streaming import returns
 from tests.compare import assert_same, rows_of
 from tests.station import HEADER
@@ -77,7 +78,9 @@ def test_a_limit_on_parallel_fits_holds_and_changes_no_result(spark, small_dir,
     unlimited = holdout.tune([grid])[1]["random_forest"]
     monkeypatch.setattr(trees.Examples, "fit", counted)
 
-    assert holdout.tune([grid], parallel_fits=1)[1]["random_forest"].mean_f1 == unlimited.mean_f1 and most == [1] * 5
+    limited = holdout.tune([grid], trees.fit_slots(holdout.train, 1))[1]["random_forest"]
+
+    assert limited.mean_f1 == unlimited.mean_f1 and most == [1] * 5
 
 
 def test_importances_are_ranked_shares(fitted):
@@ -204,7 +207,9 @@ def test_the_stream_scores_as_a_batch_does(spark, lone, saved, awkward_dir, tmp_
 
 
 def test_uploads_get_result_files_and_a_summary(spark, saved, awkward_dir, tmp_path):
-    scores = score_uploads(read_table(spark, awkward_dir, "csv_uploads"), saved, str(tmp_path), folder_per_upload=True)
+    uploads = uploads_in(read_table(spark, awkward_dir, "csv_uploads"))
+
+    scores = score_uploads(uploads, saved, str(tmp_path), folder_per_upload=True)
 
     summary = spark.read.json(str(tmp_path / "summary")).toPandas().set_index("upload_id")
     accepted = summary.query("status == 'accepted'")
@@ -218,7 +223,7 @@ def test_uploads_get_result_files_and_a_summary(spark, saved, awkward_dir, tmp_p
 
 
 def test_results_share_files_and_carry_the_upload_as_a_column(spark, saved, small_dir, tmp_path):
-    scores = score_uploads(read_table(spark, small_dir, "csv_uploads"), saved, str(tmp_path))
+    scores = score_uploads(uploads_in(read_table(spark, small_dir, "csv_uploads")), saved, str(tmp_path))
 
     written = spark.read.options(**CSV_DIALECT).schema(scores.schema).csv(str(tmp_path / "results"))
     assert_same(written, scores)
