@@ -4,12 +4,15 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from echosift.jobs import publishing, training
 from echosift.jobs.batch_scoring import score_uploads
 from echosift.jobs.evaluation import run_evaluation
+from echosift.jobs.full_run import RUN_PRESETS, preset_config, run_in_full
+from echosift.jobs.importing import import_uploads
 from echosift.jobs.profile import run_profile
 from echosift.jobs.profile_store import ProfileStore
 from echosift.jobs.study import run_study
@@ -26,8 +29,10 @@ from echosift.session import get_session
 from echosift.sources.datasets import CODECS, DEFAULT_CODEC, read_dataset, write_dataset
 from echosift.sources.files import replacing
 from echosift.sources.tables import read_feed, read_table
+from echosift.sources.track_table import write_by_track
 from echosift.sources.uploads import read_upload_files
-from echosift.streaming import returns, scores
+from echosift.streaming import history, returns, scores
+from echosift.streaming.growth import run_watched
 from echosift.streaming.reckoning import VesselPositions
 from echosift.streaming.runner import StreamJob
 
@@ -41,6 +46,7 @@ _PLAIN_STREAMS = {
     "track-profiles": (returns.track_profiles, "live_returns"),
     "hourly-activity": (returns.hourly_activity, "live_returns"),
     "track-segments": (returns.TrackSegments, "live_returns"),
+    "track-history": (history.TrackHistory, "detections"),
     "model-metrics": (scores.model_metrics, "score_log"),
     "model-agreement": (scores.model_agreement, "score_log"),
 }
@@ -50,6 +56,7 @@ _PATHS = {
     "dataset": "detections, as CSV if the path ends in .csv and otherwise as Parquet",
     "cases": "the Parquet table of scenario cases",
     "models": "a folder of saved models",
+    "profiles": "a folder of stored track profiles",
     "files": "a CSV file, or a folder of them",
     "output": "where to write",
 }
@@ -79,53 +86,62 @@ def _train(spark: SparkSession, arguments: Arguments) -> DataFrame:
     config = training.TrainingConfig(
         ratios=_ratios(arguments),
         seed=arguments.seed,
-        grids=PRESETS[arguments.preset],
+        grids=[grid.stopping_early(arguments.early_stopping) for grid in PRESETS[arguments.preset]],
         track_context=arguments.track_context,
         split_by_track=arguments.split_by_track,
         save_splits=arguments.save_splits,
         cross_validation_folds=arguments.cross_validate,
         parallel_fits=arguments.parallel_fits,
     )
-    return training.run_training(spark, arguments.dataset, arguments.output, config)
+    return training.run_training(spark, arguments.dataset, arguments.output, config, arguments.multi_line)
+
+
+def _full_run(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Store all datasets and splits, then tune, test and report. Run it again to go on after a stop."""
+    preset = preset_config(arguments.preset, arguments.small_grids)
+    config = replace(preset, ratios=_ratios(arguments), seed=arguments.seed)
+    return run_in_full(*_detections_and_runs(spark, arguments), arguments.output, config, arguments.compression)
 
 
 def _train_minimal(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Fit and test one untuned forest."""
-    return training.run_minimal(spark, arguments.dataset, arguments.output, arguments.save_model)
+    return training.run_minimal(
+        spark, arguments.dataset, arguments.output, arguments.save_model, multi_line=arguments.multi_line
+    )
 
 
 def _accept(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Train and save both models for lone returns, and try the scenario cases."""
     cases = spark.read.parquet(arguments.cases)
-    return training.run_acceptance(read_dataset(spark, arguments.dataset), cases, arguments.output)
+    return training.run_acceptance(_dataset(spark, arguments), cases, arguments.output)
 
 
 def _study(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Profile a dataset, tune and compare both models, and store everything with one report."""
-    detections, cases = read_dataset(spark, arguments.dataset), spark.read.parquet(arguments.cases)
+    detections, cases = _dataset(spark, arguments), spark.read.parquet(arguments.cases)
     return run_study(detections, cases, arguments.output, PRESETS[arguments.preset], arguments.seed)
 
 
 def _profile(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Describe a dataset without training anything."""
-    return run_profile(spark, arguments.dataset, arguments.output, arguments.seed)
+    return run_profile(spark, arguments.dataset, arguments.output, arguments.seed, arguments.multi_line)
 
 
 def _evaluate(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Judge saved models on a labelled dataset, and write a report."""
-    return run_evaluation(spark, arguments.models, arguments.dataset, arguments.output)
+    return run_evaluation(spark, arguments.models, arguments.dataset, arguments.output, arguments.multi_line)
 
 
 def _score(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Label a dataset of any size with a saved model."""
     classifier = DetectionClassifier.load(spark, arguments.models)
-    scored = classifier.score(read_dataset(spark, arguments.dataset), arguments.model)
+    scored = classifier.score(_dataset(spark, arguments), arguments.model)
     return prediction_summary(_stored(scored, arguments.output), [])
 
 
 def _score_files(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Label handed-in CSV files with differing headers, and report on each."""
-    uploads = read_upload_files(spark, arguments.files)
+    uploads = read_upload_files(spark, arguments.files, arguments.multi_line)
     scored = score_uploads(uploads, arguments.models, arguments.output, arguments.model, arguments.separate)
     return prediction_summary(scored, [])
 
@@ -135,9 +151,15 @@ def _score_one(spark: SparkSession, arguments: Arguments) -> None:
     print(json.dumps(DetectionClassifier.load(spark, arguments.models).assess_one(vars(arguments)), indent=2))
 
 
+def _import_csv(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Import CSV files of any size into one dataset, and set every spoiled record aside with its reason."""
+    uploads = read_upload_files(spark, arguments.files, multi_line=True)
+    return import_uploads(uploads, arguments.output, arguments.compression)
+
+
 def _export(spark: SparkSession, arguments: Arguments) -> None:
     """Copy a dataset as CSV or Parquet."""
-    write_dataset(read_dataset(spark, arguments.dataset, arguments.multi_line), arguments.output, arguments.compression)
+    write_dataset(_dataset(spark, arguments), arguments.output, arguments.compression)
 
 
 def _publish(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -154,21 +176,29 @@ def _publish_sea_states(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _publish_splits(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Store train, validation and test datasets, with a manifest."""
-    detections = read_dataset(spark, arguments.dataset)
+    detections = _dataset(spark, arguments)
     return publishing.publish_splits(detections, arguments.output, _ratios(arguments), arguments.seed)
 
 
+def _publish_by_track(spark: SparkSession, arguments: Arguments) -> None:
+    """Store detections in buckets by track, from which track features are built without a shuffle."""
+    write_by_track(_dataset(spark, arguments), arguments.output, arguments.buckets)
+
+
+def _enrich(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Put the stored profile of its track on every return of a dataset."""
+    return _stored(ProfileStore(spark, arguments.profiles).enrich(_dataset(spark, arguments)), arguments.output)
+
+
 def _update_profiles(spark: SparkSession, arguments: Arguments) -> None:
     """Merge a load of detections into the stored track profiles."""
-    is_new = ProfileStore(spark, arguments.output).apply(arguments.load, read_dataset(spark, arguments.dataset))
+    is_new = ProfileStore(spark, arguments.output).apply(arguments.load, _dataset(spark, arguments))
     print(f"Load {arguments.load} {'is now' if is_new else 'was already'} in {arguments.output}.")
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Run a streaming job, going on from where it last stopped."""
-    job = _stream_job(spark, arguments)
-    job.start(arguments.every).awaitTermination()
-    return job.result()
+    """Run a streaming job, going on from where it last stopped, and report how its state grows."""
+    return run_watched(_stream_job(spark, arguments), arguments.every)
 
 
 def _stream_job(spark: SparkSession, arguments: Arguments) -> StreamJob:
@@ -179,6 +209,10 @@ def _stream_job(spark: SparkSession, arguments: Arguments) -> StreamJob:
         if not arguments.models:
             raise ValueError("The score job needs --models.")
         return returns.scoring(feed("live_returns"), arguments.models, arguments.output)
+    if arguments.job == "enrich":
+        if not arguments.profiles:
+            raise ValueError("The enrich job needs --profiles.")
+        return history.enrichment(feed("detections"), arguments.profiles, arguments.output)
     if arguments.job == "positions":
         starts = read_table(spark, arguments.data_dir, "track_starts")
         return VesselPositions(feed("motion_reports"), starts, arguments.output)
@@ -186,8 +220,12 @@ def _stream_job(spark: SparkSession, arguments: Arguments) -> StreamJob:
     return make_job(feed(table), arguments.output)
 
 
+def _dataset(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    return read_dataset(spark, arguments.dataset, arguments.multi_line)
+
+
 def _detections_and_runs(spark: SparkSession, arguments: Arguments) -> tuple[DataFrame, DataFrame]:
-    detections = read_dataset(spark, arguments.dataset)
+    detections = _dataset(spark, arguments)
     if arguments.runs:
         return detections, spark.read.parquet(arguments.runs)
     return as_single_run(detections, sea_state=arguments.sea_state)
@@ -212,6 +250,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for path in paths:
             subparser.add_argument(path, help=_PATHS[path])
+        if {"dataset", "files"} & set(paths) and run is not _import_csv:
+            subparser.add_argument("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
         return subparser
 
     query = command("query", _query, "data_dir")
@@ -224,6 +264,12 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--save-splits", action="store_true", help="also store the three splits")
     train.add_argument("--cross-validate", type=int, nargs="?", const=5, metavar="FOLDS", help="also cross-validate")
     train.add_argument("--parallel-fits", type=int, metavar="N", help="fit at most so many models at a time")
+    stopping = "stop boosting once it no longer helps on this share of the training rows"
+    train.add_argument("--early-stopping", type=float, default=0.0, metavar="SHARE", help=stopping)
+    full = command("full-run", _full_run, "dataset", "output")
+    presets = "quick does not cross-validate; low-memory also takes the small grids and fits one model at a time"
+    full.add_argument("--preset", choices=RUN_PRESETS, default="full", help=presets)
+    full.add_argument("--small-grids", action="store_true", help="search the small grids whatever the preset")
     command("train-minimal", _train_minimal, "dataset", "output").add_argument("--save-model", action="store_true")
     command("accept", _accept, "dataset", "cases", "output")
     study = command("study", _study, "dataset", "cases", "output")
@@ -239,34 +285,38 @@ def _parser() -> argparse.ArgumentParser:
     score_one.add_argument("--track-id")
     score_one.add_argument("--ts-iso", help="the event time, such as 2026-03-02T12:00:00Z; by default now")
 
+    importing = command("import-csv", _import_csv, "files", "output")
     export = command("export", _export, "dataset", "output")
-    export.add_argument("--multi-line", action="store_true", help="the dataset is CSV with line breaks in its fields")
     publish = command("publish", _publish, "dataset", "output")
     sea_states = command("publish-sea-states", _publish_sea_states, "dataset", "output")
     sea_states.add_argument("--only", type=int, nargs="+", metavar="SEA_STATE", help="rewrite just these")
     splits = command("publish-splits", _publish_splits, "dataset", "output")
+    by_track = command("publish-by-track", _publish_by_track, "dataset", "output")
+    by_track.add_argument("--buckets", type=int, help="by default the number of shuffle partitions")
+    command("enrich", _enrich, "profiles", "dataset", "output")
     profiles = command("update-profiles", _update_profiles, "dataset", "output")
     profiles.add_argument("--load", type=int, required=True, help="the load's number, counted from 0")
 
     stream = command("stream", _stream, "data_dir")
-    stream.add_argument("job", choices=["score", "positions", *_PLAIN_STREAMS])
+    stream.add_argument("job", choices=["score", "enrich", "positions", *_PLAIN_STREAMS])
     stream.add_argument("output", help=_PATHS["output"])
     stream.add_argument("--models", help=_PATHS["models"])
+    stream.add_argument("--profiles", help=_PATHS["profiles"])
     stream.add_argument("--every", help="keep running, with a batch every so often, such as '5 seconds'")
     stream.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of so many files")
 
     for tuned in (train, study):
         tuned.add_argument("--preset", choices=PRESETS, default="small", help="which grids to search")
-    for seeded in (train, study, profile, splits):
+    for seeded in (train, full, study, profile, splits):
         seeded.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    for split in (train, splits):
+    for split in (train, full, splits):
         split.add_argument("--ratios", type=float, nargs=3, default=THREE_WAY.values(), help="train, validation, test")
     for scoring in (score, score_files):
         scoring.add_argument("--model", choices=MODEL_NAMES, help="by default the first that was saved")
-    for recorded in (publish, sea_states):
+    for recorded in (full, publish, sea_states):
         conditions = recorded.add_mutually_exclusive_group(required=True)
         conditions.add_argument("--runs", help="the Parquet table of capture runs")
         conditions.add_argument("--sea-state", type=int, help="take the dataset as a single run in this sea state")
-    for writing in (export, publish):
+    for writing in (full, importing, export, publish):
         writing.add_argument("--compression", choices=CODECS, default=DEFAULT_CODEC)
     return parser
