@@ -49,6 +49,12 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+def packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Successive runs of ``values``, of the given ``lengths``, each as one binary value. Nothing is copied."""
+    offsets = np.append(0, lengths.cumsum() * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def bounded_slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> list[slice]:
     """Cut rows into runs whose sizes, but for that of the last row, add up to less than ``limit``."""
     lots = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit

@@ -37,8 +37,12 @@ def with_text(rows: DataFrame) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def deal(docs: DataFrame, lot_bytes: int, multiple_of: int = 1) -> Column:
-    """Deal documents at random into lots of about ``lot_bytes`` of text, whatever the cluster or the order of rows."""
+def count_lots(docs: DataFrame, lot_bytes: int, multiple_of: int = 1) -> int:
+    """How many lots of about ``lot_bytes`` the texts fill."""
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
-    lots = multiple_of * (total // (lot_bytes * multiple_of) + 1)
+    return multiple_of * (total // (lot_bytes * multiple_of) + 1)
+
+
+def deal(lots: int) -> Column:
+    """Deal documents at random into so many lots, whatever the cluster or the order of rows."""
     return F.pmod(F.xxhash64("doc_id", "text"), F.lit(lots))

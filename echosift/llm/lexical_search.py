@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from echosift.llm.batches import Batches, map_batches, readable_text, runs_of, text_slices
+from echosift.llm.batches import Batches, map_batches, packed, readable_text, runs_of, text_slices
 from echosift.llm.model_files import load_model, save_model
 from echosift.llm.nra import PostingLists, top_documents
 from echosift.llm.text import Words
@@ -210,18 +210,13 @@ def _index_shard(shard: Batches, ranking: Ranking, documents: int, terms: int, v
             "shard": pa.repeat(members["place"][0], len(lengths)),
             "term": pa.concat_arrays([term.dictionary, pa.array([_ROSTER])]),
             "length": lengths,
-            "docs": _packed(np.argsort(by_id).astype(_DOC_NUMBER)[postings["row"].to_numpy()[order]], lengths),
-            "impacts": _packed(impacts[order].astype(_IMPACT), lengths),
+            "docs": packed(np.argsort(by_id).astype(_DOC_NUMBER)[postings["row"].to_numpy()[order]], lengths),
+            "impacts": packed(impacts[order].astype(_IMPACT), lengths),
             "doc_ids": pa.ListArray.from_arrays(id_offsets, members["doc_id"].combine_chunks().take(by_id)),
         }
     )
 
 
-def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    offsets = np.append(0, lengths.cumsum() * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
 def _search_shard(rows: pa.Table, k: int) -> pa.Table:
     """The winners within one shard of every query of one block."""
     doc_ids = pc.list_flatten(rows["doc_ids"]).combine_chunks()

@@ -1,11 +1,10 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020): each word is predicted from both sides.
 
-The model is learned from the whole corpus and keeps every word of it. The most frequent words get a token each, as many
-as it takes to cover a share of the running text, and the network grows to hold them. Any other word is predicted as a
-class, made of its last byte and whether it starts with a capital, and then within the class by its count, which stays
-in a distributed table. Each class keeps a share for words that were never seen (Witten and Bell, 1991). Only those are
-spelled, backwards, by a model of byte pairs. The network is trained by iterative parameter mixing: in each phase every
-task descends on its own shards, and the results are averaged.
+Every word is hashed to one of a fixed number of tokens. A network predicts the token from its neighbours, and the word
+is predicted within its token by its count. So the network has one size for any corpus, while the counts, which grow
+with it, stay in a distributed table. Each token keeps a share for words that were never seen (Witten and Bell, 1991),
+which are spelled by a model of byte pairs. The network is trained by iterative parameter mixing: in each phase every
+task descends on its own shard, and the results are averaged.
 """
 
 import math
@@ -16,37 +15,30 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.random import Generator
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echosift.llm.batches import (
     Batches,
     map_batches,
+    packed,
     per_text,
     readable_text,
     runs_of,
     struct_of,
     sum_arrays,
-    sum_counts,
     text_slices,
 )
-from echosift.llm.documents import KEY, deal, key_columns
+from echosift.llm.documents import KEY, count_lots, deal, key_columns
 from echosift.llm.model_files import load_model, save_model
+from echosift.llm.spelling import PAIRS_SHAPE, Spellings, pair_logarithms
 from echosift.llm.text import Words
 from echosift.llm.window_network import WindowNetwork
 from echosift.operators.skew import lookup_join
 from echosift.session import materialize_as_table
 
-_MODEL_KIND = "masked_language_model"
-_BYTES = 256
-_WORD_START = _BYTES
-_SPELLING_SHAPE = (2, _BYTES, _BYTES + 1)
-_RARE_CLASSES = 2 * _BYTES
-_EDGE = _RARE_CLASSES
-_FIRST_WORD = _EDGE + 1
-_LONGEST_TOKEN_BYTES = 64
+_MODEL_KIND = "hashed_masked_language_model"
+_GREATEST_NEW_COUNT = 0.5
 _SCORED_AT_ONCE = 1024
 _PARAMETERS_PER_BLOCK = 2048
 # Logarithms are added up as whole multiples of this, so that the order of the additions does not matter.
@@ -55,54 +47,60 @@ _RESOLUTION = 2.0**-24
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is trained. In each epoch every document is read once, with ``mask_rate`` of its words masked.
+    """How the model is trained. In each epoch every word of every document is a target once.
 
-    Words that recur get tokens, the most frequent first, until they make up ``coverage`` of the running text.
+    Tasks get the counts of at most ``cached_words`` frequent words, which saves joining those and changes no score.
     """
 
     network: WindowNetwork = WindowNetwork()
     epochs: int = 1
     phases: int = 4
-    mask_rate: float = 1.0
     shard_bytes: int = 16 << 20
-    targets_per_step: int = 512
+    targets_per_step: int = 1024
     learning_rate: float = 0.01
     seed: int = 42
-    coverage: float = 0.9
+    cached_words: int = 1 << 18
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
     """A trained model.
 
-    ``rare_words`` has the ``text`` and ``count`` of every word outside the vocabulary. For each class of such words,
-    ``unseen`` is the count set aside for new words, and ``class_totals`` includes it.
+    ``word_counts`` has the ``count`` of every ``word`` of the corpus, by its 64-bit hash. ``unseen`` is the count set
+    aside for new words, and ``token_totals`` includes each token's part of it.
     """
 
     network: WindowNetwork
-    vocabulary: pa.StringArray
-    spelling: np.ndarray
     parameters: np.ndarray
-    unseen: np.ndarray
-    class_totals: np.ndarray
-    rare_words: DataFrame
+    priors: np.ndarray
+    spelling: np.ndarray
+    unseen: float
+    token_totals: np.ndarray
+    cached_words: np.ndarray
+    cached_counts: np.ndarray
+    word_counts: DataFrame
 
     def __getstate__(self) -> dict:
         """Tasks get the model without its table, which they meet in a join."""
-        return {name: value for name, value in vars(self).items() if name != "rare_words"}
+        return {name: value for name, value in vars(self).items() if name != "word_counts"}
 
     @classmethod
     def train(cls, docs: DataFrame, training: Training = Training()) -> Self:
-        """Learn from every ``text``. Shards are dealt by hash, so the cluster and the order of rows do not matter."""
-        model = cls._counted(docs, training)
-        shard = deal(docs, training.shard_bytes, training.phases)
-        shards = docs.select(shard.alias("shard"), *key_columns(), readable_text())
-        phases = training.epochs * training.phases
+        """Learn from every whole ``text``. Shards are dealt by hash, so neither cluster nor order of rows matters.
+
+        Null and empty texts teach nothing, and a repeated row counts each time. Columns other than ``doc_id`` and
+        ``text`` are ignored. No rows give a model to which every word is new.
+        """
+        model, shards = cls._counted(docs, training), count_lots(docs, training.shard_bytes, training.phases)
+        tokens = per_text(partial(_tokenised, network=model.network), "binary", readable_text())
+        texts = docs.select(deal(shards).alias("shard"), *key_columns(), tokens.alias("tokens"))
+        texts = materialize_as_table(texts.withColumn("phase", F.col("shard") % training.phases), partition_by="phase")
+        task, phases = F.expr(f"int(shard div {training.phases})"), training.epochs * training.phases
         for phase in range(phases):
-            own = shards.where(F.col("shard") % training.phases == phase % training.phases)
-            own = own.repartition("shard").sortWithinPartitions("shard", *reversed(KEY))
+            own = texts.where(F.col("phase") == phase % training.phases)
+            own = own.repartitionById(shards // training.phases, task).sortWithinPartitions("shard", *reversed(KEY))
             rate = training.learning_rate * (1 - phase / phases)
-            descend = partial(model._changes, training=training, phase=phase, rate=rate)
+            descend = partial(model._changes, targets=training.targets_per_step, rate=rate)
             changes = map_batches(own, descend, "start long, shard long, seen long, change binary")
             model = replace(model, parameters=model.parameters + _mean_change(changes, len(model.parameters)))
         return model
@@ -111,12 +109,11 @@ class MaskedLanguageModel:
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that `save` left in the folder ``path``, which has to stay while the model is used."""
         fields = load_model(spark, path, _MODEL_KIND)
-        return cls(WindowNetwork(**fields.pop("network")), pa.array(fields.pop("vocabulary"), pa.string()), **fields)
+        return cls(WindowNetwork(**fields.pop("network")), **fields)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in the folder ``path``."""
-        plain = {"network": asdict(self.network), "vocabulary": self.vocabulary.to_pylist()}
-        save_model(spark, path, _MODEL_KIND, vars(self) | plain)
+        save_model(spark, path, _MODEL_KIND, vars(self) | {"network": asdict(self.network)})
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, their summed ``log_likelihood`` and the ``pseudo_perplexity``.
@@ -125,116 +122,136 @@ class MaskedLanguageModel:
         repetitive text. Null and empty texts have no tokens, the sum 0 and a null perplexity. Repeated rows get equal
         results, other columns are ignored, and no rows give no rows.
         """
-        sums = per_text(self._sums, "n_tokens long, predicted double, rare array<string>", readable_text())
-        numbered = docs.select(F.monotonically_increasing_id().alias("place"), "doc_id", sums.alias("sums"))
+        sums_type = "n_tokens long, predicted double, uncached array<struct<word long, if_new float>>"
+        sums = per_text(self._sums, sums_type, readable_text()).alias("sums")
+        numbered = docs.select(F.monotonically_increasing_id().alias("place"), "doc_id", sums)
         texts = materialize_as_table(numbered.select("place", "doc_id", "sums.*"))
-        uses = lookup_join(texts.select("place", F.explode("rare").alias("text")), self.rare_words, "text")
-        found = uses.groupBy("place").agg(
-            F.sum(F.rint(F.log(F.coalesce("count", F.lit(1))) / _RESOLUTION).cast("long")).alias("counted"),
-            F.array_join(F.sort_array(F.collect_list(F.when(F.isnull("count"), F.col("text")))), " ").alias("new"),
-        )
-        within = F.col("counted") * _RESOLUTION + per_text(self._spelled, "double", F.col("new"))
-        parts = texts.drop("rare").join(found.select("place", within.alias("within")), "place", "left")
-        total = F.col("predicted") + F.coalesce("within", F.lit(0.0))
-        scores = parts.orderBy("place").select("doc_id", "n_tokens", total.alias("log_likelihood"))
+        uses = lookup_join(texts.select("place", F.inline("uncached")), self.word_counts, "word")
+        counted = F.rint(F.coalesce(F.log("count"), "if_new") / _RESOLUTION).cast("long")
+        parts = texts.join(uses.groupBy("place").agg(F.sum(counted).alias("counted")), "place", "left")
+        total = F.col("predicted") + F.coalesce("counted", F.lit(0)) * _RESOLUTION
+        scores = parts.select("doc_id", "n_tokens", total.alias("log_likelihood"))
         return scores.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
     @classmethod
     def _counted(cls, docs: DataFrame, training: Training) -> Self:
         """The model that knows the frequencies and spellings of the corpus but nothing of context."""
-        words = materialize_as_table(sum_counts(docs.select(readable_text()), _count_words, ["text"]))
-        has_token = _has_token(words, training.coverage)
-        frequent = words.where(has_token).toArrow().sort_by([("count", "descending"), ("text", "ascending")])
-        vocabulary = frequent["text"].combine_chunks().cast(pa.string())
-        pairs = int(np.prod(_SPELLING_SHAPE))
+        network, pairs = training.network, math.prod(PAIRS_SHAPE)
+        counts = map_batches(docs.select(readable_text()), _count_words, "text string, count long")
+        counts = counts.groupBy("text").agg(F.sum("count").alias("count"))
+        words = materialize_as_table(counts.withColumn("word", per_text(_hashed, "long", F.col("text"))))
 
-        def count(batches: Batches) -> Iterator[np.ndarray]:
+        def tally(batches: Batches) -> Iterator[np.ndarray]:
             for batch in text_slices(batches):
-                spelled = np.bincount(_byte_pairs(batch["text"])[0], minlength=pairs)
-                rare = batch.filter(batch["is_rare"])
-                by_class = partial(np.bincount, _classes(rare["text"]), minlength=_RARE_CLASSES)
-                yield np.concatenate([spelled, by_class(), by_class(rare["count"])])
-
-        sums = sum_arrays(words.withColumn("is_rare", ~has_token), count, (pairs + 2 * _RARE_CLASSES,))
-        spelled, distinct, uses = np.split(sums, [pairs, pairs + _RARE_CLASSES])
-        spelled = spelled.reshape(_SPELLING_SHAPE) + 0.01
-        spelling = np.log(spelled / spelled.sum(axis=2, keepdims=True)).astype(np.float32).ravel()
-        counts = np.concatenate([uses, [0], frequent["count"].to_numpy()])
-        network, unseen = training.network.sized_for(len(counts)), distinct + 1
-        parameters = network.initial(counts, training.seed)
-        return cls(network, vocabulary, spelling, parameters, unseen, uses + unseen, words.where(~has_token))
-
-    def _sequence(self, words: Words, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all texts with edges around each, and the places of the words among them."""
-        places = np.arange(len(words.rows)) + self.network.reach * (words.rows + 1)
-        sequence = np.full(places.max(initial=0) + 1 + self.network.reach, _EDGE)
-        sequence[places] = tokens[words.codes]
-        return sequence, places
-
-    def _changes(self, batches: Batches, training: Training, phase: int, rate: float) -> Batches:
-        """For each shard, the number of its targets and, block by block, the change that it makes."""
+                spelled = Spellings.of(batch["text"])
+                tokens = spelled.tokens(batch["word"].to_numpy(), network)
+                by_token = (np.bincount(tokens, weights, network.edge) for weights in (None, batch["count"]))
+                yield np.concatenate([spelled.pair_counts(), *by_token])
+
+        sums = sum_arrays(words, tally, (pairs + 2 * network.edge,))
+        pair_counts, distinct, uses = np.split(sums, [pairs, pairs + network.edge])
+        word_counts = words.select("word", "count")
+        cached = word_counts.where(F.col("count") > _greatest_uncached_count(words, training.cached_words))
+        return cls(
+            network,
+            network.initial(training.seed),
+            network.priors(uses),
+            pair_logarithms(pair_counts),
+            float((distinct + 1).sum()),
+            uses + distinct + 1,
+            *(column.to_numpy() for column in cached.toArrow().sort_by("word").columns),
+            word_counts,
+        )
+
+    def _changes(self, batches: Batches, targets: int, rate: float) -> Batches:
+        """For each shard, the number of its targets, and the change that it makes to each block that it touches."""
         starts = np.arange(0, len(self.parameters), _PARAMETERS_PER_BLOCK)
         for shard, run in runs_of(batches, "shard"):
-            steps = self._masked(run, training, np.random.default_rng([training.seed, phase, shard]))
-            parameters, seen = self.network.descend(self.parameters, steps, rate)
-            blocks = [block.tobytes() for block in np.split(parameters - self.parameters, starts[1:])]
-            same = partial(np.full_like, starts)
-            yield pa.record_batch({"start": starts, "shard": same(shard), "seen": same(seen), "change": blocks})
-
-    def _masked(self, run: Batches, training: Training, random: Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        offsets, size = np.append(self.network.offsets, 0), training.targets_per_step
-        windows = np.empty((0, len(offsets)), np.int64)
-        for batch in text_slices(run):
-            words = Words.of(batch["text"])
-            sequence, places = self._sequence(words, _tokens(words.spellings, self.vocabulary))
-            masked = places[random.random(len(places)) < training.mask_rate]
-            windows = np.concatenate([windows, sequence[masked[:, None] + offsets]])
-            *steps, windows = np.split(windows, range(size, len(windows), size))
-            yield from ((step[:, :-1], step[:, -1]) for step in steps)
-        if len(windows):
-            yield windows[:, :-1], windows[:, -1]
+            steps = _steps(run, self.network, targets)
+            parameters, seen = self.network.descend(self.parameters, self.priors, steps, rate)
+            blocks, same = np.split(parameters - self.parameters, starts[1:]), partial(np.full_like, starts)
+            changes = {"start": starts, "shard": same(shard), "seen": same(seen), "change": list(map(bytes, blocks))}
+            yield pa.record_batch(changes).filter([block.any() for block in blocks])
 
     def _sums(self, texts: pa.Array) -> pa.StructArray:
-        """For each text, its log-likelihood if each rare word had the count 1, and those words."""
+        """For each text, its log-likelihood if each uncached word had the count 1, and those words."""
         words = Words.of(texts)
-        tokens = _tokens(words.spellings, self.vocabulary)
-        is_rare, logs = (tokens < _RARE_CLASSES)[words.codes], np.zeros(len(words.codes))
-        rare, starts = words.codes[is_rare], np.searchsorted(words.rows[is_rare], np.arange(len(texts) + 1))
-        logs[is_rare] = -np.log(self.class_totals)[tokens[rare]]
-        sequence, places = self._sequence(words, tokens)
-        # Matrix products round differently for some shapes, so the last lot is filled up to the size of the others.
-        lots = np.resize(places, (math.ceil(len(places) / _SCORED_AT_ONCE), _SCORED_AT_ONCE))
-        predict, offsets = partial(self.network.log_probabilities, self.parameters), self.network.offsets
-        logs += np.ravel([predict(sequence[lot[:, None] + offsets], sequence[lot]) for lot in lots])[: len(places)]
+        spelled = Spellings.of(words.spellings)
+        hashes = spelled.hashes()
+        tokens = spelled.tokens(hashes, self.network)
+        _, found, entries = np.intersect1d(hashes, self.cached_words, assume_unique=True, return_indices=True)
+        counts = np.zeros(len(hashes))
+        counts[found] = self.cached_counts[entries]
+        logs = self._predicted(words, tokens) + np.log(counts.clip(1) / self.token_totals[tokens])[words.codes]
+        # A new word gets its spelling's share of all that is set aside, but less than a word that was seen once.
+        if_new = np.minimum(spelled.logarithms(self.spelling) + np.log(self.unseen), np.log(_GREATEST_NEW_COUNT))
+        is_uncached = (counts == 0)[words.codes]
+        uncached, starts = words.codes[is_uncached], words.rows[is_uncached].searchsorted(np.arange(len(texts) + 1))
+        listed = struct_of(word=hashes[uncached], if_new=if_new[uncached].astype(np.float32))
         return struct_of(
             n_tokens=np.bincount(words.rows, minlength=len(texts)),
             predicted=np.bincount(words.rows, logs, len(texts)).astype(float),
-            rare=pa.ListArray.from_arrays(starts, words.spellings.take(rare)),
+            uncached=pa.ListArray.from_arrays(starts, listed),
         )
 
-    def _spelled(self, texts: pa.Array) -> pa.Array:
-        """For each text of unseen words, the summed logarithms of their parts of the counts set aside."""
-        words = Words.of(texts)
-        pairs, owners = _byte_pairs(words.spellings)
-        logs = np.log(self.unseen)[_classes(words.spellings)] + np.bincount(owners, self.spelling[pairs])
-        return pa.array(np.bincount(words.rows, logs[words.codes], len(texts)).astype(float))
-
-
-def _has_token(words: DataFrame, coverage: float) -> Column:
-    """Whether a word belongs to the vocabulary. Words of equal count are taken or left together."""
-    count, fits = F.col("count"), F.octet_length("text") <= _LONGEST_TOKEN_BYTES
+    def _predicted(self, words: Words, tokens: np.ndarray) -> np.ndarray:
+        """For each word, the logarithm of the probability of its token."""
+        # In single precision a matrix product rounds a row by its place, so a score would depend on the texts before.
+        reach, layers = self.network.reach, self.network.layers(self.parameters.astype(float))
+        places = np.arange(len(words.rows)) + reach * words.rows
+        starts = range(0, places.max(initial=0) + 1, _SCORED_AT_ONCE)
+        sequence = np.full(len(starts) * _SCORED_AT_ONCE + 2 * reach, self.network.edge)
+        sequence[places + reach] = tokens[words.codes]
+        lots = (sequence[start : start + _SCORED_AT_ONCE + 2 * reach] for start in starts)
+        return np.concatenate([self.network.log_probabilities(layers, self.priors, lot) for lot in lots])[places]
+
+
+def _count_words(batches: Batches) -> Batches:
+    """Each batch's words with their counts."""
+    for batch in batches:
+        slices = (Words.of(texts["text"]) for texts in text_slices([batch]))
+        counts = pa.concat_tables(pa.table({"text": own.spellings, "count": np.bincount(own.codes)}) for own in slices)
+        summed = counts.group_by("text", use_threads=False).aggregate([("count", "sum")])
+        yield from summed.rename_columns({"count_sum": "count"}).to_batches()
+
+
+def _hashed(words: pa.Array) -> pa.Array:
+    return pa.array(Spellings.of(words).hashes())
+
+
+def _tokenised(texts: pa.Array, network: WindowNetwork) -> pa.Array:
+    """Each text's tokens, followed by as many edges as the network reaches."""
+    words = Words.of(texts)
+    spelled, lengths = Spellings.of(words.spellings), np.bincount(words.rows, minlength=len(texts)) + network.reach
+    sequence = np.full(lengths.sum(), network.edge, np.min_scalar_type(network.edge))
+    places = np.arange(len(words.rows)) + network.reach * words.rows
+    sequence[places] = spelled.tokens(spelled.hashes(), network)[words.codes]
+    return packed(sequence, lengths)
+
+
+def _steps(shard: Batches, network: WindowNetwork, targets: int) -> Iterator[np.ndarray]:
+    """Cut the tokens of a shard into sequences that overlap by just their context, so each token is a target once."""
+    context, rest = 2 * network.reach, np.full(network.reach, network.edge, np.min_scalar_type(network.edge))
+    for batch in shard:
+        rest = np.concatenate([rest, np.frombuffer(b"".join(batch["tokens"].to_pylist()), rest.dtype)])
+        while len(rest) >= targets + context:
+            yield rest[: targets + context].astype(np.intp)
+            rest = rest[targets:]
+    if len(rest) > context:
+        yield rest.astype(np.intp)
+
+
+def _greatest_uncached_count(words: DataFrame, room: int) -> int:
     # A text of n words has fewer than sqrt(2n) different counts.
-    tiers = words.groupBy("count").agg(F.sum(count * fits.cast("long")), F.sum(count)).collect()
-    missing, least = coverage * sum(uses for *_, uses in tiers), 2
-    for least, covered, _ in sorted(tiers, reverse=True):
-        missing -= covered
-        if missing <= 0:
-            break
-    return fits & (count >= max(least, 2))
+    for count, alike in sorted(words.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        room -= alike
+        if room < 0:
+            return count
+    return 0
 
 
 def _mean_change(changes: DataFrame, size: int) -> np.ndarray:
-    """The shards' changes, weighted by their targets. They are added in a fixed order, so they always round alike."""
+    """Each block's changes, weighted by their shards' targets. They are added in a fixed order, so they round alike."""
 
     def average(batches: Batches) -> Batches:
         for start, run in runs_of(batches, "start"):
@@ -248,35 +265,3 @@ def _mean_change(changes: DataFrame, size: int) -> np.ndarray:
     for start, block in map_batches(ordered, average, "start long, change binary").collect():
         change[start : start + _PARAMETERS_PER_BLOCK] = np.frombuffer(block, np.float32)
     return change
-
-
-def _count_words(batch: pa.RecordBatch) -> pa.Table:
-    words = Words.of(batch["text"])
-    return pa.table({"text": words.spellings, "count": np.bincount(words.codes)})
-
-
-def _letters(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of all words in a row, where each word ends, and 1 for each word that starts with a capital."""
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(spellings)], spellings.cast(pa.binary())), b"")
-    is_capital = pc.utf8_is_upper(pc.utf8_slice_codeunits(spellings, 0, 1)).cast(pa.int64())
-    ends = np.cumsum(pc.binary_length(spellings).to_numpy())
-    return np.frombuffer(joined[0].as_py(), np.uint8).astype(np.int64), ends, is_capital.to_numpy()
-
-
-def _classes(spellings: pa.Array) -> np.ndarray:
-    letters, ends, is_capital = _letters(spellings)
-    return is_capital * _BYTES + letters[ends - 1]
-
-
-def _tokens(spellings: pa.Array, vocabulary: pa.StringArray) -> np.ndarray:
-    places = pc.index_in(spellings, vocabulary).fill_null(-1).to_numpy()
-    return np.where(places < 0, _classes(spellings), _FIRST_WORD + places)
-
-
-def _byte_pairs(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each word, its place in the table of spellings with the byte before it, and its word."""
-    letters, ends, is_capital = _letters(spellings)
-    lengths = np.diff(ends, prepend=0)
-    before, owners = np.roll(letters, 1), np.repeat(np.arange(len(ends)), lengths)
-    before[ends - lengths] = _WORD_START
-    return np.ravel_multi_index((is_capital[owners], letters, before), _SPELLING_SHAPE), owners

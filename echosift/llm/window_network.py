@@ -1,163 +1,165 @@
-"""A network that predicts a token from the tokens on both sides of it.
+"""A network of fixed size that predicts each token of a sequence from the tokens on both sides of it.
 
-The embeddings of the neighbours, side by side, feed one tanh layer. Tokens are the leaves of a tree: the network
-predicts a token's number digit by digit, each given those before it. That is an exact distribution over all tokens for
-the price of a few small softmaxes, so the work for a word grows only with the logarithm of the vocabulary.
+The embeddings of the neighbours, side by side, feed one tanh layer. A token is a number of a few digits, and is
+predicted digit by digit: the layer scales the odds that the corpus gives each digit after those before it. That is an
+exact distribution over all tokens for the price of a few small softmaxes.
 """
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
-from itertools import count
-from typing import NamedTuple, Self
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from echosift.llm.learning import add_to_rows, log_probability, loss_gradient
+from echosift.llm.learning import add_to_rows
 
 # The decay rates of Adam's two moments, and the floor of its denominator.
 _MOMENTUM, _SMOOTHING, _FLOOR = 0.9, 0.999, 1e-8
-_SHARED_LAYERS = 3
+# Adagrad's steps shrink with every use of an embedding, so they start this much larger than Adam's.
+_EMBEDDING_BOOST = 20
+# No logit goes beyond this, which keeps its exponential within single precision.
+_LARGEST_LOGIT = 30
 
 
 class Layers(NamedTuple):
-    """Views of one flat vector of parameters. A prediction uses the first three whole, and a few rows of the others."""
+    """Views of one flat vector of parameters."""
 
     hidden_weights: np.ndarray
     hidden_bias: np.ndarray
     digit_weights: np.ndarray
     embeddings: np.ndarray
-    gates: np.ndarray
-    priors: np.ndarray
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The shape of a network over ``side ** levels`` tokens that sees ``reach`` neighbours on either side."""
+    """The shape of a network over ``side ** levels`` tokens that sees ``reach`` neighbours on either side.
 
-    side: int = 64
+    The first and last ``reach`` places of a sequence are only looked at. `edge` stands between texts, and is never a
+    target.
+    """
+
+    side: int = 32
     reach: int = 2
     embedding: int = 16
     hidden: int = 32
-    levels: int = 2
+    levels: int = 3
 
-    @property
-    def offsets(self) -> np.ndarray:
-        """Where the neighbours lie. The token itself is masked."""
-        return np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
+    def __post_init__(self) -> None:
+        if self.side < 2 or self.levels < 3 or self.edge >= 2**31:
+            raise ValueError("A token needs at least three digits of two or more values, and has to fit in 31 bits.")
 
-    def sized_for(self, tokens: int) -> Self:
-        """This network with as many levels as ``tokens`` need, and then no wider than they need."""
-        levels = next(levels for levels in count(self.levels) if max(self.side, 2) ** levels >= tokens)
-        return replace(self, levels=levels, side=next(side for side in count(2) if side**levels >= tokens))
+    @property
+    def edge(self) -> int:
+        """The number after that of the last token."""
+        return self.side**self.levels
 
-    def initial(self, counts: np.ndarray, seed: int) -> np.ndarray:
-        """Parameters that predict each token by its count alone, whatever its neighbours."""
+    def initial(self, seed: int) -> np.ndarray:
+        """Parameters that predict each token by its prior alone, whatever its neighbours."""
         parameters = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
         layers, random = self.layers(parameters), np.random.default_rng(seed)
-        layers.embeddings[:] = random.normal(0, 0.3, layers.embeddings.shape)
+        layers.embeddings[:] = random.normal(0, 0.1, layers.embeddings.shape)
         layers.hidden_weights[:] = random.normal(0, len(layers.hidden_weights) ** -0.5, layers.hidden_weights.shape)
-        layers.gates[:] = 1
-        leaves = np.pad(counts, (0, self.side**self.levels - len(counts))) + 0.1
-        table = np.vstack([leaves.reshape(-1, self.side, span).sum(axis=0).T for span in self._spans()])
-        layers.priors[:] = np.log(table / table.sum(axis=1, keepdims=True))
         return parameters
 
+    def priors(self, counts: np.ndarray) -> np.ndarray:
+        """From the count of each token: for each run of lowest digits, the shares of the digit that follows."""
+        table = np.vstack([(counts + 0.1).reshape(-1, self.side, span).sum(axis=0).T for span in self._spans()])
+        return (table / table.sum(axis=1, keepdims=True)).astype(np.float32, order="C")
+
     def layers(self, parameters: np.ndarray) -> Layers:
         """Name the parts of ``parameters``, without copying them."""
         parts = np.split(parameters, np.cumsum([math.prod(shape) for shape in self._shapes()]))
         return Layers(*(part.reshape(shape) for part, shape in zip(parts, self._shapes())))
 
-    def log_probabilities(self, parameters: np.ndarray, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of the probability of each target between its neighbours."""
-        forks, digits = self._paths(targets)
-        *_, logits = self._forward(self.layers(parameters), neighbours, forks)
-        return log_probability(logits.reshape(-1, self.side), digits.ravel()).reshape(digits.shape).sum(axis=0)
-
-    def gradient(self, parameters: np.ndarray, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the mean negative log-probability."""
-        (forks, digits), gradient = self._paths(targets), np.zeros_like(parameters)
-        slopes, sums = self._slopes(self.layers(parameters), neighbours, forks, digits), self.layers(gradient)
-        for total, slope in zip(sums[:_SHARED_LAYERS], slopes):
-            total[:] = slope
-        add_to_rows(sums.embeddings, neighbours, slopes.embeddings)
-        add_to_rows(sums.gates, forks, slopes.gates)
-        add_to_rows(sums.priors, forks, slopes.priors)
-        return gradient
+    def log_probabilities(self, layers: Layers, priors: np.ndarray, sequence: np.ndarray) -> np.ndarray:
+        """The natural logarithm of the probability of each inner token between its neighbours."""
+        *_, odds, totals, chosen = self._forward(layers, priors, sequence)
+        shares = (odds.take(chosen) / totals.astype(float)).reshape(-1, self.levels)
+        return np.log(math.prod(shares.T))
+
+    def gradient(self, layers: Layers, priors: np.ndarray, sequence: np.ndarray) -> Layers:
+        """That of the targets' summed negative log-probabilities. Its ``embeddings`` have a row for each place."""
+        inputs, hidden, errors, totals, chosen = self._forward(layers, priors, sequence)
+        errors *= (1 / totals)[:, None]
+        errors.reshape(-1)[chosen] -= 1
+        errors = errors.reshape(len(hidden), -1)
+        errors[sequence[self.reach : -self.reach] == self.edge] = 0
+        hidden_errors = errors @ layers.digit_weights.T
+        hidden_errors *= 1 - hidden**2
+        by_place = np.zeros((len(sequence), self.embedding), hidden.dtype)
+        for places, weights in zip(self._neighbours(sequence), np.split(layers.hidden_weights, 2 * self.reach)):
+            by_place[places] += hidden_errors @ weights.T
+        bias = np.ones(len(hidden), hidden.dtype) @ hidden_errors
+        return Layers(inputs.T @ hidden_errors, bias, hidden.T @ errors, by_place)
 
     def descend(
-        self, parameters: np.ndarray, steps: Iterable[tuple[np.ndarray, np.ndarray]], rate: float
+        self, parameters: np.ndarray, priors: np.ndarray, sequences: Iterable[np.ndarray], rate: float
     ) -> tuple[np.ndarray, int]:
-        """Take a step of Adam for each batch of neighbours and targets. Return the parameters and the targets seen.
+        """Take a step for each sequence. Return the new parameters and the number of targets seen.
 
-        A step moves only the rows that it used, so its cost does not follow the size of the tables. The priors stay
-        as they are: they hold the frequencies of the whole corpus, which no part of it knows better.
+        The shared layers follow Adam. Embeddings follow Adagrad row by row, and only those that a step uses move.
         """
-        parameters, moments, seen = parameters.copy(), np.zeros((2, len(parameters)), parameters.dtype), 0
-        layers, means, squares = map(self.layers, (parameters, *moments))
-        for step, (neighbours, targets) in enumerate(steps, 1):
-            forks, digits = self._paths(targets)
-            slopes = self._slopes(layers, neighbours, forks, digits)
-            moves = [(slice(None), slope) for slope in slopes[:_SHARED_LAYERS]]
-            moves += [_sum_by_row(neighbours, slopes.embeddings), _sum_by_row(forks, slopes.gates)]
-            unbiased = math.sqrt(1 - _SMOOTHING**step) / (1 - _MOMENTUM**step)
-            for (rows, slope), layer, mean, square in zip(moves, layers, means, squares):
-                # The offset keeps the moments from decaying into subnormal numbers, which are slow.
-                slope += 1e-15
-                mean[rows] = first = _MOMENTUM * mean[rows] + (1 - _MOMENTUM) * slope
-                square[rows] = second = _SMOOTHING * square[rows] + (1 - _SMOOTHING) * slope**2
-                layer[rows] -= rate * unbiased * first / (np.sqrt(second) + _FLOOR)
-            seen += len(targets)
+        parameters, seen = parameters.copy(), 0
+        layers = self.layers(parameters)
+        shared = parameters[: -layers.embeddings.size]
+        mean, square = np.zeros((2, len(shared)), shared.dtype)
+        row_squares, slots = np.full(self.edge + 1, 1e-3, shared.dtype), np.empty(self.edge + 1, np.intp)
+        for step, sequence in enumerate(sequences, 1):
+            *slopes, by_place = self.gradient(layers, priors, sequence)
+            # The offset keeps the moments from decaying into subnormal numbers, which are slow.
+            slope = np.concatenate([part.ravel() for part in slopes]) + 1e-12
+            mean += (1 - _MOMENTUM) * (slope - mean)
+            square += (1 - _SMOOTHING) * (slope**2 - square)
+            shared -= rate * math.sqrt(1 - _SMOOTHING**step) / (1 - _MOMENTUM**step) * mean / (np.sqrt(square) + _FLOOR)
+
+            rows, by_row = _sum_by_row(sequence, by_place, slots)
+            row_squares[rows] += np.einsum("ij,ij->i", by_row, by_row) / self.embedding
+            by_row *= (_EMBEDDING_BOOST * rate / np.sqrt(row_squares[rows]))[:, None]
+            layers.embeddings[rows] = layers.embeddings.take(rows, axis=0) - by_row
+            seen += np.count_nonzero(sequence[self.reach : -self.reach] != self.edge)
         return parameters, seen
 
-    def _spans(self) -> list[int]:
-        """The number of forks on each level of the tree."""
-        return [self.side**level for level in range(self.levels)]
+    def _spans(self) -> np.ndarray:
+        """For each digit, the number of different runs of digits before it."""
+        return self.side ** np.arange(self.levels, dtype=np.int32)
 
     def _shapes(self) -> Layers:
         return Layers(
             hidden_weights=(2 * self.reach * self.embedding, self.hidden),
             hidden_bias=(self.hidden,),
-            digit_weights=(self.levels, self.hidden, self.side),
-            embeddings=(self.side**self.levels, self.embedding),
-            gates=(sum(self._spans()), self.hidden),
-            priors=(sum(self._spans()), self.side),
+            digit_weights=(self.hidden, self.levels * self.side),
+            embeddings=(self.edge + 1, self.embedding),
         )
 
-    def _paths(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each level and target, the fork that it passes and the digit that it takes there."""
-        spans = np.array(self._spans())[:, None]
-        later, earlier = np.divmod(targets, spans)
-        return spans.cumsum(axis=0) - spans + earlier, later % self.side
-
-    def _slopes(self, layers: Layers, neighbours: np.ndarray, forks: np.ndarray, digits: np.ndarray) -> Layers:
-        """The gradient of the shared layers, and for the others that of each use of a row."""
-        inputs, hidden, gates, logits = self._forward(layers, neighbours, forks)
-        errors = np.stack(list(map(loss_gradient, logits, digits)))
-        gated_errors = errors @ layers.digit_weights.swapaxes(1, 2)
-        hidden_errors = (gated_errors * gates).sum(axis=0) * (1 - hidden**2)
-        return Layers(
-            hidden_weights=inputs.T @ hidden_errors,
-            hidden_bias=hidden_errors.sum(axis=0),
-            digit_weights=(hidden * gates).swapaxes(1, 2) @ errors,
-            embeddings=(hidden_errors @ layers.hidden_weights.T).reshape(*neighbours.shape, -1),
-            gates=gated_errors * hidden,
-            priors=errors,
-        )
-
-    @staticmethod
-    def _forward(layers: Layers, neighbours: np.ndarray, forks: np.ndarray) -> tuple[np.ndarray, ...]:
-        inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(neighbours), -1)
-        hidden = np.tanh(inputs @ layers.hidden_weights + layers.hidden_bias)
-        gates = layers.gates.take(forks, axis=0)
-        logits = (hidden * gates) @ layers.digit_weights
-        logits += layers.priors.take(forks, axis=0)
-        return inputs, hidden, gates, logits
-
-
-def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and the sum of the ``values`` of each."""
-    distinct, places = np.unique(rows, return_inverse=True)
+    def _neighbours(self, sequence: np.ndarray) -> list[slice]:
+        """For each neighbour of a target, its places for all targets. The target itself is masked."""
+        targets = len(sequence) - 2 * self.reach
+        return [slice(start, start + targets) for start in range(2 * self.reach + 1) if start != self.reach]
+
+    def _forward(self, layers: Layers, priors: np.ndarray, sequence: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The inputs, the hidden layer, the odds per target and digit, their totals, and the true digits' places."""
+        embedded = layers.embeddings.take(sequence, axis=0)
+        inputs = np.hstack([embedded[places] for places in self._neighbours(sequence)])
+        hidden = np.tanh((inputs @ layers.hidden_weights + layers.hidden_bias).astype(priors.dtype, copy=False))
+        forks, digits = np.empty((2, len(hidden), self.levels), np.intp)
+        targets, first_fork = sequence[self.reach : -self.reach], 0
+        for level, span in enumerate(self._spans().tolist()):
+            later = targets // span
+            forks[:, level], digits[:, level] = first_fork + targets - later * span, later % self.side
+            first_fork += span
+        logits = (hidden @ layers.digit_weights).astype(priors.dtype, copy=False).reshape(-1, self.side)
+        odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+        odds *= priors.take(forks.ravel(), axis=0)
+        chosen = digits.ravel() + np.arange(0, odds.size, self.side)
+        return inputs, hidden, odds, odds @ np.ones(self.side, odds.dtype), chosen
+
+
+def _sum_by_row(rows: np.ndarray, values: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and the sum of the ``values`` of each. ``slots`` is room for a number per possible row."""
+    slots[rows] = places = np.arange(len(rows))
+    distinct = rows[slots[rows] == places]
+    slots[distinct] = places[: len(distinct)]
     sums = np.zeros((len(distinct), values.shape[-1]), values.dtype)
-    add_to_rows(sums, places.reshape(rows.shape), values)
+    add_to_rows(sums, slots[rows], values)
     return distinct, sums

@@ -1,15 +1,20 @@
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from echosift.llm import masked_lm
 from echosift.llm.masked_lm import MaskedLanguageModel, Training
+from echosift.llm.spelling import Spellings
 from echosift.llm.window_network import WindowNetwork
-from tests.llm.corpus import odd_rows, table, with_clashing_columns, words
+from tests.llm.corpus import odd_rows, prose, table, with_clashing_columns, words
 
-TRAINING = Training(WindowNetwork(side=24), phases=2, mask_rate=1.0, shard_bytes=40_000, targets_per_step=64)
+TRAINING = Training(phases=2, shard_bytes=40_000, targets_per_step=64, cached_words=20)
 CYCLE = [f"w{letter}{number}" for letter in "abcd" for number in range(10)]
+TINY = WindowNetwork(side=3, embedding=2, hidden=3)
 
 
 def in_order(start: int, length: int = 60) -> list[str]:
@@ -26,29 +31,37 @@ def model(spark):
 
 @pytest.fixture
 def tiny():
-    network = WindowNetwork(side=3, embedding=2, hidden=3)
-    return network, np.random.default_rng(0).normal(size=len(network.initial(np.ones(9), 0)))
+    return np.random.default_rng(0).normal(size=len(TINY.initial(0))), TINY.priors(np.arange(27.0)).astype(float)
 
 
-def test_probabilities_of_all_tokens_sum_to_one_and_depend_on_both_sides(tiny):
-    network, parameters = tiny
+def between(parameters: np.ndarray, priors: np.ndarray, *neighbours: int) -> np.ndarray:
+    windows = (np.insert(neighbours, 2, token) for token in range(TINY.edge))
+    return np.exp([TINY.log_probabilities(TINY.layers(parameters), priors, window)[0] for window in windows])
+
+
+def tokens_of(found: list[str], network: WindowNetwork) -> list[int]:
+    spelled = Spellings.of(pa.array(found, pa.string()))
+    return spelled.tokens(spelled.hashes(), network).tolist()
+
 
-    def between(*neighbours: int) -> np.ndarray:
-        return np.exp(network.log_probabilities(parameters, np.tile(neighbours, (9, 1)), np.arange(9)))
+def test_probabilities_of_all_tokens_sum_to_one_and_depend_on_both_sides(tiny):
+    usual = between(*tiny, 1, 2, 3, 4)
 
-    assert between(1, 2, 3, 4).sum() == pytest.approx(1)
-    assert not any(np.allclose(between(1, 2, 3, 4), other) for other in (between(0, 2, 3, 4), between(1, 2, 3, 0)))
+    assert usual.sum() == pytest.approx(1)
+    assert not any(np.allclose(usual, other) for other in (between(*tiny, 0, 2, 3, 4), between(*tiny, 1, 2, 3, 0)))
 
 
 def test_the_gradient_equals_finite_differences(tiny):
-    network, parameters = tiny
-    batch = np.array([[1, 1, 3, 4], [8, 0, 1, 2], [5, 6, 7, 1]]), np.array([2, 5, 7])
+    (parameters, priors), sequence = tiny, np.array([1, 1, 2, 26, 27, 27, 8, 0, 1, 15, 7])
 
     def loss(at: np.ndarray) -> float:
-        return -network.log_probabilities(at, *batch).mean()
+        return -TINY.log_probabilities(TINY.layers(at), priors, sequence)[sequence[2:-2] != TINY.edge].sum()
+
+    *shared, by_place = TINY.gradient(TINY.layers(parameters), priors, sequence)
 
     slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(len(parameters))]
-    assert network.gradient(parameters, *batch) == pytest.approx(slopes, abs=1e-6)
+    by_token = np.eye(TINY.edge + 1)[sequence].T @ by_place
+    assert np.concatenate([part.ravel() for part in (*shared, by_token)]) == pytest.approx(slopes, abs=1e-6)
 
 
 def test_usual_order_beats_shuffled_words_which_beat_gibberish(spark, model):
@@ -62,14 +75,39 @@ def test_usual_order_beats_shuffled_words_which_beat_gibberish(spark, model):
     assert usual < 2 and 20 < shuffled < gibberish
 
 
+def test_scores_equal_a_plain_loop_over_the_words_whether_cached_or_joined(spark):
+    rows = [(seed, prose(seed, seed)) for seed in range(1, 40)]
+    model = MaskedLanguageModel.train(table(spark, rows), replace(TRAINING, network=TINY, phases=1))
+    counts, layers = Counter(words(" ".join(dict(rows).values()))), TINY.layers(model.parameters)
+    token = dict(zip(counts, tokens_of(list(counts), TINY)))
+    uses = np.bincount([token[word] for word in counts.elements()], minlength=27)
+
+    def log_likelihood(text: str) -> float:
+        total, padded = 0.0, [TINY.edge] * 2 + [token[word] for word in words(text)] + [TINY.edge] * 2
+        for place, word in enumerate(words(text)):
+            own, neighbours = token[word], padded[place : place + 2] + padded[place + 3 : place + 5]
+            hidden = np.tanh(layers.embeddings[neighbours].ravel() @ layers.hidden_weights + layers.hidden_bias)
+            for span, logits in zip((1, 3, 9), (hidden @ layers.digit_weights).reshape(3, 3)):
+                priors = [(uses + 0.1)[own % span + digit * span :: 3 * span].sum() for digit in range(3)]
+                odds = np.exp(logits) * priors
+                total += np.log(odds[own // span % 3] / odds.sum())
+            total += np.log(counts[word] / (uses[own] + list(token.values()).count(own) + 1))
+        return total
+
+    scores = model.score(table(spark, rows)).orderBy("doc_id").collect()
+
+    assert 0 < len(model.cached_words) <= 20 < model.word_counts.count() == len(counts)
+    assert [row.log_likelihood for row in scores] == pytest.approx([log_likelihood(text) for _, text in rows], rel=1e-5)
+
+
 def test_a_score_is_that_of_the_whole_text_alone(spark, model):
     rows = [*odd_rows(), ROWS[0]]
 
-    result = model.score(table(spark, rows).coalesce(1)).collect()
+    result = Counter(model.score(with_clashing_columns(table(spark, rows))).collect())
 
-    assert [row.n_tokens for row in result] == [len(words(row[1])) for row in rows]
-    assert {row[1:] for row in result[:3]} == {(0, 0.0, None)}
-    assert result[-1] == model.score(table(spark, rows[-1:])).first()
+    assert Counter(row[:2] for row in result.elements()) == Counter((row[0], len(words(row[1]))) for row in rows)
+    assert {row[1:] for row in result if not row.n_tokens} == {(0, 0.0, None)}
+    assert len(result) == len(rows) - 1 and model.score(table(spark, rows[-1:])).first() in result
 
 
 def test_a_score_does_not_depend_on_the_place_of_its_text_in_a_batch(model):
@@ -83,49 +121,41 @@ def test_a_score_does_not_depend_on_the_place_of_its_text_in_a_batch(model):
 def test_the_model_does_not_depend_on_the_order_of_rows(spark, model):
     again = MaskedLanguageModel.train(table(spark, ROWS[::-1]).repartition(5), TRAINING)
 
-    assert again.vocabulary == model.vocabulary and np.array_equal(again.parameters, model.parameters)
-
-
-def test_the_vocabulary_grows_with_the_corpus(spark):
-    rows = [(doc_id, " ".join(f"w{doc_id // 2}x{number}" for number in range(100))) for doc_id in range(100)]
-
-    model = MaskedLanguageModel.train(table(spark, rows), Training(phases=1))
-
-    texts = pa.array([text for _, text in rows])
-    assert len(model.vocabulary) == 5000
-    assert model._sums(texts).to_pylist() == [model._sums(texts[row : row + 1])[0].as_py() for row in range(100)]
+    assert np.array_equal(again.priors, model.priors) and np.array_equal(again.parameters, model.parameters)
 
 
-def test_words_without_a_token_are_scored_by_their_counts_and_only_new_ones_are_spelled(spark):
-    # These are too long for a token, and have the same byte pairs, so that only their counts tell them apart.
-    often, once, never = ("a" * before + "b" + "a" * (70 - before) for before in (10, 20, 30))
-    model = MaskedLanguageModel.train(table(spark, [*ROWS, (400, f"{often} " * 5 + f"{once} zqa xa xa")]), TRAINING)
+def test_the_counts_grow_with_the_corpus_and_tell_the_words_of_a_token_apart(spark, model):
+    made_up = [f"x-{number}-x" for number in range(5000)]
+    tokens = tokens_of(made_up, model.network)
+    once, often, never, *_ = (word for word, token in zip(made_up, tokens) if token == tokens[0])
+    texts = [" ".join(word for word in made_up if word != never), f"{often} " * 4]
 
-    scores = model.score(table(spark, list(enumerate([once, often, "zqa", "xa", never, "ba"])))).collect()
+    larger = MaskedLanguageModel.train(table(spark, list(enumerate(texts))), replace(TRAINING, phases=1))
 
-    *seen, long_and_new, short_and_new = np.exp([row.log_likelihood - scores[0].log_likelihood for row in scores])
-    assert seen == pytest.approx([1, 5, 1, 2])
-    assert 0 < long_and_new < 1 and short_and_new != pytest.approx(long_and_new)
-    assert len(model.vocabulary) + model.rare_words.count() == len(CYCLE) + 4
+    scores = larger.score(table(spark, list(enumerate([once, often, never])))).orderBy("doc_id").collect()
+    *seen, new = np.exp([row.log_likelihood - scores[0].log_likelihood for row in scores])
+    assert seen == pytest.approx([1, 5]) and 0 < new < 1
+    assert (model.word_counts.count(), larger.word_counts.count()) == (len(CYCLE), 4999)
+    assert larger.parameters.shape == model.parameters.shape
 
 
-def test_every_word_is_a_training_target_by_default(model):
-    batch = pa.record_batch({"text": [text for _, text in ROWS]})
+def test_every_word_is_a_training_target(model):
+    tokens = masked_lm._tokenised(pa.array(["", *dict(ROWS).values(), "last"]), model.network)
+    batch = pa.record_batch({"shard": [0] * len(tokens), "tokens": tokens})
 
-    steps = model._masked(iter([batch]), Training(), np.random.default_rng(0))
+    (changes,) = model._changes(iter([batch[:7], batch[7:]]), Training().targets_per_step, 0.01)
 
-    assert sum(len(targets) for _, targets in steps) == sum(len(words(text)) for _, text in ROWS)
+    assert set(changes["seen"].to_pylist()) == {sum(len(words(text)) for _, text in ROWS) + 1}
 
 
-def test_a_deeper_network_starts_from_the_counts_and_stays_a_distribution():
-    network, counts = WindowNetwork(side=3).sized_for(27), np.arange(27.0)
-    batch, parameters = (np.tile([1, 2, 3, 4], (27, 1)), np.arange(27)), network.initial(counts, 0)
+def test_a_network_starts_from_the_counts_and_stays_a_distribution():
+    counts, parameters = np.arange(27.0), TINY.initial(0)
 
-    trained, _ = network.descend(parameters, [(batch[0][5:6], batch[1][5:6])] * 50, 0.01)
+    trained, _ = TINY.descend(parameters, TINY.priors(counts), [np.array([1, 2, 5, 3, 4])] * 100, 0.02)
 
-    before, after = (np.exp(network.log_probabilities(each, *batch)) for each in (parameters, trained))
+    before, after = (between(each, TINY.priors(counts), 1, 2, 3, 4) for each in (parameters, trained))
     assert before == pytest.approx((counts + 0.1) / (counts + 0.1).sum(), rel=1e-5)
-    assert network.levels == 3 and after.sum() == pytest.approx(1, rel=1e-5) and after[5] > 0.9
+    assert after.sum() == pytest.approx(1, rel=1e-5) and after[5] > 0.9
 
 
 @pytest.mark.parametrize("rows", [[], odd_rows()[:3], odd_rows()], ids=["none", "blank", "odd"])
