@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echosift.llm.batches import Batches, map_batches, readable_text, runs_of, text_slices
-from echosift.llm.documents import KEY, deal, key_columns
+from echosift.llm.documents import KEY, count_lots, deal, key_columns
 from echosift.llm.tokens import ID_TYPE, Encoder
+from echosift.session import shuffle_partitions
 
 _NUMBERS = ["doc_id", "copy", "doc_tokens", "start", "length", "sequence_id", "offset", "window", "step_id", "rank"]
 _SCHEMA = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 _IDS_PER_POOL = 1 << 32
+_POOLS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -73,9 +75,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     that have the same id and text. Ties are broken by id, and the result does not depend on the cluster or on the order
     of rows. Other columns are ignored, and no rows give no rows.
     """
-    pools = docs.select(deal(docs, packing.pool_bytes).alias("pool"), *key_columns(), "doc_id", readable_text())
+    pool_count = count_lots(docs, packing.pool_bytes)
+    tasks = max(pool_count // _POOLS_PER_TASK, shuffle_partitions(docs.sparkSession))
+    pools = docs.select(deal(pool_count).alias("pool"), *key_columns(), "doc_id", readable_text())
     copy = F.row_number().over(Window.partitionBy("pool", *KEY).orderBy("doc_id")) - 1
-    pools = pools.repartition("pool").withColumn("copy", copy).sortWithinPartitions("pool", *KEY)
+    pools = pools.repartition(tasks, "pool").withColumn("copy", copy).sortWithinPartitions("pool", *KEY)
     pack = partial(_pack_pools, definition=Path(tokenizer_file).read_text("utf-8"), packing=packing)
     return map_batches(pools, pack, ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"]))
 
