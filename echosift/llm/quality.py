@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from echosift.llm.batches import per_text, readable_text, struct_of, sum_counts
 from echosift.llm.floods import Floods, find_floods, flood_sizes
 from echosift.llm.model_files import load_model, save_model
-from echosift.llm.text import CHARACTER_CLASSES, Words, character_classes, code_points
+from echosift.llm.text import CHARACTER_CLASSES, CLASS_CODES, Words, character_classes, code_points
 
 SYMBOLS = b"#*$%&|<>"
 UNDECLARED = "und"
 COMMON_WORDS = 24
-MIN_REFERENCE_WORDS = 2000
+PRIOR_DOCUMENTS = 20
 MAX_LANGUAGES = 1000
 
 _MODEL_KIND = "language_references"
@@ -35,6 +35,8 @@ _FULL_WEIGHT = 1 << 16
 _WORDS = "words"
 # No word is empty, so this bin can hold the number of all words.
 _ALL_WORDS = ""
+# The classes whose proportions depend on the script. All scripts use the others about equally.
+_WRITING = [CLASS_CODES[name] for name in ("lower", "upper", "uncased", "mark", "space")]
 _VERDICT_TYPE = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, nearest_lang string, class_distance double, word_distance double"""
 
@@ -56,11 +58,15 @@ class QualityRules:
 
 
 class LanguageReference(NamedTuple):
-    """What is usual in one language. ``word_shares`` has a last entry for all words that are not common."""
+    """What is usual in one language. ``word_shares`` has a last entry for all words that are not common.
+
+    ``trust``, from 0 to 1, is how far the shares rest on the language's own documents.
+    """
 
     class_shares: np.ndarray
     common_words: list[str]
     word_shares: np.ndarray
+    trust: float = 1.0
 
 
 References = Mapping[str, LanguageReference]
@@ -75,10 +81,10 @@ def assess_quality(
     an earlier line) and ``n_repeat_words`` (words in a three-word window that occurs twice). A text that is too short
     or too repetitive has ``base_failed``. Any other is kept unless a distance is over its limit.
 
-    ``references`` default to those of ``docs`` themselves. A document that declares a language without a reference
-    has no distances and passes on the base rules alone; one with a null or wrong ``lang`` is compared with the nearest
-    language. A tie goes to the declared one, then to the first by name. Null and empty texts have no words and fail.
-    Repeated rows get equal results. Other columns are ignored, and no rows give no rows.
+    ``references`` default to those of ``docs`` themselves. Every document with a word is compared with the nearest
+    language, whatever its ``lang`` says; a language that it does not declare counts only as far as it is trusted. A tie
+    goes to the declared one, then to the first by name. Null and empty texts have no words and fail. Repeated rows get
+    equal results. Other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", _verdict(docs, references, rules).alias("verdict")).select("doc_id", "verdict.*")
 
@@ -94,13 +100,14 @@ def fit_references(
     docs: DataFrame,
     rules: QualityRules = QualityRules(),
     common_words: int = COMMON_WORDS,
-    min_reference_words: int = MIN_REFERENCE_WORDS,
+    prior_documents: float = PRIOR_DOCUMENTS,
 ) -> dict[str, LanguageReference]:
     """Learn a reference for each ``lang`` from all its documents that pass the base rules, in two passes.
 
     Class shares are medians over the documents, which the junk among them hardly moves. The exact or near copies in a
-    flood share the weight of one document, so that they cannot pass for a language. A language with fewer than
-    ``min_reference_words`` words gets no reference. More than `MAX_LANGUAGES` raise ``ValueError``.
+    flood share the weight of one document, so that they cannot pass for a language. What is usual in all languages
+    counts as ``prior_documents`` more of each, so a few documents cannot be their own yardstick. ``lang`` is trimmed
+    and read in lower case, and a null or empty one is `UNDECLARED`. More than `MAX_LANGUAGES` raise ``ValueError``.
     """
     texts = docs.select(readable_text(), _declared(docs))
     count = partial(_count_bins, floods=find_floods(texts, MAX_LANGUAGES), rules=rules)
@@ -110,28 +117,30 @@ def fit_references(
     rank = F.row_number().over(rivals.orderBy(F.desc("count"), "bin"))
     bins = counts.withColumn("rank", rank).where(F.col("rank") <= common_words + 1)
     ranked = F.sort_array(F.collect_list(F.struct("rank", "histogram", "bin", "count")))
-    languages = (
-        bins.groupBy("lang")
-        .agg(ranked.alias("bins"), F.max("count").alias("words"))
-        .where(F.col("words") >= min_reference_words * _FULL_WEIGHT)
-        .take(MAX_LANGUAGES + 1)
-    )
+    languages = bins.groupBy("lang").agg(ranked.alias("bins")).take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages.")
-    return {language.lang: _reference(language.bins, common_words) for language in languages}
+    learned = {language.lang: _reference(language.bins, common_words) for language in sorted(languages)}
+    return {
+        lang: _towards_usual(own, documents / (documents + prior_documents), list(learned.values()))
+        for lang, (own, documents) in learned.items()
+    }
 
 
 def save_references(spark: SparkSession, references: References, path: str) -> None:
     """Store references in the folder ``path``, to hold other corpora against the one that they were learned from."""
-    plain = {lang: [classes.tolist(), common, words.tolist()] for lang, (classes, common, words) in references.items()}
+    plain = {
+        lang: [classes.tolist(), common, words.tolist(), trust]
+        for lang, (classes, common, words, trust) in references.items()
+    }
     save_model(spark, path, _MODEL_KIND, plain)
 
 
 def load_references(spark: SparkSession, path: str) -> dict[str, LanguageReference]:
     """The references that `save_references` left in the folder ``path``."""
     return {
-        lang: LanguageReference(np.array(classes), common, np.array(words))
-        for lang, (classes, common, words) in load_model(spark, path, _MODEL_KIND).items()
+        lang: LanguageReference(np.array(classes), common, np.array(words), trust)
+        for lang, (classes, common, words, trust) in load_model(spark, path, _MODEL_KIND).items()
     }
 
 
@@ -146,8 +155,8 @@ def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 
 def _declared(docs: DataFrame) -> Column:
-    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
-    return F.coalesce(lang, F.lit(UNDECLARED)).alias("lang")
+    lang = F.lower(F.trim(F.col("lang").cast("string"))) if "lang" in docs.columns else F.lit("")
+    return F.coalesce(F.nullif(lang, F.lit("")), F.lit(UNDECLARED)).alias("lang")
 
 
 def _verdict(docs: DataFrame, references: References | None, rules: QualityRules) -> Column:
@@ -208,7 +217,8 @@ def _count_bins(batch: pa.RecordBatch, floods: Floods, rules: QualityRules) -> p
     return pa.concat_tables(tables)
 
 
-def _reference(bins: list[tuple[int, str, str, int]], common_words: int) -> LanguageReference:
+def _reference(bins: list[tuple[int, str, str, int]], common_words: int) -> tuple[LanguageReference, float]:
+    """What a language's own documents say, and how many they are."""
     histograms = defaultdict(dict)
     for _, histogram, name, count in bins:
         histograms[histogram][name] = count
@@ -220,7 +230,34 @@ def _reference(bins: list[tuple[int, str, str, int]], common_words: int) -> Lang
     common = list(histograms[_WORDS])[:common_words]
     counts = [histograms[_WORDS][word] for word in common]
     word_shares = np.divide([*counts, total - sum(counts)], total)
-    return LanguageReference(np.divide(medians, max(sum(medians), 1)), common, word_shares)
+    documents = sum(histograms["space"].values()) / _FULL_WEIGHT
+    return LanguageReference(np.divide(medians, max(sum(medians), 1)), common, word_shares), documents
+
+
+def _towards_usual(
+    own: LanguageReference, trust: float, languages: list[tuple[LanguageReference, float]]
+) -> LanguageReference:
+    """Mix a reference with the mean over all documents. Common words are compared by their ranks."""
+    references, documents = zip(*languages)
+    class_shares = np.array([reference.class_shares for reference in references])
+    classes = np.average(class_shares, axis=0, weights=documents)
+    alike = np.multiply(documents, [_has_case(reference) == _has_case(own) for reference in references])
+    if (writing := alike @ class_shares[:, _WRITING]).any():
+        classes[_WRITING] = writing / writing.sum() * classes[_WRITING].sum()
+    ranks = len(own.common_words)
+    by_rank = [np.pad(reference.word_shares[:-1], (0, ranks))[:ranks] for reference in references]
+    common = np.average(by_rank, axis=0, weights=documents)
+    return LanguageReference(
+        trust * own.class_shares + (1 - trust) * classes,
+        own.common_words,
+        trust * own.word_shares + (1 - trust) * np.append(common, max(1 - common.sum(), 0)),
+        trust,
+    )
+
+
+def _has_case(reference: LanguageReference) -> bool:
+    lower, upper, uncased, *_ = reference.class_shares[_WRITING]
+    return lower + upper >= uncased
 
 
 def _is_over(distances: np.ndarray, limit: float, bins: np.ndarray | int, draws: np.ndarray, odd: int) -> np.ndarray:
@@ -235,13 +272,13 @@ def _judge(texts: pa.Array, langs: pa.Array, references: References, rules: Qual
     classes = _class_counts(texts)
     n_chars = classes.sum(axis=1)
     declared = langs.to_numpy(zero_copy_only=False)
-    comparable = np.isin(declared, [*references, UNDECLARED]) & (n_words > 0)
-    nearest, word_bins, best_fit = np.full(len(texts), None), np.zeros(len(texts)), np.full(len(texts), -1)
+    nearest, word_bins, best_fit = np.full(len(texts), None), np.zeros(len(texts)), np.full(len(texts), -1.0)
     class_distance, word_distance = np.full((2, len(texts)), np.nan)
     for lang, reference in references.items():
         counts = _common_word_counts(words, n_words, reference.common_words)
-        fit = 2 * counts[:, :-1].sum(axis=1) + (declared == lang)
-        nearer = comparable & (fit > best_fit)
+        hits = counts[:, :-1].sum(axis=1)
+        fit = np.where((declared == lang) & (lang != UNDECLARED), hits + 0.5, hits * reference.trust)
+        nearer = (n_words > 0) & (fit > best_fit)
         nearest[nearer], word_bins[nearer], best_fit[nearer] = lang, counts.shape[1], fit[nearer]
         word_distance[nearer] = jensen_shannon(counts[nearer], reference.word_shares)
         class_distance[nearer] = jensen_shannon(classes[nearer], reference.class_shares)

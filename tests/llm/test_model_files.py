@@ -32,7 +32,7 @@ def test_the_references_saved_last_judge_as_they_did_before(spark, docs, tmp_pat
     save_references(spark, references, path)
 
     loaded = load_references(spark, path)
-    assert set(loaded) == {"aa", "bb"}
+    assert set(loaded) == {"aa", "bb", "und"}
     assert Counter(assess_quality(docs, loaded).collect()) == Counter(assess_quality(docs, references).collect())
 
 

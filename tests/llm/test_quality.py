@@ -1,12 +1,15 @@
 import random
 import re
+import unicodedata
 from collections import Counter
+from statistics import median_low
 
 import numpy as np
 import pytest
 
 from echosift.llm.floods import find_floods
 from echosift.llm.quality import QualityRules, assess_quality, drop_low_quality, fit_references, jensen_shannon
+from echosift.llm.text import CHARACTER_CLASSES
 from tests.llm.corpus import odd_rows, prose, table, with_clashing_columns, words
 
 CLEAN = [(seed, prose(seed, 60 + 5 * seed, lang), lang) for seed, lang in enumerate(["aa", "bb"] * 20)]
@@ -44,7 +47,7 @@ def test_counts_equal_brute_force(spark):
 def test_junk_goes_and_clean_text_stays_whatever_language_it_declares(spark):
     # The key is made up for the test.
     with_key = prose(53, 55) + " token = 0123456789012345678901234567890123456789"
-    unusual = [(50, prose(50), "bb"), (51, prose(51, lang="bb"), None), (52, prose(52).upper(), "cc"), (53, with_key)]
+    unusual = [(50, prose(50), "bb"), (51, prose(51, lang="bb"), None), (52, prose(52), "cc"), (53, with_key)]
     docs = with_clashing_columns(table(spark, [*CLEAN, *JUNK.items(), *unusual]))
 
     kept = drop_low_quality(docs)
@@ -53,6 +56,50 @@ def test_junk_goes_and_clean_text_stays_whatever_language_it_declares(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [row[0] for row in CLEAN + unusual]
 
 
+def test_junk_goes_and_clean_text_stays_under_a_thin_miscased_or_empty_language(spark):
+    uncased = prose(60, 300).translate({letter: 0x5D0 + letter % 27 for letter in range(ord("a"), ord("z") + 1)})
+    thin = [(300 + seed, prose(seed, 60)[::-1], "dd") for seed in range(17)]
+    clean = [*CLEAN, *thin, (60, uncased, "he"), (61, prose(61), "AA"), (62, prose(62), ""), (63, prose(63), "ee")]
+    junk = [(100 + at, prose(at).replace(" ", "$$$ "), lang) for at, lang in enumerate(["dd", "AA", "", "lone"])]
+    junk += [(110, JUNK[101], "shouted"), (111, JUNK[103], "digits"), (112, JUNK[102], " Aa")]
+
+    result = assess_quality(table(spark, clean + junk)).collect()
+
+    assert {row.doc_id for row in result if row.kept} == {row[0] for row in clean}
+    assert not any(row.base_failed or row.class_distance is None or row.word_distance is None for row in result)
+
+
+def test_references_distances_and_verdicts_equal_brute_force(spark):
+    rows = [*CLEAN, *((doc_id, JUNK[doc_id], "aa") for doc_id in range(100, 104))]
+
+    def classes(text: str) -> np.ndarray:
+        found = Counter(map(unicodedata.category, text))
+        return np.array([sum(found[name] for name in names) for names in CHARACTER_CLASSES.values()]) / len(text)
+
+    def shares(counts: Counter, common: list[str]) -> np.ndarray:
+        own = [counts[word] for word in common]
+        return np.array([*own, counts.total() - sum(own)]) / counts.total()
+
+    def distance(p: np.ndarray, q: np.ndarray) -> float:
+        return sum(a * np.log2(2 * a / (x + y)) / 2 for x, y in zip(p, q) for a in (x, y) if a) ** 0.5
+
+    learned, common, sizes = {}, {}, Counter(row[2] for row in rows)
+    for lang in sizes:
+        texts = [text for _, text, own in rows if own == lang]
+        counts = Counter(words(" ".join(texts)))
+        common[lang] = sorted(counts, key=lambda word: (-counts[word], word))[:24]
+        medians = np.array([median_low(steps) for steps in zip(*(np.rint(250 * classes(text)) for text in texts))])
+        learned[lang] = np.concatenate([medians / medians.sum(), shares(counts, common[lang])])
+    usual = sum(sizes[lang] * learned[lang] for lang in sizes) / sizes.total()
+
+    for (_, text, lang), row in zip(rows, assess_quality(table(spark, rows)).orderBy("doc_id").collect(), strict=True):
+        of_classes, of_words = np.split((sizes[lang] * learned[lang] + 20 * usual) / (sizes[lang] + 20), [9])
+        found = distance(classes(text), of_classes), distance(shares(Counter(words(text)), common[lang]), of_words)
+        limits = 0.16**2 + (2 / np.log(2) + 40) / len(text), 0.22**2 + 6 / np.log(2) / len(words(text))
+        assert (row.class_distance, row.word_distance) == pytest.approx(found)
+        assert row.kept == all(np.square(found) <= limits)
+
+
 def test_a_flood_of_one_junk_text_does_not_become_the_reference(spark):
     docs = table(spark, [*CLEAN, *((doc_id, JUNK[100]) for doc_id in range(100, 300))])
 
