@@ -1,15 +1,16 @@
 """Language identification with averaged embeddings of hashed subwords and a linear softmax (Joulin et al., 2017).
 
-The classifier is trained by stochastic gradient descent on a bounded sample, and labels whole texts in tasks. A part of
-the sample is held back to calibrate it: to scale the logits by how much of a text the classifier knows, and to find
-below which score, and below which share of known subwords, an answer should not be trusted.
+The classifier is trained by stochastic gradient descent on the whole texts of a bounded sample, and labels whole texts
+in tasks. A part of the sample is held back to calibrate it: to scale the logits by how much of a text the classifier
+knows, and to find below which score, and below which share of known subwords, an answer should not be trusted.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from echosift.llm.batches import per_text, readable_text, struct_of
-from echosift.llm.learning import add_to_rows, log_probability, loss_gradient, softmax
+from echosift.llm.batches import packed, per_text, readable_text, struct_of
+from echosift.llm.learning import log_probability, loss_gradient, softmax
 from echosift.llm.model_files import load_model, save_model
 from echosift.llm.text import CLASS_CODES, character_classes, code_points
 from echosift.session import materialize_as_table
@@ -31,10 +32,13 @@ MAX_LANGUAGES = 2000
 _MODEL_KIND = "language_identifier"
 _LONGEST_SUBWORD = 4
 _PIECE_CHARS = 1 << 16
-# Examples are cut to these numbers of subwords, from one short word to a sentence, so short texts are learned too.
-_EXAMPLE_WIDTHS = (8, 16, 32, 64, 128, 256)
+# Excerpts are cut to these numbers of subwords, from one short word to a sentence, so short texts are learned too.
+_EXCERPT_WIDTHS = (8, 16, 32, 64, 128, 256)
 _EXAMPLES_PER_STEP = 32
 _CALIBRATION_EVERY = 5
+_DOCUMENTS_PER_LOT = 1000
+# The rarest subwords, which together make up this share of the sample, do not count as known.
+_UNKNOWN_SHARE = 0.001
 # The 32-bit FNV prime, and 2**32 divided by the golden ratio.
 _HASH_PRIME, _HASH_SPREAD = np.uint32(16777619), np.uint32(2654435769)
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,63}")
@@ -44,20 +48,47 @@ _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,63}")
 class Training:
     """How the classifier is trained.
 
-    At most ``max_documents`` are learned from, shared equally by the languages. Each gives the 256 subwords of words
-    drawn from all over its text, so the sample takes a kilobyte per document however long the texts are.
+    At most ``max_documents`` are learned from, shared equally by the languages. Tasks count all subwords of each,
+    and the counts are learned a lot at a time. Each document also gives so many short ``excerpts`` as extra examples.
     """
 
     max_documents: int = 20_000
     bucket_bits: int = 18
     dimensions: int = 16
-    epochs: int = 5
+    excerpts: int = 5
     min_steps: int = 1000
     learning_rate: float = 1.0
     target_precision: float = 0.99
     seed: int = 42
 
 
+class _Example(NamedTuple):
+    """The place of a text's language, the distinct buckets of its subwords with their counts, and an excerpt."""
+
+    label: int
+    buckets: np.ndarray
+    counts: np.ndarray
+    excerpt: np.ndarray
+
+    def cut(self, start: int, width: int) -> Self:
+        """A part of the excerpt as an example of its own."""
+        return self._replace(buckets=self.excerpt[start : start + width], counts=np.ones(width, np.int32))
+
+
+class _Sample(NamedTuple):
+    """The examples in a stored table, from which a bounded ``lot`` is fetched at a time."""
+
+    languages: list[str]
+    table: DataFrame
+    lots: int
+
+    def fetch(self, lot: int, held_back: bool) -> list[_Example]:
+        """The examples of a lot that are learned from, or those that are held back, in a fixed order."""
+        rows = self.table.where(F.col("part") == 2 * lot + held_back).toArrow().sort_by("draw").to_pylist()
+        arrays = (tuple(np.frombuffer(row[name], np.int32) for name in _Example._fields[1:]) for row in rows)
+        return [_Example(self.languages.index(row["lang"]), *own) for row, own in zip(rows, arrays)]
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """A trained classifier. Its size depends only on `Training` and on the number of languages."""
@@ -77,17 +108,19 @@ class LanguageIdentifier:
 
         The sample is chosen by a hash of the text, so the result does not depend on the order of rows or the cluster.
         """
-        languages, labels, examples = _sample(docs, training)
-        random = np.random.default_rng(training.seed)
+        sample, random = _sample(docs, training), np.random.default_rng(training.seed)
         embeddings = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
-        weights = random.normal(0, 1, (training.dimensions, len(languages))).astype(np.float32)
-        # Examples come sorted by language, and a language's first ones are always learned from.
-        held_back = (np.arange(len(labels)) - np.searchsorted(labels, labels) + 1) % _CALIBRATION_EVERY == 0
-        known = np.bincount(examples[~held_back].ravel(), minlength=len(embeddings)) > 0
-        model = cls(languages, embeddings, weights, known)
-        if languages:
-            model._descend(examples[~held_back], labels[~held_back], training, random)
-        return model._calibrated(examples[held_back], labels[held_back], training) if held_back.any() else model
+        weights = random.normal(0, 1, (training.dimensions, len(sample.languages))).astype(np.float32)
+        usage = np.zeros(len(embeddings))
+        model = cls(sample.languages, embeddings, weights, usage > 0)
+        for lot in range(sample.lots):
+            examples = sample.fetch(lot, held_back=False)
+            model._descend(examples, training, random, (1 - lot / sample.lots, 1 - (lot + 1) / sample.lots))
+            for example in examples:
+                usage[example.buckets] += example.counts / example.counts.sum()
+        rising = np.sort(usage)
+        least_known = rising[rising.cumsum().searchsorted(_UNKNOWN_SHARE * rising.sum())]
+        return replace(model, known=(usage >= least_known) & (usage > 0))._calibrated(sample, training)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -109,23 +142,39 @@ class LanguageIdentifier:
         answer = per_text(self._answer, "lang_pred string, score double, accepted boolean", readable_text())
         return docs.select("doc_id", answer.alias("answer")).select("doc_id", "answer.*")
 
-    def _descend(self, examples: np.ndarray, labels: np.ndarray, training: Training, random: Generator) -> None:
-        steps = max(training.epochs * len(labels) // _EXAMPLES_PER_STEP, training.min_steps)
-        for rate in np.linspace(training.learning_rate, 0, steps, endpoint=False, dtype=np.float32):
-            chosen, width = random.integers(len(labels), size=_EXAMPLES_PER_STEP), random.choice(_EXAMPLE_WIDTHS)
-            start = random.integers(examples.shape[1] - width + 1)
-            buckets = examples[chosen, start : start + width]
-            hidden = self.embeddings[buckets].mean(axis=1)
-            errors = loss_gradient(hidden @ self.weights, labels[chosen])
-            to_subwords = errors @ self.weights.T * (_EXAMPLES_PER_STEP / width)
-            add_to_rows(self.embeddings, buckets, -rate * to_subwords[:, None])
-            self.weights[:] -= rate / _EXAMPLES_PER_STEP * hidden.T @ errors
-
-    def _calibrated(self, examples: np.ndarray, labels: np.ndarray, training: Training) -> Self:
-        cuts = [examples[:, :width] for width in _EXAMPLE_WIDTHS]
-        hidden = np.concatenate([self.embeddings[cut].mean(axis=1) for cut in cuts])
-        known = np.concatenate([self.known[cut].sum(axis=1) for cut in cuts])
-        truth = np.tile(labels, len(cuts))
+    def _descend(self, lot: list[_Example], training: Training, random: Generator, decay: tuple[float, float]) -> None:
+        """Learn every example whole and then its excerpts; several times over, if they are too few for the steps."""
+        batches = max(math.ceil(len(lot) / _EXAMPLES_PER_STEP), 1)
+        passes = math.ceil(training.min_steps * (decay[0] - decay[1]) / (batches * (1 + training.excerpts)))
+        order = [part for _ in range(max(passes, 1)) for part in np.array_split(random.permutation(len(lot)), batches)]
+        for chosen, share in zip(filter(len, order), np.linspace(*decay, len(order), endpoint=False)):
+            examples, rate = [lot[place] for place in chosen], training.learning_rate * share
+            self._step(examples, rate)
+            for width in random.choice(_EXCERPT_WIDTHS, training.excerpts):
+                start = random.integers(_EXCERPT_WIDTHS[-1] - width + 1)
+                self._step([example.cut(start, width) for example in examples], rate)
+
+    def _step(self, examples: list[_Example], rate: float) -> None:
+        labels, buckets, counts, _ = zip(*examples)
+        used, places = np.unique(np.concatenate(buckets), return_inverse=True)
+        cells = np.repeat(np.arange(len(labels)) * len(used), list(map(len, buckets))) + places
+        shares = np.bincount(cells, np.concatenate(counts), len(labels) * len(used)).reshape(len(labels), -1)
+        shares = (shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
+        hidden = shares @ self.embeddings[used]
+        errors = loss_gradient(hidden @ self.weights, np.array(labels))
+        self.embeddings[used] -= shares.T @ (errors @ self.weights.T * np.float32(rate * len(labels)))
+        self.weights[:] -= rate / _EXAMPLES_PER_STEP * hidden.T @ errors
+
+    def _calibrated(self, sample: _Sample, training: Training) -> Self:
+        summaries = [
+            (label, counts @ self.embeddings[buckets] / counts.sum(), counts @ self.known[buckets], counts.sum())
+            for lot in range(sample.lots)
+            for whole in sample.fetch(lot, held_back=True)
+            for label, buckets, counts, _ in (whole, *(whole.cut(0, width) for width in _EXCERPT_WIDTHS))
+        ]
+        if not summaries:
+            return self
+        truth, hidden, known, total = map(np.array, zip(*summaries))
         grid = product(np.geomspace(0.25, 64, 17), np.geomspace(1, 256, 9))
         model = max(
             (replace(self, sharpness=sharpness, half_evidence=half) for sharpness, half in grid),
@@ -136,7 +185,7 @@ class LanguageIdentifier:
         precision = np.cumsum(probabilities.argmax(axis=1)[order] == truth[order]) / np.arange(1, len(truth) + 1)
         min_score = probabilities.max(axis=1)[order][precision >= training.target_precision].min(initial=1)
         # A text may have twice the unknown share that nearly all held-back texts stay under, and a tenth more.
-        unknown = np.quantile(1 - self.known[examples].mean(axis=1), 0.99)
+        unknown = np.quantile((1 - known / total)[total >= _EXCERPT_WIDTHS[-1]], 0.99)
         return replace(model, min_score=max(min_score, self.min_score), min_known_share=max(0.9 - 2 * unknown, 0))
 
     def _logits(self, hidden: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -179,8 +228,7 @@ def subword_buckets(text: str, bits: int) -> Iterator[np.ndarray]:
         yield (hashes.ravel().compress(within_one_word.ravel()) * _HASH_SPREAD >> 32 - bits).astype(np.intp)
 
 
-def _sample(docs: DataFrame, training: Training) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The languages, and for each sampled document the place of its language and its example."""
+def _sample(docs: DataFrame, training: Training) -> _Sample:
     usable = (
         docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .select(readable_text(), F.col("lang").cast("string"))
@@ -191,7 +239,7 @@ def _sample(docs: DataFrame, training: Training) -> tuple[list[str], np.ndarray,
     if len(counts) > min(MAX_LANGUAGES, training.max_documents):
         raise ValueError("The column lang holds too many languages for the sample.")
     if not counts:
-        return [], np.empty(0, int), np.empty((0, _EXAMPLE_WIDTHS[-1]), int)
+        return _Sample([], draws, 0)
     quota = training.max_documents // len(counts)
     # Draws are uniform, so those far too large to be among a language's least can go before any are ranked.
     odds = F.create_map(*(F.lit(part) for lang, count in counts.items() for part in (lang, (2 * quota + 100) / count)))
@@ -200,20 +248,25 @@ def _sample(docs: DataFrame, training: Training) -> tuple[list[str], np.ndarray,
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("rank") <= quota)
     )
-    example = per_text(partial(_examples, bits=training.bucket_bits), "binary", F.col("text"))
-    sampled = usable.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
-    rows = sorted(sampled.select("lang", "draw", example.alias("example")).distinct().collect())
-    places = {lang: place for place, lang in enumerate(sorted(counts))}
-    examples = np.frombuffer(b"".join(row.example for row in rows), np.int32).reshape(len(rows), -1)
-    return list(places), np.array([places[row.lang] for row in rows]), examples
+    lots = math.ceil(sum(min(count, quota) for count in counts.values()) / _DOCUMENTS_PER_LOT)
+    # A language's first documents are always learned from.
+    part = 2 * F.pmod("draw", F.lit(lots)) + (F.col("rank") % _CALIBRATION_EVERY == 0).cast("int")
+    sampled = usable.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+    sampled = sampled.withColumn("part", part.cast("int")).repartitionById(lots, F.expr("int(part div 2)"))
+    count_subwords = partial(_examples, bits=training.bucket_bits)
+    example = per_text(count_subwords, "buckets binary, counts binary, excerpt binary", F.col("text"))
+    table = sampled.withColumn("example", example).select("lang", "draw", "example.*", "part")
+    return _Sample(sorted(counts), materialize_as_table(table, partition_by="part"), lots)
 
 
-def _examples(texts: pa.Array, bits: int) -> pa.Array:
-    """For each text, a fixed number of subwords, those of words drawn from all over it."""
-    examples, width = [], _EXAMPLE_WIDTHS[-1]
+def _examples(texts: pa.Array, bits: int) -> pa.StructArray:
+    """For each text, the buckets of all its subwords with their counts, and those of words drawn from all over it."""
+    examples, width, nothing = [], _EXCERPT_WIDTHS[-1], [np.zeros(1, int)]
     for text in texts.to_pylist():
+        buckets, counts = np.unique(np.concatenate([*subword_buckets(text, bits)] or nothing), return_counts=True)
         words = _WORD.findall(text) or [text]
         drawn = np.random.default_rng(xxh64_intdigest(text.encode())).integers(len(words), size=width // 4)
-        buckets = next(subword_buckets(" ".join(words[place] for place in drawn), bits), np.zeros(1))
-        examples.append(np.resize(buckets, width).astype(np.int32).tobytes())
-    return pa.array(examples, pa.binary())
+        excerpt = next(subword_buckets(" ".join(words[place] for place in drawn), bits), buckets)
+        examples.append((buckets, counts, np.resize(excerpt, width)))
+    columns = (packed(np.concatenate(own, dtype=np.int32), np.array(list(map(len, own)))) for own in zip(*examples))
+    return struct_of(**dict(zip(_Example._fields[1:], columns)))

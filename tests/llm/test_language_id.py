@@ -1,5 +1,9 @@
+from collections import Counter
+from dataclasses import replace
+
 import numpy as np
 import pytest
+import regex
 
 from echosift.llm.language_id import LanguageIdentifier, Training, subword_buckets
 from tests.llm.corpus import odd_rows, prose, table, with_clashing_columns
@@ -32,6 +36,45 @@ def test_the_whole_text_counts_and_not_its_start(spark, model):
     assert answer.lang_pred == "bb" and answer.accepted
 
 
+def test_every_word_of_a_sampled_text_is_learned(spark):
+    rows = [(1, prose(1, 3000) + " щука" * 5, "aa"), (2, prose(2, 3000, "bb") + " ζώο" * 5, "bb")]
+
+    model = LanguageIdentifier.train(table(spark, rows), Training(excerpts=0, min_steps=50))
+
+    assert [row.lang_pred for row in answers(spark, model, ["щука", "ζώο"])] == ["aa", "bb"]
+    for _, text, _ in rows:
+        assert all(model.embeddings[buckets].any(axis=1).all() for buckets in subword_buckets(text, 18))
+
+
+def test_answers_equal_a_plain_loop_over_subwords_also_for_repeated_rows(spark, model):
+    def bucket(subword: str) -> int:
+        state = 2654435769
+        for letter in subword:
+            state = (state ^ ord(letter)) * 16777619 % 2**32
+        return state * 2654435769 % 2**32 >> 32 - TRAINING.bucket_bits
+
+    def answer(text: str) -> tuple[str, float]:
+        edged = [f"\0{word}\0" for word in regex.findall(r"[\p{L}\p{M}]+", text.lower())]
+        runs = [word[at : at + size] for word in edged for size in range(1, 5) for at in range(len(word) - size + 1)]
+        buckets = [bucket(run) for run in runs if run != "\0"]
+        known, logits = model.known[buckets].sum(), model.embeddings[buckets].mean(axis=0) @ model.weights
+        odds = np.exp((logits - logits.max()) * model.sharpness * known / (known + model.half_evidence))
+        return model.languages[odds.argmax()], pytest.approx(1 / odds.sum(), abs=1e-5)
+
+    rows = list(enumerate(["Th", "er, Ü", "zu on", "quay 12", prose(7, 30, "bb")])) * 2
+
+    result = sorted(model.identify(with_clashing_columns(table(spark, rows))).collect())
+
+    assert [row[:3] for row in result] == [(doc_id, *answer(text)) for doc_id, text in sorted(rows)]
+    assert set(Counter(result).values()) == {2}
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+
+    assert answers(spark, undecided, [prose(1, 20, "bb")])[0][1:3] == ("aa", 0.5)
+
+
 def test_unknown_languages_are_rejected_and_letterless_texts_undetermined(spark, model):
     result = answers(spark, model, ["это другой язык", "jaki piękny dzień mamy dzisiaj", None, "", "12 + 3 ́"])
 
