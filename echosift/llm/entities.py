@@ -4,12 +4,13 @@ import hashlib
 import hmac
 import ipaddress
 import string
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from os.path import commonprefix
 from typing import NamedTuple, TypeVar
 
 import regex
 
-from echosift.llm.names import FEMALE, GIVEN_NAMES, MALE, SURNAME, TITLES, script_of
+from echosift.llm.names import FEMALE, FEMININE_ENDINGS, GIVEN, MALE, SURNAME, letters_like, script_of
 
 Option = TypeVar("Option")
 
@@ -40,12 +41,11 @@ class Draws:
         is_hexadecimal = regex.fullmatch(r"(?=.*\d)[\da-fA-F:]+", text)
 
         def other(character: str) -> str:
-            if character.isdigit():
-                return self.choose(string.digits)
+            if character.isdecimal():
+                return chr(ord(character) - int(character) + self.choose(range(10)))
             if not character.isalpha():
                 return character
-            script = script_of(character)
-            letter = self.choose("abcdef" if is_hexadecimal else script.consonants + script.vowels)
+            letter = self.choose("abcdef" if is_hexadecimal else letters_like(character))
             return letter.upper() if character.isupper() else letter
 
         return "".join(map(other, text))
@@ -109,13 +109,17 @@ def _invent_phone(value: str, draws: Draws) -> str:
 
 
 def _invent_name(value: str, draws: Draws) -> str:
-    script = script_of(value)
-    if draws.kind == SURNAME:
+    script, kind = script_of(value), draws.kind
+    if script is None:
+        return draws.like(value + value[0] * (draws.attempt // 2))
+    if kind == GIVEN:
+        kind = FEMALE if value.endswith(FEMININE_ENDINGS) else MALE
+    if kind == SURNAME:
         endings = script.surname_endings[FEMALE if value.endswith(tuple(script.surname_endings[FEMALE])) else MALE]
     elif draws.attempt:
-        endings = script.given_endings[draws.kind]
+        endings = script.given_endings[kind]
     else:
-        return draws.choose(script.given_names[draws.kind])
+        return draws.choose(script.given_names[kind])
     letters = [script.consonants, script.vowels] * (2 + draws.attempt // 2) + [script.consonants]
     return "".join(map(draws.choose, [*letters, endings]))
 
@@ -129,6 +133,7 @@ KINDS = {
     ),
     "secret": Kind(
         r"\b(?:A[KS]IA(?P<value>[0-9A-Z]{16})\b|(?:gh[pousr]_|sk_live_|sk-|xox[abp]-)(?P<value>[\w-]{20,}))"
+        r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*(?P<value>[A-Za-z0-9+/=]++(?:\s*\n\s*[A-Za-z0-9+/=]++)*+)"
         rf"""|{_SECRET_NAME}["']? ?(?:= ?|: ?(?=\S{{0,64}}[0-9]))["']?(?P<value>[^\s"']{{6,}})""",
         str,
         lambda value, draws: draws.like(value + "0" * (draws.attempt // 3)),
@@ -152,7 +157,8 @@ KINDS = {
     ),
     "phone": Kind(
         r"(?<![\w+])(?:\+?1[ .-]?)?(?P<value>(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})\b"
-        r"|(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(?P<value>\(?[0-9](?:\)?[ .-]?[0-9]){6,11})\b(?!\.[0-9])",
+        r"|(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(?P<value>\(?[0-9](?:\)?[ .-]?[0-9]){6,11})\b(?!\.[0-9])"
+        r"|(?<![\w.,-])0(?P<value>[1-9][0-9]{1,3}(?:[ -][0-9]{3,4}[ -][0-9]{4}|[ /-][0-9]{6,8}))\b(?![.,][0-9])",
         _bare,
         _invent_phone,
     ),
@@ -160,19 +166,20 @@ KINDS = {
 _PATTERNS = {name: regex.compile(kind.pattern) for name, kind in KINDS.items()}
 _PUNCTUATED = {"iban", "card", "ssn", "phone"}
 
-_NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+(?:-\p{Lu}[\p{L}\p{M}]+)?"
-_TITLE = "|".join(TITLES)
-_CAPITALISED = regex.compile(rf"\b{_NAME_WORD}\b")
-_CAPITALISED_RUN = regex.compile(rf"\b(?:(?P<word>{_TITLE})\. |(?P<word>{_NAME_WORD}) )+(?P<word>{_NAME_WORD})\b")
+# The letters at the end of a Russian or Greek name that give way to the ending of another case.
+_ENDING_LETTERS = "айяς"
 
-# In RE2's syntax: a text without the first has no mention of a kind in KINDS, and one without the second no name.
-STRUCTURED_HINT = r"[0-9@=_]|A[KS]IA|sk-|xox"
-NAME_HINT = rf"\p{{Lu}}[\p{{L}}\p{{M}}]+ \p{{Lu}}|(?:{_TITLE})\. \p{{Lu}}"
+# In RE2's syntax: a text without this has no mention of a kind in KINDS.
+MENTION_HINT = r"[0-9@=_]|A[KS]IA|sk-|xox|PRIVATE KEY"
 
 
-def find_mentions(text: str, structured: bool = True, names: bool = True) -> list[Mention]:
-    """The mentions in a text, in order. Of two that overlap, the one that starts first or is longer counts."""
-    found = [*(_structured_mentions(text) if structured else ()), *(_name_mentions(text) if names else ())]
+def find_mentions(text: str) -> list[Mention]:
+    """The mentions in a text that have a fixed format, in order."""
+    return without_overlaps(_structured_mentions(text))
+
+
+def without_overlaps(found: Iterable[Mention]) -> list[Mention]:
+    """Mentions in order. Of two that overlap, the one that starts first or is longer counts."""
     mentions = []
     for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
         if not mentions or mention.start >= mentions[-1].end:
@@ -185,11 +192,13 @@ def invent(key: bytes, kind: str, value: str, attempt: int) -> str:
     return (KINDS[kind].invent if kind in KINDS else _invent_name)(value, Draws(key, kind, value, attempt))
 
 
-def write_like(written: str, kind: str, surrogate: str) -> str:
-    """Give a stand-in the punctuation or the case of one mention."""
+def write_like(written: str, kind: str, surrogate: str, value: str | None = None) -> str:
+    """Give a stand-in the punctuation or the case of a mention, and the ending that it adds to a name's ``value``."""
     if kind in _PUNCTUATED:
         characters = iter(surrogate)
         return "".join(next(characters) if character.isalnum() else character for character in written)
+    if kind not in KINDS and value not in (None, written.lower()):
+        surrogate = surrogate.rstrip(_ENDING_LETTERS) + written[len(commonprefix([written.lower(), value])) :]
     if written.isupper():
         return surrogate.upper()
     return surrogate if kind in KINDS else surrogate.capitalize()
@@ -200,27 +209,3 @@ def _structured_mentions(text: str) -> Iterator[Mention]:
         for found in pattern.finditer(text):
             if value := KINDS[name].canonical(found["value"]):
                 yield Mention(*found.span("value"), name, value)
-
-
-def _name_mentions(text: str) -> Iterator[Mention]:
-    """A title or a known given name starts a name. Its parts are then mentions wherever they stand in the text."""
-    parts = {}
-    for run in _CAPITALISED_RUN.finditer(text):
-        parts = dict(_name_parts(run.captures("word"))) | parts
-    for word in _CAPITALISED.finditer(text) if parts else ():
-        if kind := parts.get(word[0].lower()):
-            yield Mention(*word.span(), kind, word[0].lower())
-
-
-def _name_parts(words: list[str]) -> Iterator[tuple[str, str]]:
-    is_open, title = False, None
-    for word, following in zip(words, [*words[1:], None]):
-        name, goes_on = word.lower(), following not in (None, word) and following not in TITLES
-        if word in TITLES:
-            is_open, title = True, word
-            continue
-        if name in GIVEN_NAMES and (goes_on or is_open):
-            yield name, GIVEN_NAMES[name]
-        elif is_open:
-            yield name, TITLES[title] if title and goes_on else SURNAME
-        is_open, title = goes_on and (name in GIVEN_NAMES or title is not None), None

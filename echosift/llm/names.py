@@ -1,9 +1,11 @@
-"""Personal names in three scripts: those that are recognised, and the parts that new ones are made of."""
+"""Personal names by script: well-known ones, their inflections, and the parts that new ones are made of."""
 
 import unicodedata
+from functools import cache
 from typing import NamedTuple
 
-FEMALE, MALE, SURNAME = "female_name", "male_name", "surname"
+# The kinds of the parts of a name. GIVEN is a given name whose context does not tell its gender.
+FEMALE, MALE, GIVEN, SURNAME = "female_name", "male_name", "given_name", "surname"
 
 
 class Script(NamedTuple):
@@ -65,10 +67,54 @@ GIVEN_NAMES = {
 TITLES = {
     **dict.fromkeys(["Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Sra", "Señora", "Госпожа", "Κυρία"], FEMALE),
     **dict.fromkeys(["Mr", "Sir", "Herr", "Monsieur", "Sr", "Señor", "Господин", "Κύριος"], MALE),
-    **dict.fromkeys(["Dr", "Prof"], SURNAME),
+    **dict.fromkeys(["Dr", "Prof"], GIVEN),
 }
 
+# The endings that Russian and Greek names have in other cases, by their ending in the nominative.
+CASE_ENDINGS = {
+    "": "а у ом ым е",
+    "й": "я ю ем е",
+    "ий": "ого ому им ом",
+    "а": "ы и е у ой",
+    "я": "и ю ей",
+    "ая": "ой ую",
+    "ος": "ου ο ε",
+    "ης": "η",
+    "ας": "α",
+}
+# Last letters that make a given name likely to be a woman's.
+FEMININE_ENDINGS = ("a", "а", "я", "α", "ά", "η", "ή")
+
+_INFLECTIONS = [(inflected, base) for base, endings in CASE_ENDINGS.items() for inflected in endings.split()]
+_LETTERS_PER_PAGE = 256
+
+
+def script_of(name: str) -> Script | None:
+    """The script of a name's first letter, if it is one of `SCRIPTS`."""
+    return SCRIPTS.get(_script_name(name[0]))
+
+
+def letters_like(letter: str) -> str:
+    """Letters of the same script, in lower case if it has one. Those of an unlisted script are its neighbours."""
+    if script := script_of(letter):
+        return script.consonants + script.vowels
+    letter = letter.lower()[0]
+    return _letters_of_page(ord(letter) // _LETTERS_PER_PAGE, _script_name(letter)) or letter
+
+
+def base_forms(word: str) -> list[str]:
+    """The names of which a word in lower case may be an inflection, and lastly the word itself."""
+    if word.isascii() or word in GIVEN_NAMES:
+        return [word]
+    return [*(word.removesuffix(ending) + base for ending, base in _INFLECTIONS if word[2:].endswith(ending)), word]
+
+
+def _script_name(letter: str) -> str:
+    return unicodedata.name(letter, "").partition(" ")[0]
+
 
-def script_of(name: str) -> Script:
-    """The script of a name's first letter; Latin if it is none of the known ones."""
-    return SCRIPTS.get(unicodedata.name(name[0], "").partition(" ")[0], SCRIPTS["LATIN"])
+@cache
+def _letters_of_page(page: int, script: str) -> str:
+    letters = map(chr, range(page * _LETTERS_PER_PAGE, (page + 1) * _LETTERS_PER_PAGE))
+    plain = (letter for letter in letters if letter.isalpha() and letter.upper().lower() == letter)
+    return "".join(letter for letter in plain if _script_name(letter) == script)

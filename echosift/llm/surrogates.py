@@ -1,4 +1,4 @@
-"""Replacing personal data with keyed stand-ins of the same type, so that texts stay natural but identify nobody.
+"""Replacing personal data with keyed stand-ins of the same type, so that texts stay natural.
 
 Every distinct entity of the corpus gets one surrogate, which is drawn from its keyed hash. A draw that equals a real
 entity or another's surrogate is turned down, and the entity draws again. So equal entities stay equal, in a document
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from echosift.llm.batches import per_text, readable_text
 from echosift.llm.documents import KEY, key_columns, keyed, with_text
-from echosift.llm.entities import NAME_HINT, STRUCTURED_HINT, find_mentions, invent, write_like
+from echosift.llm.entities import MENTION_HINT, Mention, find_mentions, invent, without_overlaps, write_like
+from echosift.llm.people import find_names
 from echosift.operators.skew import group_join
 from echosift.session import materialize_as_table
 
@@ -32,8 +33,8 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     """For each row: ``doc_id``, the new ``text``, ``n_entities``, and the ``spans`` of the surrogates in that text.
 
     Names, e-mail and IP addresses, phone, card, account and social security numbers, and credentials are replaced.
-    A name keeps its gender, script and case, a number its punctuation, and check digits are valid. A name is known by
-    a title or a common given name, after which its parts are also replaced where they stand alone in that text.
+    A name keeps its gender, script and case, a number its punctuation, and check digits are valid. Names are those that
+    `find_names` finds, so a name in a script without capitals stays, as does one that only ever stands alone.
 
     The same ``key`` gives the same surrogates in other corpora too, but for those that collide. Without one, a key is
     derived from the original texts, so the result can be repeated only by someone who has them.
@@ -73,11 +74,11 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def _rewritten(docs: DataFrame, key: str | None) -> DataFrame:
     found = per_text(_find, "array<struct<start long, end long, kind string, value string>>", readable_text())
     mentions = docs.select(*key_columns(), found.alias("found")).select(*KEY, F.inline_outer("found"))
-    mentions = materialize_as_table(mentions.where("kind IS NOT NULL"))
+    mentions = materialize_as_table(mentions.where("kind IS NOT NULL").unionByName(find_names(docs)))
     replaced = group_join(mentions, assign_surrogates(mentions, _key_of(mentions) if key is None else key), _ENTITY)
-    edit = F.struct("start", "end", "kind", "surrogate")
+    edit = F.struct("start", "end", "kind", "value", "surrogate")
     edits = replaced.groupBy(*KEY).agg(F.sort_array(F.collect_set(edit)).alias("edits"))
-    if (mentions.agg(F.sum(F.octet_length("value") + _BYTES_PER_EDIT)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+    if (mentions.agg(F.sum(2 * F.octet_length("value") + _BYTES_PER_EDIT)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         edits = F.broadcast(edits)
     to_change = F.when(F.col("edits").isNotNull(), F.make_valid_utf8("row.text"))
     result_type = "text string, spans array<struct<start long, end long, kind string>>"
@@ -92,14 +93,8 @@ def _key_of(mentions: DataFrame) -> str:
 
 
 def _find(texts: pa.Array) -> pa.Array:
-    hints = (pc.match_substring_regex(texts, hint).to_pylist() for hint in (STRUCTURED_HINT, NAME_HINT))
-    return pa.array(
-        [
-            find_mentions(text.as_py(), structured, names) if structured or names else []
-            for text, structured, names in zip(texts, *hints)
-        ],
-        _MENTIONS,
-    )
+    hinted = zip(texts, pc.match_substring_regex(texts, MENTION_HINT).to_pylist())
+    return pa.array([find_mentions(text.as_py()) if may_have_one else [] for text, may_have_one in hinted], _MENTIONS)
 
 
 def _draw(values: pa.Array, kinds: pa.Array, key: bytes, attempt: int) -> pa.Array:
@@ -112,10 +107,11 @@ def _rewrite(texts: pa.Array, edits: pa.Array) -> pa.Array:
 
 def _apply(text: str, edits: list[dict]) -> tuple[str, list[tuple[int, int, str]]]:
     pieces, spans, done, growth = [], [], 0, 0
-    for edit in edits:
-        start, end = edit["start"], edit["end"]
-        new = write_like(text[start:end], edit["kind"], edit["surrogate"])
+    surrogates = {Mention(*map(edit.get, Mention._fields)): edit["surrogate"] for edit in edits}
+    for mention in without_overlaps(surrogates):
+        start, end, kind, value = mention
+        new = write_like(text[start:end], kind, surrogates[mention], value)
         pieces += [text[done:start], new]
-        spans.append((start + growth, start + growth + len(new), edit["kind"]))
+        spans.append((start + growth, start + growth + len(new), kind))
         done, growth = end, growth + len(new) - (end - start)
     return "".join([*pieces, text[done:]]), spans
