@@ -18,8 +18,7 @@ from echosift.llm.simhash import drop_near_duplicates
 from echosift.session import get_session, materialize_as_table
 from echosift.sources.tables import read_table
 
-# Copies have just been removed, so none are made. Without a fixed budget, only sources above their weight lose tokens.
-MIXTURE = MixTarget(max_epochs=1.0, budget=None)
+MIXTURE = MixTarget(entropy=0.99, max_epochs=4.0, budget=1.0)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +46,10 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def temperature_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the sources that hold more than their weight of the tokens. An even corpus is kept whole.
+    """Give each source its weight of the tokens: large ones are thinned, and small ones are read up to four times.
 
-    A null source is a source, a null or empty text counts as one token, and of a repeated row at most one stays.
+    An even corpus is kept whole. A document comes once for each time that it is drawn. A null source is a source, a
+    null or empty text counts as one token, and a repeated row counts as one document.
     """
     return draw_mixture(docs, MIXTURE)
 
@@ -58,6 +58,7 @@ def tiered_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Tokenize the documents and pack them into sequences of at most 4,096 tokens.
 
     Every row is packed. A null or empty text is the end id alone, and a long one is cut over several sequences.
+    ``copy`` tells the draws of one document apart.
     """
     return checksummed_pieces(docs)
 
