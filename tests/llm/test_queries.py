@@ -14,7 +14,7 @@ from echosift.llm import queries
 from echosift.session import materialize_as_table
 from echosift.sources.tables import read_table, table_path
 from tests.compare import assert_same
-from tests.llm.corpus import odd_rows, table, with_clashing_columns
+from tests.llm.corpus import odd_rows, prose, table, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -98,29 +98,54 @@ def test_every_stage_takes_effect_and_the_last_packs_all_that_is_left(spark, typ
     docs, sizes = documents.withColumn("source", F.expr("if(doc_id % 2 = 0, 'large', source)")), []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == documents.dtypes
-        sizes.append(docs.agg(F.count("*"), F.sum("n_chars")).first())
+        sizes.append(docs.distinct().agg(F.count("*"), F.sum("n_chars")).first())
+        drawn = docs.count()
         docs = materialize_as_table(stage(spark, docs, typical_dir))
 
     rows, chars = zip(*sizes)
     assert chars[0] > chars[1] > chars[2] >= chars[3] > chars[4]
-    assert docs.select("doc_id").distinct().count() == rows[-1]
+    assert docs.select("doc_id").distinct().count() == rows[-1] < drawn == docs.where("start = 0").count()
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in docs.collect())
 
 
 @pytest.mark.parametrize(
-    "sizes, kept",
-    [([100, 100, 100], [100, 100, 100]), ([900, 50, 50], [404, 50, 50]), ([*[50] * 20, 1], [*[50] * 20, 1])],
-    ids=["even", "hot", "stray"],
+    "sizes, drawn",
+    [
+        ([100, 100, 100], [100, 100, 100]),
+        ([600, 200, 200], [404, 298, 298]),
+        ([900, 50, 50], [600, 200, 200]),
+        ([*[50] * 20, 1], [*[50] * 20, 4]),
+    ],
+    ids=["even", "entropy met", "repetition limit met", "stray"],
 )
-def test_the_pipeline_thins_only_sources_above_their_weight(spark, sizes, kept):
-    # Beside two equal sources, a hot one has the weight 0.404 at 99% of the greatest entropy.
+def test_the_pipeline_gives_each_source_its_weight(spark, sizes, drawn):
+    # Beside two equal sources, a large one has the weight 0.404 at 99% of the greatest entropy.
     sources = [str(source) for source, size in enumerate(sizes) for _ in range(size)]
     docs = table(spark, [(doc_id, "word " * 99, "aa", source) for doc_id, source in enumerate(sources)])
 
     result = corpus_pipeline.temperature_mixing(spark, docs, "").collect()
 
-    assert Counter(int(row.source) for row in result) == dict(enumerate(kept))
-    assert len({row.doc_id for row in result}) == len(result)
+    assert Counter(int(row.source) for row in result) == dict(enumerate(drawn))
+
+
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        ("quality_rules", [3, 4, 5, 6, 7, 8, 10, 11]),
+        ("line_dedup", [0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 11]),
+        ("simhash_dedup", [0, 3, 4, 5, 7, 8, 9]),
+        ("temperature_mixing", [0, 1, 2, 3, 4, 5, 7, 8, 9, 10, 11]),
+    ],
+)
+def test_each_stage_keeps_exactly_these_odd_rows(spark, stage, kept):
+    # An exact copy, and one with other line breaks, which only its fingerprint gives away.
+    copies = [(9010, prose(9004), "aa"), (9011, prose(9004).replace(" ", "\n", 1), "aa")]
+    rows = [(*row[:3], None) for row in odd_rows() + copies]
+
+    result = dict(corpus_pipeline.STAGES)[stage](spark, with_clashing_columns(table(spark, rows)), "")
+
+    expected = with_clashing_columns(table(spark, [rows[place] for place in kept]))
+    assert Counter(result.fillna(0, "n_chars").collect()) == Counter(expected.collect())
 
 
 @pytest.mark.parametrize("rows, packed", [([], set()), (odd_rows(), {9003})], ids=["none", "odd"])

@@ -21,6 +21,7 @@ NAMES = [
     "language_id",
     "lm_scoring",
     "tiered_packing",
+    "ranked_search",
 ]
 
 
