@@ -1,8 +1,12 @@
+import math
+import struct
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from echosift.llm.mixing import MixTarget, draw_mixture, mix_sources
 from tests.llm.corpus import odd_rows, table, with_clashing_columns
@@ -37,6 +41,29 @@ def test_the_exponent_meets_the_entropy_and_sources_get_their_part(draws):
     assert tokens_by_source(draws) == pytest.approx(weights * SUPPLY.sum(), abs=5.5)
 
 
+def test_the_draws_equal_a_plain_walk_through_shuffled_blocks(draws):
+    def hashed(*parts: bytes | str | int | None) -> int:
+        encoded = (part.encode() if isinstance(part, str) else part for part in parts if part is not None)
+        chunks = (struct.pack("<q", part) if isinstance(part, int) else part for part in encoded)
+        return (reduce(lambda seed, chunk: xxh64_intdigest(chunk, seed), chunks, 42) + 2**63) % 2**64 - 2**63
+
+    def turn(epoch: int, doc_id: int, text: str, _: str, source: str | None) -> tuple:
+        seed, key = struct.pack("<i", MixTarget.seed), (doc_id, hashed(text))
+        block = hashed(seed, *key) % math.ceil(SIZES[source] ** 0.5)
+        return epoch, hashed(seed, source, epoch, block), hashed(seed, epoch, *key), doc_id, len(text.split()) + 1
+
+    expected = set()
+    for source, weight in zip(SIZES, weights_at(draws[0].exponent)):
+        left = round(weight * SUPPLY.sum())
+        turns = (turn(epoch, *row) for epoch in range(10) for row in ROWS if row[3] == source)
+        for epoch, *_, doc_id, tokens in sorted(turns):
+            if tokens / 2 <= left:
+                expected.add((doc_id, epoch))
+            left -= tokens
+
+    assert {(row.doc_id, row.epoch) for row in draws} == expected
+
+
 def test_no_document_comes_again_before_all_of_its_source_have_come(draws):
     times = Counter(row.doc_id for row in draws)
     for source in SIZES:

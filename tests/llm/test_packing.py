@@ -129,3 +129,21 @@ def test_sequences_hold_their_pieces_in_order_and_then_padding(spark, tokenizer_
         assert sequence.ids == b"".join(piece.ids for piece in own) + padding.tobytes()
         assert list(zip(sequence.doc_ids, sequence.lengths)) == [(piece.doc_id, piece.length) for piece in own]
     assert assemble_sequences(pieces.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_windows_equal_those_of_a_naive_packer(seed):
+    tiers, lengths = (4, 8, 32), np.random.default_rng(seed).geometric(0.07, 60).tolist()
+    waiting = [(min(size - at, 32), doc, at) for doc, size in enumerate(lengths) for at in range(0, size, 32)]
+    expected = {window: [] for window in tiers}
+    while waiting:
+        room = min(window for window in tiers if window >= max(waiting)[0])
+        expected[room].append(sequence := [])
+        while room and waiting:
+            length, doc, start = max((piece for piece in waiting if piece[0] <= room), default=min(waiting))
+            waiting.remove((length, doc, start))
+            waiting += [(length - room, doc, start + room)] * (length > room)
+            sequence.append((min(length, room), doc, start))
+            room -= sequence[-1][0]
+
+    assert fill_windows(lengths, tiers) == expected
