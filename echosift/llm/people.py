@@ -27,6 +27,8 @@ from echosift.session import materialize_as_table
 
 # A word is an everyday word if at least this share of its uses is in lower case.
 EVERYDAY_SHARE = 0.1
+# A guessed name is followed into other documents only if at least this share of its uses lies within whole names.
+ATTESTED_SHARE = 0.01
 # The small words inside surnames.
 PARTICLES = "al bin da das de del della den der di dos du ibn la le ten ter van von".split()
 # Names of people do not follow these, and do not hold those nouns; names of things and places do.
@@ -83,17 +85,19 @@ def find_names(docs: DataFrame) -> DataFrame:
     """
     parts = _name_parts(docs)
     kind = F.coalesce(F.mode(F.nullif("kind", F.lit(GIVEN)), deterministic=True), F.lit(GIVEN))
-    names = materialize_as_table(parts.groupBy("value", "is_everyday").agg(kind.alias("kind")))
+    is_attested = F.bool_or("is_sure") | (F.count("*") >= ATTESTED_SHARE * F.coalesce(F.max("uses"), F.lit(0)))
+    stands_alone = (is_attested & ~F.bool_or("is_everyday")).alias("stands_alone")
+    names = materialize_as_table(parts.groupBy("value").agg(kind.alias("kind"), stands_alone))
     reading_type = "array<struct<start long, end long, choice long, value string>>"
     found = per_text(partial(_readings, known=_WordFilter.of(names)), reading_type, readable_text())
     readings = _unless_empty(docs, names).select(*key_columns(), F.inline_outer(found)).where("value IS NOT NULL")
     introduced = parts.select(*KEY, "value", F.lit(True).alias("is_introduced")).distinct()
     return (
         group_join(materialize_as_table(readings), names, ["value"], "inner")
-        .groupBy(*KEY, "value", "kind", "is_everyday")
+        .groupBy(*KEY, "value", "kind", "stands_alone")
         .agg(F.collect_set(F.struct("start", "end", "choice")).alias("places"))
         .join(introduced, [*KEY, "value"], "left")
-        .where("is_introduced OR NOT is_everyday")
+        .where("is_introduced OR stands_alone")
         .select(*KEY, "kind", "value", F.inline("places"))
         .groupBy(*KEY, "start", "end")
         .agg(*(F.min_by(name, "choice").alias(name) for name in ("kind", "value")))
@@ -108,7 +112,8 @@ def _name_parts(docs: DataFrame) -> DataFrame:
     count = partial(_count_cases, wanted=_WordFilter.of(candidates))
     uses = sum_counts(_unless_empty(docs, candidates).select(readable_text()), count, ["value", "written"])
     in_lower_case = F.sum(F.when(F.col("written") == F.col("value"), F.col("count")))
-    habits = uses.groupBy("value").agg((in_lower_case >= EVERYDAY_SHARE * F.sum("count")).alias("is_everyday"))
+    is_everyday = (in_lower_case >= EVERYDAY_SHARE * F.sum("count")).alias("is_everyday")
+    habits = uses.groupBy("value").agg(is_everyday, F.sum("count").alias("uses"))
     judged = group_join(candidates, materialize_as_table(habits), ["value"]).fillna(False, "is_everyday")
     begins = ~F.col("is_everyday") & (F.col("kind") != SURNAME)
     has_begun = F.bool_or(begins).over(Window.partitionBy(*KEY, "run").orderBy("place"))
