@@ -15,6 +15,7 @@ from echosift.session import lend_library
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 2 << 20
+MAX_HELD_KEYS = 1 << 18
 
 
 def readable_text() -> Column:
@@ -89,6 +90,20 @@ def sum_counts(rows: DataFrame, count: Callable[[pa.RecordBatch], pa.Table], key
     return counts.groupBy(*keys).agg(F.sum("count").alias("count"))
 
 
+def running_sums(tables: Iterable[pa.Table], key: str, limit: int = MAX_HELD_KEYS) -> Batches:
+    """Add up the other columns of a task's tables by ``key``. Sums are handed on once ``limit`` keys are held."""
+    held = []
+    for table in tables:
+        summed = [name for name in table.column_names if name != key]
+        groups = pa.concat_tables([*held, table]).group_by(key, use_threads=False)
+        sums = groups.aggregate([(name, "sum") for name in summed])
+        held = [sums.rename_columns({f"{name}_sum": name for name in summed}).select(table.column_names)]
+        if len(sums) >= limit:
+            yield from held.pop().to_batches()
+    for rest in held:
+        yield from rest.to_batches()
+
+
 def sum_arrays(
     rows: DataFrame, compute: Callable[[Batches], Iterable[np.ndarray]], shape: tuple[int, ...]
 ) -> np.ndarray:

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from echosift.llm.batches import per_text, readable_text, sum_counts
+from echosift.llm.batches import Batches, map_batches, per_text, readable_text, running_sums, text_slices
 from echosift.llm.documents import KEY, key_columns
 from echosift.llm.names import GIVEN, GIVEN_NAMES, SURNAME, TITLES, base_forms
 from echosift.llm.text import Words
@@ -109,17 +109,25 @@ def _name_parts(docs: DataFrame) -> DataFrame:
     candidate_type = "array<struct<run long, place long, value string, kind string, is_sure boolean>>"
     found = F.inline_outer(per_text(_candidates, candidate_type, readable_text()))
     candidates = materialize_as_table(docs.select(*key_columns(), found).where("value IS NOT NULL").distinct())
-    count = partial(_count_cases, wanted=_WordFilter.of(candidates))
-    uses = sum_counts(_unless_empty(docs, candidates).select(readable_text()), count, ["value", "written"])
-    in_lower_case = F.sum(F.when(F.col("written") == F.col("value"), F.col("count")))
-    is_everyday = (in_lower_case >= EVERYDAY_SHARE * F.sum("count")).alias("is_everyday")
-    habits = uses.groupBy("value").agg(is_everyday, F.sum("count").alias("uses"))
-    judged = group_join(candidates, materialize_as_table(habits), ["value"]).fillna(False, "is_everyday")
+    judged = group_join(candidates, _habits(docs, candidates), ["value"]).fillna(False, "is_everyday")
     begins = ~F.col("is_everyday") & (F.col("kind") != SURNAME)
     has_begun = F.bool_or(begins).over(Window.partitionBy(*KEY, "run").orderBy("place"))
     return materialize_as_table(judged.withColumn("has_begun", has_begun).where("is_sure OR has_begun"))
 
 
+def _habits(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``uses`` of each candidate word in the whole corpus, and whether it ``is_everyday``."""
+    wanted = _WordFilter.of(candidates)
+
+    def count(batches: Batches) -> Batches:
+        return running_sums((_count_cases(batch, wanted) for batch in text_slices(batches)), "value")
+
+    texts = _unless_empty(docs, candidates).select(readable_text())
+    counts = map_batches(texts, count, "value string, uses long, in_lower_case long")
+    is_everyday = (F.sum("in_lower_case") >= EVERYDAY_SHARE * F.sum("uses")).alias("is_everyday")
+    return materialize_as_table(counts.groupBy("value").agg(is_everyday, F.sum("uses").alias("uses")))
+
+
 def _unless_empty(docs: DataFrame, sought: DataFrame) -> DataFrame:
     """The documents, or none of them if there is nothing to look for."""
     return docs.limit(0) if sought.isEmpty() else docs
@@ -169,8 +177,9 @@ def _reads_like_a_person(run: regex.Match) -> bool:
 def _count_cases(batch: pa.RecordBatch, wanted: _WordFilter) -> pa.Table:
     words = Words.of(batch["text"])
     written = pc.utf8_trim(words.spellings, _PUNCTUATION)
-    uses = pa.table({"value": pc.utf8_lower(written), "written": written, "count": np.bincount(words.codes)})
-    return uses.filter(np.fromiter(map(wanted.may_hold, uses["value"].cast(pa.binary()).to_numpy()), bool))
+    values, uses = pc.utf8_lower(written), pa.array(np.bincount(words.codes))
+    counts = pa.table({"value": values, "uses": uses, "in_lower_case": pc.if_else(pc.equal(written, values), uses, 0)})
+    return counts.filter(np.fromiter(map(wanted.may_hold, counts["value"].cast(pa.binary()).to_numpy()), bool))
 
 
 def _readings(texts: pa.Array, known: _WordFilter) -> pa.Array:
