@@ -88,12 +88,9 @@ def find_names(docs: DataFrame) -> DataFrame:
     is_attested = F.bool_or("is_sure") | (F.count("*") >= ATTESTED_SHARE * F.coalesce(F.max("uses"), F.lit(0)))
     stands_alone = (is_attested & ~F.bool_or("is_everyday")).alias("stands_alone")
     names = materialize_as_table(parts.groupBy("value").agg(kind.alias("kind"), stands_alone))
-    reading_type = "array<struct<start long, end long, choice long, value string>>"
-    found = per_text(partial(_readings, known=_WordFilter.of(names)), reading_type, readable_text())
-    readings = _unless_empty(docs, names).select(*key_columns(), F.inline_outer(found)).where("value IS NOT NULL")
     introduced = parts.select(*KEY, "value", F.lit(True).alias("is_introduced")).distinct()
     return (
-        group_join(materialize_as_table(readings), names, ["value"], "inner")
+        group_join(_possible_mentions(docs, names, introduced), names, ["value"], "inner")
         .groupBy(*KEY, "value", "kind", "stands_alone")
         .agg(F.collect_set(F.struct("start", "end", "choice")).alias("places"))
         .join(introduced, [*KEY, "value"], "left")
@@ -104,6 +101,17 @@ def find_names(docs: DataFrame) -> DataFrame:
     )
 
 
+def _possible_mentions(docs: DataFrame, names: DataFrame, introduced: DataFrame) -> DataFrame:
+    """At least all mentions. A name that cannot stand alone is sought only in the documents that introduce it."""
+    in_own_documents = introduced.select(F.concat_ws(" ", "value", "digest"))
+    sought = _WordFilter.of(names.where("stands_alone").select("value").union(in_own_documents))
+    read = partial(_readings, known=_WordFilter.of(names), sought=sought)
+    reading_type = "array<struct<start long, end long, choice long, value string>>"
+    found = F.inline_outer(per_text(read, reading_type, F.col("text"), F.col("digest")))
+    texts = _unless_empty(docs, names).select(*key_columns(), readable_text())
+    return materialize_as_table(texts.select(*KEY, found).where("value IS NOT NULL"))
+
+
 def _name_parts(docs: DataFrame) -> DataFrame:
     """The words of each document's names, with their kinds and whether they are everyday words."""
     candidate_type = "array<struct<run long, place long, value string, kind string, is_sure boolean>>"
@@ -182,13 +190,19 @@ def _count_cases(batch: pa.RecordBatch, wanted: _WordFilter) -> pa.Table:
     return counts.filter(np.fromiter(map(wanted.may_hold, counts["value"].cast(pa.binary()).to_numpy()), bool))
 
 
-def _readings(texts: pa.Array, known: _WordFilter) -> pa.Array:
-    """For each text, its capitalised words with each base form of theirs that may be a known name."""
+def _readings(texts: pa.Array, digests: pa.Array, known: _WordFilter, sought: _WordFilter) -> pa.Array:
+    """For each text, its capitalised words with each base form of theirs that may be a name that is sought there."""
 
     @cache
     def known_forms(word: str) -> list[tuple[int, str]]:
         return [(choice, form) for choice, form in enumerate(base_forms(word.lower())) if known.may_hold(form.encode())]
 
-    words = (_CAPITALISED.finditer(text) for text in texts.to_pylist())
-    readings = [[(*word.span(), *form) for word in own for form in known_forms(word[0])] for own in words]
-    return pa.array(readings, pa.list_(pa.struct(_READING)))
+    def readings_of(text: str, digest: int) -> list[tuple[int, int, int, str]]:
+        return [
+            (*word.span(), choice, form)
+            for word in _CAPITALISED.finditer(text)
+            for choice, form in known_forms(word[0])
+            if sought.may_hold(form.encode()) or sought.may_hold(f"{form} {digest}".encode())
+        ]
+
+    return pa.array(map(readings_of, texts.to_pylist(), digests.to_pylist()), pa.list_(pa.struct(_READING)))
