@@ -11,7 +11,7 @@ from echosift.functions.times import format_iso, instant_in_utc
 from echosift.operators.cleaning import conform, require_measurements
 from echosift.operators.ordering import numbered_by_content
 from echosift.schema import DETECTION_TYPES, EXCHANGE_NAMES
-from echosift.sources.files import OUTPUT_MARKER, exists, replacing
+from echosift.sources.files import OUTPUT_MARKER, exists, readable, replacing
 
 CODECS = ("gzip", "snappy", "lz4", "zstd")
 DEFAULT_CODEC = "gzip"
@@ -45,7 +45,10 @@ def read_dataset(spark: SparkSession, path: str, multi_line: bool = False) -> Da
     In CSV every line is a record, however it ends, so a stray quote spoils only its own line. Fields may hold line
     breaks in this library's own exports, and elsewhere with ``multi_line``. Then a file is read by a single task and
     must end all its records alike, and a quote that is never closed raises ``ValueError``.
+
+    If a job was killed while it replaced the dataset, the earlier one is read.
     """
+    path = readable(spark, path)
     if not is_csv(path):
         return _typed(spark.read.parquet(path))
     if multi_line:

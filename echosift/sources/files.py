@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 OUTPUT_MARKER = "_echosift"
 STAGING_FOLDER = "_staging"
+SWAPPING_FOLDER = "_swapping"
 REPLACED_FOLDER = "_replaced"
 
 _LEFT_BY_A_FAILED_WRITE = {"_temporary"}
@@ -110,19 +111,27 @@ def staging_folder(parent: str) -> str:
 def put_in_place(spark: SparkSession, finished: str, path: str) -> None:
     """Move a finished output to ``path``.
 
-    What was there before is kept under ``_replaced`` beside it, and comes back if the new output cannot be moved.
+    What was there before waits under ``_swapping`` beside it, where `readable` finds it if this process is killed. It
+    comes back if the new output cannot be moved, and is otherwise kept under ``_replaced``.
     """
-    if not exists(spark, path):
-        _move(spark, finished, path)
-        return
-    parent, name = posixpath.split(path.rstrip("/"))
-    aside = posixpath.join(parent, REPLACED_FOLDER, now_iso().replace(":", ""), name)
-    _move(spark, path, aside)
+    if exists(spark, path):
+        _end_swap(spark, path)
+        _move(spark, path, _beside(path, SWAPPING_FOLDER))
     try:
         _move(spark, finished, path)
     finally:
-        if not exists(spark, path):
-            _move(spark, aside, path)
+        _end_swap(spark, path)
+
+
+def readable(spark: SparkSession, path: str) -> str:
+    """Where the last finished output for ``path`` lies: there, unless `put_in_place` was stopped half way."""
+    waiting = _beside(path, SWAPPING_FOLDER)
+    return waiting if not exists(spark, path) and exists(spark, waiting) else path
+
+
+def readable_names(spark: SparkSession, folder: str) -> list[str]:
+    """`list_names`, with the outputs that only `readable` finds."""
+    return sorted({*list_names(spark, folder), *list_names(spark, posixpath.join(folder, SWAPPING_FOLDER))})
 
 
 @contextmanager
@@ -148,6 +157,19 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
         write_text(spark, posixpath.join(folder, OUTPUT_MARKER), "")
 
 
+def _beside(path: str, *folders: str) -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, *folders, name)
+
+
+def _end_swap(spark: SparkSession, path: str) -> None:
+    """Retire the earlier output that waits beside ``path``, or put it back if nothing has taken its place."""
+    waiting = _beside(path, SWAPPING_FOLDER)
+    if exists(spark, waiting):
+        retired = _beside(path, REPLACED_FOLDER, now_iso().replace(":", ""))
+        _move(spark, waiting, retired if exists(spark, path) else path)
+
+
 def _move(spark: SparkSession, source: str, target: str) -> None:
     system, location = _locate(spark, target)
     system.mkdirs(location.getParent())

@@ -271,6 +271,55 @@ def test_a_rewrite_that_fails_half_way_leaves_every_sea_state_readable(
         assert manifest_of(folder)["dataset_stats"]["total_detections"] == in_file_order(folder).num_rows
 
 
+def kill_at_move(monkeypatch, fatal: int) -> None:
+    """From that move on none succeeds, as in a process that was killed."""
+    moves, move = count(1), files._move
+    monkeypatch.setattr(files, "_move", lambda *paths: 1 / 0 if next(moves) >= fatal else move(*paths))
+
+
+@pytest.mark.parametrize("fatal", [2, 3])
+def test_a_rewrite_that_is_killed_leaves_every_sea_state_readable(spark, archive, runs, tmp_path, monkeypatch, fatal):
+    publishing.publish_sea_states(archive, runs, str(tmp_path))
+    whole = spark.read.parquet(str(tmp_path)).toArrow()
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        kill_at_move(patch, fatal)
+        publishing.publish_sea_states(archive, runs, str(tmp_path))
+
+    stored = publishing.read_sea_states(spark, str(tmp_path))
+    assert_same(stored, whole)
+    assert {Path(file).parent.name for file in stored.where("sea_state = 3").inputFiles()} == {"sea_state=3"}
+
+
+@pytest.mark.parametrize("fatal, survivor", [(1, "first"), (2, "first"), (3, "second")])
+def test_the_write_after_a_killed_one_retires_every_earlier_output(spark, tmp_path, monkeypatch, fatal, survivor):
+    def write(note: str) -> None:
+        with files.replacing(spark, str(tmp_path / "out")) as folder:
+            files.write_text(spark, f"{folder}/note", note)
+
+    write("first")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        kill_at_move(patch, fatal)
+        write("second")
+    assert Path(files.readable(spark, str(tmp_path / "out")), "note").read_text() == survivor
+
+    write("third")
+
+    assert (tmp_path / "out" / "note").read_text() == "third" and not any(tmp_path.glob("_swapping/*"))
+    assert {note.read_text() for note in tmp_path.glob("_replaced/*/out/note")} == {"first", survivor}
+
+
+@pytest.mark.parametrize("name", ["main", "main.csv"])
+def test_a_dataset_is_read_though_its_rewrite_was_killed(spark, archive, tmp_path, monkeypatch, name):
+    write_dataset(archive.limit(3), str(tmp_path / name))
+    kill_at_move(monkeypatch, 2)
+
+    with pytest.raises(ZeroDivisionError):
+        write_dataset(archive, str(tmp_path / name))
+
+    assert read_dataset(spark, str(tmp_path / name)).count() == 3
+
+
 def test_a_first_write_that_fails_does_not_block_the_next(spark, tmp_path):
     with pytest.raises(OSError), files.replacing(spark, str(tmp_path / "out")) as folder:
         files.write_text(spark, f"{folder}/note", "half written")
