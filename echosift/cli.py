@@ -26,6 +26,7 @@ from echosift.plans import catalog
 from echosift.runs import as_single_run
 from echosift.schema import DEFAULT_SEED, MEASUREMENTS
 from echosift.session import get_session
+from echosift.sources.csv_audit import POLICIES, audit_csv, screen_dataset
 from echosift.sources.datasets import CODECS, DEFAULT_CODEC, read_dataset, write_dataset
 from echosift.sources.files import replacing
 from echosift.sources.tables import read_feed, read_table
@@ -67,8 +68,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("echosift").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or get_session()
     try:
-        result = arguments.run(SparkSession.getActiveSession() or get_session(), arguments)
+        if "on_spoiled" in arguments:
+            screen_dataset(spark, arguments.dataset, arguments.multi_line, arguments.on_spoiled)
+        result = arguments.run(spark, arguments)
     except (ValueError, FileExistsError) as refusal:
         raise SystemExit(f"echosift: {refusal}") from refusal
     if result is not None:
@@ -157,6 +161,11 @@ def _import_csv(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return import_uploads(uploads, arguments.output, arguments.compression)
 
 
+def _audit_csv(spark: SparkSession, arguments: Arguments) -> None:
+    """Count the spoiled records of CSV files with one header, fault by fault."""
+    print(audit_csv(spark, arguments.files, arguments.multi_line))
+
+
 def _export(spark: SparkSession, arguments: Arguments) -> None:
     """Copy a dataset as CSV or Parquet."""
     write_dataset(_dataset(spark, arguments), arguments.output, arguments.compression)
@@ -252,6 +261,9 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(path, help=_PATHS[path])
         if {"dataset", "files"} & set(paths) and run is not _import_csv:
             subparser.add_argument("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
+        if "dataset" in paths:
+            policies = "what to do about spoiled CSV records; ignore saves the scan that counts them"
+            subparser.add_argument("--on-spoiled", choices=POLICIES, default="warn", help=policies)
         return subparser
 
     query = command("query", _query, "data_dir")
@@ -286,6 +298,7 @@ def _parser() -> argparse.ArgumentParser:
     score_one.add_argument("--ts-iso", help="the event time, such as 2026-03-02T12:00:00Z; by default now")
 
     importing = command("import-csv", _import_csv, "files", "output")
+    command("audit-csv", _audit_csv, "files")
     export = command("export", _export, "dataset", "output")
     publish = command("publish", _publish, "dataset", "output")
     sea_states = command("publish-sea-states", _publish_sea_states, "dataset", "output")
