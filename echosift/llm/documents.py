@@ -23,11 +23,6 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), F.struct("*").alias("row"))
 
 
-def pick(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each document as often as ``keys`` lists it, with all its columns."""
-    return keyed(docs).dropDuplicates(KEY).join(keys.select(*KEY), KEY).select("row.*")
-
-
 def with_text(rows: DataFrame) -> DataFrame:
     """Unpack ``row`` with the column ``text`` in place of its own, and keep ``n_chars`` true if it has that field."""
     row = F.col("row").withField("text", F.col("text"))

@@ -10,7 +10,8 @@ A position meets only the earliest one that it agrees with, so a line in a third
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echosift.llm.documents import KEY, key_columns, keyed, with_text
+from echosift.llm.decisions import with_decisions
+from echosift.llm.documents import KEY, key_columns, with_text
 from echosift.operators.skew import lookup_join
 from echosift.session import materialize_as_table
 
@@ -18,6 +19,7 @@ MIN_LINES = 3
 MIN_CHARS = 200
 
 _BLANKS = " \t\v\f\r"
+_LINE_NUMBER_BYTES = 4
 
 
 def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -56,7 +58,8 @@ def _cut(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     # The one-element array names the split text, which would otherwise be split again for each of its lines.
     rest = F.expr(rf"transform(array(split(row.text, '\n')), lines -> transform({numbers_left}, n -> lines[n]))[0]")
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(rest, "\n"))
-    return keyed(docs).join(_later_copies(runs), KEY, "left").withColumn("text", text)
+    cuts = materialize_as_table(_later_copies(runs))
+    return with_decisions(docs, cuts, _LINE_NUMBER_BYTES * F.size("removed").cast("long")).withColumn("text", text)
 
 
 def _filled_lines() -> Column:

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from echosift.llm.documents import KEY, WORD_PATTERN, key_columns, pick
+from echosift.llm.decisions import pick
+from echosift.llm.documents import KEY, WORD_PATTERN, key_columns
 from echosift.operators.skew import group_join, join_matching_nulls
 from echosift.session import materialize_as_table
 
@@ -48,21 +49,25 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column
     less. A null source is a source. Rows with the same id and text are one document, of their least source. The
     result depends on the seed but not on the order of rows. Other columns are ignored, and no rows give no rows.
     """
-    return _draws(docs, target, tokens).drop(*KEY)
+    return _draws(_sizes(docs, tokens), target).drop(*KEY)
 
 
 def draw_mixture(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None) -> DataFrame:
     """Each document as often as `mix_sources` draws it, with all its columns."""
-    return pick(docs, _draws(docs, target, tokens))
+    sizes = _sizes(docs, tokens)
+    return pick(docs, sizes, _draws(sizes, target))
 
 
-def _draws(docs: DataFrame, target: MixTarget, tokens: Column | None) -> DataFrame:
+def _sizes(docs: DataFrame, tokens: Column | None) -> DataFrame:
     tokens = F.regexp_count("text", F.lit(WORD_PATTERN)) + 1 if tokens is None else tokens
-    sizes = materialize_as_table(
+    return materialize_as_table(
         docs.select(*key_columns(), "doc_id", "source", F.greatest(tokens.cast("long"), F.lit(1)).alias("n_tokens"))
         .groupBy(*KEY)
-        .agg(*(F.min(name).alias(name) for name in ("doc_id", "source", "n_tokens")))
+        .agg(*(F.min(name).alias(name) for name in ("doc_id", "source", "n_tokens")), F.count("*").alias("n_rows"))
     )
+
+
+def _draws(sizes: DataFrame, target: MixTarget) -> DataFrame:
     sources = materialize_as_table(
         sizes.groupBy("source").agg(F.sum("n_tokens").alias("supply"), F.ceil(F.sqrt(F.count("*"))).alias("blocks"))
     )

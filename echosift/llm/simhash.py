@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from echosift.llm.batches import Batches, bounded_slices, map_batches, per_text, readable_text
-from echosift.llm.documents import KEY, key_columns, pick
+from echosift.llm.decisions import pick
+from echosift.llm.documents import KEY, key_columns
 from echosift.llm.groups import name_groups
 from echosift.operators.components import least_reachable
 from echosift.operators.skew import group_join, lookup_join
@@ -62,9 +63,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
     """Exactly one row of each group of `simhash_groups`, with all its columns: the first by id, null ids last."""
-    prints = docs.select(*key_columns(), fingerprint(shingle_words).alias("node"))
+    prints = materialize_as_table(docs.select(*key_columns(), fingerprint(shingle_words).alias("node")))
     groups = _groups(prints, F.struct(*KEY), radius, max_bucket)
-    return pick(docs, groups.where("first_id = component_id").select("first_id.*"))
+    firsts = groups.where("first_id = component_id").select("first_id.*")
+    return pick(docs, prints.withColumn("n_rows", F.lit(1)), firsts)
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
