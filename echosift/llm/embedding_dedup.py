@@ -5,7 +5,8 @@ that width on the leading principal axes, and the sequence is joined with itself
 bounding boxes lie more than epsilon apart are skipped, and the others are split. Projecting never lengthens a distance,
 so no link is lost. Spark joins intervals down to blocks of bounded size, and a task goes on within a pair of blocks.
 The pairs between two runs of 16 blocks form a *tile*. A block travels once for each tile, not for each pair, and a tile
-yields one row for each linked vector, so a crowd of near copies never lists its pairs.
+yields one row for each linked vector, so a crowd of near copies never lists its pairs. Single-precision vectors travel
+as they are stored, and become double-precision unit vectors only inside a task.
 
 How much is skipped depends on the data. Vectors that spread evenly over all directions leave most blocks of a label
 within reach of each other, and then the work is quadratic, though still spread evenly over the tasks.
@@ -38,14 +39,17 @@ MAX_AXIS_WIDTH = 1024
 
 _FAN_OUT_BITS = 4
 _LEAF_VECTORS = 256
+# This also keeps epsilon above 2 ** -15, so that a cell's number fits 16 bits.
 _ROUNDING_SLACK = 1e-9
+_NUMPY_TYPES = {"array<float>": np.float32, "array<double>": np.float64}
 _BLOCK_SCHEMA = """scope string, part long, place long, low array<double>, high array<double>,
-    nodes binary, copies binary, units binary"""
+    nodes binary, copies binary, components binary"""
 
 
 class _Grid(NamedTuple):
     axes: np.ndarray
     min_cosine: float
+    vector_type: str = "array<double>"
 
     @property
     def epsilon(self) -> float:
@@ -77,7 +81,9 @@ def embedding_groups(
     if not -1 <= min_cosine <= 1:
         raise ValueError("A cosine lies between -1 and 1.")
     scope = F.concat(F.array_size("embedding").cast("string"), F.lit(":"), F.col("label").cast("string"))
-    rows = vectors.select("vec_id", scope.alias("scope"), F.col("embedding").cast("array<double>").alias("vector"))
+    ((_, stored_type),) = vectors.select("embedding").dtypes
+    vector_type = stored_type if stored_type in _NUMPY_TYPES else "array<double>"
+    rows = vectors.select("vec_id", scope.alias("scope"), F.col("embedding").cast(vector_type).alias("vector"))
     digest = F.struct(F.xxhash64("scope", "vector"), F.xxhash64("vector", "scope"))
     rows = rows.withColumn("digest", F.when(_is_usable(), digest))
     distinct = materialize_as_table(
@@ -86,7 +92,7 @@ def embedding_groups(
         .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    grid = _Grid(_principal_axes(distinct, grid_axes), min_cosine)
+    grid = _Grid(_principal_axes(distinct, grid_axes), min_cosine, vector_type)
     found = materialize_as_table(_join_blocks(materialize_as_table(_blocks(distinct, grid, block_values)), grid))
     degrees = found.groupBy(F.col("b").alias("node")).agg(F.sum("links").alias("links"))
     groups = name_groups(distinct, found.where("a != b").drop("links")).join(degrees, "node", "left")
@@ -109,7 +115,7 @@ def _is_usable() -> Column:
 
 def _units(vectors: pa.ListArray, width: int) -> np.ndarray:
     """The first ``width`` components of each unit vector as a row, filled up with zeros."""
-    lengths, values = pc.list_value_length(vectors).to_numpy(), vectors.flatten().to_numpy()
+    lengths, values = pc.list_value_length(vectors).to_numpy(), vectors.flatten().to_numpy().astype(np.float64)
     starts = np.cumsum(lengths) - lengths
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     values = np.ldexp(values, -np.frexp(np.maximum.reduceat(np.abs(values), starts))[1].repeat(lengths))
@@ -136,24 +142,25 @@ def _blocks(distinct: DataFrame, grid: _Grid, block_values: int) -> DataFrame:
 
     def add_cells(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            cells = np.floor(grid.project(_units(batch["vector"], len(grid.axes))) / grid.epsilon).astype(np.int32)
+            cells = np.floor(grid.project(_units(batch["vector"], len(grid.axes))) / grid.epsilon).astype(np.int16)
             offsets = np.arange(0, cells.size + 1, cells.shape[1])
             yield batch.append_column("cell", pa.ListArray.from_arrays(offsets, cells.ravel()))
 
     def block(rows: pa.RecordBatch, place: int) -> pa.RecordBatch:
-        units = _units(rows["vector"], len(rows["vector"][0]))
-        points = grid.project(units)
+        points = grid.project(_units(rows["vector"], len(rows["vector"][0])))
         where = {"scope": rows["scope"][0].as_py(), "part": TaskContext.get().partitionId(), "place": place}
         box = {"low": points.min(axis=0), "high": points.max(axis=0)}
-        content = {"nodes": rows["node"].to_numpy(), "copies": rows["copies"].to_numpy(), "units": units}
-        return pa.RecordBatch.from_pylist([where | box | {name: array.tobytes() for name, array in content.items()}])
+        content = {"nodes": rows["node"], "copies": rows["copies"], "components": rows["vector"].flatten()}
+        packed = {name: array.to_numpy().tobytes() for name, array in content.items()}
+        return pa.RecordBatch.from_pylist([where | box | packed])
 
     def cut(batches: Batches) -> Batches:
         for _, run in runs_of(batches, "scope"):
             yield from (block(rows, place) for place, rows in enumerate(_in_blocks(run, block_values)))
 
     rows = distinct.select("scope", "node", "copies", "vector")
-    celled = map_batches(rows, add_cells, "scope string, node long, copies long, vector array<double>, cell array<int>")
+    schema = f"scope string, node long, copies long, vector {grid.vector_type}, cell array<smallint>"
+    celled = map_batches(rows, add_cells, schema)
     order = ["scope", "cell", "node"]
     return map_batches(celled.repartitionByRange(*order).sortWithinPartitions(*order), cut, _BLOCK_SCHEMA)
 
@@ -186,7 +193,7 @@ def _tiles(blocks: DataFrame, grid: _Grid) -> DataFrame:
         .groupBy("scope", "number", tile.alias("tile"))
         .agg(F.collect_set(F.when(F.col("number") == F.col("a"), F.col("b"))).alias("partners"))
         .join(blocks, ["scope", "number"])
-        .select("tile", "number", "partners", "nodes", "copies", "units")
+        .select("tile", "number", "partners", "nodes", "copies", "components")
     )
 
 
@@ -213,18 +220,23 @@ def _close_blocks(boxes: DataFrame, numbers: int, grid: _Grid) -> DataFrame:
 def _link_tiles(batches: Batches, grid: _Grid) -> Batches:
     for _, run in runs_of(batches, "tile"):
         blocks = [block for batch in run for block in batch.to_pylist()]
-        nodes, copies, units = (
-            np.frombuffer(b"".join(block[name] for block in blocks), kind)
-            for name, kind in (("nodes", np.int64), ("copies", np.int64), ("units", np.float64))
-        )
-        ends = pairwise(accumulate((len(block["nodes"]) // nodes.itemsize for block in blocks), initial=0))
+        nodes, copies = (np.frombuffer(b"".join(own[name] for own in blocks), np.int64) for name in ("nodes", "copies"))
+        sizes = [len(block["nodes"]) // nodes.itemsize for block in blocks]
+        units = np.concatenate([_unpack_units(block["components"], size, grid) for block, size in zip(blocks, sizes)])
+        ends = pairwise(accumulate(sizes, initial=0))
         intervals = {block["number"]: range(*own) for block, own in zip(blocks, ends)}
         pairs = [(intervals[block["number"]], intervals[other]) for block in blocks for other in block["partners"]]
-        links, roots = _tally(_join_intervals(units.reshape(len(nodes), -1), pairs, grid), copies)
+        links, roots = _tally(_join_intervals(units, pairs, grid), copies)
         place = np.full(len(nodes), blocks[0]["number"])
         yield pa.record_batch({"a": nodes[roots], "b": nodes, "place": place, "links": links}).filter(links > 0)
 
 
+def _unpack_units(components: bytes, count: int, grid: _Grid) -> np.ndarray:
+    values = np.frombuffer(components, _NUMPY_TYPES[grid.vector_type])
+    width = len(values) // count
+    return _units(pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width), values), width)
+
+
 def _join_intervals(units: np.ndarray, pairs: list[tuple[range, range]], grid: _Grid) -> Iterator[_Leaf]:
     """The leaves that hold a link, each link once, of pairs of intervals that are the same or disjoint."""
     points = grid.project(units)

@@ -38,6 +38,18 @@ def test_equals_brute_force_however_small_the_blocks(spark, block_values):
     assert result == [(place, linked[place].sum(), group, place == group) for place, group in enumerate(groups)]
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    # Each label is one pair whose cosine misses the threshold by less than single precision can tell.
+    angles = np.random.default_rng(0).uniform(0, 6, (60, 1)) + [0, math.acos(0.98)]
+    pairs = np.stack([np.cos(angles), np.sin(angles)], axis=2).astype(np.float32).astype(np.float64)
+    linked = pairs.prod(axis=1).sum(axis=1) / np.linalg.norm(pairs, axis=2).prod(axis=1) >= 0.98
+    rows = [(vec_id, vector, vec_id // 2) for vec_id, vector in enumerate(pairs.reshape(-1, 2).tolist())]
+
+    result = embedding_groups(frame(spark, rows, SCHEMA.replace("double", "float"))).orderBy("vec_id").collect()
+
+    assert 10 < linked.sum() < 50 and [row.n_links for row in result] == linked.repeat(2).tolist()
+
+
 def test_distant_blocks_are_never_paired(spark):
     circle = [("all", place, 1, [math.cos(place / 100), math.sin(place / 100)]) for place in range(628)]
     grid = _Grid(np.eye(2), 0.98)
