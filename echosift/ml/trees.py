@@ -20,7 +20,7 @@ from echosift.functions.labels import has_label
 from echosift.ml.scaling import PopulationScaler
 from echosift.schema import DEFAULT_SEED, TARGET
 from echosift.session import MAX_CONCURRENT_ACTIONS, materialize, shared_folder
-from echosift.sources.files import scratch_folder
+from echosift.sources.files import ScratchFolder
 
 logger = logging.getLogger(__name__)
 
@@ -226,7 +226,7 @@ def with_staged_log_odds(matrix: DataFrame, boosted: PipelineModel, rounds: Sequ
 
 def _leaf_log_odds(spark: SparkSession, ensemble: GBTClassificationModel) -> tuple[np.ndarray, np.ndarray]:
     """What each leaf adds to the log odds, and where each tree's leaves start. Only a saved model shows its nodes."""
-    folder = f"{scratch_folder(spark, shared_folder(spark))}/ensemble"
+    folder = f"{ScratchFolder(spark, shared_folder(spark)).path}/ensemble"
     ensemble.save(folder)
     nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
     leaves = sorted(nodes.where("leftChild < 0").select("treeID", "id", "prediction").collect())

@@ -15,7 +15,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from echosift.sources.files import scratch_folder
+from echosift.sources.files import ScratchFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -95,9 +95,21 @@ def materialize_as_table(rows: DataFrame, partition_by: str | None = None) -> Da
     joins or unites. A written table starts afresh from its real size, and can be read column by column. The column
     ``partition_by`` comes last, and a filter on it opens only the files that it needs.
     """
-    folder = f"{scratch_folder(rows.sparkSession, shared_folder(rows.sparkSession))}/rows"
-    rows.write.parquet(folder, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _scratch_table(rows, partition_by)[0]
+
+
+def materialize_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Take ``rows`` through the steps, each reading the table that the one before it wrote.
+
+    A step's table is removed as soon as the next is whole, so the shared folder never holds more than two of them.
+    """
+    earlier = None
+    for step in steps:
+        rows, folder = _scratch_table(step(rows))
+        if earlier:
+            earlier.release()
+        earlier = folder
+    return rows
 
 
 @contextmanager
@@ -123,6 +135,13 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
         return list(pool.map(operator.call, calls))
 
 
+def _scratch_table(rows: DataFrame, partition_by: str | None = None) -> tuple[DataFrame, ScratchFolder]:
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, shared_folder(spark))
+    rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows"), folder
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

@@ -94,13 +94,18 @@ def now_iso() -> str:
     return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
 
 
-def scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder inside ``parent``, which goes again when the application ends."""
-    folder = posixpath.join(parent, f"scratch-{uuid.uuid4().hex}")
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class ScratchFolder:
+    """A new folder inside ``parent``, which goes again when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = posixpath.join(parent, f"scratch-{uuid.uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
 
 
 def staging_folder(parent: str) -> str:
