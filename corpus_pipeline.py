@@ -6,6 +6,7 @@ turn an empty table into an empty one.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from echosift.llm.packing import assemble_sequences
 from echosift.llm.quality import drop_low_quality
 from echosift.llm.queries import checksummed_pieces
 from echosift.llm.simhash import drop_near_duplicates
-from echosift.session import get_session, materialize_as_table
+from echosift.session import get_session, materialize_in_turn
 from echosift.sources.tables import read_table
 
 MIXTURE = MixTarget(entropy=0.99, max_epochs=4.0, budget=1.0)
@@ -74,10 +75,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the table ``documents`` through all stages. Each writes Parquet to the shared folder for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return materialize_in_turn(read_table(spark, sf_dir, "documents"), steps)
 
 
 def main(argv: list[str] | None = None) -> None:
