@@ -4,7 +4,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from echosift.ml.trees import RandomForest, as_class, for_training
+from echosift.ml.trees import RandomForest, as_class, fit_ensemble, for_training
 from echosift.operators.signatures import VESSEL_CLASSES
 from echosift.operators.skew import prefilter
 from echosift.operators.splits import HOLDOUT, in_split, stratified_split
@@ -40,7 +40,7 @@ def classify_vessel_type(vessels: DataFrame, detections: DataFrame, settings: Ra
     else:
         code = as_class(F.array_position(classes, F.col("vessel_type")) - 1, len(VESSEL_CLASSES))
         examples = for_training(train, "track_id", settings).select("features", code)
-        tracks = settings.estimator().setLabelCol("y").fit(examples).transform(tracks)
+        tracks = fit_ensemble(settings.estimator().setLabelCol("y"), examples).transform(tracks)
         probabilities = vector_to_array("probability")
     best = F.array_max(probabilities)
     predicted = F.element_at(classes, F.array_position(probabilities, best).cast("int"))

@@ -3,7 +3,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tests import station
 
@@ -37,6 +38,14 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def after_observing(spark):
+    """Leave the session as an import of CSV files does, which counts rows while it writes them."""
+    counted = Observation()
+    spark.range(3).observe(counted, F.count("*").alias("rows")).collect()
+    assert counted.get == {"rows": 3}
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return stored_tables("sf0.001")

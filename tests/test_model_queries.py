@@ -88,7 +88,7 @@ def asked_for():
 
 
 @pytest.fixture(scope="module")
-def finished(spark, small_dir, side_by_side, asked_for):
+def finished(spark, small_dir, side_by_side, asked_for, after_observing):
     """Start all queries. The fixture is a function that waits for one and gives its result."""
 
     def fit_small(estimator, rows):

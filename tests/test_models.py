@@ -57,6 +57,12 @@ def test_both_models_do_well_on_held_out_rows(holdout, fitted):
     assert all(row.accuracy >= 0.93 and row.roc_auc >= 0.96 for row in results)
 
 
+def test_a_forest_scores_in_a_session_that_has_observed_metrics(holdout, fitted, after_observing):
+    scored = trees.with_probability(holdout.test, fitted.models["random_forest"])
+
+    assert scored.where("target_probability BETWEEN 0 AND 1").count() == holdout.test.count() > 0
+
+
 def test_neither_test_labels_nor_layout_influence_a_fit(holdout, fitted):
     relabelled = F.when(F.col("split") == "test", "target").otherwise(F.col("label"))
     altered = replace(holdout, matrix=holdout.matrix.withColumn("label", relabelled).repartition(3))
