@@ -2,30 +2,38 @@
 
 An exact ROC area needs a sort of every feature's values. With dozens of features, a row per value costs far more
 than the sorting does, so values travel in arrays: one per feature, class and slice of the feature's range.
+More rows make more slices and more tasks, not larger ones.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echosift.functions.labels import has_label
 from echosift.operators.curves import area, pool_wins
-from echosift.operators.skew import balance_sample, slice_bits
+from echosift.operators.skew import MAX_SLICE_BITS, balance_sample
 from echosift.schema import TARGET
 
 ROWS_PER_CHUNK = 250_000
+ROWS_PER_SLICE = 250_000
+VALUES_PER_TASK = 4_000_000
 
 _RUNS = "feature string, slice int, is_target boolean, values array<double>, counts array<int>"
+_WINS = "feature string, slice int, targets long, clutter long, wins double, target_sum double, clutter_sum double"
 _SUMS = ("target_sum", "clutter_sum")
 
 
 def feature_separation(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """The ROC area of each feature of a labelled matrix taken alone as a score, and its mean in each class."""
     rows = matrix.select(has_label(TARGET).alias("is_target"), *features)
-    slices = _wins_per_slice(_sorted_runs(rows, _cuts(matrix.select(*features))))
+    count = matrix.count()
+    tasks = max(math.ceil(count * len(features) / VALUES_PER_TASK), matrix.sparkSession.sparkContext.defaultParallelism)
+    slices = _wins_per_slice(_sorted_runs(rows, _cuts(matrix.select(*features), count)), tasks)
     pooled = pool_wins(slices, ["feature"], "slice", also_sum=_SUMS)
     every_feature = matrix.sparkSession.tvf.explode(F.lit(list(features))).toDF("feature")
     return every_feature.join(pooled, "feature", "left").select(
@@ -36,9 +44,9 @@ def feature_separation(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _cuts(values: DataFrame) -> dict[str, np.ndarray]:
-    """Per feature, the values at which its range falls into slices of about equally many rows."""
-    bits = slice_bits(values.sparkSession)
+def _cuts(values: DataFrame, count: int) -> dict[str, np.ndarray]:
+    """Per feature, the values at which its range falls into slices of about equally many of the ``count`` rows."""
+    bits = min(math.ceil(count / ROWS_PER_SLICE).bit_length(), MAX_SLICE_BITS)
     sample = balance_sample(values, bits).toArrow()
     stride = max(sample.num_rows >> bits, 1)
     return {name: np.unique(np.sort(sample[name].to_numpy())[stride::stride]) for name in values.columns}
@@ -77,14 +85,22 @@ def _sorted_runs(rows: DataFrame, cuts: dict[str, np.ndarray]) -> DataFrame:
     return rows.mapInArrow(runs_of_partition, _RUNS)
 
 
-def _wins_per_slice(runs: DataFrame) -> DataFrame:
-    """Unpack the arrays after the shuffle. Spark sorts a slice's values, and spills them if they are many."""
-    cell = ["feature", "slice"]
-    values = runs.repartition(*cell).select(*cell, "is_target", F.inline(F.arrays_zip("values", "counts")))
-    counts = values.groupBy(*cell, "values").agg(
-        F.expr("sum(if(is_target, counts, 0)) AS targets"), F.expr("sum(if(is_target, 0, counts)) AS clutter")
-    )
-    tied = counts.selectExpr(
-        "*", "targets / 2 * clutter AS wins", "`values` * targets AS target_sum", "`values` * clutter AS clutter_sum"
-    )
-    return pool_wins(tied, cell, "values", also_sum=_SUMS)
+def _wins_per_slice(runs: DataFrame, tasks: int) -> DataFrame:
+    """Merge each slice's runs, and count the pairs within it in which the target's value is greater, ties as half."""
+
+    def wins_of(cell: pa.Table) -> pa.Table:
+        values, places = np.unique(pc.list_flatten(cell["values"]).to_numpy(), return_inverse=True)
+        counts = pc.list_flatten(cell["counts"]).to_numpy()
+        is_target = cell["is_target"].to_numpy().repeat(pc.list_value_length(cell["counts"]).to_numpy())
+        targets, clutter = (np.bincount(places, counts * own).astype("int64") for own in (is_target, ~is_target))
+        sums = {
+            "targets": targets,
+            "clutter": clutter,
+            "wins": targets * (clutter.cumsum() - clutter / 2),
+            "target_sum": values * targets,
+            "clutter_sum": values * clutter,
+        }
+        key = {name: cell[name][:1] for name in ("feature", "slice")}
+        return pa.table(key | {name: [terms.sum()] for name, terms in sums.items()})
+
+    return runs.repartition(tasks, "feature", "slice").groupBy("feature", "slice").applyInArrow(wins_of, _WINS)
