@@ -9,7 +9,7 @@ from echosift.ml.holdout import Holdout
 from tests.test_experiments import telltale_tracks
 
 
-@pytest.mark.parametrize("study, fits", [("track_context_comparison", 3)])
+@pytest.mark.parametrize("study, fits", [("track_context_comparison", 3), ("split_leakage_comparison", 2)])
 def test_fits_that_would_crowd_each_other_out_take_turns(spark, monkeypatch, study, fits):
     rows, fit, running, most = telltale_tracks(spark), Holdout.fit, [], []
 
