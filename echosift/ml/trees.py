@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,8 +127,9 @@ class Examples(NamedTuple):
         if settings.standardize:
             inputs = [f"scaled_{name}" for name in features]
             stages.append(PopulationScaler(features, inputs).fit(matrix))
+        # MLlib reads these rows three times, and an array gives the assembler's vectors with fewer conversions.
+        laid_out = PipelineModel(stages).transform(rows).withColumn("features", array_to_vector(F.array(*inputs)))
         stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-        laid_out = PipelineModel(stages).transform(rows)
         return cls(stages, laid_out.select("detection_id", "features", as_class(has_label(TARGET), 2)))
 
     def stored(self) -> Self:

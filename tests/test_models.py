@@ -21,7 +21,7 @@ from echosift.sources.datasets import CSV_DIALECT
 from echosift.sources.tables import detections, live_messages, read_feed, read_table, table_path
 from echosift.sources.uploads import uploads_in
 from echosift.streaming import returns
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, physical_plan, rows_of
 from tests.station import HEADER
 
 BOOSTED = BoostedTrees(max_depth=3, rounds=6, learning_rate=0.3)
@@ -70,6 +70,17 @@ def test_neither_test_labels_nor_layout_influence_a_fit(holdout, fitted):
     assert_same(holdout.scores(altered.fit(BOOSTED, FOREST)), holdout.scores(fitted))
 
 
+def test_training_rows_get_the_vectors_of_scoring_without_the_assembler(holdout):
+    examples = trees.Examples.of(holdout.train, holdout.features.names, BOOSTED)
+
+    trained, scored = (
+        [row.features.toArray() for row in rows.sort("detection_id").select("features").collect()]
+        for rows in (examples.rows, PipelineModel(examples.stages).transform(holdout.train))
+    )
+
+    assert np.array_equal(trained, scored) and "UDF(struct(" not in physical_plan(examples.rows)
+
+
 def test_a_limit_on_parallel_fits_holds_and_changes_no_result(spark, small_dir, monkeypatch):
     holdout, fit, running, most = Holdout.of(detections(spark, small_dir)), trees.Examples.fit, [], []
     grid = Grid.over(replace(FOREST, trees=3), 2, max_depth=(1, 2))
