@@ -112,11 +112,12 @@ class FeatureModel(Model, _HasTrackContext, DefaultParamsReadable, DefaultParams
         passed = [name for name in returns.columns if name not in self.names]
         if "ts" not in returns.columns:
             returns = returns.withColumn("ts", F.lit(None).cast("timestamp_ntz"))
+        # Row features come first: in one stage with the profile they make a method too long for the JVM to compile.
+        table = with_row_features(returns, self.getOrDefault(self.azimuthSpan))
         if self.track_context == "track" and "track_id" in returns.columns:
-            returns = with_track_profile(returns, is_long)
+            table = with_track_profile(table, is_long)
         elif self.track_context != "none":
-            returns = with_lone_profile(returns)
-        table = with_row_features(returns, self.getOrDefault(self.azimuthSpan))
+            table = with_lone_profile(table)
         return table.select(*passed, *(F.expr(f"coalesce(double({name}), 0D) AS {name}") for name in self.names))
 
 

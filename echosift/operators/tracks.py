@@ -70,8 +70,12 @@ def with_track_profile(returns: DataFrame, is_long: Column | None = None) -> Dat
     """
     returns = returns.drop(*PROFILE_COLUMNS)
     scattered = returns if TRACK_SALT in returns.columns else scatter_long_tracks(returns, is_long)
-    in_window = _aggregated_profile(f"OVER (PARTITION BY track_id, {TRACK_SALT})")
-    windowed = scattered.select("*", *_columns({f"_own_{name}": value for name, value in in_window.items()}))
+    # Spark evaluates a window function anew wherever it is mentioned, so each gets a column before any is used.
+    over, kinds = f"OVER (PARTITION BY track_id, {TRACK_SALT})", ("mean", "std", "min", "max")
+    statistics = {f"_own_{name}_{kind}": f"{kind}({name}) {over}" for name in TRACK_STATISTICS for kind in kinds}
+    measured = scattered.select("*", *_columns(statistics | {"_own_length": f"count(*) {over}"}))
+    in_window = _profile(lambda name, kind: f"_own_{name}_{kind}", "_own_length")
+    windowed = measured.select("*", *_columns({f"_own_{name}": value for name, value in in_window.items()}))
     chosen = {name: f"if({TRACK_SALT} IS NULL, _own_{name}, {name})" for name in PROFILE_COLUMNS}
     long_profiles = F.broadcast(track_profile(scattered.where(F.col(TRACK_SALT).isNotNull()).drop(TRACK_SALT)))
     return windowed.join(long_profiles, "track_id", "left").select(*returns.columns, *_columns(chosen))
@@ -182,9 +186,9 @@ def _profile_of_moments() -> dict[str, str]:
     return _profile(statistic, "track_length")
 
 
-def _aggregated_profile(over: str = "") -> dict[str, str]:
+def _aggregated_profile() -> dict[str, str]:
     # Spark SQL has an aggregate by the name of each statistic, and its ``std`` is the sample deviation.
-    return _profile(lambda name, kind: f"{kind}({name}) {over}", f"count(*) {over}")
+    return _profile(lambda name, kind: f"{kind}({name})", "count(*)")
 
 
 def _profile(statistic: Callable[[str, str], str], length: str) -> dict[str, str]:

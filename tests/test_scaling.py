@@ -12,8 +12,10 @@ import pytest
 
 from echosift.jobs.profile_store import ProfileStore
 from echosift.ml.holdout import Holdout
+from echosift.operators.tracks import with_track_profile
+from echosift.session import default_settings
 from echosift.sources.keyed_table import KeyedTable
-from echosift.sources.tables import read_feed, read_table, table_path
+from echosift.sources.tables import detections, read_feed, read_table, table_path
 from echosift.streaming.reckoning import VesselPositions
 from echosift.streaming.returns import TrackSegments
 from tests import station
@@ -71,6 +73,15 @@ def test_features_and_split_take_three_passes_over_the_archive(spark, small_dir)
     assert rows_read.value == 3 * archive.count()
 
 
+def test_each_statistic_of_a_track_is_computed_once(spark, small_dir):
+    enriched = with_track_profile(detections(spark, small_dir))
+
+    with default_settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        functions = re.findall(r"(\w+\([^()]*\)) windowspecdefinition", physical_plan(enriched))
+
+    assert len(functions) == len(set(functions)) == 25
+
+
 def test_a_small_load_reads_only_the_profiles_of_its_tracks(spark, typical_dir, tmp_path, lookups):
     archive, store = read_table(spark, typical_dir, "detections"), ProfileStore(spark, str(tmp_path))
     load = spark.createDataFrame(archive.where("track_id IS NOT NULL").limit(10).toArrow())
