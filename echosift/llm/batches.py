@@ -1,5 +1,7 @@
 """Running NumPy and Arrow code in tasks, a bounded slice of rows at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 
@@ -10,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from echosift.session import lend_library
+from echosift.session import lend_library, prefer_settings
 
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 2 * SLICE_BYTES
 MAX_HELD_KEYS = 1 << 18
 
 
@@ -28,9 +31,9 @@ def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema:
 
     def compute_and_release(batches: Batches) -> Batches:
         yield from compute(batches)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
-    lend_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(compute_and_release, schema)
 
 
@@ -41,7 +44,7 @@ def per_text(compute: Callable[..., pa.Array], result_type: str, text: Column, *
         parts = bounded_slices(pc.binary_length(columns[0]).fill_null(0).to_numpy())
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
-    lend_library(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(in_slices, result_type)(text, *others)
 
 
@@ -118,3 +121,19 @@ def sum_arrays(
     parts = map_batches(rows, sum_partition, "place long, value double")
     sums = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     return np.bincount(sums["place"].to_numpy(), sums["value"].to_numpy(), size).astype(float).reshape(shape)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Lend the library to the tasks, and have rows sent to them in small batches unless the session has chosen a size.
+
+    A batch is held several times over outside the JVM's heap, in buffers that stay as large as they ever were.
+    """
+    lend_library(spark)
+    prefer_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    # NumPy and the tokenizer use the C library's allocator, and glibc's keeps what they free until it is asked.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

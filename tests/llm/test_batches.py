@@ -3,7 +3,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from echosift.llm.batches import running_sums
+from echosift.llm.batches import SLICE_BYTES, map_batches, running_sums
 
 COUNTS = pa.schema({"word": pa.string(), "uses": pa.int64()})
 SLICES = [{"sea": 2, "ship": 1}, {}, {"sea": 1, "buoy": 4}, {"ship": 5}, {"sea": 3}]
@@ -28,3 +28,14 @@ def test_handing_sums_on_early_loses_nothing(limit):
 
 def test_no_tables_give_no_sums():
     assert summed([], 100) == summed([{}], 100) == []
+
+
+def test_a_task_is_sent_a_few_megabytes_of_text_at_a_time(spark):
+    def sizes(batches):
+        yield from (pa.record_batch({"rows": [batch.num_rows], "bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(3000, numPartitions=1).selectExpr("rpad(string(id), 8000, ' sea') AS text")
+
+    sent = map_batches(texts, sizes, "rows long, bytes long").collect()
+
+    assert sum(batch.rows for batch in sent) == 3000 and max(batch.bytes for batch in sent) < 3 * SLICE_BYTES
