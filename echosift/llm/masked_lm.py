@@ -41,6 +41,7 @@ _MODEL_KIND = "hashed_masked_language_model"
 _GREATEST_NEW_COUNT = 0.5
 _SCORED_AT_ONCE = 1024
 _PARAMETERS_PER_BLOCK = 2048
+_COUNTS_SUMMED_AT_ONCE = 1 << 19
 # Logarithms are added up as whole multiples of this, so that the order of the additions does not matter.
 _RESOLUTION = 2.0**-24
 
@@ -138,7 +139,8 @@ class MaskedLanguageModel:
         """The model that knows the frequencies and spellings of the corpus but nothing of context."""
         network, pairs = training.network, math.prod(PAIRS_SHAPE)
         counts = map_batches(docs.select(readable_text()), _count_words, "text string, count long")
-        counts = counts.groupBy("text").agg(F.sum("count").alias("count"))
+        # Tasks have summed their counts already. Shuffling first keeps Spark from hashing them all once more.
+        counts = counts.repartition("text").groupBy("text").agg(F.sum("count").alias("count"))
         words = materialize_as_table(counts.withColumn("word", per_text(_hashed, "long", F.col("text"))))
 
         def tally(batches: Batches) -> Iterator[np.ndarray]:
@@ -179,9 +181,7 @@ class MaskedLanguageModel:
         spelled = Spellings.of(words.spellings)
         hashes = spelled.hashes()
         tokens = spelled.tokens(hashes, self.network)
-        _, found, entries = np.intersect1d(hashes, self.cached_words, assume_unique=True, return_indices=True)
-        counts = np.zeros(len(hashes))
-        counts[found] = self.cached_counts[entries]
+        counts = self._cached(hashes)
         logs = self._predicted(words, tokens) + np.log(counts.clip(1) / self.token_totals[tokens])[words.codes]
         # A new word gets its spelling's share of all that is set aside, but less than a word that was seen once.
         if_new = np.minimum(spelled.logarithms(self.spelling) + np.log(self.unseen), np.log(_GREATEST_NEW_COUNT))
@@ -194,6 +194,14 @@ class MaskedLanguageModel:
             uncached=pa.ListArray.from_arrays(starts, listed),
         )
 
+    def _cached(self, hashes: np.ndarray) -> np.ndarray:
+        """The count of each word that is cached, and 0 for the others."""
+        order, counts = hashes.argsort(), np.zeros(len(hashes))
+        if len(self.cached_words):
+            entries = self.cached_words[:-1].searchsorted(hashes[order])
+            counts[order] = self.cached_counts[entries] * (self.cached_words[entries] == hashes[order])
+        return counts
+
     def _predicted(self, words: Words, tokens: np.ndarray) -> np.ndarray:
         """For each word, the logarithm of the probability of its token."""
         # In single precision a matrix product rounds a row by its place, so a score would depend on the texts before.
@@ -207,10 +215,12 @@ class MaskedLanguageModel:
 
 
 def _count_words(batches: Batches) -> Batches:
-    """Each batch's words with their counts."""
-    for batch in batches:
-        slices = (Words.of(texts["text"]) for texts in text_slices([batch]))
-        counts = pa.concat_tables(pa.table({"text": own.spellings, "count": np.bincount(own.codes)}) for own in slices)
+    """A task's words with their counts, summed over as many slices as a bounded table holds."""
+    slices = (Words.of(texts["text"]) for texts in text_slices(batches))
+    tables = (pa.table({"text": own.spellings, "count": np.bincount(own.codes)}) for own in slices)
+    for counts in tables:
+        while len(counts) < _COUNTS_SUMMED_AT_ONCE and (more := next(tables, None)) is not None:
+            counts = pa.concat_tables([counts, more])
         summed = counts.group_by("text", use_threads=False).aggregate([("count", "sum")])
         yield from summed.rename_columns({"count_sum": "count"}).to_batches()
 

@@ -8,18 +8,19 @@ exact distribution over all tokens for the price of a few small softmaxes.
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
-from echosift.llm.learning import add_to_rows
-
 # The decay rates of Adam's two moments, and the floor of its denominator.
 _MOMENTUM, _SMOOTHING, _FLOOR = 0.9, 0.999, 1e-8
 # Adagrad's steps shrink with every use of an embedding, so they start this much larger than Adam's.
 _EMBEDDING_BOOST = 20
 # No logit goes beyond this, which keeps its exponential within single precision.
 _LARGEST_LOGIT = 30
+# BLAS multiplies so few rows where they lie, and first copies more into a layout of its own.
+_ROWS_PER_PRODUCT = 128
 
 
 class Layers(NamedTuple):
@@ -81,15 +82,16 @@ class WindowNetwork:
     def gradient(self, layers: Layers, priors: np.ndarray, sequence: np.ndarray) -> Layers:
         """That of the targets' summed negative log-probabilities. Its ``embeddings`` have a row for each place."""
         inputs, hidden, errors, totals, chosen = self._forward(layers, priors, sequence)
-        errors *= (1 / totals)[:, None]
+        errors *= (1 / totals).repeat(self.side).reshape(errors.shape)
         errors.reshape(-1)[chosen] -= 1
         errors = errors.reshape(len(hidden), -1)
         errors[sequence[self.reach : -self.reach] == self.edge] = 0
-        hidden_errors = errors @ layers.digit_weights.T
+        hidden_errors = _product(errors, layers.digit_weights.T)
         hidden_errors *= 1 - hidden**2
         by_place = np.zeros((len(sequence), self.embedding), hidden.dtype)
-        for places, weights in zip(self._neighbours(sequence), np.split(layers.hidden_weights, 2 * self.reach)):
-            by_place[places] += hidden_errors @ weights.T
+        by_neighbour = layers.hidden_weights.reshape(-1, self.embedding, self.hidden)
+        for places, weights in zip(self._neighbours(sequence), by_neighbour):
+            by_place[places] += _product(hidden_errors, weights.T)
         bias = np.ones(len(hidden), hidden.dtype) @ hidden_errors
         return Layers(inputs.T @ hidden_errors, bias, hidden.T @ errors, by_place)
 
@@ -114,9 +116,9 @@ class WindowNetwork:
             shared -= rate * math.sqrt(1 - _SMOOTHING**step) / (1 - _MOMENTUM**step) * mean / (np.sqrt(square) + _FLOOR)
 
             rows, by_row = _sum_by_row(sequence, by_place, slots)
-            row_squares[rows] += np.einsum("ij,ij->i", by_row, by_row) / self.embedding
-            by_row *= (_EMBEDDING_BOOST * rate / np.sqrt(row_squares[rows]))[:, None]
-            layers.embeddings[rows] = layers.embeddings.take(rows, axis=0) - by_row
+            row_squares[rows] = squares = row_squares[rows] + np.einsum("ij,ij->i", by_row, by_row) / self.embedding
+            by_row *= (_EMBEDDING_BOOST * rate / np.sqrt(squares))[:, None]
+            _as_records(layers.embeddings).put(rows, _as_records(layers.embeddings.take(rows, axis=0) - by_row))
             seen += np.count_nonzero(sequence[self.reach : -self.reach] != self.edge)
         return parameters, seen
 
@@ -139,27 +141,53 @@ class WindowNetwork:
 
     def _forward(self, layers: Layers, priors: np.ndarray, sequence: np.ndarray) -> tuple[np.ndarray, ...]:
         """The inputs, the hidden layer, the odds per target and digit, their totals, and the true digits' places."""
-        embedded = layers.embeddings.take(sequence, axis=0)
-        inputs = np.hstack([embedded[places] for places in self._neighbours(sequence)])
-        hidden = np.tanh((inputs @ layers.hidden_weights + layers.hidden_bias).astype(priors.dtype, copy=False))
-        forks, digits = np.empty((2, len(hidden), self.levels), np.intp)
-        targets, first_fork = sequence[self.reach : -self.reach], 0
-        for level, span in enumerate(self._spans().tolist()):
-            later = targets // span
-            forks[:, level], digits[:, level] = first_fork + targets - later * span, later % self.side
-            first_fork += span
-        logits = (hidden @ layers.digit_weights).astype(priors.dtype, copy=False).reshape(-1, self.side)
-        odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
-        odds *= priors.take(forks.ravel(), axis=0)
-        chosen = digits.ravel() + np.arange(0, odds.size, self.side)
+        windows = np.array([sequence[places] for places in self._neighbours(sequence)]).T
+        inputs = layers.embeddings.take(windows, axis=0).reshape(len(windows), -1)
+        sums = _product(inputs, layers.hidden_weights)
+        sums += layers.hidden_bias
+        hidden = np.tanh(sums.astype(priors.dtype, copy=False))
+        logits = _product(hidden, layers.digit_weights).astype(priors.dtype, copy=False).reshape(-1, self.side)
+        # The hidden layer lies between -1 and 1, so only large weights can take a logit near its limit.
+        if np.abs(layers.digit_weights).sum(axis=0).max() > _LARGEST_LOGIT - 1:
+            logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+        forks, digits = (table.take(sequence[self.reach : -self.reach], axis=0).ravel() for table in _paths(self))
+        odds = np.exp(logits, out=logits)
+        odds *= priors.take(forks, axis=0)
+        chosen = digits + np.arange(0, odds.size, self.side)
         return inputs, hidden, odds, odds @ np.ones(self.side, odds.dtype), chosen
 
 
+@lru_cache(maxsize=1)
+def _paths(network: WindowNetwork) -> tuple[np.ndarray, np.ndarray]:
+    """For each digit of every token and of the edge: its row in the priors, and its value."""
+    spans = network._spans()
+    later, before = np.divmod(np.arange(network.edge + 1, dtype=np.int32)[:, None], spans)
+    forks, digits = spans.cumsum() - spans + before, later % network.side
+    return forks.astype(np.min_scalar_type(spans.sum())), digits.astype(np.min_scalar_type(network.side))
+
+
+def _product(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``rows @ weights``, in small lots if the rows divide into those."""
+    if len(rows) % _ROWS_PER_PRODUCT:
+        return rows @ weights
+    lots = rows.astype(weights.dtype, copy=False).reshape(-1, _ROWS_PER_PRODUCT, len(weights))
+    return (lots @ np.ascontiguousarray(weights)).reshape(len(rows), -1)
+
+
+def _as_records(table: np.ndarray) -> np.ndarray:
+    """A view in which each row is one item, which NumPy moves at once instead of number by number."""
+    return table.view(f"V{table.shape[1] * table.itemsize}")
+
+
 def _sum_by_row(rows: np.ndarray, values: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``rows``, and the sum of the ``values`` of each. ``slots`` is room for a number per possible row."""
-    slots[rows] = places = np.arange(len(rows))
-    distinct = rows[slots[rows] == places]
+    places, width = np.arange(len(rows)), values.shape[1]
+    slots[rows] = len(rows)
+    np.minimum.at(slots, rows, places)
+    is_first = slots.take(rows) == places
+    distinct, sums = rows.compress(is_first), values.compress(is_first, axis=0)
     slots[distinct] = places[: len(distinct)]
-    sums = np.zeros((len(distinct), values.shape[-1]), values.dtype)
-    add_to_rows(sums, slots[rows], values)
+    # Only the repeats are added number by number.
+    cells = np.arange(sums.size).reshape(-1, width).take(slots.take(rows.compress(~is_first)), axis=0)
+    np.add.at(sums.reshape(-1), cells.ravel(), values.compress(~is_first, axis=0).ravel())
     return distinct, sums

@@ -148,6 +148,36 @@ def test_every_word_is_a_training_target(model):
     assert set(changes["seen"].to_pylist()) == {sum(len(words(text)) for _, text in ROWS) + 1}
 
 
+def test_a_task_sums_its_counts_across_batches_within_a_bound(monkeypatch):
+    batches = [pa.record_batch({"text": texts}) for texts in (["a b a", ""], [""], ["b c"], ["a"])]
+
+    def counted() -> list[tuple[str, int]]:
+        return sorted(tuple(row.values()) for own in masked_lm._count_words(iter(batches)) for row in own.to_pylist())
+
+    assert counted() == [("a", 3), ("b", 2), ("c", 1)]
+    monkeypatch.setattr(masked_lm, "_COUNTS_SUMMED_AT_ONCE", 3)
+    assert counted() == [("a", 1), ("a", 2), ("b", 2), ("c", 1)]
+
+
+def test_a_sequence_multiplied_in_lots_has_the_probabilities_and_gradient_of_its_parts(tiny):
+    layers, priors, sequence = TINY.layers(tiny[0]), tiny[1], np.random.default_rng(1).integers(TINY.edge + 1, size=260)
+    parts = sequence[:104], sequence[100:]
+
+    whole, first, second = (TINY.gradient(layers, priors, own) for own in (sequence, *parts))
+
+    expected = np.concatenate([TINY.log_probabilities(layers, priors, part) for part in parts])
+    assert TINY.log_probabilities(layers, priors, sequence) == pytest.approx(expected)
+    assert all(whole[layer] == pytest.approx(first[layer] + second[layer]) for layer in range(3))
+
+
+def test_huge_weights_still_give_a_distribution(tiny):
+    parameters, priors = (part.astype(np.float32) for part in tiny)
+
+    probabilities = between(1000 * parameters, priors, 1, 2, 3, 4)
+
+    assert probabilities.min() > 0 and probabilities.sum() == pytest.approx(1)
+
+
 def test_a_network_starts_from_the_counts_and_stays_a_distribution():
     counts, parameters = np.arange(27.0), TINY.initial(0)
 
