@@ -29,6 +29,8 @@ DEEPEST = 30
 MAX_ROWS_PER_TASK = 250_000
 # Rows that would fit in fewer tasks are still spread over up to so many.
 SMALL_FIT_TASKS = 8
+# With so many rows for each leaf that a tree can have, a task is sent the trees instead of caching its rows' nodes.
+UNCACHED_ROWS_PER_LEAF = 64
 
 _VALIDATES = "validates"
 
@@ -92,13 +94,17 @@ class RandomForest:
     standardize: bool = False
     seed: int = DEFAULT_SEED
 
-    def estimator(self) -> RandomForestClassifier:
+    def estimator(self, rows_per_task: int = 0) -> RandomForestClassifier:
+        """``rows_per_task`` decides how a task finds the node that each row has reached, which changes no tree.
+
+        Cached node ids spare sending the trees to every task, but are a number per row and tree, rewritten each level.
+        """
         return RandomForestClassifier(
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             numTrees=self.trees,
             featureSubsetStrategy=self.features_per_split,
-            cacheNodeIds=True,
+            cacheNodeIds=rows_per_task < UNCACHED_ROWS_PER_LEAF * 2**self.max_depth,
             checkpointInterval=20,
             seed=self.seed,
         )
@@ -118,11 +124,13 @@ class Examples(NamedTuple):
 
     stages: list[Transformer]
     rows: DataFrame
+    rows_per_task: int = 0
 
     @classmethod
     def of(cls, matrix: DataFrame, features: Sequence[str], settings: Settings) -> Self:
         """Lay out a labelled feature matrix for ``settings``, and fit its scaling if it has any."""
-        rows = for_training(matrix.select("detection_id", "label", *features), "detection_id", settings)
+        count = matrix.count()
+        rows = for_training(matrix.select("detection_id", "label", *features), "detection_id", settings, count)
         stages, inputs = [], list(features)
         if settings.standardize:
             inputs = [f"scaled_{name}" for name in features]
@@ -130,7 +138,8 @@ class Examples(NamedTuple):
         # MLlib reads these rows three times, and an array gives the assembler's vectors with fewer conversions.
         laid_out = PipelineModel(stages).transform(rows).withColumn("features", array_to_vector(F.array(*inputs)))
         stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-        return cls(stages, laid_out.select("detection_id", "features", as_class(has_label(TARGET), 2)))
+        labelled = laid_out.select("detection_id", "features", as_class(has_label(TARGET), 2))
+        return cls(stages, labelled, count // _task_count(count, settings))
 
     def stored(self) -> Self:
         """The same rows in the same layout, computed once for many fits."""
@@ -144,7 +153,8 @@ class Examples(NamedTuple):
             rows = rows.withColumn(_VALIDATES, settings.validates())
             if rows.select(_VALIDATES).distinct().count() < 2:
                 raise ValueError("There are too few rows to both learn from some and validate on others.")
-        ensemble = fit_ensemble(settings.estimator().setLabelCol("y").setPredictionCol("y_pred"), rows)
+        sizing = {"rows_per_task": self.rows_per_task} if isinstance(settings, RandomForest) else {}
+        ensemble = fit_ensemble(settings.estimator(**sizing).setLabelCol("y").setPredictionCol("y_pred"), rows)
         return PipelineModel([*self.stages, ensemble])
 
 
@@ -171,18 +181,17 @@ def fit_slots(matrix: DataFrame, limit: int | None = None) -> Semaphore:
     return Semaphore(limit)
 
 
-def for_training(rows: DataFrame, id_column: str, settings: Settings) -> DataFrame:
+def for_training(rows: DataFrame, id_column: str, settings: Settings, count: int | None = None) -> DataFrame:
     """Spread rows evenly over tasks, in a layout that depends on the rows alone and not on the cluster.
 
     MLlib samples rows by their place in a partition. So a seed gives the same model on any cluster, and a partition
-    that is rebuilt after losing an executor gets the same sample as before.
+    that is rebuilt after losing an executor gets the same sample as before. A known ``count`` saves a pass.
     """
-    count = rows.count()
+    count = rows.count() if count is None else count
     if not count:
         raise ValueError("There are no labelled rows to learn from.")
     shared_folder(rows.sparkSession)
-    tasks = max(2, min(count // settings.min_rows_per_task, SMALL_FIT_TASKS), math.ceil(count / MAX_ROWS_PER_TASK))
-    return rows.repartition(tasks, id_column).sortWithinPartitions(id_column)
+    return rows.repartition(_task_count(count, settings), id_column).sortWithinPartitions(id_column)
 
 
 def as_class(code: Column, classes: int) -> Column:
@@ -233,6 +242,10 @@ def with_staged_log_odds(matrix: DataFrame, boosted: PipelineModel, rounds: Sequ
     return staged.withColumn("rounds", F.lit(np.array(rounds, "int32"))[F.col("rounds")])
 
 
+def _task_count(rows: int, settings: Settings) -> int:
+    return max(2, min(rows // settings.min_rows_per_task, SMALL_FIT_TASKS), math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
 def _leaf_log_odds(spark: SparkSession, ensemble: GBTClassificationModel) -> tuple[np.ndarray, np.ndarray]:
     """What each leaf adds to the log odds, and where each tree's leaves start. Only a saved model shows its nodes."""
     folder = f"{ScratchFolder(spark, shared_folder(spark)).path}/ensemble"

@@ -100,6 +100,19 @@ def test_a_limit_on_parallel_fits_holds_and_changes_no_result(spark, small_dir,
     assert limited.mean_f1 == unlimited.mean_f1 and most == [1] * 5
 
 
+def test_a_forest_with_many_rows_per_leaf_caches_no_node_ids_and_has_the_same_trees(holdout, monkeypatch):
+    shallow = replace(FOREST, max_depth=3)
+    examples = trees.Examples.of(holdout.train, holdout.features.names, shallow)
+
+    uncached = examples.fit(shallow).stages[-1]
+    monkeypatch.setattr(trees, "UNCACHED_ROWS_PER_LEAF", examples.rows_per_task)
+    cached = examples.fit(shallow).stages[-1]
+
+    assert cached.getCacheNodeIds() and not uncached.getCacheNodeIds()
+    assert uncached.toDebugString.splitlines()[1:] == cached.toDebugString.splitlines()[1:]
+    assert uncached.featureImportances == cached.featureImportances
+
+
 def test_importances_are_ranked_shares(fitted):
     for _, ranked in fitted.top_features(41).toPandas().groupby("model"):
         assert ranked.importance_rank.tolist() == list(range(1, 42))
