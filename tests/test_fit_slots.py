@@ -1,11 +1,13 @@
 """Studies fit their models one after another when the cluster can cache only one copy of the rows."""
 
 import math
+from threading import Barrier
 
 import pytest
 
 from echosift.ml import experiments, trees
 from echosift.ml.holdout import Holdout
+from echosift.ml.tuning import Grid
 from tests.test_experiments import telltale_tracks
 
 
@@ -26,3 +28,20 @@ def test_fits_that_would_crowd_each_other_out_take_turns(spark, monkeypatch, stu
     getattr(experiments, study)(rows, trees.RandomForest(max_depth=1, trees=1))
 
     assert most == [1] * fits
+
+
+def test_trials_on_half_the_rows_run_in_pairs_where_one_whole_copy_fits(spark, monkeypatch):
+    holdout, fit = Holdout.of(telltale_tracks(spark), track_context="none"), trees.Examples.fit
+    rows, both_folds, met = holdout.train.count(), Barrier(2, timeout=30), []
+
+    def meeting(examples, settings):
+        if len(met) < both_folds.parties:
+            met.append(both_folds.wait())
+        return fit(examples, settings)
+
+    monkeypatch.setattr(trees.Examples, "fit", meeting)
+    monkeypatch.setattr(trees, "MAX_ROWS_PER_TASK", math.ceil(rows / 4 / spark.sparkContext.defaultParallelism))
+
+    holdout.tune([Grid.over(trees.RandomForest(max_depth=1, trees=1), 2)])
+
+    assert sorted(met) == [0, 1]
