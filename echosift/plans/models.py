@@ -17,7 +17,7 @@ from echosift.ml.trees import COMPACT_MODELS, STANDARD_MODELS, BoostedTrees, Ran
 from echosift.operators.signatures import with_sea_state
 from echosift.operators.splits import in_split, time_split
 from echosift.schema import MEASUREMENTS
-from echosift.session import materialize, new_folder
+from echosift.session import materialize, materialize_as_table, new_folder
 from echosift.sources.datasets import write_dataset
 from echosift.sources.tables import detections, labelled_detections, live_messages, read_table, table_path
 from echosift.sources.uploads import uploads_in
@@ -110,7 +110,8 @@ def training_model_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save both models on the older 80% of the labelled archive, and judge the saved ones on the rest."""
     output = new_folder(spark, "evaluation")
-    assigned = time_split(labelled_detections(spark, data_dir))
+    # Every pass over either part compares times, so they are parsed once and stored.
+    assigned = time_split(materialize_as_table(labelled_detections(spark, data_dir)))
     older, newer = (assigned.where(in_split(name)).drop("split") for name in ("train", "test"))
     DetectionClassifier.train(older, track_context="track").save(f"{output}/models")
     write_dataset(newer, f"{output}/newer.parquet", "zstd")

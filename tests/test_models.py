@@ -1,6 +1,7 @@
 import csv
 import json
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from echosift.ml.holdout import Holdout
 from echosift.ml.trees import BoostedTrees, RandomForest
 from echosift.ml.tuning import Grid
 from echosift.operators.curves import evaluate
+from echosift.plans import models as queries
 from echosift.schema import MEASUREMENTS
 from echosift.sources.datasets import CSV_DIALECT
 from echosift.sources.tables import detections, live_messages, read_feed, read_table, table_path
@@ -227,6 +229,22 @@ def test_saved_models_are_judged_as_counted_by_hand(spark, saved, tmp_path):
         cli.main(["evaluate", str(tmp_path / "nowhere"), str(tmp_path / "new.csv"), str(tmp_path)])
 
 
+def test_the_evaluation_of_saved_models_works_out_each_time_once(spark, small_dir, monkeypatch):
+    archive, reads = queries.labelled_detections(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp_ntz")
+    def counted(ts):
+        reads.add(1)
+        return ts
+
+    monkeypatch.setattr(queries, "labelled_detections", lambda *_: archive.withColumn("ts", counted("ts")))
+    monkeypatch.setattr(DetectionClassifier, "train", partial(DetectionClassifier.train, settings=[FOREST]))
+
+    (result,) = queries.evaluate_saved_models(spark, small_dir).collect()
+
+    assert reads.value == result.train_rows + result.test_rows == archive.count()
+
+
 def test_the_stream_scores_as_a_batch_does(spark, lone, saved, awkward_dir, tmp_path):
     feed = read_feed(spark, awkward_dir, "live_returns", files_per_batch=2)
 
