@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from echosift.functions.labels import has_label
 from echosift.ml.scaling import PopulationScaler
 from echosift.schema import DEFAULT_SEED, TARGET
-from echosift.session import MAX_CONCURRENT_ACTIONS, materialize, shared_folder
+from echosift.session import MAX_CONCURRENT_ACTIONS, materialize, shared_folder, shuffled_once
 from echosift.sources.files import ScratchFolder
 
 logger = logging.getLogger(__name__)
@@ -125,25 +125,28 @@ class Examples(NamedTuple):
     stages: list[Transformer]
     rows: DataFrame
     rows_per_task: int = 0
+    is_stored: bool = False
 
     @classmethod
     def of(cls, matrix: DataFrame, features: Sequence[str], settings: Settings) -> Self:
         """Lay out a labelled feature matrix for ``settings``, and fit its scaling if it has any."""
         count = matrix.count()
-        rows = for_training(matrix.select("detection_id", "label", *features), "detection_id", settings, count)
         stages, inputs = [], list(features)
         if settings.standardize:
             inputs = [f"scaled_{name}" for name in features]
             stages.append(PopulationScaler(features, inputs).fit(matrix))
-        # MLlib reads these rows three times, and an array gives the assembler's vectors with fewer conversions.
-        laid_out = PipelineModel(stages).transform(rows).withColumn("features", array_to_vector(F.array(*inputs)))
+        # An array gives the assembler's vectors with fewer conversions. They are made ahead of the shuffle, because
+        # MLlib repeats three times whatever follows it.
+        vector = array_to_vector(F.array(*inputs)).alias("features")
+        scaled = PipelineModel(stages).transform(matrix)
+        labelled = scaled.select("detection_id", vector, as_class(has_label(TARGET), 2))
         stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-        labelled = laid_out.select("detection_id", "features", as_class(has_label(TARGET), 2))
-        return cls(stages, labelled, count // _task_count(count, settings))
+        rows = for_training(labelled, "detection_id", settings, count)
+        return cls(stages, rows, count // _task_count(count, settings))
 
     def stored(self) -> Self:
         """The same rows in the same layout, computed once for many fits."""
-        return self._replace(rows=materialize(self.rows))
+        return self._replace(rows=materialize(self.rows), is_stored=True)
 
     def fit(self, settings: Settings) -> PipelineModel:
         """Fit one ensemble on all the rows."""
@@ -153,6 +156,9 @@ class Examples(NamedTuple):
             rows = rows.withColumn(_VALIDATES, settings.validates())
             if rows.select(_VALIDATES).distinct().count() < 2:
                 raise ValueError("There are too few rows to both learn from some and validate on others.")
+        if not self.is_stored:
+            # MLlib plans its input twice for boosting and four times for a forest, and each plan runs its own shuffles.
+            rows = shuffled_once(rows)
         sizing = {"rows_per_task": self.rows_per_task} if isinstance(settings, RandomForest) else {}
         ensemble = fit_ensemble(settings.estimator(**sizing).setLabelCol("y").setPredictionCol("y_pred"), rows)
         return PipelineModel([*self.stages, ensemble])

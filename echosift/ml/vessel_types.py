@@ -9,7 +9,7 @@ from echosift.operators.signatures import VESSEL_CLASSES
 from echosift.operators.skew import prefilter
 from echosift.operators.splits import HOLDOUT, in_split, stratified_split
 from echosift.operators.tracks import PROFILE_COLUMNS, track_profile
-from echosift.session import materialize
+from echosift.session import materialize, shuffled_once
 
 TYPE_FOREST = RandomForest(max_depth=8, trees=60)
 
@@ -39,7 +39,7 @@ def classify_vessel_type(vessels: DataFrame, detections: DataFrame, settings: Ra
         probabilities = F.lit(None).cast("array<double>")
     else:
         code = as_class(F.array_position(classes, F.col("vessel_type")) - 1, len(VESSEL_CLASSES))
-        examples = for_training(train, "track_id", settings).select("features", code)
+        examples = shuffled_once(for_training(train, "track_id", settings).select("features", code))
         tracks = fit_ensemble(settings.estimator().setLabelCol("y"), examples).transform(tracks)
         probabilities = vector_to_array("probability")
     best = F.array_max(probabilities)

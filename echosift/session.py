@@ -88,6 +88,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffled_once(rows: DataFrame) -> DataFrame:
+    """The same rows in the same layout, whose readers all share one run of their shuffles. Nothing else is stored."""
+    spark = rows.sparkSession
+    # This is ``createDataFrame(rows.rdd)`` inside the JVM, since PySpark's would send every row through Python.
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def materialize_as_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like `materialize`, as a Parquet table that lasts until the application ends.
 
