@@ -15,7 +15,7 @@ from echosift.operators.cleaning import conform
 from echosift.operators.features import AzimuthSpan, azimuth_span, span_and_long_tracks, with_row_features
 from echosift.operators.tracks import PROFILE_COLUMNS, with_lone_profile, with_track_profile
 from echosift.schema import MEASUREMENTS, TARGET
-from echosift.session import materialize
+from echosift.session import materialize, prefer_compiled_code
 
 # The model features in their fixed order: these, then those of time, then the track profile.
 ROW_FEATURES = (
@@ -108,6 +108,7 @@ class FeatureModel(Model, _HasTrackContext, DefaultParamsReadable, DefaultParams
         return matrix.withColumn("azimuth_sector", F.coalesce(sector.cast("double"), F.lit(0.0)))
 
     def _transform(self, dataset: DataFrame, is_long: Column | None = None) -> DataFrame:
+        prefer_compiled_code(dataset.sparkSession)
         returns = conform(dataset)
         passed = [name for name in returns.columns if name not in self.names]
         if "ts" not in returns.columns:

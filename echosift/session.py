@@ -22,7 +22,10 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 MAX_CONCURRENT_ACTIONS = 10
+# HotSpot compiles no method with more bytes of bytecode than this.
+LONGEST_COMPILED_METHOD = 8000
 
 _SETTINGS_LOCK = threading.RLock()
 
@@ -124,6 +127,11 @@ def prefer_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
     _fill_in(spark, settings)
 
 
+def prefer_compiled_code(spark: SparkSession) -> None:
+    """Let Spark run a stage operator by operator if, fused, it would make a method that the JVM only interprets."""
+    prefer_settings(spark, {METHOD_LIMIT_SETTING: str(LONGEST_COMPILED_METHOD)})
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of the block, fill in those of ``settings`` that the session has not chosen itself."""
