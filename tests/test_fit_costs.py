@@ -4,6 +4,7 @@ import pytest
 
 from echosift.ml import trees
 from echosift.ml.trees import BoostedTrees, RandomForest
+from tests.compare import physical_plan
 
 ROWS, FEATURES = 400, ["echo", "noise"]
 BOOSTED, FOREST = BoostedTrees(max_depth=2, rounds=2), RandomForest(max_depth=2, trees=3)
@@ -36,3 +37,18 @@ def test_a_fit_shuffles_its_rows_once_and_grows_the_trees_of_mllib(spark, settin
 
     assert rows_read.value == ROWS
     assert trees_of(model.stages[-1]) == trees_of(settings.estimator().setLabelCol("y").fit(examples.rows))
+
+
+def test_long_boosting_reads_stored_rows_and_grows_the_same_trees(spark, monkeypatch):
+    fit, plans = trees.Examples.fit, []
+
+    def cut_short(examples, settings):
+        plans.append(physical_plan(examples.rows))
+        return fit(examples, BOOSTED)
+
+    monkeypatch.setattr(trees.Examples, "fit", cut_short)
+
+    short, long = (trees.fit(settings, made_up_matrix(spark), FEATURES) for settings in (BOOSTED, BoostedTrees()))
+
+    assert ["Exchange" in plan for plan in plans] == [True, False]
+    assert trees_of(long.stages[-1]) == trees_of(short.stages[-1])
